@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerload.feeds import POSTINGS
 from ledgerload.marts.valuation import account_lookup, sides
-from ledgerload.operators.frames import all_present, broadcast_if_small
+from ledgerload.operators.frames import all_present, broadcast_if_small, computed_once
 from ledgerload.operators.running import with_preceding
 from ledgerload.scratch import materialize
 
@@ -52,21 +52,20 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     unequal_sides = same_currency & (F.col("debit_amount") != F.col("credit_amount"))
     both_open = all_present("debit_is_rouble", "credit_is_rouble")
     surprises = {
-        "amount": F.col("amount_surprise"),
-        "partner": F.col("partner_surprise"),
-        "timing": F.col("timing_surprise"),
+        "amount": F.col("odd_amount"),
+        "partner": F.col("odd_partner"),
+        "timing": F.col("odd_timing"),
         "sides": F.when(unequal_sides, BROKEN_RULE),
         "account": F.when(~both_open, BROKEN_RULE),
     }
-    columns = {f"{name}_surprise": F.round(F.zeroifnull(v), 3) for name, v in surprises.items()}
-    strongest = F.greatest(
-        *[F.struct(F.col(f"{n}_surprise").alias("size"), F.lit(n).alias("name")) for n in surprises]
-    )
-    return rows.withColumns(columns).select(
+    columns = {f"{name}_surprise": _settled(F.zeroifnull(v)) for name, v in surprises.items()}
+    strongest = F.greatest(*columns)
+    reasons = [F.when(F.col(f"{name}_surprise") == strongest, name) for name in surprises]
+    return computed_once(rows, **columns).select(
         *_SHOWN,
-        F.round(sum(map(F.col, columns)), 3).alias("score"),
-        strongest["name"].alias("main_reason"),
-        F.round("usual_amount", 2).alias("usual_amount"),
+        _settled(sum(map(F.col, columns))).alias("score"),
+        F.coalesce(*reasons).alias("main_reason"),
+        _settled(F.col("usual_amount")).alias("usual_amount"),
         *columns,
     )
 
@@ -80,6 +79,11 @@ def rank_unusual(scored: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     return ranked.select((F.col("odder") + 1).alias("rank"), *scored.columns)
 
 
+def _settled(value: Column) -> Column:
+    """Three decimal places, which hides the order in which floating-point sums were added up."""
+    return F.rint(value * 1000) / 1000
+
+
 def _observations(postings: DataFrame) -> DataFrame:
     """Distinct postings with the features that profiles are made of."""
     lag = F.datediff(F.col("entered_at").cast("date"), "oper_date")
@@ -115,7 +119,7 @@ def _with_amount_profile(rows: DataFrame, observed: DataFrame) -> DataFrame:
     # The mean of few postings is itself uncertain, which widens what may be expected.
     expected_spread = variance * (1 + F.try_divide(F.lit(1), others))
     return rows.join(broadcast_if_small(profiles), _ACCOUNT).withColumns(
-        {"usual_amount": F.exp(mean), "amount_surprise": (size - mean) ** 2 / (2 * expected_spread)}
+        {"usual_amount": F.exp(mean), "odd_amount": (size - mean) ** 2 / (2 * expected_spread)}
     )
 
 
@@ -127,10 +131,10 @@ def _with_habit(rows: DataFrame, observed: DataFrame, habit: str) -> DataFrame:
     typical = counts.groupBy(_ACCOUNT).agg(
         (F.sum(F.col("count") * log_count) / F.sum("count")).alias("typical")
     )
-    surprise = (F.col("typical") - log_count).alias(f"{habit}_surprise")
+    surprise = (F.col("typical") - log_count).alias(f"odd_{habit}")
     rare = materialize(
         counts.join(typical, _ACCOUNT)
         .select(_ACCOUNT, habit, surprise)
-        .where(F.col(f"{habit}_surprise") > 0)
+        .where(F.col(f"odd_{habit}") > 0)
     )
     return rows.join(broadcast_if_small(rare), [_ACCOUNT, habit], "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -32,11 +32,14 @@ class Dialect:
 
 @dataclass(frozen=True)
 class Feed:
-    """A named extract with its columns in table order."""
+    """A named extract with its columns in table order.
+
+    A feed without columns is *undeclared*: a load then takes them from the files and the target.
+    """
 
     name: str
     dialect: Dialect
-    columns: Mapping[str, Kind]
+    columns: Mapping[str, Kind] = field(default_factory=dict)
     key: tuple[str, ...] = ()
 
     @classmethod
@@ -49,7 +52,7 @@ class Feed:
     ) -> Feed:
         """The feed that fills a table of ``schema``. Dates are ISO unless ``date_forms`` says."""
         forms = {column: date_kind(form) for column, form in (date_forms or {}).items()}
-        columns = {field.name: kind_of(field.dataType) for field in schema} | forms
+        columns = {column.name: kind_of(column.dataType) for column in schema} | forms
         return cls(name, dialect, columns).stored_as(schema)
 
     @property
@@ -71,7 +74,7 @@ class Feed:
 
     def stored_as(self, schema: T.StructType) -> Feed:
         """This feed with the types that a target of ``schema`` gives to its columns."""
-        types = {field.name.lower(): field.dataType for field in schema}
+        types = {column.name.lower(): column.dataType for column in schema}
         columns = {
             name: kind.stored_as(types.get(name.lower(), kind.data_type))
             for name, kind in self.columns.items()

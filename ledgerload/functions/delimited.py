@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The separators that offices use, by name, in the order in which they win a tie.
+SEPARATORS = {"semicolon": ";", "comma": ",", "tab": "\t"}
+
 # In these templates %1$s stands for the separator and %2$s for how often it repeats in a record.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^"\r\n\Q%1$s\E]*+)'
@@ -24,6 +27,20 @@ _RECORD_OR_LINE = rf"(?!\z)(?:{_RECORD}(?:\r?\n|\z)|[^\n]*+\n?)"
 _RECORD_TEXT = r'(?:[^"\r\n]++|"[^"]*+")++'
 
 
+def commonest_separator(line: Column) -> Column:
+    """The one of ``SEPARATORS`` that a line has most of, inside quotes too; null if it has none."""
+    tallies = [
+        F.struct(
+            (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(mark)))).alias("count"),
+            F.lit(-place).alias("preference"),
+            F.lit(mark).alias("mark"),
+        )
+        for place, mark in enumerate(SEPARATORS.values())
+    ]
+    best = F.greatest(*tallies)
+    return F.when(best["count"] > 0, best["mark"])
+
+
 def is_well_quoted(text: Column, separator: Column, max_fields: Column | None = None) -> Column:
     """Whether the text consists of correctly quoted records, of at most ``max_fields`` fields."""
     repeats = F.lit("*") if max_fields is None else F.format_string("{0,%d}", max_fields - 1)
@@ -37,8 +54,7 @@ def first_record(text: Column) -> Column:
 
 def records_after_header(text: Column) -> Column:
     """The other records of well-quoted text, without line ends and without empty lines."""
-    body = F.regexp_replace(text, rf"\A[\r\n]*+{_RECORD_TEXT}", "")
-    return F.regexp_extract_all(body, F.lit(_RECORD_TEXT), 0)
+    return F.slice(F.regexp_extract_all(text, F.lit(_RECORD_TEXT), 0), 2, F.octet_length(text))
 
 
 def records_or_lines(text: Column, separator: Column, fields: Column) -> Column:
@@ -52,9 +68,8 @@ def records_or_lines(text: Column, separator: Column, fields: Column) -> Column:
 
 def split_fields(record: Column, separator: Column) -> Column:
     """The fields of a well-quoted record, unwrapped, but with inner quotes still doubled."""
-    quoted = F.regexp_extract_all(
-        F.concat(record, separator), F.format_string(_FIELD_CONTENT, separator), 1
-    )
+    pattern = F.replace(F.lit(_FIELD_CONTENT), F.lit("%1$s"), separator)
+    quoted = F.regexp_extract_all(F.concat(record, separator), pattern, 1)
     plain = F.split(record, F.concat(F.lit("\\"), separator))
     return F.when(record.contains('"'), quoted).otherwise(plain)
 

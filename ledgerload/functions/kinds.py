@@ -150,6 +150,10 @@ AMOUNT = decimal_kind("amount", 23, 8)
 RATE = decimal_kind("rate", 14, 8)
 DATE = date_kind("yyyy-MM-dd")
 TIME = date_kind("yyyy-MM-dd HH:mm:ss")
+# For a timestamp column of no declared form: an ISO day, with or without a time and its fraction.
+ISO_TIME = replace(
+    TIME, pattern=DATE.pattern + r"(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?"
+)
 INTEGER = Kind("integer", T.LongType(), "[+-]?[0-9]++")
 NUMBER = Kind(
     "number", T.DoubleType(), r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -167,7 +171,7 @@ def kind_of(data_type: T.DataType) -> Kind:
         (T.FractionalType, NUMBER),
         (T.BooleanType, BOOLEAN),
         (T.DateType, DATE),
-        ((T.TimestampNTZType, T.TimestampType), TIME),
+        ((T.TimestampNTZType, T.TimestampType), ISO_TIME),
     ):
         if isinstance(data_type, family):
             return replace(kind, data_type=data_type)

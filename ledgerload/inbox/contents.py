@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerload.feeds import ALL_FEEDS, Feed
-from ledgerload.operators.inference import date_form_profile, type_profile
+from ledgerload.operators.inference import date_form_profile, type_verdicts
 from ledgerload.sources import deliveries
 
 
@@ -19,7 +19,8 @@ def field_values(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFra
 
 def inferred_schemas(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """The type of each column of each file, and whether that type would strip leading zeros."""
-    return type_profile(_cells(files, feeds, outer=True), ["file_id", "column_name", "column_no"])
+    columns = _cells(files, feeds, outer=True).groupBy("file_id", "column_name", "column_no")
+    return columns.agg(*[verdict.alias(name) for name, verdict in type_verdicts().items()])
 
 
 def detected_date_forms(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:

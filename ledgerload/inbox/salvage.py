@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerload.feeds import ALL_FEEDS, Feed
@@ -21,6 +21,8 @@ from ledgerload.tables.base import Table, new_batch
 SALVAGEABLE = ("bad_encoding", "bad_quoting", "long_record")
 RECOVERED, QUARANTINED = "recovered", "quarantined"
 
+_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+
 
 def pieces(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """One row for each record or damaged stretch of the files whose fault is ``SALVAGEABLE``.
@@ -28,61 +30,25 @@ def pieces(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     Each has its ``byte_offset`` and exact ``content``. A ``recovered`` record has its ``fields`` as
     JSON by header name, and a ``quarantined`` stretch has its ``damage``.
 
-    Where quoting is broken, record boundaries are in doubt. There only a record with the header's
-    full width is trusted, and after anything else the search resumes at the next line. Without a
-    usable header no field can be named, so all of such a file is quarantined.
+    Where quoting is broken, record boundaries are in doubt. There a record counts only if it has the
+    header's full width, or is a single line that doesn't adjoin the damage, and after anything else
+    the search resumes at the next line. Without a usable header no field can be named, so all of
+    such a file is quarantined.
     """
-    separator, header, line = F.col("separator"), F.col("header"), F.col("line")
     damaged = deliveries.inspect(files, feeds).where(F.col("fault").isin(*SALVAGEABLE))
-    viewed = computed_once(
-        damaged.drop("header", "text"), bytes=charsets.byte_text(deliveries.payload(files.content))
-    )
-    header_line = F.regexp_extract("bytes", r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)", 1)
-    names = delimited.field_values(_decoded(header_line, feeds), separator)
-    usable = delimited.is_well_quoted(header_line, separator) & ~deliveries.is_bad_header(
-        names, deliveries.declared_columns(feeds)
-    )
-    in_doubt = ~delimited.is_well_quoted(F.col("bytes"), separator)
-    headed = computed_once(viewed, header=F.when(usable, names), in_doubt=in_doubt)
-
-    width = F.when(F.col("in_doubt"), F.array_size(header))
-    cut = headed.select(
-        *headed.drop("content", "bytes").columns,
-        F.length("content").alias("file_bytes"),
-        F.posexplode(delimited.records_or_lines(F.col("bytes"), separator, width)).alias(
-            "index", "piece"
-        ),
-    ).withColumn("line", F.regexp_replace("piece", r"\r?\n\z", ""))
-
-    # These windows hold the pieces of one file, which has already fitted into a single row.
-    in_order = Window.partitionBy("file_id").orderBy("index")
-    from_here = F.sum(F.length("piece")).over(Window.partitionBy("file_id").orderBy(F.desc("index")))
-    numbered = (
-        cut.withColumn("byte_offset", F.col("file_bytes") - from_here)
-        .where(line != "")
-        .withColumn("piece_no", F.row_number().over(in_order).cast("bigint") - 1)
-        .where((F.col("piece_no") > 0) | header.isNull())
-    )
-    read = computed_once(numbered, values=delimited.field_values(_decoded(line, feeds), separator))
-    values = F.col("values")
-    damage = (
-        F.when(header.isNull(), "bad_header")
-        .when(values.isNull(), "bad_encoding")
-        .when(~delimited.is_well_quoted(line, separator), "bad_quoting")
-        .when(F.size(values) > F.size(header), "long_record")
-        .when(F.col("in_doubt") & (F.size(values) < F.size(header)), "fragment")
-    )
-    named = F.map_from_arrays(F.slice(header, 1, F.size(values)), values)
-    return computed_once(read, damage=damage).select(
+    judged = _judged(_cut(_with_own_header(damaged, feeds)), feeds)
+    is_intact, values = F.isnull("damage"), F.col("values")
+    named = F.map_from_arrays(F.slice("header", 1, F.size(values)), values)
+    return judged.select(
         "file_id",
         "feed",
         "fault",
         "piece_no",
         "byte_offset",
         F.length("piece").cast("bigint").alias("byte_count"),
-        F.when(F.isnull("damage"), RECOVERED).otherwise(QUARANTINED).alias("outcome"),
+        F.when(is_intact, RECOVERED).otherwise(QUARANTINED).alias("outcome"),
         "damage",
-        F.when(F.isnull("damage"), F.to_json(named)).alias("fields"),
+        F.when(is_intact, F.to_json(named)).alias("fields"),
         charsets.text_bytes(F.col("piece")).alias("content"),
     )
 
@@ -99,5 +65,69 @@ def salvage(
     return found.drop("content")
 
 
+def _with_own_header(damaged: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add each file's ``bytes``, the ``separator`` of its first line, and its usable ``header``.
+
+    A file in another separator than its feed's looks badly quoted, but is often intact.
+    """
+    first, separator = F.col("first"), F.col("separator")
+    content = charsets.byte_text(deliveries.payload(F.col("content")))
+    viewed = computed_once(damaged.drop("header", "text"), bytes=content)
+    viewed = computed_once(viewed, first=F.regexp_extract("bytes", _FIRST_LINE, 1))
+    viewed = viewed.withColumn("separator", F.coalesce(delimited.commonest_separator(first), separator))
+    names = delimited.field_values(_decoded(first, feeds), separator)
+    is_known = ~deliveries.is_bad_header(names, deliveries.declared_columns(feeds))
+    return computed_once(
+        viewed,
+        header=F.when(delimited.is_well_quoted(first, separator) & is_known, names),
+        in_doubt=~delimited.is_well_quoted(F.col("bytes"), separator),
+        file_bytes=F.length("content"),
+    ).drop("content", "first")
+
+
+def _cut(headed: DataFrame) -> DataFrame:
+    """One row for each ``piece`` after the header, with its ``line``: the piece without its end."""
+    width = F.when(F.col("in_doubt"), F.array_size("header"))
+    split = delimited.records_or_lines(F.col("bytes"), F.col("separator"), width)
+    rest_of_file = F.sum(F.length("piece")).over(_one_file().orderBy(F.desc("index")))
+    return (
+        headed.select("*", F.posexplode(split).alias("index", "piece"))
+        .drop("bytes")
+        .withColumn("byte_offset", F.col("file_bytes") - rest_of_file)
+        .withColumn("line", F.regexp_replace("piece", r"\r?\n\z", ""))
+        .where(F.col("line") != "")
+        .withColumn("piece_no", F.count("*").over(_one_file().orderBy("index")) - 1)
+        .where((F.col("piece_no") > 0) | F.isnull("header"))
+    )
+
+
+def _judged(cut: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add each piece's ``values`` and its ``damage``, which is null for an intact record."""
+    line, separator = F.col("line"), F.col("separator")
+    width, full_width = F.size("values"), F.size("header")
+    read = computed_once(
+        cut,
+        values=delimited.field_values(_decoded(line, feeds), separator),
+        misquoted=~delimited.is_well_quoted(line, separator),
+    )
+    # A stretch runs from one full record to the next.
+    is_full = ~F.col("misquoted") & (width == full_width)
+    stretches = read.withColumn("stretch", F.count_if(is_full).over(_one_file().orderBy("index")))
+    near_damage = F.bool_or("misquoted").over(Window.partitionBy("file_id", "stretch"))
+    damage = (
+        F.when(F.isnull("header"), "bad_header")
+        .when(F.isnull("values"), "bad_encoding")
+        .when(F.col("misquoted"), "bad_quoting")
+        .when(width > full_width, "long_record")
+        .when((width < full_width) & near_damage, "fragment")
+    )
+    return stretches.withColumn("damage", damage)
+
+
+def _one_file() -> WindowSpec:
+    """The pieces of one file, which has already fitted into a single row."""
+    return Window.partitionBy("file_id")
+
+
 def _decoded(byte_text: Column, feeds: Sequence[Feed]) -> Column:
     return deliveries.decoded(charsets.text_bytes(byte_text), feeds)

@@ -8,16 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerload.feeds import ALL_FEEDS, Feed
-from ledgerload.functions import charsets
+from ledgerload.functions import charsets, delimited
 from ledgerload.functions.kinds import TEXT
 from ledgerload.functions.sql_text import literal
 from ledgerload.operators.frames import computed_once
 from ledgerload.sources import deliveries
 from ledgerload.tables.base import Table, new_batch
 
-# Separators by name, in the order in which they win a tie.
-SEPARATORS = {"semicolon": ";", "comma": ",", "tab": "\t"}
-
 
 def verdicts(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Each file's ``status``: its fault, or ``sound`` with counts of records and bad values."""
@@ -106,25 +103,16 @@ def sniff_dialects(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataF
         .when(text.rlike(r"[\xC0-\xFF]{3}"), "cp1251")
         .otherwise("cp1252")
     )
-    first_line = F.substring_index(text, "\n", 1)
-    tallies = [
-        F.struct(
-            (F.length(first_line) - F.length(F.replace(first_line, F.lit(mark)))).alias("count"),
-            F.lit(-place).alias("preference"),
-            F.lit(name).alias("name"),
-            F.lit(mark).alias("mark"),
-        )
-        for place, (name, mark) in enumerate(SEPARATORS.items())
-    ]
+    mark = delimited.commonest_separator(F.substring_index(text, "\n", 1))
     viewed = computed_once(deliveries.with_dialect(files, feeds), bytes=charsets.byte_text(content))
-    found = computed_once(viewed, found_encoding=encoding, best=F.greatest(*tallies))
-    has_separator = F.col("best.count") > 0
+    found = computed_once(viewed, found_encoding=encoding, mark=mark)
+    names = [F.when(F.col("mark") == mark, name) for name, mark in delimited.SEPARATORS.items()]
     other_encoding = ~F.col("found_encoding").isin(F.lit("ascii"), F.col("encoding"))
-    other_separator = has_separator & (F.col("best.mark") != F.col("separator"))
+    other_separator = F.coalesce("mark", "separator") != F.col("separator")
     return found.select(
         "file_id",
         "found_encoding",
-        F.when(has_separator, F.col("best.name")).alias("found_separator"),
+        F.coalesce(*names).alias("found_separator"),
         charsets.has_byte_order_mark(content).alias("has_bom"),
         F.when(F.col("separator").isNotNull(), other_encoding | other_separator).alias("mismatch"),
     )

@@ -33,30 +33,25 @@ def text_cells(rows: DataFrame) -> DataFrame:
     return raw_cells(rows).select("column_name", blank_to_null("raw_value").alias("field_value"))
 
 
-def type_profile(cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``inferred_type`` of each key, and whether reading it so ``loses_zeros``.
+def type_verdicts() -> dict[str, Column]:
+    """Aggregates over cells: their ``inferred_type``, and whether reading them so ``loses_zeros``.
 
     Integers too long for 64 bits, such as account numbers, stay strings, and so do dates.
     """
-    value = F.col("field_value")
-    facts = cells.groupBy(*key).agg(
-        F.count(value).alias("filled"),
-        F.bool_and(INTEGER.matches("field_value")).alias("integers"),
-        F.count(value.try_cast("bigint")).alias("bigints"),
-        F.bool_and(NUMBER.matches("field_value")).alias("numbers"),
-        F.bool_and(BOOLEAN.matches("field_value")).alias("booleans"),
-        F.bool_or(value.rlike(r"\A0[0-9]")).alias("leading_zero"),
-    )
+    value = "field_value"
     inferred = (
-        F.when(F.col("filled") == 0, "unknown")
-        .when(F.col("integers") & (F.col("bigints") == F.col("filled")), "bigint")
-        .when(F.col("integers"), "string")
-        .when(F.col("numbers"), "double")
-        .when(F.col("booleans"), "boolean")
+        F.when(F.count(value) == 0, "unknown")
+        .when(F.count(INTEGER.parse(value)) == F.count(value), "bigint")
+        .when(F.bool_and(INTEGER.matches(value)), "string")
+        .when(F.bool_and(NUMBER.matches(value)), "double")
+        .when(F.bool_and(BOOLEAN.matches(value)), "boolean")
         .otherwise("string")
     )
-    loses_zeros = inferred.isin("bigint", "double") & F.col("leading_zero")
-    return facts.select(*key, inferred.alias("inferred_type"), loses_zeros.alias("loses_zeros"))
+    leading_zero = F.col(value).startswith("0") & F.col(value).rlike(r"\A0[0-9]")
+    return {
+        "inferred_type": inferred,
+        "loses_zeros": inferred.isin("bigint", "double") & F.bool_or(leading_zero),
+    }
 
 
 def date_form_profile(

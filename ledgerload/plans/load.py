@@ -19,6 +19,7 @@ from ledgerload.operators.conform import column_defaults
 from ledgerload.operators.screening import REASON, accepted, rejected, screen
 from ledgerload.scratch import staged
 from ledgerload.sources.files import SOURCE_COLUMNS, scan_feed
+from ledgerload.sources.undeclared import infer_columns
 from ledgerload.tables.base import Table, new_batch
 
 
@@ -90,6 +91,8 @@ def _schema_or_default(table: Table, feed: Feed) -> T.StructType:
 def _screen_files(
     path: str, feed: Feed, table: Table, schema: T.StructType, coerce_dates: bool
 ) -> DataFrame:
+    if not feed.columns:
+        feed = infer_columns(table.spark, path, feed, schema, detect_dates=coerce_dates)
     feed = feed.stored_as(schema)
     raw = scan_feed(table.spark, path, feed)
     screened = screen(raw, feed, coerce_dates=coerce_dates, untraced=["_places"])

@@ -46,15 +46,17 @@ def merge_postings(increment: DataFrame, table: CatalogTable) -> DataFrame:
     )
     with (
         staged(greatest_rows(increment.where(usable), POSTINGS.key, ["entered_at"])) as incoming,
-        staged(_winning_postings(incoming, table.read())) as winners,
+        staged(_contests(incoming, table.read())) as contests,
     ):
-        changes = materialize(_changes_by_day(winners))
+
+        def without(rows: DataFrame, contested: DataFrame) -> DataFrame:
+            ids = broadcast_if_small(contested.select("posting_rk"))
+            return rows.join(ids, "posting_rk", "left_anti")
+
+        winners, replaced = without(incoming, contests.where("NOT won")), contests.where("won")
+        changes = materialize(_changes_by_day(winners, replaced))
         days = table.partitions_of(changes)
-        replacing = winners.where(F.col("replaced_day").isNotNull()).select("posting_rk")
-        staying = table.read_partitions(days).join(
-            broadcast_if_small(replacing), "posting_rk", "left_anti"
-        )
-        table.rewrite(staying.unionByName(winners.drop("replaced_day")), days)
+        table.rewrite(without(table.read_partitions(days), replaced).unionByName(winners), days)
     return changes
 
 
@@ -104,22 +106,20 @@ def dedupe_deals(table: CatalogTable) -> None:
         table.rewrite(kept.select(*stored.columns))
 
 
-def _winning_postings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that are new or beat the stored row, with that row's ``replaced_day``."""
+def _contests(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each stored posting that the increment also has: its day, and whether the increment ``won``."""
     rank = ranking(list(POSTINGS.columns), ["entered_at"])
     # A small increment picks its rivals out during the scan, and the table is never shuffled.
-    ids = broadcast_if_small(incoming.select("posting_rk"))
-    rivals = stored.join(ids, "posting_rk", "left_semi").select("posting_rk", rank.alias("rival"))
-    return (
-        incoming.join(rivals, "posting_rk", "left")
-        .where(F.col("rival").isNull() | (rank > F.col("rival")))
-        .select(*POSTINGS.columns, F.col("rival.oper_date").alias("replaced_day"))
+    rivals = stored.join(broadcast_if_small(incoming.select("posting_rk")), "posting_rk", "left_semi")
+    challengers = incoming.select("posting_rk", rank.alias("challenger"))
+    return rivals.join(challengers, "posting_rk").select(
+        "posting_rk", "oper_date", (F.col("challenger") > rank).alias("won")
     )
 
 
-def _changes_by_day(winners: DataFrame) -> DataFrame:
-    moves = winners.unpivot([], ["oper_date", "replaced_day"], "role", "day").dropna()
-    return moves.groupBy(F.col("day").alias("oper_date")).agg(
-        F.count_if(F.col("role") == "oper_date").alias("merged_rows"),
-        F.count_if(F.col("role") == "replaced_day").alias("replaced_rows"),
+def _changes_by_day(merged: DataFrame, replaced: DataFrame) -> DataFrame:
+    parts = {"merged_rows": merged, "replaced_rows": replaced}
+    moves = union_all(rows.select("oper_date", F.lit(name).alias("part")) for name, rows in parts.items())
+    return moves.groupBy("oper_date").agg(
+        *[F.count_if(F.col("part") == name).alias(name) for name in parts]
     )

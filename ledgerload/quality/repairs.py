@@ -19,6 +19,8 @@ from ledgerload.session import configure
 
 # A short year that the column gives no hint about falls in the hundred years from here.
 FIRST_SHORT_YEAR = 1969
+# Day first is the custom, so another order has to fit this many times as many values to win.
+DAY_FIRST_WEIGHT = 1.5
 
 _VALUE = [*COLUMN, "raw_value"]
 
@@ -49,7 +51,10 @@ def free_form_dates(raw_feeds: Sequence[FeedRows]) -> DataFrame:
     values = materialize(_distinct_values(raw_feeds, "date"))
     valid, bad = values.where(all_present("value")), values.where(F.isnull("value"))
     candidates = materialize(_candidate_days(bad, valid))
-    votes = candidates.groupBy(*COLUMN, "shape", "order").agg(F.count_if("known").alias("votes"))
+    weight = F.when(F.col("order") == free_dates.ORDERS[0], DAY_FIRST_WEIGHT).otherwise(1)
+    votes = candidates.groupBy(*COLUMN, "shape", "order").agg(
+        (F.count_if("known") * weight).alias("votes")
+    )
     preference = -F.array_position(F.lit(list(free_dates.ORDERS)), F.col("order"))
     known_day = F.when(F.col("known"), F.col("date"))
     chosen = (

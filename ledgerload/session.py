@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {
     # Spark 4 refuses cp1251 and cp1252 without this. It is read when a job runs, so it stays set.
     "spark.sql.legacy.javaCharsets": "true",
+    # A cast or a sum that doesn't fit must fail the job instead of becoming null.
+    "spark.sql.ansi.enabled": "true",
     # One account can hold a third of the postings. Joins that are too large to broadcast rely on
     # adaptive execution to split such a key, even where that costs a later shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -17,11 +19,22 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_CONFIGURED = "spark.ledgerload.configured"
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a running session. Every source and sink calls this."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+    """Prepare a running session, once. Every source and sink calls this."""
+    if spark.conf.get(_CONFIGURED, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        defaults = {
+            # Fixed, so that two scans split a file alike although executors come and go.
+            "spark.sql.files.minPartitionNum": cores,
+            # Spark would start a task for each path that it lists, up to 10,000.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores,
+        }
+        unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+        for key, value in {**unset, **REQUIRED_SETTINGS, _CONFIGURED: "true"}.items():
+            spark.conf.set(key, value)
     return spark
 
 

@@ -22,6 +22,8 @@ def write_delimited(
     becomes ``?``. Spark's ``mode`` says what happens to earlier output.
     """
     configure(rows.sparkSession)
+    # A lone empty field would be an empty line, which is no record.
+    empty_field = '""' if len(rows.columns) == 1 else ""
     rows.select([_as_text(field).alias(field.name) for field in rows.schema]).write.csv(
         folder,
         mode=mode,
@@ -30,9 +32,8 @@ def write_delimited(
         encoding=dialect.encoding,
         lineSep="\n",
         escape='"',
-        emptyValue="",
-        # A lone empty field would be an empty line, which is no record.
-        nullValue='""' if len(rows.columns) == 1 else "",
+        emptyValue=empty_field,
+        nullValue=empty_field,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

@@ -64,7 +64,7 @@ def scan_feed(
 
 def read_record_texts(spark: SparkSession, path: str, encoding: str = charsets.UTF8) -> DataFrame:
     """Each ``record`` after the headers as it is written, for checking an export."""
-    lines = large_files.read_lines(configure(spark), path, 0)
+    lines = large_files.read_lines(spark, path, 0)
     records = large_files.read_records(lines, large_files.index_splits(lines), carry=[])
     return records.select(charsets.try_decode(F.col("record"), encoding).alias("record"))
 

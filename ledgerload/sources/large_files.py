@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.scratch import materialize
+from ledgerload.session import configure
 
 # A quote that stays open for longer than this is taken to be unclosed, and its file is refused.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
@@ -29,11 +30,11 @@ def read_lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
     ``line`` holds the bytes as they are, in any encoding that leaves ASCII alone. ``line_id``
     rises within a task, and ``odd_before`` counts the odd lines that the task has read so far.
     """
-    _pin_splits(spark)
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     lines = (
-        spark.read.text(path, lineSep="\n")
+        configure(spark)
+        .read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_size") > larger_than)
         .select(
             F.col("_metadata.file_path").alias("path"),
@@ -141,10 +142,3 @@ def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substring(content, 1, F.length(content) - 1)).otherwise(
         content
     )
-
-
-def _pin_splits(spark: SparkSession) -> None:
-    """Make all scans split the files alike, although executors come and go between them."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)

@@ -8,15 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerload.feeds import BALANCES, DEALS, POSTINGS
 from ledgerload.functions.dates import month_start
-from ledgerload.functions.digests import row_digest
 from ledgerload.functions.money import total
 from ledgerload.marts.turnover import ledger_daily_turnover
 from ledgerload.operators.frames import all_present
 from ledgerload.operators.greatest import greatest_rows
-from ledgerload.operators.screening import REASON, accepted, rejected, screen, typed
+from ledgerload.operators.screening import accepted, rejected, screen, typed
 from ledgerload.operators.upsert import merge, replace_keys
 from ledgerload.scratch import staged
-from ledgerload.streaming.runner import StreamOptions, start
+from ledgerload.streaming.runner import StreamOptions, first_seen, start
 from ledgerload.tables.base import Table
 from ledgerload.tables.catalog import CatalogTable
 
@@ -34,24 +33,16 @@ _TURNOVER_COLUMNS = """
 
 
 def append_new_deals(raw: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
-    """Append each deal row that no earlier extract brought, whatever day it was sent on.
-
-    The state holds a 32-byte digest of each row, not the row with its long name.
-    """
+    """Append each deal row that no earlier extract brought, whatever day it was sent on."""
     feed = DEALS.without("sent_on")
     screened = screen(raw.select(*feed.columns), feed)
-    unseen = (
-        screened.where(F.isnull(REASON))
-        .withColumn("digest", row_digest(list(feed.columns)))
-        .dropDuplicates(["digest"])
-        .drop("digest")
-    )
+    rows = first_seen(accepted(screened)).unionByName(rejected(screened), allowMissingColumns=True)
 
-    def write_batch(rows: DataFrame, batch: str) -> None:
-        table.rejects.append_batch(rejected(rows), batch)
-        table.append_batch(accepted(rows), batch)
+    def write_batch(unseen: DataFrame, batch: str) -> None:
+        table.rejects.append_batch(rejected(unseen), batch)
+        table.append_batch(accepted(unseen), batch)
 
-    return start(unseen.unionByName(screened.where(all_present(REASON))), write_batch, options)
+    return start(rows, write_batch, options, output_mode="update")
 
 
 def track_latest_balances(
@@ -86,7 +77,7 @@ def track_ledger_turnover(
     The table is stored by month. A batch adds its sums to the months that it touches and stamps
     them with ``last_batch``, by which the same batch is known if it comes again after a stop.
     """
-    postings = typed(raw, POSTINGS).drop("purpose").dropDuplicates()
+    postings = first_seen(typed(raw, POSTINGS).drop("purpose"))
     table.create_if_missing(_TURNOVER_COLUMNS, partition_by="month")
     key = ["month", "oper_date", "ledger_account"]
 
@@ -111,4 +102,4 @@ def track_ledger_turnover(
 
             merge(table, additions, key, add_to)
 
-    return start(postings, write_batch, options)
+    return start(postings, write_batch, options, output_mode="update")

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerload.feeds import ALL_FEEDS, DEALS, Feed
@@ -34,6 +35,8 @@ def append_new_files(
     Rejected records go to the table's rejects, and faulty files whole to its ``_quarantine``.
     """
     spark, quarantine = table.spark, table.companion("quarantine")
+    origin = [T.StructField(name, T.LongType()) for name in RECORD_ID]
+    table.create_for_batches(T.StructType([*origin, *feed.schema]))
 
     def inspected(files: DataFrame) -> DataFrame:
         return deliveries.inspect(files.withColumn("feed", F.lit(feed.name)), [feed])

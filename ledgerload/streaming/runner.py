@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,6 +42,22 @@ def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     return configure(spark).readStream.schema(schema).parquet(folder)
 
 
+def first_seen(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it; for update mode.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregate folds them before
+    the shuffle, and a row is new if all its copies so far came with the same batch.
+    """
+    batch_time = F.col("_batch_time")
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def start(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, str], None],
@@ -55,12 +73,7 @@ def start(
     be read many times while the stream's state advances once.
     """
     spark = configure(rows.sparkSession)
-
-    def handle(batch: DataFrame, number: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with staged(batch, spark=spark, partition_by=stage_by) as stored:
-            write_batch(stored, f"{stream_id}-{number:010d}")
-
+    handle = partial(_deliver, spark, write_batch, stage_by)
     settings = dict(_STATE_SETTINGS)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
@@ -68,3 +81,15 @@ def start(
     writer = rows.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
     with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", options.checkpoint).start()
+
+
+def _deliver(
+    spark: SparkSession,
+    write_batch: Callable[[DataFrame, str], None],
+    stage_by: Sequence[str],
+    batch: DataFrame,
+    number: int,
+) -> None:
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    with staged(batch, spark=spark, partition_by=stage_by) as stored:
+        write_batch(stored, f"{stream_id}-{number:010d}")

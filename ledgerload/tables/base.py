@@ -57,6 +57,10 @@ class Table(ABC):
     def companion(self, suffix: str) -> Table:
         """The table beside this one that is named with ``_suffix``."""
 
+    def create_for_batches(self, schema: T.StructType) -> None:
+        """Define an empty table for :meth:`append_batch`, unless there is one already."""
+        self.create_if_missing(with_batch(schema))
+
     @property
     def schema(self) -> T.StructType:
         """The names, types and defaults of the columns."""

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ledgerload import filesystem
 from ledgerload.functions.sql_text import identifier, literal, literals
 from ledgerload.operators.conform import conform
-from ledgerload.operators.frames import local_rows
+from ledgerload.operators.frames import local_rows, spread
 from ledgerload.scratch import new_folder, unique_name
 from ledgerload.session import configure
 from ledgerload.tables.base import BATCH, Table, checked_batch, with_batch
@@ -87,6 +87,9 @@ class CatalogTable(Table):
         if partition_by and self._folder_has_data():
             self.spark.catalog.recoverPartitions(self.name)
 
+    def create_for_batches(self, schema: T.StructType) -> None:
+        self.create_if_missing(with_batch(schema), partition_by=BATCH)
+
     def append(self, rows: DataFrame) -> None:
         if not self.exists():
             self.create_if_missing(rows.schema)
@@ -94,7 +97,7 @@ class CatalogTable(Table):
         self._laid_out(rows).write.insertInto(self.name)
 
     def append_batch(self, rows: DataFrame, batch: str) -> None:
-        self.create_if_missing(with_batch(rows.schema), partition_by=BATCH)
+        self.create_for_batches(rows.schema)
         # Each batch is written to a folder of its own, so writers never disturb each other.
         stored = conform(rows, self.schema).drop(BATCH)
         stored.write.mode("overwrite").parquet(f"{self.folder}/{BATCH}={checked_batch(batch)}")
@@ -160,7 +163,7 @@ class CatalogTable(Table):
     def _publish(self, copy: str) -> None:
         rows = self._rows_of(copy)
         if filesystem.exists(self.spark, f"{copy}/emptied.json"):
-            self._insert_overwrite(rows, "dynamic")
+            self._insert_overwrite(spread(rows, self.partition_column), "dynamic")
             for value in json.loads(filesystem.read_text(self.spark, f"{copy}/emptied.json")):
                 partition = f"PARTITION ({identifier(self.partition_column)} = {literal(value)})"
                 nothing = rows.drop(self.partition_column).where("false")
