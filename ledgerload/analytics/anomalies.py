@@ -34,7 +34,7 @@ _SHOWN = list(POSTINGS.without("purpose").columns)
 def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct posting that has a day and a debit account, with its surprises and ``score``.
 
-    - ``amount``: far from the account's ``usual_amount``, as after a slipped decimal point.
+    - ``amount``: zero, or far from the account's ``usual_amount``, as after a slipped decimal point.
     - ``partner``: credited to an account that this one seldom pays, given how varied its payees are.
     - ``timing``: entered with an unusual delay or at an unusual time of day.
     - ``sides``: two different amounts although both accounts have the same currency.
@@ -52,7 +52,7 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     unequal_sides = same_currency & (F.col("debit_amount") != F.col("credit_amount"))
     both_open = all_present("debit_is_rouble", "credit_is_rouble")
     surprises = {
-        "amount": F.col("odd_amount"),
+        "amount": F.when(F.col("debit_amount") == 0, BROKEN_RULE).otherwise(F.col("odd_amount")),
         "partner": F.col("odd_partner"),
         "timing": F.col("odd_timing"),
         "sides": F.when(unequal_sides, BROKEN_RULE),
@@ -95,7 +95,7 @@ def _observations(postings: DataFrame) -> DataFrame:
         .distinct()
         .withColumns(
             {
-                "size": F.log(F.abs("debit_amount") + 0.01),
+                "size": F.log(F.abs("debit_amount")),
                 "partner": F.col("credit_account_rk"),
                 "timing": F.concat(delay, F.lit(" by "), hours),
             }

@@ -15,6 +15,14 @@ class MissingTableError(LoadError):
         self.name = name
 
 
+class UnfinishedRewriteError(LoadError):
+    """A table is partway through a rewrite, so reading it would miss rows."""
+
+    def __init__(self, name: str):
+        super().__init__(f"table {name} is being rewritten; if that job has stopped, run it again")
+        self.name = name
+
+
 class MissingFilesError(LoadError):
     """No file was delivered where a load expects one."""
 

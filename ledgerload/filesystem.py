@@ -31,10 +31,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or ()]
 
 
-def has_files(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds anything but hidden markers and temporary files."""
-    filesystem, hadoop_path = _resolve(spark, f"{folder}/[!_.]*")
-    return len(filesystem.globStatus(hadoop_path) or ()) > 0
+def count_visible(spark: SparkSession, folder: str, suffix: str = "") -> int:
+    """How many entries of a folder end in ``suffix``, apart from markers and temporary files."""
+    filesystem, hadoop_path = _resolve(spark, f"{folder}/[!_.]*{suffix}")
+    return len(filesystem.globStatus(hadoop_path) or ())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -68,6 +68,12 @@ class OwnFolder:
         self._filesystem, self._hadoop_path = _resolve(spark, self.path)
         self._filesystem.mkdirs(self._hadoop_path)
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder and everything in it."""
         self._filesystem.delete(self._hadoop_path, True)

@@ -10,6 +10,7 @@ from ledgerload.functions.money import SUBTOTAL, TOTAL, convert, total_or_zero
 from ledgerload.marts.valuation import Valuation, in_roubles, sides
 from ledgerload.operators.frames import all_present
 from ledgerload.operators.running import with_preceding
+from ledgerload.scratch import materialize
 
 UNKNOWN_LEDGER = "?"
 BALANCE_TOLERANCE = 1
@@ -103,9 +104,9 @@ def account_statement(postings: DataFrame) -> DataFrame:
     The statement of the busiest account is built by many tasks at once, like any other.
     """
     order = ["oper_date", "entered_at", "posting_rk", "movement", "other_account_rk"]
-    movements = _booked_sides(postings).select(
-        "account_rk", *order, F.monotonically_increasing_id().alias("copy_id")
-    )
+    # The id lets equal rows go to different tasks. It is stored so that no retry can change it.
+    copy_id = F.monotonically_increasing_id().alias("copy_id")
+    movements = materialize(_booked_sides(postings).select("account_rk", *order, copy_id))
     lines = with_preceding(
         movements,
         ["account_rk"],

@@ -9,13 +9,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerload.errors import LoadError
 from ledgerload.filesystem import OwnFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints; a local session may go without one."""
@@ -42,9 +45,23 @@ def unique_name(prefix: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return the stored copy, which lasts as long as the application."""
+    """Compute ``rows`` now and return the stored copy.
+
+    The copy lasts as long as the enclosing :func:`scratch_scope`, or else the application.
+    """
     spark = rows.sparkSession
-    return _stored_copy(rows, spark, new_folder(spark), ())
+    folder = new_folder(spark)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return _stored_copy(rows, spark, folder, ())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all that a ``with`` block materializes when it ends, for jobs that run for long."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager
@@ -56,11 +73,8 @@ def staged(
     ``spark`` is the session that reads the copy, if that is not the one that ``rows`` belongs to.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark)
-    try:
+    with new_folder(spark) as folder:
         yield _stored_copy(rows, spark, folder, partition_by)
-    finally:
-        folder.remove()
 
 
 def _stored_copy(

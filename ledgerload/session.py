@@ -19,22 +19,19 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_CONFIGURED = "spark.ledgerload.configured"
-
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare a running session, once. Every source and sink calls this."""
-    if spark.conf.get(_CONFIGURED, None) is None:
-        cores = spark.sparkContext.defaultParallelism
-        defaults = {
-            # Fixed, so that two scans split a file alike although executors come and go.
-            "spark.sql.files.minPartitionNum": cores,
-            # Spark would start a task for each path that it lists, up to 10,000.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores,
-        }
-        unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-        for key, value in {**unset, **REQUIRED_SETTINGS, _CONFIGURED: "true"}.items():
-            spark.conf.set(key, value)
+    """Apply the required settings to a running session. Every source and sink calls this."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        # Fixed, so that two scans split a file alike although executors come and go.
+        "spark.sql.files.minPartitionNum": cores,
+        # Spark would start a task for each path that it lists, up to 10,000.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(cores, 16),
+    }
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in (unset | REQUIRED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 

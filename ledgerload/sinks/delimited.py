@@ -6,27 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerload.errors import LoadError
 from ledgerload.feeds import COMMA_UTF8, Dialect
+from ledgerload.filesystem import count_visible
 from ledgerload.functions import delimited
 from ledgerload.functions.money import plain_decimal
 from ledgerload.functions.sql_text import identifier
 from ledgerload.session import configure
 
 
-def write_delimited(
-    rows: DataFrame, folder: str, dialect: Dialect = COMMA_UTF8, *, mode: str = "overwrite"
-) -> None:
-    """Write one file for each task, each with a header and LF line ends.
+def write_delimited(rows: DataFrame, folder: str, dialect: Dialect = COMMA_UTF8) -> None:
+    """Replace a folder's earlier output with one file for each task, with headers and LF line ends.
 
     Null and empty text are an empty field, spaces stay, and a character that the encoding lacks
-    becomes ``?``. Spark's ``mode`` says what happens to earlier output.
+    becomes ``?``. A folder that holds anything but ``.csv`` files is refused, not overwritten.
     """
-    configure(rows.sparkSession)
+    spark = configure(rows.sparkSession)
+    if count_visible(spark, folder) > count_visible(spark, folder, ".csv"):
+        raise LoadError(f"{folder} holds more than earlier output")
     # A lone empty field would be an empty line, which is no record.
     empty_field = '""' if len(rows.columns) == 1 else ""
     rows.select([_as_text(field).alias(field.name) for field in rows.schema]).write.csv(
         folder,
-        mode=mode,
+        mode="overwrite",
         header=True,
         sep=dialect.separator,
         encoding=dialect.encoding,

@@ -20,6 +20,8 @@ from ledgerload.session import configure
 
 # A quote that stays open for longer than this is taken to be unclosed, and its file is refused.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
+# The index has some 400 bytes for each split of 128 MB, so it is broadcast for up to about 150 TB.
+INDEX_BROADCAST_BYTES = 512 * 1024 * 1024
 
 _SPLIT = ["path", "split_start"]
 
@@ -90,8 +92,9 @@ def read_records(lines: DataFrame, splits: DataFrame, carry: list[str]) -> DataF
     odd_in_file = F.when(same_split, F.col("odd_before") + F.col("odd_offset")).otherwise(
         F.raise_error(F.concat(F.col("path"), F.lit(" changed while it was being read")))
     )
+    index = broadcast_if_small(splits.drop("header_line"), INDEX_BROADCAST_BYTES)
     placed = (
-        lines.join(broadcast_if_small(splits.drop("header_line")), _SPLIT, "left")
+        lines.join(index, _SPLIT, "left")
         .withColumn("odd_in_file", odd_in_file)
         .withColumn("is_whole", (F.col("odd") == 0) & (F.col("odd_in_file") % 2 == 0))
     )

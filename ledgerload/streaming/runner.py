@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerload.scratch import staged
+from ledgerload.scratch import scratch_scope, staged
 from ledgerload.session import configure, temporary_settings
 
 # State that is kept for good outgrows the heap, so it lives in RocksDB.
@@ -91,5 +91,5 @@ def _deliver(
     number: int,
 ) -> None:
     stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    with staged(batch, spark=spark, partition_by=stage_by) as stored:
+    with scratch_scope(), staged(batch, spark=spark, partition_by=stage_by) as stored:
         write_batch(stored, f"{stream_id}-{number:010d}")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerload import filesystem
+from ledgerload.errors import UnfinishedRewriteError
 from ledgerload.functions.sql_text import identifier, literal, literals
 from ledgerload.operators.conform import conform
 from ledgerload.operators.frames import local_rows, spread
@@ -46,7 +48,8 @@ class CatalogTable(Table):
         return True
 
     def read(self) -> DataFrame:
-        self.require()
+        if self._unpublished_copies():
+            raise UnfinishedRewriteError(self.name)
         self.spark.catalog.refreshTable(self.name)
         return configure(self.spark).table(self.name)
 
@@ -60,15 +63,20 @@ class CatalogTable(Table):
         values = rows.select(F.col(self.partition_column).cast("string")).distinct()
         return [row[0] for row in values.collect()]
 
+    @property
+    def schema(self) -> T.StructType:
+        self.require()
+        return configure(self.spark).table(self.name).schema
+
     @property
     def partition_column(self) -> str | None:
         """The column that the files are laid out by."""
-        return next(iter(self._description().get("partition_columns", ())), None)
+        return next(iter(self._description.get("partition_columns", ())), None)
 
     @property
     def folder(self) -> str:
         """Where the catalog keeps the files."""
-        return self._description()["location"]
+        return self._description["location"]
 
     def create_if_missing(
         self, schema: T.StructType | str, partition_by: str | None = None
@@ -125,8 +133,8 @@ class CatalogTable(Table):
 
         An overwrite removes old files before the new ones are in place. So the rows first go to a
         copy beside the table, which stays until they are published. A stop before the copy is
-        complete changes nothing, and one after it is made good by :meth:`recover`. Call that before
-        reading the table for a rewrite.
+        complete changes nothing, and one after it is made good by :meth:`recover`, which every
+        write starts with. Until then the table refuses to be read.
         """
         if partitions is not None and not partitions:
             return
@@ -145,16 +153,19 @@ class CatalogTable(Table):
 
     def recover(self) -> None:
         """Finish a rewrite that stopped while it was being published, if there is one."""
-        self.require()
-        for marker in filesystem.matching(self.spark, f"{self._pending_folder()}/*/{_READY}"):
-            copy = marker.removesuffix(f"/{_READY}")
-            if not filesystem.exists(self.spark, f"{copy}/{_PUBLISHED}"):
-                self._publish(copy)
+        for copy in self._unpublished_copies():
+            self._publish(copy)
 
     def companion(self, suffix: str) -> CatalogTable:
         location = self.location and f"{self.location.rstrip('/')}_{suffix}"
         return CatalogTable(self.spark, f"{self.name}_{suffix}", location)
 
+    def _unpublished_copies(self) -> list[str]:
+        self.require()
+        markers = filesystem.matching(self.spark, f"{self._pending_folder()}/*/{_READY}")
+        copies = [marker.removesuffix(f"/{_READY}") for marker in markers]
+        return [c for c in copies if not filesystem.exists(self.spark, f"{c}/{_PUBLISHED}")]
+
     def _note_emptied(self, copy: str, partitions: Sequence[str]) -> None:
         """Record which partitions lose all their rows, since the copy cannot show that."""
         emptied = set(partitions) - set(self.partitions_of(self._rows_of(copy)))
@@ -189,6 +200,7 @@ class CatalogTable(Table):
             return conformed
         return conformed.hint("rebalance", column).sortWithinPartitions(column)
 
+    @cached_property
     def _description(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
 
@@ -196,7 +208,7 @@ class CatalogTable(Table):
         return f"{self.folder}.pending"
 
     def _folder_has_data(self) -> bool:
-        return bool(self.location) and filesystem.has_files(self.spark, self.location)
+        return bool(self.location) and filesystem.count_visible(self.spark, self.location) > 0
 
     def _create_namespace_sql(self) -> str:
         statement = f"CREATE NAMESPACE IF NOT EXISTS {self.name.rpartition('.')[0]}"

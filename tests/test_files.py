@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from ledgerload.errors import FaultyFileError, MissingFilesError
+from ledgerload.errors import FaultyFileError, LoadError, MissingFilesError
 from ledgerload.feeds import COMMA_CP1251, COMMA_UTF8, SEMICOLON_CP1252, SEMICOLON_UTF8, Dialect, Feed
 from ledgerload.functions.kinds import TEXT
 from ledgerload.session import configure, temporary_settings
@@ -148,6 +148,14 @@ def test_written_bytes(spark, tmp_path):
     assert [row[0] for row in rows.select(record_text(rows.schema)).collect()] == records
 
 
+def test_a_folder_with_other_things_is_not_overwritten(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    with pytest.raises(LoadError, match="more than earlier output"):
+        write_delimited(spark.range(1), str(tmp_path))
+    assert notes.exists()
+
+
 def test_nulls_of_a_single_column_survive(spark, tmp_path):
     write_delimited(frame(spark, "a string", ("x",), (None,), ("",)), str(tmp_path))
     rows = read_feed(spark, str(tmp_path), Feed("one", COMMA_UTF8, {"a": TEXT}))

@@ -8,12 +8,13 @@ import pytest
 
 from ledgerload.errors import LoadError
 from ledgerload.feeds import POSTINGS
+from ledgerload.filesystem import exists
 from ledgerload.inbox.contents import field_values
 from ledgerload.marts import queries as marts
 from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.operators.screening import accepted, screen
 from ledgerload.quality import queries as quality
-from ledgerload.scratch import materialize, shared_folder, staged
+from ledgerload.scratch import materialize, scratch_scope, shared_folder, staged
 from ledgerload.sources.files import read_feed
 from ledgerload.sources.inbox_folder import read_inbox
 from tests.rows import put
@@ -62,9 +63,11 @@ def test_a_side_that_is_small_only_on_disk_is_not_broadcast(spark, plan_of):
         assert join in plan_of(spark.range(9).join(broadcast_if_small(repetitive, limit), "id"))
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    with staged(spark.range(3)) as rows:
-        assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
+def test_intermediate_results_go_to_the_shared_folder_and_leave_it_again(spark):
+    with scratch_scope(), staged(spark.range(3)) as rows:
+        paths = rows.inputFiles() + materialize(rows).inputFiles()
+    assert all(shared_folder(spark).removeprefix("file:") in path for path in paths)
+    assert not any(exists(spark, path) for path in paths)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerload.errors import MissingTableError, UnknownColumnsError
+from ledgerload.errors import MissingTableError, UnfinishedRewriteError, UnknownColumnsError
 from ledgerload.tables.catalog import CatalogTable, CatalogWarehouse
 from ledgerload.tables.jdbc import Database
 from tests.comparison import assert_rows
@@ -95,6 +95,8 @@ def test_a_rewrite_that_stops_late_is_finished_once(spark, by_part, partitions,
     with stopping_while_publishing(), pytest.raises(Stop):
         by_part.rewrite(by_part.read_partitions(["1"]).withColumn("id", F.col("id") + 1), partitions)
 
+    with pytest.raises(UnfinishedRewriteError):
+        by_part.read()
     for number in (50, 51):
         by_part.append(frame(spark, "id bigint, part int", (number, 1)))
     assert_rows(by_part.read(), [(11, 1), (50, 1), (51, 1), *left])
