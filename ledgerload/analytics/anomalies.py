@@ -34,8 +34,8 @@ _SHOWN = list(POSTINGS.without("purpose").columns)
 def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct posting that has a day and a debit account, with its surprises and ``score``.
 
-    - ``amount``: zero, or far from the account's ``usual_amount``, as after a slipped decimal point.
-    - ``partner``: credited to an account that this one seldom pays, given how varied its payees are.
+    - ``amount``: zero, or far from the account's ``usual_amount``, as with a slipped point.
+    - ``partner``: credited to an account that this one seldom pays, compared with its others.
     - ``timing``: entered with an unusual delay or at an unusual time of day.
     - ``sides``: two different amounts although both accounts have the same currency.
     - ``account``: booked on an account that is unknown or not open on that day.
@@ -73,9 +73,8 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 def rank_unusual(scored: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """All scored postings that reach ``min_score``, with their ``rank`` from 1 for the oddest."""
     suspects = materialize(scored.where(F.col("score") >= min_score))
-    ranked = with_preceding(
-        suspects.withColumn("calm", -F.col("score")), [], ["calm", *_SHOWN], sums={"odder": F.lit(1)}
-    )
+    oddest_first = suspects.withColumn("minus_score", -F.col("score"))
+    ranked = with_preceding(oddest_first, [], ["minus_score", *_SHOWN], sums={"odder": F.lit(1)})
     return ranked.select((F.col("odder") + 1).alias("rank"), *scored.columns)
 
 

@@ -46,7 +46,8 @@ def predict_deal_types(deals: DataFrame) -> DataFrame:
             F.coalesce(band, F.lit(-1)).alias("band"),
         )
     )
-    counts = materialize(examples.where("subset = 'train'").groupBy(*_FEATURES, "deal_type").count())
+    training = examples.where("subset = 'train'")
+    counts = materialize(training.groupBy(*_FEATURES, "deal_type").count())
     answers = materialize(_most_likely_types(examples.select(*_FEATURES).distinct(), counts))
     return examples.join(broadcast_if_small(answers), _FEATURES, "left").drop(*_FEATURES)
 
@@ -68,7 +69,7 @@ def _most_likely_types(questions: DataFrame, counts: DataFrame) -> DataFrame:
     types = tally("of_type", "deal_type")
     words = tally("of_word", "word", "deal_type").where(F.col("word") != _ANY_WORD)
     unseen = questions.join(words, "word", "left_anti").withColumn("cue", F.lit(_ANY_WORD))
-    priors = types.select(F.lit(_ANY_WORD).alias("word"), "deal_type", types.of_type.alias("of_word"))
+    priors = tally("of_word", "deal_type").withColumn("word", F.lit(_ANY_WORD))
     cues = words.unionByName(priors).withColumnRenamed("word", "cue")
     candidates = (
         questions.join(words, "word", "left_semi")

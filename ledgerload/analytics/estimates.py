@@ -42,9 +42,8 @@ def distinct_profile(postings: DataFrame) -> DataFrame:
         .groupBy(month_start("oper_date").alias("month"))
         .agg(F.count("*").alias("row_count"), *[agg.alias(name) for name, agg in sketches.items()])
     )
-    monthly = months.select(
-        F.substring(F.col("month").cast("string"), 1, 7).alias("period_name"), "row_count", *sketches
-    )
+    period_name = F.substring(F.col("month").cast("string"), 1, 7)
+    monthly = months.select(period_name.alias("period_name"), "row_count", *sketches)
     overall = months.agg(
         F.lit("all").alias("period_name"),
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
@@ -61,7 +60,7 @@ def amount_quantiles(
     """Approximate quantiles of the debit amounts for each month and currency.
 
     The sketch works in floating point, where long amounts lose digits. A second pass turns each
-    estimate back into an amount that really occurs, by rank among those that round to it.
+    estimate back into an amount that really occurs, by rank among those that it can stand for.
     """
     group = ["month_start", "currency_rk"]
     lookup = account_lookup(accounts, postings.select("debit_account_rk", "oper_date"))
@@ -115,6 +114,7 @@ def frequent_accounts(postings: DataFrame, one_in: int = FREQUENT_ONE_IN) -> Dat
             F.lit(side).alias("side"), F.col("candidate").alias("account_rk")
         )
 
+    # The window holds a side's candidates and one row, with a null account, for all the others.
     return (
         union_all(map(of_side, ("debit", "credit")))
         .groupBy("side", "account_rk")

@@ -49,7 +49,8 @@ def fill_deal_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deal's predicted type. The filled-in types and the held-out accuracy are stored."""
     predictions = deal_types.predict_deal_types(RawTables(spark, data_dir).typed(DEALS))
     table = CatalogWarehouse.scratch(spark).table("rd.filled_deal_types")
-    store_whole(predictions.where("subset = 'unlabelled'").select("deal_rk", "predicted_type"), table)
+    unlabelled = predictions.where("subset = 'unlabelled'")
+    store_whole(unlabelled.select("deal_rk", "predicted_type"), table)
     accuracy = store_whole(deal_types.held_out_accuracy(predictions), table.companion("accuracy"))
     logger.info("deal types: %s test deals, accuracy %s", *accuracy.first())
     return predictions

@@ -192,8 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     job(_import_report, "path").add_argument("--table", default=report_transfer.FORM_COPY_TABLE)
     job(_show_log).add_argument("--runs", type=int, default=20)
 
-    query = command(_query)
-    query.add_argument("name", choices=sorted(raw_layer_queries()), metavar="name")
+    query, queries = command(_query), raw_layer_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of the names below")
     query.add_argument("raw_layer")
     query.add_argument("output")
     return parser

@@ -37,6 +37,12 @@ def count_visible(spark: SparkSession, folder: str, suffix: str = "") -> int:
     return len(filesystem.globStatus(hadoop_path) or ())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem.mkdirs(hadoop_path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -41,13 +41,14 @@ NULL_TOKENS = (
 _DATE_PARTS = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 
 
-def _blank_sql(column: str) -> str:
+def blank_sql(column: str) -> str:
+    """:func:`is_blank` as SQL text."""
     return f"coalesce({identifier(column)}, '') IN ('', {literals(NULL_TOKENS)})"
 
 
 def is_blank(column: str) -> Column:
     """Whether the named text column is null, empty or a null token."""
-    return F.expr(_blank_sql(column))
+    return F.expr(blank_sql(column))
 
 
 def blank_to_null(column: str) -> Column:
@@ -77,7 +78,7 @@ class Kind:
 
     def parse(self, column: str) -> Column:
         """The value of the named text column; null if it is blank or bad."""
-        return F.expr(self._value_sql(column))
+        return F.expr(self.value_sql(column))
 
     def matches(self, column: str) -> Column:
         """Whether the named text column is spelled like this kind, in range or not."""
@@ -85,7 +86,7 @@ class Kind:
 
     def is_bad(self, column: str) -> Column:
         """Whether the named text column is neither blank nor valid."""
-        return F.expr(f"NOT {_blank_sql(column)} AND {self._value_sql(column)} IS NULL")
+        return F.expr(f"NOT {blank_sql(column)} AND {self.value_sql(column)} IS NULL")
 
     def stored_as(self, data_type: T.DataType) -> Kind:
         """The kind that reads the same text into a column of ``data_type``."""
@@ -96,17 +97,18 @@ class Kind:
             return replace(self, data_type=data_type)
         return other
 
-    def _matches_sql(self, column: str) -> str:
-        whole = rf"\A(?:{self.pattern})\z"
-        return f"{identifier(column)} RLIKE {literal(whole)}" if self.pattern else "true"
-
-    def _value_sql(self, column: str) -> str:
+    def value_sql(self, column: str) -> str:
+        """:meth:`parse` as SQL text."""
         text = identifier(column)
         if self.pattern is None:
-            return f"CASE WHEN NOT {_blank_sql(column)} THEN {text} END"
+            return f"CASE WHEN NOT {blank_sql(column)} THEN {text} END"
         cast = f"try_cast({self.castable.format(text)} AS {self.data_type.simpleString()})"
         return f"CASE WHEN {self._matches_sql(column)} THEN {cast} END"
 
+    def _matches_sql(self, column: str) -> str:
+        whole = rf"\A(?:{self.pattern})\z"
+        return f"{identifier(column)} RLIKE {literal(whole)}" if self.pattern else "true"
+
 
 def date_kind(form: str) -> Kind:
     """Real days or times of the years 0001 to 9999 in a zero-padded form such as ``dd.MM.yyyy``."""

@@ -1,4 +1,4 @@
 """Jobs on the inbox: the files that offices deliver, byte for byte, one in each row.
 
-A row has ``file_id``, ``feed`` and ``content``, and for some jobs ``office_rk`` and ``received_at``.
+A row has ``file_id``, ``feed`` and ``content``; some jobs need ``office_rk`` and ``received_at``.
 """

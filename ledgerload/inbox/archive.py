@@ -82,7 +82,9 @@ def changes(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .where(all_present("previous"))
         .select("file_id", F.col("previous.file_id").alias("previous_file_id"))
     )
-    members = pairs.selectExpr("*", "stack(2, file_id, true, previous_file_id, false) AS (id, is_new)")
+    members = pairs.selectExpr(
+        "*", "stack(2, file_id, true, previous_file_id, false) AS (id, is_new)"
+    )
     counts = (
         members.join(bags.withColumnRenamed("file_id", "id"), "id", "left")
         .groupBy(*pairs.columns, "record")

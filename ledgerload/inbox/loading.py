@@ -37,8 +37,8 @@ def append_deliveries(
 ) -> None:
     """Append the records of a feed's sound files, with the table's types and defaults.
 
-    Fields bind by header name, and the columns in ``keep`` say where each record came from. Rejected
-    records and refused files are listed in the table's rejects.
+    Fields bind by header name, and the columns in ``keep`` say where each record came from.
+    Rejected records and refused files are listed in the table's rejects.
     """
     schema = table.schema
     feed = feed.stored_as(schema)

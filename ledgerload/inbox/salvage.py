@@ -30,16 +30,16 @@ def pieces(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     Each has its ``byte_offset`` and exact ``content``. A ``recovered`` record has its ``fields`` as
     JSON by header name, and a ``quarantined`` stretch has its ``damage``.
 
-    Where quoting is broken, record boundaries are in doubt. There a record counts only if it has the
-    header's full width, or is a single line that doesn't adjoin the damage, and after anything else
+    Where quoting is broken, record boundaries are in doubt. There a record counts only if it has
+    the header's full width, or is one line that doesn't adjoin the damage, and after anything else
     the search resumes at the next line. Without a usable header no field can be named, so all of
     such a file is quarantined.
     """
     damaged = deliveries.inspect(files, feeds).where(F.col("fault").isin(*SALVAGEABLE))
-    judged = _judged(_cut(_with_own_header(damaged, feeds)), feeds)
+    assessed = _with_damage(_cut(_with_own_header(damaged, feeds)), feeds)
     is_intact, values = F.isnull("damage"), F.col("values")
     named = F.map_from_arrays(F.slice("header", 1, F.size(values)), values)
-    return judged.select(
+    return assessed.select(
         "file_id",
         "feed",
         "fault",
@@ -74,7 +74,8 @@ def _with_own_header(damaged: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     content = charsets.byte_text(deliveries.payload(F.col("content")))
     viewed = computed_once(damaged.drop("header", "text"), bytes=content)
     viewed = computed_once(viewed, first=F.regexp_extract("bytes", _FIRST_LINE, 1))
-    viewed = viewed.withColumn("separator", F.coalesce(delimited.commonest_separator(first), separator))
+    own_separator = F.coalesce(delimited.commonest_separator(first), separator)
+    viewed = viewed.withColumn("separator", own_separator)
     names = delimited.field_values(_decoded(first, feeds), separator)
     is_known = ~deliveries.is_bad_header(names, deliveries.declared_columns(feeds))
     return computed_once(
@@ -101,7 +102,7 @@ def _cut(headed: DataFrame) -> DataFrame:
     )
 
 
-def _judged(cut: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def _with_damage(cut: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add each piece's ``values`` and its ``damage``, which is null for an intact record."""
     line, separator = F.col("line"), F.col("separator")
     width, full_width = F.size("values"), F.size("header")

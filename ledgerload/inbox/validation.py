@@ -1,4 +1,4 @@
-"""Judge delivered files before any table is touched."""
+"""Check delivered files before any table is touched."""
 
 from __future__ import annotations
 

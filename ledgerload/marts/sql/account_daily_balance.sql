@@ -9,7 +9,8 @@ WITH anchored AS (
     SELECT a.account_rk, day, reported_on, rate,
            reported + sign * coalesce(sum(movement), 0) AS balance
     FROM anchored a
-    LEFT JOIN moves m ON m.account_rk = a.account_rk AND oper_date > reported_on AND oper_date <= day
+    LEFT JOIN moves m
+        ON m.account_rk = a.account_rk AND oper_date > reported_on AND oper_date <= day
     GROUP BY a.account_rk, day, reported_on, rate, reported, sign
 )
 SELECT account_rk, day AS on_date, reported_on, balance::DECIMAL(38, 8) AS balance_out,

@@ -16,8 +16,6 @@ def store_by_day(mart: DataFrame, table: CatalogTable, day: str) -> DataFrame:
 
 def store_whole(mart: DataFrame, table: CatalogTable) -> DataFrame:
     """Replace the whole table, which keeps its old rows if the mart fails, and return it."""
-    if table.exists():
-        table.rewrite(mart)
-    else:
-        table.append(mart)
+    table.create_if_missing(mart.schema)
+    table.rewrite(mart)
     return table.read().select(*mart.columns)

@@ -46,15 +46,16 @@ def trial_balance(priced_postings: DataFrame) -> DataFrame:
     """
     debit, credit = (F.col(f"{side}_roubles").cast(SUBTOTAL) for side in ("debit", "credit"))
     priced = all_present("debit_roubles", "credit_roubles")
+    debits, credits = (total_or_zero(F.when(priced, side)) for side in (debit, credit))
     return (
         priced_postings.where(all_present("oper_date"))
         .groupBy("oper_date")
         .agg(
             F.count_if(priced).alias("priced"),
             F.count_if(~priced).alias("unpriced"),
-            total_or_zero(F.when(priced, debit)).alias("debit_roubles"),
-            total_or_zero(F.when(priced, credit)).alias("credit_roubles"),
-            total_or_zero(debit - credit).alias("difference"),
+            debits.alias("debit_roubles"),
+            credits.alias("credit_roubles"),
+            (debits.cast(SUBTOTAL) - credits.cast(SUBTOTAL)).cast(TOTAL).alias("difference"),
             F.count_if(F.abs(debit - credit) > BALANCE_TOLERANCE).alias("unbalanced"),
         )
     )

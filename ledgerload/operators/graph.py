@@ -52,7 +52,7 @@ def _jump(pointers: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected edges (``a``, ``b``) with its ``component``'s least one.
+    """Each ``node`` of the undirected edges (``a``, ``b``) and the least of its ``component``.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its least node.

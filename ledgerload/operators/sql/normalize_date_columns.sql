@@ -10,7 +10,8 @@ WITH filled AS (
 ), shown AS (
     SELECT DISTINCT column_name, raw_value,
            if(form_no IS NULL, raw_value, strftime(reading, '%Y-%m-%d %H:%M:%S')) AS text
-    FROM filled LEFT JOIN best USING (column_name) LEFT JOIN date_readings USING (raw_value, form_no)
+    FROM filled LEFT JOIN best USING (column_name)
+    LEFT JOIN date_readings USING (raw_value, form_no)
 )
 SELECT account_rk, d.text AS on_date, currency_rk, b.text AS balance_out, e.text AS entered_at
 FROM ft_balance_f f

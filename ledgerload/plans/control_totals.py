@@ -29,7 +29,7 @@ def control_totals(rows: DataFrame) -> DataFrame:
 
 
 def repeat_counts(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row with ``stored_rows``, ``distinct_rows`` and ``distinct_ids``, which shows doubling."""
+    """One row with ``stored_rows``, ``distinct_rows`` and ``distinct_ids``, to show doubling."""
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return distinct.agg(
         F.zeroifnull(F.sum("_copies")).alias("stored_rows"),

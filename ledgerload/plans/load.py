@@ -31,6 +31,12 @@ class LoadResult:
     rejected_rows: int
 
 
+def create_declared(feed: Feed, table: Table) -> None:
+    """Create a missing table from its feed. An undeclared feed has nothing to define it by."""
+    if feed.columns:
+        table.create_if_missing(feed.schema)
+
+
 def refresh_table(
     path: str, feed: Feed, table: Table, *, coerce_dates: bool = False, batch: str | None = None
 ) -> LoadResult:
@@ -111,7 +117,10 @@ def _store(screened: DataFrame, table: Table, batch: str | None, *, replace: boo
         if problems:
             raise FaultyFileError(*rows.where(problem.isNotNull()).agg(F.min(problem)).first()[0])
         # The rejects go first: a retry replaces them, and a failure there has added no rows.
-        table.rejects.append_batch(rejected(rows).hint("rebalance"), batch or new_batch())
+        if rejects:
+            table.rejects.append_batch(rejected(rows).hint("rebalance"), batch or new_batch())
+        else:
+            table.rejects.create_for_batches(rejected(rows).schema)
         write = table.overwrite if replace else table.append
         write(accepted(rows).drop("_problem"))
     return LoadResult(total - rejects, rejects)

@@ -83,7 +83,7 @@ def dedupe_deals(table: CatalogTable) -> None:
     """Keep the last-sent row of each deal version, after appends have repeated them.
 
     Removed and keyless rows go to the table's rejects, equal ones as one record with their number
-    in ``copies``. If the table has a column ``copies``, it counts the rows that each one stands for.
+    in ``copies``. If the table has a column ``copies``, it says how many rows each one replaced.
     """
     table.recover()
     stored, columns = table.read(), list(DEALS.columns)
@@ -107,10 +107,11 @@ def dedupe_deals(table: CatalogTable) -> None:
 
 
 def _contests(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each stored posting that the increment also has: its day, and whether the increment ``won``."""
+    """Each stored posting that is also incoming: its day, and whether the incoming row ``won``."""
     rank = ranking(list(POSTINGS.columns), ["entered_at"])
     # A small increment picks its rivals out during the scan, and the table is never shuffled.
-    rivals = stored.join(broadcast_if_small(incoming.select("posting_rk")), "posting_rk", "left_semi")
+    ids = broadcast_if_small(incoming.select("posting_rk"))
+    rivals = stored.join(ids, "posting_rk", "left_semi")
     challengers = incoming.select("posting_rk", rank.alias("challenger"))
     return rivals.join(challengers, "posting_rk").select(
         "posting_rk", "oper_date", (F.col("challenger") > rank).alias("won")
@@ -119,7 +120,9 @@ def _contests(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _changes_by_day(merged: DataFrame, replaced: DataFrame) -> DataFrame:
     parts = {"merged_rows": merged, "replaced_rows": replaced}
-    moves = union_all(rows.select("oper_date", F.lit(name).alias("part")) for name, rows in parts.items())
+    moves = union_all(
+        rows.select("oper_date", F.lit(name).alias("part")) for name, rows in parts.items()
+    )
     return moves.groupBy("oper_date").agg(
         *[F.count_if(F.col("part") == name).alias(name) for name in parts]
     )

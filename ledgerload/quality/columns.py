@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerload.feeds import Feed
-from ledgerload.functions.kinds import AMOUNT, is_blank
+from ledgerload.functions.kinds import AMOUNT, Kind, blank_sql, is_blank
+from ledgerload.functions.sql_text import identifier
 from ledgerload.operators.frames import local_rows, text_columns, union_all
 from ledgerload.operators.inference import date_form_profile, raw_cells, text_cells
 
@@ -41,36 +43,35 @@ def blank_spellings(raw_feeds: Sequence[FeedRows]) -> DataFrame:
 
 
 def column_profile(raw_feeds: Sequence[FeedRows]) -> DataFrame:
-    """For each column: blank and bad values, exact cardinality, its hottest value and its length."""
-    by_value = (
-        per_feed(raw_feeds, _typed_cells)
-        .groupBy(*COLUMN, "value")
+    """For each column: blank and bad values, exact cardinality, its hottest value, its length."""
+    # Cells carry their column's number, since its two names would be longer than most values.
+    columns = [(feed.name, name) for feed, _ in raw_feeds for name in feed.columns]
+    cells = union_all(_typed_cells(feed, raw, columns) for feed, raw in raw_feeds)
+    rows, is_null = F.col("rows"), F.isnull("value")
+    counts = {
+        "row_count": F.sum(rows),
+        "blank_values": F.sum(rows - F.col("filled")),
+        "bad_values": F.sum(F.when(is_null, F.col("filled"))),
+        "distinct_values": F.count("value"),
+        "top_count": F.max(F.when(~is_null, rows)),
+    }
+    profiles = (
+        cells.groupBy("column_no", "value")
         .agg(
             F.count("*").alias("rows"),
-            F.count_if("blank").alias("blanks"),
+            F.count(F.coalesce("length", F.octet_length("value"))).alias("filled"),
             F.max("length").alias("length"),
         )
+        .groupBy("column_no")
+        .agg(*[count.alias(n) for n, count in counts.items()], F.max("length").alias("longest"))
     )
     # A feed without rows has no cells, but its columns are still reported.
-    every_column = local_rows(
-        by_value.sparkSession,
-        [(feed.name, name) for feed, _ in raw_feeds for name in feed.columns],
-        T.StructType([T.StructField(name, T.StringType()) for name in COLUMN]),
-    )
-    rows, is_null = F.col("rows"), F.col("value").isNull()
-    return (
-        by_value.unionByName(every_column, allowMissingColumns=True)
-        .fillna(0, ["rows", "blanks"])
-        .groupBy(*COLUMN)
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum("blanks").alias("blank_values"),
-            F.sum(F.when(is_null, rows - F.col("blanks"))).alias("bad_values"),
-            F.count("value").alias("distinct_values"),
-            F.max(F.when(is_null, 0).otherwise(rows)).alias("top_count"),
-            F.max("length").alias("longest"),
-        )
+    names = local_rows(
+        cells.sparkSession,
+        [(number, *column) for number, column in enumerate(columns)],
+        T.StructType.fromDDL("column_no int, table_name string, column_name string"),
     )
+    return names.join(profiles, "column_no", "left").fillna(0, list(counts)).drop("column_no")
 
 
 def blanket_coercion(raw_feeds: Sequence[FeedRows]) -> DataFrame:
@@ -91,21 +92,21 @@ def blanket_coercion(raw_feeds: Sequence[FeedRows]) -> DataFrame:
     )
 
 
-def _typed_cells(feed: Feed, raw: DataFrame) -> DataFrame:
-    """Each value in one spelling for each typed value, so that 1.5 and 1.50 count as one."""
+def _typed_cells(feed: Feed, raw: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Each cell's ``value`` in one spelling, so that 1.5 is 1.50, and its ``length`` if filled."""
     texts = text_columns(raw)
 
-    def cell(name: str) -> Column:
+    def cell(name: str, kind: Kind) -> str:
+        column, length = identifier(name), "CAST(NULL AS INT)"
+        value = column
         if name in texts:
-            value, blank = feed.columns[name].parse(name), is_blank(name)
-            length = F.when(~blank, F.length(name))
-        else:
-            value, blank, length = F.col(name), F.isnull(name), F.lit(None).cast("int")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            value.cast("string").alias("value"),
-            blank.alias("blank"),
-            length.alias("length"),
+            # A valid date has only one spelling, which spares formatting it again.
+            parsed = kind.value_sql(name)
+            value = f"nvl2({parsed}, {column}, NULL)" if kind.is_temporal else parsed
+            length = f"IF({blank_sql(name)}, NULL, length({column}))"
+        return (
+            f"struct({columns.index((feed.name, name))} AS column_no, "
+            f"CAST({value} AS STRING) AS value, {length} AS length)"
         )
 
-    return raw.select(F.inline(F.array(*map(cell, feed.columns))))
+    return raw.selectExpr(f"inline(array({', '.join(starmap(cell, feed.columns.items()))}))")

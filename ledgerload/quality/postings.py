@@ -10,7 +10,7 @@ from ledgerload.feeds import POSTINGS
 from ledgerload.functions.kinds import is_blank
 from ledgerload.operators.frames import all_present, computed_once
 from ledgerload.operators.screening import typed
-from ledgerload.scratch import staged
+from ledgerload.scratch import materialize
 from ledgerload.tables.base import Table
 
 WEEKS_COMPARED = 3
@@ -42,12 +42,11 @@ def quarantine_postings(raw: DataFrame, usable: Table, quarantine: Table) -> Non
 
     Raises unless the two stored tables together have as many rows as the input.
     """
-    with staged(with_reasons(raw)) as checked:
-        is_good = F.col("reasons") == ""
-        parts = (typed(checked.where(is_good).drop("reasons"), POSTINGS), checked.where(~is_good))
-        for table, rows in zip((usable, quarantine), parts):
-            table.create_if_missing(rows.schema)
-            table.overwrite(rows)
+    checked, is_good = with_reasons(raw), F.col("reasons") == ""
+    parts = (typed(checked.where(is_good).drop("reasons"), POSTINGS), checked.where(~is_good))
+    for table, rows in zip((usable, quarantine), parts):
+        table.create_if_missing(rows.schema)
+        table.overwrite(rows)
     stored, given = usable.read().count() + quarantine.read().count(), raw.count()
     if stored != given:
         raise LoadError(f"{given} postings came in, but {stored} were stored")
@@ -68,7 +67,7 @@ def double_postings(postings: DataFrame) -> DataFrame:
 
 
 def entry_lags(postings: DataFrame) -> DataFrame:
-    """How many days after each booking day its postings were entered: how far a reload must reach."""
+    """How late each booking day's postings were entered, and so how far back to reload."""
     entered_on = F.col("entered_at").cast("date")
     lag = F.datediff(entered_on, "oper_date")
     return (
@@ -87,11 +86,11 @@ def entry_lags(postings: DataFrame) -> DataFrame:
 
 
 def volume_alerts(postings: DataFrame) -> DataFrame:
-    """Judge each booking day's row count by the median of the same weekday in three weeks before.
+    """Compare each booking day's row count with its weekday's median over three weeks before.
 
     Under half of that is ``low`` and over twice is ``high``: the signs of a cut or doubled extract.
     """
-    days = postings.groupBy("oper_date").count().where(all_present("oper_date"))
+    days = materialize(postings.groupBy("oper_date").count()).where(all_present("oper_date"))
     weeks = range(WEEKS_COMPARED + 1)
     # Each day passes its count on to the days that will be compared with it.
     passed_on = days.withColumn("week", F.explode(F.lit(list(weeks))))

@@ -117,7 +117,7 @@ def garbled_names(names: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _distinct_values(raw_feeds: Sequence[FeedRows], kind_name: str) -> DataFrame:
-    """Each non-blank ``raw_value`` in the columns of a kind, its ``value`` and its ``row_count``."""
+    """Each non-blank ``raw_value`` in the columns of a kind, its ``value`` and ``row_count``."""
 
     def columns_of(feed: Feed) -> list[str]:
         return [name for name, kind in feed.columns.items() if kind.name == kind_name]

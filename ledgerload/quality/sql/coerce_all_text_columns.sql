@@ -9,7 +9,8 @@ WITH detail AS (
     FROM detail
     GROUP BY ALL
 ), best AS (
-    SELECT table_name, column_name, count(*) AS fits, min(reading) AS earliest, max(reading) AS latest
+    SELECT table_name, column_name, count(*) AS fits,
+           min(reading) AS earliest, max(reading) AS latest
     FROM detail JOIN date_readings USING (raw_value)
     GROUP BY table_name, column_name, form_no
     QUALIFY row_number() OVER (PARTITION BY table_name, column_name ORDER BY fits DESC, form_no) = 1

@@ -16,6 +16,7 @@ SELECT p.*, concat_ws(
 FROM ft_posting_f p
 JOIN verdicts o ON o.column_name = 'oper_date' AND o.raw_value IS NOT DISTINCT FROM oper_date
 JOIN verdicts d ON d.column_name = 'debit_amount' AND d.raw_value IS NOT DISTINCT FROM debit_amount
-JOIN verdicts c ON c.column_name = 'credit_amount' AND c.raw_value IS NOT DISTINCT FROM credit_amount
+JOIN verdicts c
+    ON c.column_name = 'credit_amount' AND c.raw_value IS NOT DISTINCT FROM credit_amount
 JOIN verdicts e ON e.column_name = 'entered_at' AND e.raw_value IS NOT DISTINCT FROM entered_at
 WHERE reasons <> ''

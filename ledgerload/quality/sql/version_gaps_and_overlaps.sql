@@ -6,7 +6,8 @@ WITH versions (table_name, key_text, valid_from, valid_to) AS (
     SELECT 'md_exchange_rate_d', currency_rk::VARCHAR, valid_from, valid_to
     FROM typed_md_exchange_rate_d
     UNION ALL
-    SELECT 'md_ledger_account_s', ledger_account, valid_from, valid_to FROM typed_md_ledger_account_s
+    SELECT 'md_ledger_account_s', ledger_account, valid_from, valid_to
+    FROM typed_md_ledger_account_s
     UNION ALL
     SELECT 'rd_deal_info', deal_rk::VARCHAR, valid_from, valid_to FROM typed_rd_deal_info
     UNION ALL
@@ -23,7 +24,7 @@ WITH versions (table_name, key_text, valid_from, valid_to) AS (
 )
 SELECT * EXCLUDE (reach),
        if(valid_from > reach, 'gap', 'overlap') AS problem,
-       if(valid_from > reach, valid_from - reach - 1, least(valid_to, reach) - valid_from + 1)::INTEGER
-           AS day_count
+       CASE WHEN valid_from > reach THEN valid_from - reach - 1
+            ELSE least(valid_to, reach) - valid_from + 1 END::INTEGER AS day_count
 FROM reached
 WHERE valid_from <> reach + 1

@@ -93,7 +93,8 @@ def compare_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
         sides = ("before", "after")
         filled = [f"zeroifnull(sum(IF({value} IS NULL, 0, {s}))) AS filled_{s}" for s in sides]
         sums = [
-            f"CAST(sum({amount} * CAST({s} AS DECIMAL(14, 0))) AS {TOTAL}) AS sum_{s}" for s in sides
+            f"CAST(sum({amount} * CAST({s} AS DECIMAL(14, 0))) AS {TOTAL}) AS sum_{s}"
+            for s in sides
         ]
         return f"struct({literal(field.name)} AS column_name, {', '.join(filled + sums)})"
 

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT DISTINCT date_trunc('month', oper_date)::DATE AS from_date, last_day(oper_date) AS to_date
+    SELECT DISTINCT date_trunc('month', oper_date)::DATE AS from_date,
+           last_day(oper_date) AS to_date
     FROM postings WHERE oper_date IS NOT NULL
 ), valued AS (
     SELECT on_date, ledger_account, is_rouble, round(balance_out * rate, 8) AS roubles

@@ -1,6 +1,6 @@
-SELECT *,
-       (coalesce(total_amount, 0) - coalesce(rub_amount, 0) - coalesce(val_amount, 0))::DECIMAL(38, 8)
-           AS difference
+SELECT *, (
+    coalesce(total_amount, 0) - coalesce(rub_amount, 0) - coalesce(val_amount, 0)
+)::DECIMAL(38, 8) AS difference
 FROM (
     SELECT from_date, to_date, ledger_account,
            unnest(['balance_in', 'turn_deb', 'turn_cre', 'balance_out']) AS group_name,

@@ -15,18 +15,22 @@ from ledgerload.functions.sql_text import identifier
 from ledgerload.session import configure
 
 
-def write_delimited(rows: DataFrame, folder: str, dialect: Dialect = COMMA_UTF8) -> None:
-    """Replace a folder's earlier output with one file for each task, with headers and LF line ends.
+def write_delimited(
+    rows: DataFrame, folder: str, dialect: Dialect = COMMA_UTF8, *, records_per_file: int = 0
+) -> None:
+    """Replace a folder's earlier output with files that have headers and LF line ends.
 
     Null and empty text are an empty field, spaces stay, and a character that the encoding lacks
     becomes ``?``. A folder that holds anything but ``.csv`` files is refused, not overwritten.
+    Each task writes one file, or starts another after ``records_per_file`` if that is given.
     """
     spark = configure(rows.sparkSession)
     if count_visible(spark, folder) > count_visible(spark, folder, ".csv"):
         raise LoadError(f"{folder} holds more than earlier output")
     # A lone empty field would be an empty line, which is no record.
     empty_field = '""' if len(rows.columns) == 1 else ""
-    rows.select([_as_text(field).alias(field.name) for field in rows.schema]).write.csv(
+    texts = rows.select([_as_text(field).alias(field.name) for field in rows.schema])
+    texts.write.option("maxRecordsPerFile", records_per_file).csv(
         folder,
         mode="overwrite",
         header=True,

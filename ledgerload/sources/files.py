@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerload.errors import FaultyFileError, MissingFilesError
 from ledgerload.feeds import Dialect, Feed
+from ledgerload.filesystem import matching
 from ledgerload.functions import charsets, delimited
 from ledgerload.functions.kinds import blank_to_null
 from ledgerload.functions.sql_text import literals
@@ -71,12 +71,7 @@ def read_record_texts(spark: SparkSession, path: str, encoding: str = charsets.U
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path`` with their ``length`` and, if it is selected, their ``content``."""
-    try:
-        files = configure(spark).read.format("binaryFile").load(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingFilesError(path) from error
-        raise
+    files = configure(spark).read.format("binaryFile").load(matching(spark, path))
     if not files.inputFiles():
         raise MissingFilesError(path)
     return files
@@ -120,7 +115,8 @@ def _scan_split(lines: DataFrame, feed: Feed) -> DataFrame:
     records = large_files.read_records(
         lines, splits.drop("text", "header", "fault"), carry=["places", "width"]
     )
-    records = computed_once(records, text=charsets.try_decode(records.record, feed.dialect.encoding))
+    decoded = charsets.try_decode(F.col("record"), feed.dialect.encoding)
+    records = computed_once(records, text=decoded)
     records = computed_once(records, fields=delimited.split_fields(text, separator))
     needs_check = text.contains('"') | text.contains("\r")
     record_fault = (

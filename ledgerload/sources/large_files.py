@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerload.filesystem import matching
 from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.scratch import materialize
 from ledgerload.session import configure
@@ -36,7 +37,7 @@ def read_lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     lines = (
         configure(spark)
-        .read.text(path, lineSep="\n")
+        .read.text(matching(spark, path), lineSep="\n")
         .where(F.col("_metadata.file_size") > larger_than)
         .select(
             F.col("_metadata.file_path").alias("path"),

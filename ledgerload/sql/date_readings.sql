@@ -5,7 +5,8 @@ WITH texts AS (
     SELECT raw_value, 1, 'yyyy-MM-dd', try_strptime(raw_value, '%Y-%m-%d') AS reading
     FROM texts WHERE strftime(reading, '%Y-%m-%d') = raw_value
     UNION ALL
-    SELECT raw_value, 2, 'yyyy-MM-dd HH:mm:ss', try_strptime(raw_value, '%Y-%m-%d %H:%M:%S') AS reading
+    SELECT raw_value, 2, 'yyyy-MM-dd HH:mm:ss', try_strptime(raw_value, '%Y-%m-%d %H:%M:%S')
+        AS reading
     FROM texts WHERE strftime(reading, '%Y-%m-%d %H:%M:%S') = raw_value
     UNION ALL
     SELECT raw_value, 3, 'dd.MM.yyyy', try_strptime(raw_value, '%d.%m.%Y') AS reading

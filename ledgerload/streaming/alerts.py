@@ -48,10 +48,10 @@ def watch_runs(
         unchanged = table.read().drop("alert").join(changed, "log_id", "left_anti")
         known = unchanged.unionByName(changed)
         timed = known.withColumn("clock", known.agg(F.max("last_event")).scalar())
-        judged = timed.withColumn("alert", _alert(patience))
+        flagged = timed.withColumn("alert", _alert(patience))
         is_open = all_present("start_time") & F.isnull("end_time")
         watched = all_present("alert") | is_open | (F.col("last_event") == F.col("clock"))
-        table.rewrite(judged.where(watched).drop("clock"))
+        table.rewrite(flagged.where(watched).drop("clock"))
 
     return start(runs, write_batch, options, output_mode="update")
 

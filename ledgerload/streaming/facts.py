@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,7 @@ from ledgerload.tables.catalog import CatalogTable
 
 BALANCE_BUCKETS = 16
 
+_TURNOVER_KEY = ("month", "oper_date", "ledger_account")
 _TURNOVER_COLUMNS = """
     oper_date DATE,
     ledger_account STRING,
@@ -79,27 +82,25 @@ def track_ledger_turnover(
     """
     postings = first_seen(typed(raw, POSTINGS).drop("purpose"))
     table.create_if_missing(_TURNOVER_COLUMNS, partition_by="month")
-    key = ["month", "oper_date", "ledger_account"]
 
     def write_batch(unseen: DataFrame, batch: str) -> None:
-        table.recover()
-        if not table.read().where(F.col("last_batch") == batch).isEmpty():
-            return
         turnover = ledger_daily_turnover(unseen, accounts, rates)
         with staged(turnover.withColumn("month", month_start("oper_date"))) as additions:
+            merge(table, additions, _TURNOVER_KEY, partial(_added_once, additions, batch))
 
-            def add_to(stored: DataFrame) -> DataFrame:
-                return (
-                    additions.unionByName(stored.drop("last_batch"))
-                    .groupBy(*key)
-                    .agg(
-                        F.sum("sides").alias("sides"),
-                        total("debit_roubles").alias("debit_roubles"),
-                        total("credit_roubles").alias("credit_roubles"),
-                        F.lit(batch).alias("last_batch"),
-                    )
-                )
+    return start(postings, write_batch, options, output_mode="update")
 
-            merge(table, additions, key, add_to)
 
-    return start(postings, write_batch, options, output_mode="update")
+def _added_once(additions: DataFrame, batch: str, stored: DataFrame) -> DataFrame:
+    done = stored.where(F.col("last_batch") == batch).select("month").distinct()
+    return (
+        additions.join(done, "month", "left_anti")
+        .unionByName(stored.drop("last_batch"))
+        .groupBy(*_TURNOVER_KEY)
+        .agg(
+            F.sum("sides").alias("sides"),
+            total("debit_roubles").alias("debit_roubles"),
+            total("credit_roubles").alias("credit_roubles"),
+            F.lit(batch).alias("last_batch"),
+        )
+    )

@@ -51,7 +51,10 @@ def append_new_files(
 
 
 def route_deliveries(
-    files: DataFrame, warehouse: Warehouse, options: StreamOptions, feeds: Sequence[Feed] = ALL_FEEDS
+    files: DataFrame,
+    warehouse: Warehouse,
+    options: StreamOptions,
+    feeds: Sequence[Feed] = ALL_FEEDS,
 ) -> StreamingQuery:
     """Route a stream of inbox rows: sound files to ``landing.<feed>``, faulty ones to quarantine.
 

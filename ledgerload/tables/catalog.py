@@ -13,15 +13,19 @@ from pyspark.sql import types as T
 
 from ledgerload import filesystem
 from ledgerload.errors import UnfinishedRewriteError
+from ledgerload.filesystem import OwnFolder
 from ledgerload.functions.sql_text import identifier, literal, literals
 from ledgerload.operators.conform import conform
-from ledgerload.operators.frames import local_rows, spread
+from ledgerload.operators.frames import local_rows
 from ledgerload.scratch import new_folder, unique_name
-from ledgerload.session import configure
+from ledgerload.session import configure, temporary_settings
 from ledgerload.tables.base import BATCH, Table, checked_batch, with_batch
 
+_EMPTIED = "emptied.json"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+# Opening a file costs more than its bytes suggest, so tiny partitions are still shared out.
+_MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,7 @@ class CatalogTable(Table):
         if not self._folder_has_data():
             return False
         # A session without a metastore forgets its tables, but their folders stay.
-        self.spark.sql(self._create_namespace_sql())
+        self._prepare_place()
         self.spark.catalog.createTable(self.name, self.location, source="parquet")
         if self.partition_column:
             self.spark.catalog.recoverPartitions(self.name)
@@ -85,8 +89,7 @@ class CatalogTable(Table):
         if self.spark.catalog.tableExists(self.name):
             return
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        if "." in self.name:
-            self.spark.sql(self._create_namespace_sql())
+        self._prepare_place()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
             + (f" PARTITIONED BY ({identifier(partition_by)})" if partition_by else "")
@@ -139,17 +142,15 @@ class CatalogTable(Table):
         if partitions is not None and not partitions:
             return
         self.recover()
-        copy = filesystem.OwnFolder(self.spark, self._pending_folder())
-        try:
-            self._laid_out(rows).write.parquet(f"{copy.path}/rows")
-            if partitions is not None:
-                self._note_emptied(copy.path, partitions)
-        except BaseException:
+        # With no old rows to lose, a copy would only double the writing.
+        if partitions is None and self.read().isEmpty():
+            self.append(rows)
+        elif partitions is not None and self.read_partitions(partitions).isEmpty():
+            self.overwrite_partitions(rows)
+        else:
+            copy = self._complete_copy(rows, partitions)
+            self._publish(copy.path)
             copy.remove()
-            raise
-        filesystem.touch(self.spark, f"{copy.path}/{_READY}")
-        self._publish(copy.path)
-        copy.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that stopped while it was being published, if there is one."""
@@ -166,16 +167,25 @@ class CatalogTable(Table):
         copies = [marker.removesuffix(f"/{_READY}") for marker in markers]
         return [c for c in copies if not filesystem.exists(self.spark, f"{c}/{_PUBLISHED}")]
 
-    def _note_emptied(self, copy: str, partitions: Sequence[str]) -> None:
-        """Record which partitions lose all their rows, since the copy cannot show that."""
-        emptied = set(partitions) - set(self.partitions_of(self._rows_of(copy)))
-        filesystem.write_text(self.spark, f"{copy}/emptied.json", json.dumps(sorted(emptied)))
+    def _complete_copy(self, rows: DataFrame, partitions: Sequence[str] | None) -> OwnFolder:
+        """Store the rows, a list of the partitions that lose all theirs, and then a marker."""
+        copy = OwnFolder(self.spark, self._pending_folder())
+        try:
+            self._laid_out(rows).write.parquet(f"{copy.path}/rows")
+            if partitions is not None:
+                emptied = set(partitions) - set(self.partitions_of(self._rows_of(copy.path)))
+                filesystem.write_text(self.spark, f"{copy.path}/{_EMPTIED}", json.dumps([*emptied]))
+        except BaseException:
+            copy.remove()
+            raise
+        filesystem.touch(self.spark, f"{copy.path}/{_READY}")
+        return copy
 
     def _publish(self, copy: str) -> None:
         rows = self._rows_of(copy)
-        if filesystem.exists(self.spark, f"{copy}/emptied.json"):
-            self._insert_overwrite(spread(rows, self.partition_column), "dynamic")
-            for value in json.loads(filesystem.read_text(self.spark, f"{copy}/emptied.json")):
+        if filesystem.exists(self.spark, f"{copy}/{_EMPTIED}"):
+            self._insert_overwrite(rows, "dynamic")
+            for value in json.loads(filesystem.read_text(self.spark, f"{copy}/{_EMPTIED}")):
                 partition = f"PARTITION ({identifier(self.partition_column)} = {literal(value)})"
                 nothing = rows.drop(self.partition_column).where("false")
                 self._insert_overwrite(nothing, "static", partition)
@@ -187,11 +197,12 @@ class CatalogTable(Table):
         return self.spark.read.schema(self.schema).parquet(f"{copy}/rows")
 
     def _insert_overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {self.name} WITH (partitionOverwriteMode = '{mode}') "
-            f"{partition} SELECT * FROM {{rows}}",
-            rows=rows,
-        )
+        with temporary_settings(rows.sparkSession, _MANY_FILES if self.partition_column else {}):
+            rows.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {self.name} WITH (partitionOverwriteMode = '{mode}') "
+                f"{partition} SELECT * FROM {{rows}}",
+                rows=rows,
+            )
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Conformed rows, grouped so that small partitions get one file and hot ones many tasks."""
@@ -210,11 +221,14 @@ class CatalogTable(Table):
     def _folder_has_data(self) -> bool:
         return bool(self.location) and filesystem.count_visible(self.spark, self.location) > 0
 
-    def _create_namespace_sql(self) -> str:
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {self.name.rpartition('.')[0]}"
-        if self.location is None:
-            return statement
-        return f"{statement} LOCATION {literal(self.location.rstrip('/').rpartition('/')[0])}"
+    def _prepare_place(self) -> None:
+        """Create the table's folder and its namespace, which lies in the folder above."""
+        namespace, clause = self.name.rpartition(".")[0], ""
+        if self.location:
+            filesystem.make_folder(self.spark, self.location)
+            clause = f" LOCATION {literal(self.location.rstrip('/').rpartition('/')[0])}"
+        if namespace:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{clause}")
 
 
 @dataclass(frozen=True)
@@ -239,5 +253,5 @@ class CatalogWarehouse:
         return CatalogTable(self.spark, f"{self.prefix}{layer}.{table}", self.path(layer, table))
 
     def path(self, *parts: str) -> str:
-        """A path below the root."""
-        return "/".join([self.root.rstrip("/"), *parts])
+        """A full path below the root; the catalog would take a relative one for its own."""
+        return filesystem.qualified(self.spark, "/".join([self.root, *parts]))

@@ -229,4 +229,5 @@ def _file(random: Random) -> dict:
     if random.random() < 0.05:
         content = random.choice((b"", b"", b"\r\n\n", b"\xef\xbb\xbf", b"\r", b'""', b"a\tb"))
     name = feed.name if random.random() < 0.95 else random.choice(("", "cash/desk", "RD_PRODUCT"))
-    return {"feed": name, "office_rk": random.randrange(4), "file_name": "x.csv", "content": content}
+    office = random.randrange(4)
+    return {"feed": name, "office_rk": office, "file_name": "x.csv", "content": content}

@@ -16,7 +16,8 @@ def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows as a bag of tuples. Floats are cut to nine digits, since sums depend on their order."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(
-        tuple(f"{value:.8e}" if isinstance(value, float) else value for value in row) for row in rows
+        tuple(f"{value:.8e}" if isinstance(value, float) else value for value in row)
+        for row in rows
     )
 
 
@@ -38,5 +39,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
         expected = connection.execute(sql).fetchall()
         columns = [(column[0], str(column[1])) for column in connection.description]
-    assert actual.dtypes == [(name, _DUCKDB_TYPES.get(kind, kind.lower())) for name, kind in columns]
+    types = [(name, _DUCKDB_TYPES.get(kind, kind.lower())) for name, kind in columns]
+    assert actual.dtypes == types
     assert_rows(actual, expected)

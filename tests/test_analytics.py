@@ -26,7 +26,7 @@ def test_distinct_estimates_are_close(spark, data_dir):
             periods[period].append(row)
 
     found = queries.approx_distinct_profile(spark, data_dir).collect()
-    assert {row.period_name: row.row_count for row in found} == {p: len(r) for p, r in periods.items()}
+    assert_rows([row[:2] for row in found], [(name, len(rows)) for name, rows in periods.items()])
     for period, _, *estimated in found:
         pairs = {(row.debit_account_rk, row.credit_account_rk) for row in periods[period]}
         exact = (
@@ -54,8 +54,9 @@ def test_quantiles_are_real_amounts_of_the_right_rank(spark, at_scale):
     rows = [("15-01-2024", key, f"{a:f}") for key, values in amounts.items() for a in values]
     rows += [("15-01-2024", 1, "NA"), ("never", 1, "5"), ("15-01-2024", 9, "5")]
     postings = typed_rows(spark, POSTINGS, "oper_date debit_account_rk debit_amount", *rows)
+    accounts = open_accounts(spark, {key: key for key in amounts})
 
-    found = estimates.amount_quantiles(postings, open_accounts(spark, {k: k for k in amounts})).collect()
+    found = estimates.amount_quantiles(postings, accounts).collect()
 
     assert len(found) == len(amounts) * len(estimates.PERCENTS)
     for _, currency, percent, row_count, amount in found:
@@ -73,16 +74,19 @@ def test_deal_types_beat_the_first_word_on_held_out_deals(spark):
     for deal in range(3000):
         label = random.choice(["loan", *kinds])
         word = kinds[label][0] if random.random() < 0.6 else "Договор"
-        rows.append((deal, f"{word} № {deal}", label, f"{10 ** random.gauss(kinds[label][1], 0.4):.2f}"))
+        amount = 10 ** random.gauss(kinds[label][1], 0.4)
+        rows.append((deal, f"{word} № {deal}", label, f"{amount:.2f}"))
     odd = [(-1, None, None, None), (-2, "Невиданное", "NA", "-5"), (-3, " ", "", "9" * 15)]
-    deals = typed_rows(spark, DEALS, "deal_rk deal_name deal_type deal_sum", *rows, *rows[:50], *odd)
+    columns = "deal_rk deal_name deal_type deal_sum"
+    deals = typed_rows(spark, DEALS, columns, *rows, *rows[:50], *odd)
 
     predictions = deal_types.predict_deal_types(deals)
 
     by_word = defaultdict(Counter)
     for deal, name, label, _ in rows:
         by_word[name.split()[0]][label] += deal % 5 != 0
-    baseline = [by_word[name.split()[0]].most_common(1)[0][0] == label for _, name, label, _ in rows[::5]]
+    commonest = {word: labels.most_common(1)[0][0] for word, labels in by_word.items()}
+    baseline = [commonest[name.split()[0]] == label for _, name, label, _ in rows[::5]]
     tested, accuracy = deal_types.held_out_accuracy(predictions).first()
     assert tested == len(baseline)
     assert accuracy > sum(baseline) / len(baseline) + 0.1
@@ -96,13 +100,14 @@ def test_held_out_labels_are_never_learned(spark):
     held_out = [(5, "Вклад", "deposit"), (10, "Вклад", "deposit")]
     for training, expected in (([], None), ([(1, "Кредит", "loan")], "loan")):
         deals = typed_rows(spark, DEALS, columns, *held_out, *training)
-        assert {row.predicted_type for row in deal_types.predict_deal_types(deals).collect()} == {expected}
+        predictions = deal_types.predict_deal_types(deals).collect()
+        assert {row.predicted_type for row in predictions} == {expected}
 
 
 def test_planted_errors_rank_first_with_their_reasons(spark):
-    random = Random(6)
+    random, noon = Random(6), "2024-01-15 12:00:00"
 
-    def posting(number, payer=1, payee=2, amount="1000", credit=None, entered="2024-01-15 12:00:00"):
+    def posting(number, payer=1, payee=2, amount="1000", credit=None, entered=noon):
         return number, "15-01-2024", payer, payee, amount, credit or amount, entered
 
     usual = [
@@ -124,7 +129,8 @@ def test_planted_errors_rank_first_with_their_reasons(spark):
     scored = anomalies.score_postings(postings, open_accounts(spark, {1: 1, 2: 1, 3: 1}))
     ranked = anomalies.rank_unusual(scored).orderBy("rank").collect()
 
-    assert {row.main_reason: row.posting_rk for row in ranked} == {r: p[0] for r, p in planted.items()}
+    reasons = {row.posting_rk: row.main_reason for row in ranked}
+    assert reasons == {row[0]: reason for reason, row in planted.items()}
     assert [row.rank for row in ranked] == [1, 2, 3, 4, 5]
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     assert 900 < ranked[0].usual_amount < 1100

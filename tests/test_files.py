@@ -14,7 +14,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ledgerload.errors import FaultyFileError, LoadError, MissingFilesError
-from ledgerload.feeds import COMMA_CP1251, COMMA_UTF8, SEMICOLON_CP1252, SEMICOLON_UTF8, Dialect, Feed
+from ledgerload.feeds import (
+    COMMA_CP1251,
+    COMMA_UTF8,
+    SEMICOLON_CP1252,
+    SEMICOLON_UTF8,
+    Dialect,
+    Feed,
+)
 from ledgerload.functions.kinds import TEXT
 from ledgerload.session import configure, temporary_settings
 from ledgerload.sinks.delimited import record_text, write_delimited
@@ -60,7 +67,11 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path, limit):
     ("dialect", "content", "row"),
     [
         (SEMICOLON_CP1252, b"a;b\n\x80\xe9;\x8a,\x89\n", ("€é", "Š,‰")),
-        (COMMA_CP1251, b'a,b\r\n\xc2\xea\xeb\xe0\xe4,"\xb8""\xf0\n\xb9\xff"\r\n', ("Вклад", 'ё"р\n№я')),
+        (
+            COMMA_CP1251,
+            b'a,b\r\n\xc2\xea\xeb\xe0\xe4,"\xb8""\xf0\n\xb9\xff"\r\n',
+            ("Вклад", 'ё"р\n№я'),
+        ),
         (Dialect("|"), b'a|b\n"x|y"|\\\n', ("x|y", "\\")),
     ],
     ids=["cp1252", "cp1251", "bar"],

@@ -88,10 +88,12 @@ def test_screening_gives_every_reason_and_the_raw_row(spark):
         "bad_date:on_date",
         "missing:account_rk,bad_date:on_date,bad_amount:balance_out",
     ]
-    assert json.loads(strict.collect()[2][RECORD]) == {"on_date": "2024-01-31", "balance_out": "12,50"}
+    record = json.loads(strict.collect()[2][RECORD])
+    assert record == {"on_date": "2024-01-31", "balance_out": "12,50"}
 
     lenient = screen(raw, BALANCES, coerce_dates=True).select("on_date", REASON)
-    assert_rows(lenient, [(date(2024, 1, 31), None), (None, None), (None, "bad_amount:balance_out")])
+    expected = [(date(2024, 1, 31), None), (None, None), (None, "bad_amount:balance_out")]
+    assert_rows(lenient, expected)
 
 
 def test_conforming_binds_by_name_and_refuses_what_it_would_lose(spark):

@@ -65,7 +65,8 @@ def test_a_refresh_replaces_rows_and_keeps_rejects_aside(spark, tmp_path, wareho
         b"balance_out;account_rk;on_date\n1.5;1.0;31.12.2999\n;2;30.02.2024\n1,5;3;01.01.2024\n",
     )
     for _ in range(2):
-        assert refresh_table(path, BALANCES, table, coerce_dates=True, batch="b") == LoadResult(2, 1)
+        result = refresh_table(path, BALANCES, table, coerce_dates=True, batch="b")
+        assert result == LoadResult(2, 1)
 
     stored = table.read().select("account_rk", "on_date", "balance_out")
     assert_rows(stored, [(1, date(2999, 12, 31), Decimal("1.5")), (2, None, None)])
@@ -114,7 +115,8 @@ def test_an_undeclared_feed_is_typed_by_its_target_or_its_values(tmp_path, wareh
     )
     created = warehouse.table("ds.created")
     append_files(path, feed, created, coerce_dates=True)
-    assert [kind for _, kind in created.read().dtypes] == "bigint date string double boolean".split()
+    types = [kind for _, kind in created.read().dtypes]
+    assert types == ["bigint", "date", "string", "double", "boolean"]
     assert (1, date(2018, 2, 1), "036", 1.5, True) in created.read().collect()
 
     defined = warehouse.table("ds.defined")
@@ -221,9 +223,8 @@ def test_a_stopped_close_goes_on_at_the_job_that_failed(tmp_path, warehouse):
 
 def test_control_totals_add_up_every_type_and_cover_empty_tables(spark):
     schema = "id bigint, day date, at timestamp_ntz, text string"
-    rows = frame(
-        spark, schema, (2**63 - 1, date(1970, 1, 3), datetime(1970, 1, 1, 1), "я🧾"), (1,) + (None,) * 3
-    )
+    filled = (2**63 - 1, date(1970, 1, 3), datetime(1970, 1, 1, 1), "я🧾")
+    rows = frame(spark, schema, filled, (1, None, None, None))
     expected = [("id", 2, 2, 2**63), ("day", 2, 1, 2), ("at", 2, 1, 3600), ("text", 2, 1, 2)]
     assert_rows(control_totals(rows), expected)
     assert_rows(control_totals(frame(spark, schema)), [(row[0], 0, 0, 0) for row in expected])

@@ -24,7 +24,9 @@ EARLY, LATE = "2024-02-01 00:00:00", "2024-06-01 00:00:00"
 
 def test_an_older_balance_never_replaces_a_newer_one(spark, warehouse):
     table, columns = warehouse.table("ds.balances"), "account_rk on_date balance_out entered_at"
-    newer = raw_rows(spark, BALANCES, columns, (1, "31.01.2024", "5", LATE), (1, "never", "6", LATE))
+    newer = raw_rows(
+        spark, BALANCES, columns, (1, "31.01.2024", "5", LATE), (1, "never", "6", LATE)
+    )
     older = raw_rows(
         spark, BALANCES, columns, (1, "31.01.2024", "9", EARLY), (2, "29.02.2024", "7", None)
     )
@@ -43,10 +45,15 @@ def test_late_postings_rewrite_only_the_days_that_they_touch(spark, warehouse):
     def files():
         return dict(table.read().select("posting_rk", "_metadata.file_path").collect())
 
-    first = [(1, "01-01-2024", "1", EARLY), (2, "02-01-2024", "2", EARLY), (3, "03-01-2024", "3", LATE)]
+    first = [
+        (1, "01-01-2024", "1", EARLY),
+        (2, "02-01-2024", "2", EARLY),
+        (3, "03-01-2024", "3", LATE),
+    ]
     merges.merge_postings(typed_rows(spark, POSTINGS, columns, *first), table)
     before = files()
-    moved, outdated, keyless = (1, "02-01-2024", "10", LATE), (3, "03-01-2024", "30", EARLY), (None,) * 4
+    moved, outdated = (1, "02-01-2024", "10", LATE), (3, "03-01-2024", "30", EARLY)
+    keyless = (None, None, None, None)
     increment = typed_rows(spark, POSTINGS, columns, moved, moved, outdated, keyless)
 
     summary = merges.merge_summary(table, merges.merge_postings(increment, table))
@@ -73,7 +80,8 @@ def test_cleaning_the_deals_survives_a_stop_and_keeps_what_it_removes(spark, war
         merges.dedupe_deals(table)
     merges.dedupe_deals(table)
 
-    assert_rows(table.read().select("deal_rk", "deal_name", "copies"), [(1, None, 3), (2, "only", 1)])
+    kept = table.read().select("deal_rk", "deal_name", "copies")
+    assert_rows(kept, [(1, None, 3), (2, "only", 1)])
     aside = [(row[0], json.loads(row[1])) for row in table.rejects.read().collect()]
     found = [(reason, record["deal_name"], record["copies"]) for reason, record in aside]
     assert_rows(found, [("superseded", "z", 2), ("missing_key", "keyless", 1)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
 import pytest
@@ -40,7 +41,8 @@ def test_preceding_aggregates_span_tasks(spark):
 
     def expected(key, place, value):
         earlier = [v for k, _, v in rows[:place] if k == key and v is not None]
-        return key, place, value, sum(earlier), min(earlier, default=None), max(earlier, default=None)
+        extremes = min(earlier, default=None), max(earlier, default=None)
+        return key, place, value, sum(earlier), *extremes
 
     assert_rows([row[:-1] for row in found], [expected(*row) for row in rows])
     hot_tasks = Counter(row.task for row in found if row.key == "hot")
@@ -52,12 +54,13 @@ def test_each_fact_gets_the_one_version_in_force(spark, limit):
     random = Random(2)
     days = [date(2023, 12, 20) + timedelta(n) for n in range(80)]
     starts = [(random.choice([1, 1, 1, 2, 3, None]), random.choice(days)) for _ in range(70)]
+    lengths = [timedelta(days) for days in (-2, 0, 1, 3, 40)]
     versions = [
-        (key, start, start + timedelta(random.choice([-2, 0, 1, 3, 40])), random.choice([None, 1, 2]))
+        (key, start, start + random.choice(lengths), random.choice([None, 1, 2]))
         for key, start in starts + starts[:20]
     ]
     versions += [(2, date(1, 1, 1), None, 7), (2, days[5], None, 8), (3, None, days[-1], 9)]
-    facts = [(key, day) for key in (1, 1, 2, 3, 4, None) for day in (*days, None, date.max, date.min)]
+    facts = list(product((1, 1, 2, 3, 4, None), (*days, None, date.max, date.min)))
 
     def in_force(key, day):
         covering = [
@@ -85,5 +88,6 @@ def test_components_of_long_paths_rings_and_stars(spark):
     nodes = Random(3).sample(range(-200, 200), 130)
     path, ring, star = nodes[:90], nodes[90:110], nodes[110:]
     edges = [*zip(path, path[1:]), *zip(ring, ring[1:] + ring[:1]), *((star[0], n) for n in star)]
-    found = connected_components(frame(spark, "a bigint, b bigint", *edges, *edges[:9], (999, None)))
+    edges += [*edges[:9], (999, None)]
+    found = connected_components(frame(spark, "a bigint, b bigint", *edges))
     assert_rows(found, [(node, min(group)) for group in (path, ring, star) for node in group])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerload.errors import LoadError
 from ledgerload.feeds import POSTINGS
@@ -13,8 +14,10 @@ from ledgerload.inbox.contents import field_values
 from ledgerload.marts import queries as marts
 from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.operators.screening import accepted, screen
+from ledgerload.operators.versions import VersionLookup
 from ledgerload.quality import queries as quality
 from ledgerload.scratch import materialize, scratch_scope, shared_folder, staged
+from ledgerload.session import configure, temporary_settings
 from ledgerload.sources.files import read_feed
 from ledgerload.sources.inbox_folder import read_inbox
 from tests.rows import put
@@ -52,6 +55,22 @@ def test_valuing_postings_does_not_shuffle_them(spark, sample_dir, plan_of, at_s
     assert "purpose" not in plan
 
 
+def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark, at_scale):
+    day = "DATE '2024-01-15'"
+    mostly_one = "IF(id % 3 = 0, id, 1) AS key"
+    facts = spark.range(0, 60_000, 1, 12).selectExpr(mostly_one, f"{day} AS day")
+    versions = spark.range(9).selectExpr("id", f"{day} AS valid_from", f"{day} AS valid_to")
+    lookup = VersionLookup(versions, facts, ["valid_from"], broadcast_bytes=0)
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with temporary_settings(configure(spark), small_tasks):
+        joined = lookup.attach(facts.withColumn("text", F.uuid(F.lit(1))), "key", "day")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("text")).collect()
+    assert max(task[1] for task in tasks) < 60_000 / 8
+
+
 def test_a_check_reads_only_its_own_columns(spark, sample_dir, plan_of):
     plan = plan_of(quality.late_postings(spark, sample_dir))
     assert "ReadSchema: struct<oper_date:string,entered_at:string>" in plan

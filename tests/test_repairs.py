@@ -86,7 +86,8 @@ def test_garbled_names(spark, data_dir):
 
 
 def test_empty_feeds_are_still_profiled(spark, empty_dir):
-    expected = [(feed.name, name, 0, 0, 0, 0, 0, None) for feed in ALL_FEEDS for name in feed.columns]
+    nothing = (0, 0, 0, 0, 0, None)
+    expected = [(feed.name, name, *nothing) for feed in ALL_FEEDS for name in feed.columns]
     assert_rows(queries.profile_feed_columns(spark, empty_dir), expected)
 
 
@@ -114,7 +115,8 @@ def test_short_records_and_other_separators_are_recovered(spark):
         b'product_rk\tterms\n5\t"a,b"\n',
         b'what,ever\n6,"open\n',
     ]
-    files = inbox_rows(spark, PRODUCTS, [{"file_id": n, "content": c} for n, c in enumerate(contents)])
+    numbered = [{"file_id": number, "content": content} for number, content in enumerate(contents)]
+    files = inbox_rows(spark, PRODUCTS, numbered)
     expected = {
         b"1\n": None,
         b"2,b\n": None,
@@ -140,6 +142,7 @@ def test_salvage_accounts_for_every_byte(spark, awkward_dir, warehouse):
 
     rest = {file_id: bytearray(content) for file_id, content in contents.items()}
     for row in listed:
-        rest[row.file_id][row.byte_offset : row.byte_offset + row.byte_count] = b"\n" * row.byte_count
+        stretch = slice(row.byte_offset, row.byte_offset + row.byte_count)
+        rest[row.file_id][stretch] = b"\n" * row.byte_count
     for content in rest.values():
         assert len(content.removeprefix(b"\xef\xbb\xbf").split()) <= 1, "only a header may be left"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -93,36 +95,40 @@ def test_files_are_routed_once(spark, warehouse, options, play):
 
 def test_only_unseen_deals_are_appended(spark, warehouse, options, play):
     table, columns = warehouse.table("rd.deal_info"), "deal_rk deal_sum sent_on"
+    first = [(1, "5.5", "2024-01-01"), (None, None, None), (2, "5,5", None)]
+    second = [(1, "5.50", "bad"), (None, "NA", None), (1, "6", None), (1, "6", None)]
     play(
         lambda stream: facts.append_new_deals(stream, table, options),
-        raw_rows(spark, DEALS, columns, (1, "5.5", "2024-01-01"), (None, None, None), (2, "5,5", None)),
-        raw_rows(spark, DEALS, columns, (1, "5.50", "bad"), (None, "NA", None), *[(1, "6", None)] * 2),
+        raw_rows(spark, DEALS, columns, *first),
+        raw_rows(spark, DEALS, columns, *second),
     )
-    assert_rows(table.read().selectExpr("deal_rk", "deal_sum * 2"), [(1, 11), (None, None), (1, 12)])
+    found = table.read().select("deal_rk", "deal_sum")
+    assert_rows(found, [(1, Decimal("5.5")), (None, None), (1, 6)])
     assert table.rejects.read().count() == 1
 
 
 def test_a_late_report_never_replaces_a_newer_balance(spark, warehouse, options, play):
     table, columns = warehouse.table("dm.balances"), "account_rk on_date balance_out"
+    later = [(1, "31.01.2024", "9"), (2, "31.03.2024", "2"), (3, "", "9")]
     play(
         lambda stream: facts.track_latest_balances(stream, table, options, buckets=2),
         raw_rows(spark, BALANCES, columns, *[(n, "29.02.2024", "1") for n in (1, 2, 3)]),
-        raw_rows(spark, BALANCES, columns, (1, "31.01.2024", "9"), (2, "31.03.2024", "2"), (3, "", "9")),
+        raw_rows(spark, BALANCES, columns, *later),
     )
     found = table.read().select("account_rk", "balance_out", "reports")
     assert_rows(found, [(1, 1, 2), (2, 2, 2), (3, 1, 1)])
 
 
 def test_turnover_counts_resent_postings_once(spark, warehouse, options, play):
-    table, columns = warehouse.table("dm.turnover"), "oper_date debit_account_rk debit_amount purpose"
-    accounts = typed_rows(
-        spark, ACCOUNTS, "account_rk valid_from account_number currency_rk", (1, "2020-01-01", "30102", 2)
-    )
+    table = warehouse.table("dm.turnover")
+    columns = "account_rk valid_from account_number currency_rk"
+    accounts = typed_rows(spark, ACCOUNTS, columns, (1, "2020-01-01", "30102", 2))
     rates = typed_rows(spark, RATES, "currency_rk valid_from rate", (2, "2020-01-01", "10"))
+    postings = partial(raw_rows, spark, POSTINGS, "oper_date debit_account_rk debit_amount purpose")
     play(
         lambda stream: facts.track_ledger_turnover(stream, accounts, rates, table, options),
-        raw_rows(spark, POSTINGS, columns, ("05-01-2024", 1, "1", "a"), ("05-03-2024", 1, "4", "a")),
-        raw_rows(spark, POSTINGS, columns, ("05-01-2024", 1, "1.0", "b"), ("05-01-2024", 1, "2", "a")),
+        postings(("05-01-2024", 1, "1", "a"), ("05-03-2024", 1, "4", "a")),
+        postings(("05-01-2024", 1, "1.0", "b"), ("05-01-2024", 1, "2", "a")),
     )
     found = table.read().select("oper_date", "sides", "debit_roubles", "credit_roubles")
     assert_rows(found, [(date(2024, 1, 5), 2, 30, 0), (date(2024, 3, 5), 1, 40, 0)])
@@ -133,7 +139,10 @@ def test_alerts_come_with_time_and_go_with_late_events(spark, warehouse, options
 
     def events(*rows):
         midnight = datetime(2024, 3, 10)
-        full = [(n, "load", 1, phase, midnight + timedelta(minutes=m), None) for n, phase, m in rows]
+        full = [
+            (log_id, "load", 1, phase, midnight + timedelta(minutes=minutes), None)
+            for log_id, phase, minutes in rows
+        ]
         return local_rows(spark, full, EVENT_SCHEMA)
 
     def assert_alerts(*expected):

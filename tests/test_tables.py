@@ -92,8 +92,9 @@ def test_a_rewrite_that_fails_early_changes_nothing(by_part):
 
 @pytest.mark.parametrize(("partitions", "left"), [(None, []), (["1", "2"], [(30, 3)])])
 def test_a_rewrite_that_stops_late_is_finished_once(spark, by_part, partitions, left):
+    renumbered = by_part.read_partitions(["1"]).withColumn("id", F.col("id") + 1)
     with stopping_while_publishing(), pytest.raises(Stop):
-        by_part.rewrite(by_part.read_partitions(["1"]).withColumn("id", F.col("id") + 1), partitions)
+        by_part.rewrite(renumbered, partitions)
 
     with pytest.raises(UnfinishedRewriteError):
         by_part.read()
