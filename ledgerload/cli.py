@@ -105,7 +105,8 @@ def _append_new_files(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export Form 101 to a folder, in a logged run."""
     warehouse = _warehouse(spark, args)
-    report_transfer.export_report(warehouse.table(args.table), args.folder, RunLog(warehouse))
+    table, log = warehouse.table(args.table), RunLog(warehouse)
+    report_transfer.export_report(table, args.folder, log, file_name=args.file_name)
 
 
 def _export_periods(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -187,8 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = job(_append_new_files, "folder", "table", "checkpoint")
     stream.add_argument("--interval", help="keep watching this often, such as '1 minute'")
 
-    for run in (_export_report, _export_periods):
-        job(run, "folder").add_argument("--table", default=report_transfer.FORM_TABLE)
+    export = job(_export_report, "folder")
+    export.add_argument("--file-name", help="write this one file instead of one for each task")
+    for sub in (export, job(_export_periods, "folder")):
+        sub.add_argument("--table", default=report_transfer.FORM_TABLE)
     job(_import_report, "path").add_argument("--table", default=report_transfer.FORM_COPY_TABLE)
     job(_show_log).add_argument("--runs", type=int, default=20)
 

@@ -70,7 +70,12 @@ def refresh_offices(files: DataFrame, table: CatalogTable, feed: Feed = PRODUCTS
         with staged(screen(raw, feed)) as rows:
             table.create_if_missing(accepted(rows).schema, partition_by="office_rk")
             table.rejects.append_batch(rejected(rows), new_batch())
-            table.rewrite(accepted(rows), table.partitions_of(chosen))
+            table.overwrite_partitions(accepted(rows))
+            # An office whose new file gives no rows is not among those just overwritten.
+            known = chosen.join(sources.read(), "office_rk", "left_semi")
+            filled = accepted(rows).select("office_rk").distinct()
+            emptied = known.join(filled, "office_rk", "left_anti")
+            table.truncate_partitions(table.partitions_of(emptied))
         # Noted last, so that a stop before this point makes the next run load the same files again.
         keep_greatest(sources, chosen.select(*arrivals.columns), ["office_rk"])
 

@@ -19,36 +19,36 @@ def walk_to_roots(parents: DataFrame) -> DataFrame:
     Every parent must be a node. The result has ``node``, ``root`` and ``steps``; the last two are
     null where the walk runs into a loop. Each pass doubles the distance that a pointer covers.
     """
-    arrived = F.col("parent").isNull()
-    pointers = materialize(
-        parents.select(
-            "node",
-            F.coalesce("parent", "node").alias("target"),
-            (~arrived).cast("bigint").alias("steps"),
-            arrived.alias("arrived"),
-        )
-    )
-    before, walking = None, pointers.where("NOT arrived").count()
-    # Any unfinished walk to a root has a tail that arrives in this pass. If none does, all loop.
-    while walking not in (0, before):
-        pointers = materialize(_jump(pointers))
-        before, walking = walking, pointers.where("NOT arrived").count()
-    return pointers.select(
+    is_root = F.isnull("parent")
+    pointers = parents.select(
         "node",
-        F.when(F.col("arrived"), F.col("target")).alias("root"),
-        F.when(F.col("arrived"), F.col("steps")).alias("steps"),
+        F.coalesce("parent", "node").alias("target"),
+        (~is_root).cast("bigint").alias("steps"),
+        is_root.alias("arrived"),
     )
-
-
-def _jump(pointers: DataFrame) -> DataFrame:
-    here, ahead = pointers.where("NOT arrived").alias("here"), pointers.alias("ahead")
-    jumped = here.join(ahead, F.col("here.target") == F.col("ahead.node")).select(
+    finished = []
+    while True:
+        pointers = materialize(pointers)
+        finished.append(pointers.where("arrived"))
+        walking = pointers.where("NOT arrived")
+        total, arrivals = pointers.agg(F.count("*"), F.count_if("arrived")).first()
+        # Any unfinished walk to a root has a tail that arrives in each pass. If none did, all loop.
+        if arrivals in (0, total):
+            break
+        pointers = _jump(walking, union_all([*finished[:-1], pointers]))
+    roots = union_all(finished).select("node", F.col("target").alias("root"), "steps")
+    return roots.unionByName(walking.select("node"), allowMissingColumns=True)
+
+
+def _jump(walking: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Move each pointer on to where its target points."""
+    here, ahead = walking.alias("here"), everyone.alias("ahead")
+    return here.join(ahead, F.col("here.target") == F.col("ahead.node")).select(
         "here.node",
         "ahead.target",
         (F.col("here.steps") + F.col("ahead.steps")).alias("steps"),
         "ahead.arrived",
     )
-    return pointers.where("arrived").unionByName(jumped).hint("rebalance")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

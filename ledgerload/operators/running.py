@@ -39,8 +39,13 @@ def with_preceding(
     ranges = materialize(
         rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id())
     ).withColumn("_key", F.struct(F.lit(0), *key))
-    subtotals = ranges.groupBy("_key", "_range").agg(
-        *[fold(values[name]).alias(name) for name, fold in folds.items()]
+    # Only the first key of a range can have begun earlier. There is one such key for each range,
+    # and they have at most two subtotals for each range, so both can be broadcast.
+    first_keys = ranges.groupBy("_range").agg(F.min("_key").alias("_key")).select("_key")
+    subtotals = (
+        ranges.join(F.broadcast(first_keys), "_key", "left_semi")
+        .groupBy("_key", "_range")
+        .agg(*[fold(values[name]).alias(name) for name, fold in folds.items()])
     )
 
     earlier_ranges = _before(Window.partitionBy("_key").orderBy("_range"))
@@ -58,11 +63,7 @@ def with_preceding(
             return (F.zeroifnull(parts[0]) + F.zeroifnull(parts[1])).alias(name)
         return (F.least if name in minima else F.greatest)(*parts).alias(name)
 
-    # Only the first key of a range can have begun earlier. That leaves one row for each range at
-    # most, so the carries can be broadcast.
-    carries = subtotals.select(
-        "_key", "_range", F.count("*").over(earlier_ranges).alias("_earlier"), *map(carried, values)
-    ).where(F.col("_earlier") > 0)
+    carries = subtotals.select("_key", "_range", *map(carried, values))
     return ranges.join(F.broadcast(carries), ["_key", "_range"], "left").select(
         *rows.columns, *map(combined, values)
     )

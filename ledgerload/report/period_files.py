@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerload.report.form_101 import PERIOD, in_form_order
-from ledgerload.sinks.delimited import record_text, write_delimited
-from ledgerload.sinks.named_files import write_sorted_files
+from ledgerload.sinks.delimited import write_delimited
+from ledgerload.sinks.named_files import write_named_files
 
 MANIFEST_FOLDER = "_manifest"
 
@@ -18,12 +18,8 @@ def export_by_period(form: DataFrame, folder: str) -> DataFrame:
     Records are sorted, so the same rows always give the same bytes and checksum. The manifest is
     written last, into ``_manifest``: once it is there, every file that it lists is complete.
     """
-    form = in_form_order(form)
     days = [F.coalesce(F.col(name).cast("string"), F.lit("none")) for name in PERIOD]
-    lines = form.select(
-        F.format_string("f101_%s_%s.csv", *days).alias("file_name"),
-        record_text(form.schema).alias("record"),
-    )
-    manifest = write_sorted_files(lines, folder, header=",".join(form.columns))
+    file_name = F.format_string("f101_%s_%s.csv", *days)
+    manifest = write_named_files(in_form_order(form), file_name, folder)
     write_delimited(manifest.hint("rebalance"), f"{folder}/{MANIFEST_FOLDER}")
     return manifest

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import secrets
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -105,7 +106,7 @@ class CatalogTable(Table):
         if not self.exists():
             self.create_if_missing(rows.schema)
         self.recover()
-        self._laid_out(rows).write.insertInto(self.name)
+        self._insert(self._laid_out(rows), "INTO")
 
     def append_batch(self, rows: DataFrame, batch: str) -> None:
         self.create_for_batches(rows.schema)
@@ -118,19 +119,24 @@ class CatalogTable(Table):
 
     def overwrite(self, rows: DataFrame) -> None:
         self.recover()
-        self._insert_overwrite(self._laid_out(rows), "static")
+        self._insert(self._laid_out(rows), "OVERWRITE")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the others alone."""
         self.recover()
         if self.partition_column is None:
             raise ValueError(f"{self.name} is not partitioned")
-        self._insert_overwrite(self._laid_out(rows), "dynamic")
+        self._insert(self._laid_out(rows), "OVERWRITE", mode="dynamic")
 
     def truncate(self) -> None:
         # TRUNCATE TABLE refuses external tables; an empty overwrite serves both kinds.
         self.overwrite(local_rows(self.spark, [], self.schema))
 
+    def truncate_partitions(self, values: Iterable[str]) -> None:
+        """Remove the rows of some partitions."""
+        self.recover()
+        self._clear(values)
+
     def rewrite(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
         """Replace the table, or the listed partitions, with rows that may be computed from it.
 
@@ -184,25 +190,30 @@ class CatalogTable(Table):
     def _publish(self, copy: str) -> None:
         rows = self._rows_of(copy)
         if filesystem.exists(self.spark, f"{copy}/{_EMPTIED}"):
-            self._insert_overwrite(rows, "dynamic")
-            for value in json.loads(filesystem.read_text(self.spark, f"{copy}/{_EMPTIED}")):
-                partition = f"PARTITION ({identifier(self.partition_column)} = {literal(value)})"
-                nothing = rows.drop(self.partition_column).where("false")
-                self._insert_overwrite(nothing, "static", partition)
+            self._insert(rows, "OVERWRITE", mode="dynamic")
+            self._clear(json.loads(filesystem.read_text(self.spark, f"{copy}/{_EMPTIED}")))
         else:
-            self._insert_overwrite(rows, "static")
+            self._insert(rows, "OVERWRITE")
         filesystem.touch(self.spark, f"{copy}/{_PUBLISHED}")
 
+    def _clear(self, partitions: Iterable[str]) -> None:
+        for value in partitions:
+            nothing = local_rows(self.spark, [], self.schema).drop(self.partition_column)
+            target = f"PARTITION ({identifier(self.partition_column)} = {literal(value)})"
+            self._insert(nothing, "OVERWRITE", target=target)
+
     def _rows_of(self, copy: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{copy}/rows")
 
-    def _insert_overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
+    def _insert(self, rows: DataFrame, verb: str, mode: str = "static", target: str = "") -> None:
+        # Without an attempt id of its own, a write also commits the files that a dead one left.
+        options = (
+            f"partitionOverwriteMode = '{mode}', "
+            f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+        )
+        statement = f"INSERT {verb} TABLE {self.name} WITH ({options}) {target}"
         with temporary_settings(rows.sparkSession, _MANY_FILES if self.partition_column else {}):
-            rows.sparkSession.sql(
-                f"INSERT OVERWRITE TABLE {self.name} WITH (partitionOverwriteMode = '{mode}') "
-                f"{partition} SELECT * FROM {{rows}}",
-                rows=rows,
-            )
+            rows.sparkSession.sql(f"{statement} SELECT * FROM {{rows}}", rows=rows)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Conformed rows, grouped so that small partitions get one file and hot ones many tasks."""

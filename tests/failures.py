@@ -16,13 +16,13 @@ class Stop(Exception):
 @contextmanager
 def stopping_while_publishing() -> Iterator[None]:
     """Overwrites stop before their new files are in place, after any removal of the old ones."""
-    insert = CatalogTable._insert_overwrite
+    insert = CatalogTable._insert
 
-    def remove_and_stop(table, rows, *arguments):
-        insert(table, rows.limit(0), *arguments)
+    def remove_and_stop(table, rows, *arguments, **options):
+        insert(table, rows.limit(0), *arguments, **options)
         raise Stop
 
-    with mock.patch.object(CatalogTable, "_insert_overwrite", remove_and_stop):
+    with mock.patch.object(CatalogTable, "_insert", remove_and_stop):
         yield
 
 

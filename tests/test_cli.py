@@ -20,9 +20,11 @@ def test_load_export_import_and_show_the_log(tmp_path, warehouse, capsys):
     assert run("load-table", path, "dm.things", *dialect, "--append") == 0
     for command in ("export-report", "import-report"):
         assert run(command, str(tmp_path / "out"), "--table", "dm.things") == 0
+    assert run("export-report", str(tmp_path), "--table", "dm.things", "--file-name", "1.csv") == 0
     assert run("show-log") == 0
 
     assert_rows(warehouse.table("dm.things").read(), [(date(2024, 1, 31), "Вклад")])
+    assert (tmp_path / "1.csv").read_bytes() == "day,name\n2024-01-31,Вклад\n".encode()
     assert "Импорт данных завершен успешно" in capsys.readouterr().out
 
 
