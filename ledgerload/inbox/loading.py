@@ -12,7 +12,6 @@ from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.operators.greatest import greatest_rows
 from ledgerload.operators.screening import accepted, as_rejects, rejected, screen
 from ledgerload.operators.upsert import keep_greatest
-from ledgerload.plans.load import with_defaults
 from ledgerload.scratch import materialize, staged
 from ledgerload.sources import deliveries
 from ledgerload.tables.base import Table, new_batch
@@ -45,7 +44,8 @@ def append_deliveries(
     inspected = deliveries.inspect_feed(files, feed)
     raw = deliveries.raw_rows(inspected, feed, [*keep, "places"])
     screened = screen(raw, feed, coerce_dates=coerce_dates, untraced=["places"])
-    with staged(with_defaults(screened, feed, schema, "places").drop("places")) as rows:
+    completed = deliveries.with_defaults(screened, feed, schema, F.col("places"))
+    with staged(completed.drop("places")) as rows:
         table.rejects.append_batch(rejected(rows).union(refused_files(inspected)), new_batch())
         table.append(accepted(rows))
 
@@ -72,10 +72,9 @@ def refresh_offices(files: DataFrame, table: CatalogTable, feed: Feed = PRODUCTS
             table.rejects.append_batch(rejected(rows), new_batch())
             table.overwrite_partitions(accepted(rows))
             # An office whose new file gives no rows is not among those just overwritten.
-            known = chosen.join(sources.read(), "office_rk", "left_semi")
-            filled = accepted(rows).select("office_rk").distinct()
-            emptied = known.join(filled, "office_rk", "left_anti")
-            table.truncate_partitions(table.partitions_of(emptied))
+            emptied = chosen.select("office_rk").subtract(accepted(rows).select("office_rk"))
+            outdated = table.read().join(emptied, "office_rk", "left_semi")
+            table.truncate_partitions(table.partitions_of(outdated))
         # Noted last, so that a stop before this point makes the next run load the same files again.
         keep_greatest(sources, chosen.select(*arrivals.columns), ["office_rk"])
 

@@ -14,10 +14,9 @@ from pyspark.sql import types as T
 
 from ledgerload.errors import FaultyFileError
 from ledgerload.feeds import Feed
-from ledgerload.functions.sql_text import identifier
-from ledgerload.operators.conform import column_defaults
 from ledgerload.operators.screening import REASON, accepted, rejected, screen
 from ledgerload.scratch import staged
+from ledgerload.sources.deliveries import with_defaults
 from ledgerload.sources.files import SOURCE_COLUMNS, scan_feed
 from ledgerload.sources.undeclared import infer_columns
 from ledgerload.tables.base import Table, new_batch
@@ -73,23 +72,6 @@ def append_rows(
     return _store(screen(raw, feed, coerce_dates=coerce_dates), table, None, replace=False)
 
 
-def with_defaults(rows: DataFrame, feed: Feed, schema: T.StructType, places: str) -> DataFrame:
-    """Give a column its default from ``schema`` wherever the row's file has no such column.
-
-    A blank field is a value that the sender left out on purpose, and stays null.
-    """
-    defaults = column_defaults(schema)
-    return rows.withColumns(
-        {
-            name: F.when(F.col(places)[index] < 0, defaults[name.lower()]).otherwise(
-                F.col(identifier(name))
-            )
-            for index, name in enumerate(feed.columns)
-            if name.lower() in defaults
-        }
-    )
-
-
 def _schema_or_default(table: Table, feed: Feed) -> T.StructType:
     return table.schema if table.exists() else feed.schema
 
@@ -104,7 +86,7 @@ def _screen_files(
     screened = screen(raw, feed, coerce_dates=coerce_dates, untraced=["_places"])
     problem = F.when(F.col("_fault").isNotNull(), F.struct("_path", "_fault"))
     return (
-        with_defaults(screened, feed, schema, "_places")
+        with_defaults(screened, feed, schema, F.col("_places"))
         .withColumn("_problem", problem)
         .drop(*SOURCE_COLUMNS)
     )

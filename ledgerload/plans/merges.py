@@ -86,7 +86,8 @@ def dedupe_deals(table: CatalogTable) -> None:
     in ``copies``. If the table has a column ``copies``, it says how many rows each one replaced.
     """
     table.recover()
-    stored, columns = table.read(), list(DEALS.columns)
+    stored = table.read()
+    columns = stored.drop("copies").columns
     stands_for = F.coalesce("copies", F.lit(1)) if "copies" in stored.columns else F.lit(1)
     counted = stored.groupBy(*columns).agg(
         F.count("*").alias("_rows"), F.sum(stands_for).alias("_stands_for")

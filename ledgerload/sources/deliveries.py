@@ -14,11 +14,13 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerload.feeds import ALL_FEEDS, Feed
 from ledgerload.functions import charsets, delimited
 from ledgerload.functions.kinds import blank_to_null
 from ledgerload.functions.sql_text import identifier, literal, literals
+from ledgerload.operators.conform import column_defaults
 from ledgerload.operators.frames import computed_once
 from ledgerload.session import configure
 
@@ -161,3 +163,17 @@ def bound_columns(feed: Feed) -> list[Column]:
         F.expr(f"""replace(get(fields, places[{index}]), '""', '"') AS {identifier(name)}""")
         for index, name in enumerate(feed.columns)
     ]
+
+
+def with_defaults(rows: DataFrame, feed: Feed, target: T.StructType, indexes: Column) -> DataFrame:
+    """Give a typed column its default from ``target`` wherever its file has no such column.
+
+    ``indexes`` are the file's :func:`places`. A blank field was left so on purpose, and stays null.
+    """
+    defaults = column_defaults(target)
+
+    def completed(index: int, name: str) -> Column:
+        return F.when(indexes[index] < 0, defaults[name.lower()]).otherwise(F.col(identifier(name)))
+
+    numbered = enumerate(feed.columns)
+    return rows.withColumns({n: completed(i, n) for i, n in numbered if n.lower() in defaults})

@@ -22,6 +22,7 @@ from ledgerload.scratch import new_folder, unique_name
 from ledgerload.session import configure, temporary_settings
 from ledgerload.tables.base import BATCH, Table, checked_batch, with_batch
 
+_FOLDER_KEY = "table"
 _EMPTIED = "emptied.json"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
@@ -118,8 +119,22 @@ class CatalogTable(Table):
         )
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows. In a folder named ``table=...``, a failure leaves the old ones.
+
+        Spark empties a table before it overwrites it, but swaps a partition only when the new files
+        are complete. So such a folder is overwritten as a partition of the folder above it.
+        """
         self.recover()
-        self._insert(self._laid_out(rows), "OVERWRITE")
+        rows = self._laid_out(rows)
+        parent, _, leaf = self.folder.rpartition("/")
+        key, _, value = leaf.partition("=")
+        swappable = key == _FOLDER_KEY and key not in map(str.lower, rows.columns)
+        if swappable and value and not self.partition_column and not rows.isEmpty():
+            writer = rows.withColumn(key, F.lit(value)).write.partitionBy(key)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(parent, mode="overwrite")
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self._insert(rows, "OVERWRITE")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the others alone."""
@@ -244,7 +259,7 @@ class CatalogTable(Table):
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """Catalog tables below one folder: ``ds.ft_posting_f`` lies in ``root/ds/ft_posting_f``.
+    """Catalog tables below one folder: ``rd.product`` lies in ``root/rd/table=product``.
 
     ``prefix`` goes before every namespace, so that several warehouses can share a catalog.
     """
@@ -261,7 +276,8 @@ class CatalogWarehouse:
     def table(self, name: str) -> CatalogTable:
         """The table ``layer.table``, whether or not it exists yet."""
         layer, table = name.lower().split(".")
-        return CatalogTable(self.spark, f"{self.prefix}{layer}.{table}", self.path(layer, table))
+        location = self.path(layer, f"{_FOLDER_KEY}={table}")
+        return CatalogTable(self.spark, f"{self.prefix}{layer}.{table}", location)
 
     def path(self, *parts: str) -> str:
         """A full path below the root; the catalog would take a relative one for its own."""

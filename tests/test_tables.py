@@ -73,13 +73,21 @@ def test_a_new_catalog_finds_the_tables_in_their_folders(spark, tmp_path, wareho
 def test_files_of_a_dead_append_are_not_committed_by_the_next(spark, tmp_path, warehouse):
     table = CatalogWarehouse(spark, str(tmp_path), warehouse.prefix).table("rd.things")
     table.append(spark.range(1, 2))
-    finished_task = tmp_path / "rd/things/_temporary/0/task_202401010000000_0001_m_000000"
+    finished_task = tmp_path / "rd/table=things/_temporary/0/task_202401010000000_0001_m_000000"
     spark.range(7, 8).write.parquet(str(finished_task))
 
     table.append(spark.range(2, 3))
     assert_rows(table.read(), [(1,), (2,)])
 
 
+def test_an_overwrite_that_fails_midway_leaves_the_old_rows(spark, warehouse):
+    table = warehouse.table("rd.things")
+    table.append(spark.range(1))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        table.overwrite(spark.range(0, 9, 1, 3).select(F.expr("9 div (id - 8) AS id")))
+    assert_rows(table.read(), [(0,)])
+
+
 @pytest.fixture
 def by_part(spark, warehouse):
     table = warehouse.table("dm.parts")
