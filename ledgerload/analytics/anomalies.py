@@ -42,7 +42,7 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     observed = materialize(_observations(postings))
     lookup = account_lookup(accounts, sides(observed).select("account_rk", "oper_date"))
-    rows = _with_amount_profile(observed, observed)
+    rows = _with_amount_profile(observed)
     for habit in ("partner", "timing"):
         rows = _with_habit(rows, observed, habit)
     for side in ("debit", "credit"):
@@ -102,7 +102,8 @@ def _observations(postings: DataFrame) -> DataFrame:
     )
 
 
-def _with_amount_profile(rows: DataFrame, observed: DataFrame) -> DataFrame:
+def _with_amount_profile(observed: DataFrame) -> DataFrame:
+    """Add the ``usual_amount`` of the account's other postings, and how odd this one's is."""
     size = F.col("size")
     profiles = materialize(
         observed.groupBy(_ACCOUNT).agg(
@@ -117,7 +118,7 @@ def _with_amount_profile(rows: DataFrame, observed: DataFrame) -> DataFrame:
     variance = (scatter + PRIOR_POSTINGS * PRIOR_VARIANCE) / (others + PRIOR_POSTINGS)
     # The mean of few postings is itself uncertain, which widens what may be expected.
     expected_spread = variance * (1 + F.try_divide(F.lit(1), others))
-    return rows.join(broadcast_if_small(profiles), _ACCOUNT).withColumns(
+    return observed.join(broadcast_if_small(profiles), _ACCOUNT).withColumns(
         {"usual_amount": F.exp(mean), "odd_amount": (size - mean) ** 2 / (2 * expected_spread)}
     )
 

@@ -21,6 +21,7 @@ from ledgerload.feeds import DEALS, DETAIL_FEEDS, PRODUCTS, Dialect, Feed
 from ledgerload.plans import detail_layer, load, month_end, rd_layer, report_transfer
 from ledgerload.report.period_files import export_by_period
 from ledgerload.runlog.store import RunLog
+from ledgerload.scratch import scratch_scope
 from ledgerload.streaming.files import append_new_files
 from ledgerload.streaming.runner import StreamOptions
 from ledgerload.tables.base import Warehouse
@@ -65,7 +66,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"ledgerload {args.command}").getOrCreate()
     try:
-        result = args.run(spark, args)
+        with scratch_scope():
+            result = args.run(spark, args)
     except LoadError as error:
         logger.error("%s failed: %s", args.command, error, exc_info=error.__cause__)
         return 1

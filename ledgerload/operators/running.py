@@ -35,10 +35,11 @@ def with_preceding(
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(minima, F.min) | dict.fromkeys(maxima, F.max)
 
     # Range boundaries come from a sample, so they are fixed by storing the rows. The key is wrapped
-    # in a struct because structs join even where their fields are null.
-    ranges = materialize(
-        rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_key", F.struct(F.lit(0), *key))
+    # in a struct, which joins even where its fields are null, and ``_all`` lets it be empty.
+    labels = {"_range": F.spark_partition_id(), "_all": F.lit(0)}
+    ranges = materialize(rows.repartitionByRange(*key, *order).withColumns(labels))
+    ranges = ranges.withColumn("_key", F.struct("_all", *key))
+
     # Only the first key of a range can have begun earlier. There is one such key for each range,
     # and they have at most two subtotals for each range, so both can be broadcast.
     first_keys = ranges.groupBy("_range").agg(F.min("_key").alias("_key")).select("_key")

@@ -86,25 +86,25 @@ def dedupe_deals(table: CatalogTable) -> None:
     in ``copies``. If the table has a column ``copies``, it says how many rows each one replaced.
     """
     table.recover()
-    stored = table.read()
+    stored, key = table.read(), list(DEALS.key)
     columns = stored.drop("copies").columns
     stands_for = F.coalesce("copies", F.lit(1)) if "copies" in stored.columns else F.lit(1)
-    counted = stored.groupBy(*columns).agg(
-        F.count("*").alias("_rows"), F.sum(stands_for).alias("_stands_for")
+    has_key = all_present(*key)
+    latest = greatest_rows(
+        stored.where(has_key), key, ["sent_on"], _rows=F.count("*"), _copies=F.sum(stands_for)
     )
-    has_key = all_present(*DEALS.key)
-    with staged(counted) as distinct:
-        kept = greatest_rows(
-            distinct.where(has_key), DEALS.key, ["sent_on"], copies=F.sum("_stands_for")
+    with staged(latest) as kept:
+        # What is removed: all rows of the repeated keys, less their winners, and the keyless rows.
+        winners = kept.where(F.col("_rows") > 1)
+        repeated = stored.join(broadcast_if_small(winners.select(*key)), key, "left_semi")
+        signed = union_all(
+            rows.select(*columns, F.lit(sign).alias("sign"))
+            for rows, sign in ((repeated, 1), (winners, -1), (stored.where(~has_key), 1))
         )
-        balance = [
-            distinct.select(*columns, "_rows"),
-            kept.select(*columns, F.lit(-1).alias("_rows")),
-        ]
-        removed = union_all(balance).groupBy(*columns).agg(F.sum("_rows").alias("copies"))
+        removed = signed.groupBy(*columns).agg(F.sum("sign").alias("copies")).where("copies > 0")
         reason = F.when(has_key, "superseded").otherwise("missing_key")
-        table.rejects.append_batch(as_rejects(removed.where("copies > 0"), reason), new_batch())
-        table.rewrite(kept.select(*stored.columns))
+        table.rejects.append_batch(as_rejects(removed, reason), new_batch())
+        table.rewrite(kept.withColumn("copies", F.col("_copies")).select(*stored.columns))
 
 
 def _contests(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -51,8 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    if scope := _scope.get():
-        scope.callback(folder.remove)
+    at_scope_end(folder.remove)
     return _stored_copy(rows, spark, folder, ())
 
 
@@ -64,6 +63,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def at_scope_end(clean_up: Callable[[], None]) -> None:
+    """Run a function when the enclosing :func:`scratch_scope` ends, if there is one."""
+    if scope := _scope.get():
+        scope.callback(clean_up)
+
+
 @contextmanager
 def staged(
     rows: DataFrame, *, spark: SparkSession | None = None, partition_by: Sequence[str] = ()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerload.session import configure
 from ledgerload.sources.files import empty_files
+from ledgerload.sources.streams import file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = r"\A(?:(-?[0-9]+)\.)?([^.]*)"
@@ -23,8 +24,7 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`read_inbox`, but each file once, when it appears. It has to appear complete."""
-    reader = configure(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_inbox(reader.load(folder))
+    return _as_inbox(file_stream(spark, folder, _FILE_SCHEMA, "binaryFile"))
 
 
 def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:

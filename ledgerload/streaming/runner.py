@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerload.scratch import scratch_scope, staged
@@ -37,11 +36,6 @@ class StreamOptions:
     state_partitions: int | None = None
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder."""
-    return configure(spark).readStream.schema(schema).parquet(folder)
-
-
 def first_seen(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it; for update mode.
 

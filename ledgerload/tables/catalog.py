@@ -18,7 +18,7 @@ from ledgerload.filesystem import OwnFolder
 from ledgerload.functions.sql_text import identifier, literal, literals
 from ledgerload.operators.conform import conform
 from ledgerload.operators.frames import local_rows
-from ledgerload.scratch import new_folder, unique_name
+from ledgerload.scratch import at_scope_end, new_folder, unique_name
 from ledgerload.session import configure, temporary_settings
 from ledgerload.tables.base import BATCH, Table, checked_batch, with_batch
 
@@ -111,6 +111,8 @@ class CatalogTable(Table):
 
     def append_batch(self, rows: DataFrame, batch: str) -> None:
         self.create_for_batches(rows.schema)
+        if self.partition_column != BATCH:
+            raise ValueError(f"{self.name} is not partitioned by {BATCH}")
         # Each batch is written to a folder of its own, so writers never disturb each other.
         stored = conform(rows, self.schema).drop(BATCH)
         stored.write.mode("overwrite").parquet(f"{self.folder}/{BATCH}={checked_batch(batch)}")
@@ -270,8 +272,15 @@ class CatalogWarehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> CatalogWarehouse:
-        """An empty warehouse in the shared scratch folder, for the length of the application."""
-        return cls(spark, new_folder(spark).path, f"{unique_name('w')}_")
+        """An empty warehouse in the shared scratch folder, which lasts as other scratch does."""
+        prefix = f"{unique_name('w')}_"
+
+        def drop_namespaces() -> None:
+            for namespace in spark.catalog.listDatabases(f"{prefix}*"):
+                spark.sql(f"DROP NAMESPACE {namespace.name} CASCADE")
+
+        at_scope_end(drop_namespaces)
+        return cls(spark, new_folder(spark).path, prefix)
 
     def table(self, name: str) -> CatalogTable:
         """The table ``layer.table``, whether or not it exists yet."""

@@ -40,7 +40,8 @@ def test_undeclared_files_load_into_a_databases_own_tables(tmp_path, database):
     assert_rows(database.table("rd.deal_info").read(), [(1, 2.5)])
 
 
-def test_a_query_is_written_to_a_folder(spark, tmp_path, sample_dir):
-    output = str(tmp_path / "late")
-    assert main(["query", "late_postings", sample_dir, output]) == 0
-    assert "max_lag" in spark.read.parquet(output).columns
+def test_a_query_leaves_its_result_and_nothing_in_the_catalog(spark, tmp_path, sample_dir):
+    output, namespaces = str(tmp_path / "result"), spark.sql("SHOW NAMESPACES").collect()
+    assert main(["query", "quarantine_postings", sample_dir, output]) == 0
+    assert "reasons" in spark.read.parquet(output).columns
+    assert_rows(spark.sql("SHOW NAMESPACES"), namespaces)

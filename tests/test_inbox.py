@@ -1,4 +1,4 @@
-"""The inbox jobs against a plain Python reading of the same bytes."""
+"""The inbox jobs against a plain Python reading of the same bytes. Damaged files are made up."""
 
 from __future__ import annotations
 

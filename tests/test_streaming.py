@@ -1,7 +1,11 @@
-"""Streams that die after writing a batch but before noting it, and are then restarted."""
+"""Streams that die after writing a batch but before noting it, and are then restarted.
+
+The rows and the damaged files are made up.
+"""
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -12,12 +16,15 @@ from pyspark.errors import StreamingQueryException
 from ledgerload.feeds import ACCOUNTS, BALANCES, CURRENCIES, DEALS, POSTINGS, PRODUCTS, RATES
 from ledgerload.operators.frames import local_rows, union_all
 from ledgerload.runlog.events import EVENT_SCHEMA
+from ledgerload.sources.streams import file_stream
 from ledgerload.streaming import alerts, facts, files, runner
-from ledgerload.streaming.runner import StreamOptions, parquet_stream
+from ledgerload.streaming.runner import StreamOptions
 from tests.comparison import assert_rows
 from tests.failures import stopping_after
 from tests.rows import inbox_rows, put, raw_rows, typed_rows
 
+LONG_AGO = datetime(2001, 1, 1).timestamp()
+
 
 @pytest.fixture
 def options(tmp_path):
@@ -38,10 +45,10 @@ def play(spark, tmp_path):
 
     def play(job, first, second, between=lambda: None):
         first.write.parquet(folder)
-        job(parquet_stream(spark, folder, first.schema)).awaitTermination()
+        job(file_stream(spark, folder, first.schema)).awaitTermination()
         between()
         second.write.parquet(folder, mode="append")
-        run_twice(lambda: job(parquet_stream(spark, folder, first.schema)))
+        run_twice(lambda: job(file_stream(spark, folder, first.schema)))
 
     return play
 
@@ -60,9 +67,12 @@ def test_each_file_is_loaded_once(tmp_path, warehouse, options):
     for file_id, content in enumerate(contents):
         put(folder / f"{file_id}.csv", content)
     run_twice(start)
-    start().awaitTermination()
+    os.utime(put(folder / "4.csv", b"deal_rk\n9\n"), (LONG_AGO, LONG_AGO))
+    for _ in range(2):
+        start().awaitTermination()
 
-    assert_rows(table.read().select("file_id", "record_no"), [(0, 1), (0, 3), (1, 1), (1, 3)])
+    loaded = table.read().select("file_id", "record_no")
+    assert_rows(loaded, [(0, 1), (0, 3), (1, 1), (1, 3), (4, 1)])
     assert table.rejects.read().count() == 2
     aside = table.companion("quarantine").read().select("file_id", "fault", "content")
     assert_rows(aside, [(2, "bad_quoting", contents[2]), (3, "no_header", b"")])
