@@ -12,17 +12,18 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerload.errors import LoadError
 from ledgerload.feeds import DEALS, DETAIL_FEEDS, PRODUCTS, Dialect, Feed
-from ledgerload.plans import detail_layer, load, month_end, rd_layer, report_transfer
+from ledgerload.plans import detail_layer, load, mart_layer, month_end, rd_layer, report_transfer
 from ledgerload.report.period_files import export_by_period
 from ledgerload.runlog.store import RunLog
 from ledgerload.scratch import scratch_scope
-from ledgerload.streaming.files import append_new_files
+from ledgerload.streaming.files import append_new_files, route_folder
 from ledgerload.streaming.runner import StreamOptions
 from ledgerload.tables.base import Warehouse
 from ledgerload.tables.catalog import CatalogWarehouse
@@ -104,6 +105,12 @@ def _append_new_files(spark: SparkSession, args: argparse.Namespace) -> None:
     append_new_files(args.folder, table, options).awaitTermination()
 
 
+def _route_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Route each new file ID.FEED.csv of a folder to its feed's landing table or to quarantine."""
+    options = StreamOptions(args.checkpoint, args.interval)
+    route_folder(args.folder, _warehouse(spark, args), options).awaitTermination()
+
+
 def _export_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export Form 101 to a folder, in a logged run."""
     warehouse = _warehouse(spark, args)
@@ -122,11 +129,14 @@ def _import_report(spark: SparkSession, args: argparse.Namespace) -> object:
     return report_transfer.import_report(args.path, warehouse.table(args.table), RunLog(warehouse))
 
 
+def _build_marts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the turnover, balance, account history and deal marts from the loaded tables."""
+    mart_layer.build_marts(_catalog_warehouse(spark, args), since=args.since)
+
+
 def _close_month(spark: SparkSession, args: argparse.Namespace) -> object:
     """Load the detail layer, build Form 101, export it and import it again."""
-    warehouse = _warehouse(spark, args)
-    if not isinstance(warehouse, CatalogWarehouse):
-        raise LoadError("the close stores the form by period, so it needs --warehouse")
+    warehouse = _catalog_warehouse(spark, args)
     return month_end.close_month(args.folder, args.export_folder, warehouse, close_id=args.resume)
 
 
@@ -144,10 +154,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if args.warehouse:
-        return CatalogWarehouse(spark, args.warehouse, args.prefix)
+        return _catalog_warehouse(spark, args)
     return Database(spark, **json.loads(args.database.read_text(encoding="utf-8")))
 
 
+def _catalog_warehouse(spark: SparkSession, args: argparse.Namespace) -> CatalogWarehouse:
+    if not args.warehouse:
+        raise LoadError(f"{args.command} stores tables by partition, so it needs --warehouse")
+    return CatalogWarehouse(spark, args.warehouse, args.prefix)
+
+
 def _feeds(args: argparse.Namespace, *feeds: Feed) -> list[Feed]:
     return [Feed(feed.name, feed.dialect) if args.undeclared else feed for feed in feeds]
 
@@ -187,8 +203,12 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--append", action="store_true", help="keep stored rows; create the table")
     table.add_argument("--coerce-dates", action="store_true", help="detect forms; bad is null")
 
-    stream = job(_append_new_files, "folder", "table", "checkpoint")
-    stream.add_argument("--interval", help="keep watching this often, such as '1 minute'")
+    for stream in (
+        job(_append_new_files, "folder", "table", "checkpoint"),
+        job(_route_inbox, "folder", "checkpoint"),
+    ):
+        stream.add_argument("--interval", help="keep watching this often, such as '1 minute'")
+    job(_build_marts).add_argument("--since", type=date.fromisoformat, help="leave earlier days")
 
     export = job(_export_report, "folder")
     export.add_argument("--file-name", help="write this one file instead of one for each task")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerload.feeds import ACCOUNTS, BALANCES, CURRENCIES, DEALS, POSTINGS, PRODUCTS, RATES
-from ledgerload.marts import balances, deals, history, turnover
-from ledgerload.marts.storage import store_by_day, store_whole
+from ledgerload.marts import balances, deals, turnover
+from ledgerload.plans import mart_layer
 from ledgerload.sources.raw_tables import RawTables
-from ledgerload.tables.base import new_batch
 from ledgerload.tables.catalog import CatalogWarehouse
 
 
@@ -35,18 +34,12 @@ def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of each account's daily turnover, stored by day."""
-    tables = RawTables(spark, data_dir)
-    mart = turnover.account_daily_turnover(*map(tables.typed, (POSTINGS, ACCOUNTS, RATES)))
-    table = CatalogWarehouse.scratch(spark).table("dm.account_turnover")
-    return store_by_day(mart, table, "oper_date")
+    return _built(mart_layer.ACCOUNT_TURNOVER, spark, data_dir)
 
 
 def account_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of each account's closing balance on every booking day, stored by day."""
-    tables = RawTables(spark, data_dir)
-    mart = balances.account_daily_balance(*map(tables.typed, (BALANCES, POSTINGS, ACCOUNTS, RATES)))
-    table = CatalogWarehouse.scratch(spark).table("dm.account_balance")
-    return store_by_day(mart, table, "on_date")
+    return _built(mart_layer.ACCOUNT_BALANCE, spark, data_dir)
 
 
 def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +61,13 @@ def deal_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of the product terms that applied in each stretch of a deal."""
-    mart = deals.deal_product_history(*map(RawTables(spark, data_dir).typed, (DEALS, PRODUCTS)))
-    return store_whole(mart, CatalogWarehouse.scratch(spark).table("dm.deal_product"))
+    return _built(mart_layer.DEAL_PRODUCTS, spark, data_dir)
 
 
 def merge_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean history of the accounts, stored, with unusable versions kept aside."""
-    accounts = RawTables(spark, data_dir).typed(ACCOUNTS)
-    table = CatalogWarehouse.scratch(spark).table("dm.account_history")
-    table.rejects.append_batch(history.unusable_versions(accounts, "account_rk"), new_batch())
-    return store_whole(history.clean_history(accounts, "account_rk"), table)
+    return _built(mart_layer.ACCOUNT_HISTORY, spark, data_dir)
+
+
+def _built(mart: mart_layer.Mart, spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.build(RawTables(spark, data_dir).typed, CatalogWarehouse.scratch(spark))

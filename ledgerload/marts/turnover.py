@@ -80,7 +80,7 @@ def account_daily_turnover(postings: DataFrame, accounts: DataFrame, rates: Data
 
     An account that the dimension lacks still gets its rows; its sides count as ``unpriced``.
     """
-    priced = in_roubles(_booked_sides(postings), accounts, rates, "oper_date", "amount")
+    priced = _booked(in_roubles(sides(postings), accounts, rates, "oper_date", "amount"))
     return priced.groupBy("account_rk", "oper_date").agg(
         *_by_side("amount"),
         *_by_side("roubles"),
@@ -91,7 +91,7 @@ def account_daily_turnover(postings: DataFrame, accounts: DataFrame, rates: Data
 
 def ledger_daily_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Each ledger account's rouble turnover for each day, over the sides that can be valued."""
-    priced = in_roubles(_booked_sides(postings), accounts, rates, "oper_date", "amount")
+    priced = in_roubles(sides(postings), accounts, rates, "oper_date", "amount")
     return (
         priced.where(all_present("ledger_account", "roubles"))
         .groupBy("oper_date", "ledger_account")
@@ -107,7 +107,7 @@ def account_statement(postings: DataFrame) -> DataFrame:
     order = ["oper_date", "entered_at", "posting_rk", "movement", "other_account_rk"]
     # The id lets equal rows go to different tasks. It is stored so that no retry can change it.
     copy_id = F.monotonically_increasing_id().alias("copy_id")
-    movements = materialize(_booked_sides(postings).select("account_rk", *order, copy_id))
+    movements = materialize(_booked(sides(postings)).select("account_rk", *order, copy_id))
     lines = with_preceding(
         movements,
         ["account_rk"],
@@ -125,8 +125,8 @@ def account_statement(postings: DataFrame) -> DataFrame:
     )
 
 
-def _booked_sides(postings: DataFrame) -> DataFrame:
-    return sides(postings).where(all_present("account_rk", "amount", "oper_date"))
+def _booked(posting_sides: DataFrame) -> DataFrame:
+    return posting_sides.where(all_present("account_rk", "amount", "oper_date"))
 
 
 def _by_side(column: str) -> list[Column]:

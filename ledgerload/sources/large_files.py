@@ -7,6 +7,8 @@ the file has an odd number of *odd lines* before it, that is lines with an odd n
 A first scan counts the odd lines of every split, which tells each split how it starts. After that,
 lines that are whole records go straight on without a shuffle. Only the lines of records that span
 several lines are shuffled, to be joined up.
+
+Lines don't show how they ended, so a CR as the file's very last byte passes for a line end.
 """
 
 from __future__ import annotations

@@ -24,7 +24,8 @@ from ledgerload.tables.base import Table, Warehouse
 QUARANTINE_TABLE = "landing.quarantine"
 FILES_TABLE = "landing.files"
 
-_QUARANTINE_ROUTE = "-"
+# Spark's file stream never shows a file without bytes. Each start stores those as this batch.
+_EMPTY_FILES = "empty"
 
 
 def append_new_files(
@@ -45,8 +46,8 @@ def append_new_files(
         quarantine.append_batch(deliveries.faulty(files), batch)
         _land(files, feed, table, batch)
 
-    # Spark's file stream never shows a file without bytes, so each start looks for those itself.
-    quarantine.append_batch(deliveries.faulty(inspected(read_empty_files(spark, folder))), "empty")
+    empty = inspected(read_empty_files(spark, folder))
+    quarantine.append_batch(deliveries.faulty(empty), _EMPTY_FILES)
     return start(_lightened(inspected(stream_inbox(spark, folder))), write_batch, options)
 
 
@@ -62,24 +63,28 @@ def route_deliveries(
     """
 
     def write_batch(inspected: DataFrame, batch: str) -> None:
-        def routed_to(route: str) -> DataFrame:
-            return inspected.where(F.col("route") == route).drop("route")
-
-        listed = inspected.select("file_id", "feed", deliveries.status().alias("status"))
-        faulty = deliveries.faulty(routed_to(_QUARANTINE_ROUTE))
-        steps = {
-            feed.name: partial(_land, routed_to(feed.name), feed, landing(warehouse, feed), batch)
-            for feed in feeds
-        }
-        for name, rows in ((FILES_TABLE, listed), (QUARANTINE_TABLE, faulty)):
-            steps[name] = partial(warehouse.table(name).append_batch, rows, batch)
+        steps = {FILES_TABLE: partial(_list_files, inspected.drop("route"), warehouse, batch)}
+        routes = {row["route"] for row in inspected.select("route").distinct().collect()}
+        for feed in (feed for feed in feeds if feed.name in routes):
+            own_files = inspected.where(F.col("route") == feed.name)
+            steps[feed.name] = partial(_land, own_files, feed, landing(warehouse, feed), batch)
         attempt_all(warehouse.spark, steps, retries=0)
 
-    route = F.when(F.isnull("fault"), F.col("feed")).otherwise(_QUARANTINE_ROUTE)
+    # A batch is staged by route, so that each feed's step reads only its own files.
+    route = F.when(F.isnull("fault"), F.col("feed"))
     routed = _lightened(deliveries.inspect(files, feeds)).withColumn("route", route)
     return start(routed, write_batch, options, stage_by=["route"])
 
 
+def route_folder(
+    folder: str, warehouse: Warehouse, options: StreamOptions, feeds: Sequence[Feed] = ALL_FEEDS
+) -> StreamingQuery:
+    """:func:`route_deliveries` for the files that appear in a folder, empty ones included."""
+    empty = deliveries.inspect(read_empty_files(warehouse.spark, folder), feeds)
+    _list_files(empty, warehouse, _EMPTY_FILES)
+    return route_deliveries(stream_inbox(warehouse.spark, folder), warehouse, options, feeds)
+
+
 def landing(warehouse: Warehouse, feed: Feed) -> Table:
     """The table that :func:`route_deliveries` fills with a feed's records."""
     return warehouse.table(f"landing.{feed.name}")
@@ -118,6 +123,12 @@ def _lightened(inspected: DataFrame) -> DataFrame:
     )
 
 
+def _list_files(inspected: DataFrame, warehouse: Warehouse, batch: str) -> None:
+    warehouse.table(QUARANTINE_TABLE).append_batch(deliveries.faulty(inspected), batch)
+    statuses = inspected.select("file_id", "feed", deliveries.status().alias("status"))
+    warehouse.table(FILES_TABLE).append_batch(statuses, batch)
+
+
 def _land(inspected: DataFrame, feed: Feed, table: Table, batch: str) -> None:
     with staged(screen(deliveries.raw_rows(inspected, feed, RECORD_ID), feed)) as rows:
         table.rejects.append_batch(rejected(rows), batch)

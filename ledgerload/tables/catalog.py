@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import secrets
+import threading
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,6 +23,9 @@ from ledgerload.scratch import at_scope_end, new_folder, unique_name
 from ledgerload.session import configure, temporary_settings
 from ledgerload.tables.base import BATCH, Table, checked_batch, with_batch
 
+# Steps of a job run side by side, and none may see a table that another is still defining.
+_DEFINING = threading.Lock()
+
 _FOLDER_KEY = "table"
 _EMPTIED = "emptied.json"
 _READY = "_READY"
@@ -42,16 +46,13 @@ class CatalogTable(Table):
     location: str | None = None
 
     def exists(self) -> bool:
-        if self.spark.catalog.tableExists(self.name):
-            return True
-        if not self._folder_has_data():
-            return False
-        # A session without a metastore forgets its tables, but their folders stay.
-        self._prepare_place()
-        self.spark.catalog.createTable(self.name, self.location, source="parquet")
-        if self.partition_column:
-            self.spark.catalog.recoverPartitions(self.name)
-        return True
+        with _DEFINING:
+            if self.spark.catalog.tableExists(self.name):
+                return True
+            # A session without a metastore forgets its tables, but their folders stay.
+            if found := self._folder_has_data():
+                self._define()
+            return found
 
     def read(self) -> DataFrame:
         if self._unpublished_copies():
@@ -88,17 +89,10 @@ class CatalogTable(Table):
         self, schema: T.StructType | str, partition_by: str | None = None
     ) -> None:
         """Define the table from a schema or from column definitions in SQL, unless it exists."""
-        if self.spark.catalog.tableExists(self.name):
-            return
-        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        self._prepare_place()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
-            + (f" PARTITIONED BY ({identifier(partition_by)})" if partition_by else "")
-            + (f" LOCATION {literal(self.location)}" if self.location else "")
-        )
-        if partition_by and self._folder_has_data():
-            self.spark.catalog.recoverPartitions(self.name)
+        with _DEFINING:
+            if not self.spark.catalog.tableExists(self.name):
+                columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+                self._define(f"({columns})", partition_by)
 
     def create_for_batches(self, schema: T.StructType) -> None:
         self.create_if_missing(with_batch(schema), partition_by=BATCH)
@@ -249,14 +243,24 @@ class CatalogTable(Table):
     def _folder_has_data(self) -> bool:
         return bool(self.location) and filesystem.count_visible(self.spark, self.location) > 0
 
-    def _prepare_place(self) -> None:
-        """Create the table's folder and its namespace, which lies in the folder above."""
-        namespace, clause = self.name.rpartition(".")[0], ""
+    def _define(self, columns: str = "", partition_by: str | None = None) -> None:
+        """Create the table, as its files describe it if there are no ``columns``.
+
+        A missing namespace is created too, over the folder above the table's.
+        """
+        own_place = namespace_place = ""
         if self.location:
             filesystem.make_folder(self.spark, self.location)
-            clause = f" LOCATION {literal(self.location.rstrip('/').rpartition('/')[0])}"
-        if namespace:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{clause}")
+            own_place = f"LOCATION {literal(self.location)}"
+            namespace_place = f"LOCATION {literal(self.location.rstrip('/').rpartition('/')[0])}"
+        if namespace := self.name.rpartition(".")[0]:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {namespace_place}")
+        layout = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} {columns} USING parquet {layout} {own_place}"
+        )
+        if self._folder_has_data() and self.partition_column:
+            self.spark.catalog.recoverPartitions(self.name)
 
 
 @dataclass(frozen=True)

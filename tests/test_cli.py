@@ -40,6 +40,18 @@ def test_undeclared_files_load_into_a_databases_own_tables(tmp_path, database):
     assert_rows(database.table("rd.deal_info").read(), [(1, 2.5)])
 
 
+def test_an_inbox_folder_is_routed_by_file_name(tmp_path, warehouse):
+    put(tmp_path / "in" / "5.rd_product.csv", b"product_rk\n1\n")
+    put(tmp_path / "in" / "6.rd_product.csv", b"")
+    folders = [str(tmp_path / name) for name in ("in", "checkpoint")]
+    target = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    assert main(["route-inbox", *folders, *target]) == 0
+    landed = warehouse.table("landing.rd_product").read()
+    assert_rows(landed.select("file_id", "product_rk"), [(5, 1)])
+    listed = warehouse.table("landing.files").read()
+    assert_rows(listed.select("file_id", "status"), [(5, "sound"), (6, "no_header")])
+
+
 def test_a_query_leaves_its_result_and_nothing_in_the_catalog(spark, tmp_path, sample_dir):
     output, namespaces = str(tmp_path / "result"), spark.sql("SHOW NAMESPACES").collect()
     assert main(["query", "quarantine_postings", sample_dir, output]) == 0

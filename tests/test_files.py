@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 import pytest
@@ -26,7 +27,7 @@ from ledgerload.functions.kinds import TEXT
 from ledgerload.session import configure, temporary_settings
 from ledgerload.sinks.delimited import record_text, write_delimited
 from ledgerload.sinks.named_files import write_sorted_files
-from ledgerload.sources import large_files
+from ledgerload.sources import deliveries, large_files
 from ledgerload.sources.files import WHOLE_FILE_BYTES, read_feed, scan_feed
 from tests import awkward, by_hand
 from tests.comparison import assert_rows
@@ -102,6 +103,23 @@ def test_faults_are_found_in_the_files_that_have_them(spark, tmp_path, limit):
     assert_rows(found.distinct(), enumerate(faults.values()))
 
 
+def test_every_short_text_is_read_as_by_hand(spark):
+    texts = ["".join(marks) for size in range(7) for marks in product('a;"\r\n', repeat=size)]
+    rows = [(text, "pairs", f"a;b\n{text}".encode()) for text in texts]
+    inbox = frame(spark, "id string, feed string, content binary", *rows)
+    files = deliveries.inspect(inbox, [pair_feed()])
+
+    faults, records = [], []
+    for text in texts:
+        read = by_hand.split_records(text, ";")
+        if read is None or any(len(record) > 2 for record in read):
+            faults.append((text, "bad_quoting" if read is None else "long_record"))
+        else:
+            records += [(text, n, *[*record, None][:2]) for n, record in enumerate(read, start=1)]
+    assert_rows(deliveries.faulty(files).select("id", "fault"), faults)
+    assert_rows(deliveries.raw_rows(files, pair_feed(), ["id", "record_no"]), records)
+
+
 def test_missing_empty_and_faulty_files_raise(spark, tmp_path):
     for path in (tmp_path, tmp_path / "absent.csv"):
         with pytest.raises(MissingFilesError):

@@ -28,9 +28,8 @@ from ledgerload.feeds import (
 )
 from ledgerload.plans import detail_layer, month_end, rd_layer, report_transfer
 from ledgerload.plans.attempts import StepsFailedError, attempt
-from ledgerload.plans.control_totals import control_totals, repeat_counts
+from ledgerload.plans.control_totals import control_totals
 from ledgerload.plans.load import LoadResult, append_files, refresh_table
-from ledgerload.report.returns import compare_copy
 from ledgerload.runlog.store import RunLog
 from tests.comparison import assert_rows
 from tests.rows import frame, put, typed_rows
@@ -147,10 +146,10 @@ def test_a_stopped_detail_load_resumes_in_the_same_run(request, tmp_path, place)
         detail_layer.resume_detail_layer(log_id + 1, str(tmp_path), target, feeds)
     run = detail_layer.resume_detail_layer(log_id, deliver(tmp_path, RATES), target, feeds)
 
-    assert list(run.outcomes) == [RATES.name]
     (closed,) = RunLog(target).etl_log().collect()
     assert closed.start_time == start_time < closed.end_time
-    assert [detail_layer.detail_table(target, feed).read().count() for feed in feeds] == [1, 1]
+    expected = [(BALANCES.name, 0, 1, 1, 1), (RATES.name, 1, 1, 1, 1)]
+    assert_rows(detail_layer.layer_status(target, run.outcomes, feeds), expected)
 
 
 def test_the_rd_loads_are_independent_and_only_the_deals_add_up(tmp_path, warehouse):
@@ -161,9 +160,8 @@ def test_the_rd_loads_are_independent_and_only_the_deals_add_up(tmp_path, wareho
     put(tmp_path / "product" / "part.csv", b"product_rk\n5\n")
     outcomes = rd_layer.load_rd_layer(str(tmp_path), warehouse)
 
-    assert outcomes["deal_info"].result == LoadResult(1, 1)
-    assert_rows(repeat_counts(warehouse.table("rd.deal_info").read(), "deal_rk"), [(2, 1, 1)])
-    assert warehouse.table("rd.product").read().count() == 1
+    expected = [("deal_info", 1, 2, 1, 1), ("product", 0, 1, 1, 1)]
+    assert_rows(rd_layer.layer_counts(warehouse, outcomes), expected)
 
 
 def test_a_report_survives_export_and_import_in_two_logged_runs(spark, tmp_path, warehouse):
@@ -174,15 +172,14 @@ def test_a_report_survives_export_and_import_in_two_logged_runs(spark, tmp_path,
     form.append(frame(spark, schema, *rows))
     copy.append(frame(spark, schema, (None, "stale", None)))
 
-    report_transfer.export_report(form, str(tmp_path), log)
-    report_transfer.import_report(str(tmp_path), copy, log)
+    comparison = report_transfer.round_trip(form, copy, str(tmp_path), log)
 
     expected = [
         ("from_date", 2, 2, None, None, 1),
         ("chapter", 3, 2, None, None, 1),
         ("total", 2, 2, 2 * amount, 2 * amount, 1),
     ]
-    assert_rows(compare_copy(form.read(), copy.read()), expected)
+    assert_rows(comparison, expected)
     messages = [
         ("Начало экспорта данных", "Экспорт данных завершен успешно"),
         ("Начало импорта данных", "Импорт данных завершен успешно"),

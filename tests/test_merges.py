@@ -8,10 +8,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerload.feeds import ACCOUNTS, BALANCES, DEALS, POSTINGS, RETURNED_FORM
+from ledgerload.feeds import ACCOUNTS, BALANCES, DEALS, POSTINGS, PRODUCTS, RATES, RETURNED_FORM
 from ledgerload.marts.history import clean_history, unusable_versions
 from ledgerload.marts.storage import store_by_day, store_whole
-from ledgerload.plans import merges
+from ledgerload.plans import mart_layer, merges
 from ledgerload.report.form_101 import store_form
 from ledgerload.report.returns import apply_corrections, with_outcomes
 from ledgerload.sources.raw_tables import RawTables
@@ -128,6 +128,26 @@ def test_a_rerun_replaces_only_what_it_computed(spark, warehouse):
     assert_rows(whole.read(), second)
 
 
+def test_marts_are_built_from_the_loaded_tables_for_recent_days_only(spark, warehouse):
+    postings = [("05-01-2024", 1, "1"), ("05-02-2024", 1, "2")]
+    loaded = {
+        "ds.ft_posting_f": (POSTINGS, "oper_date debit_account_rk debit_amount", *postings),
+        "ds.md_account_d": (ACCOUNTS, ""),
+        "ds.md_exchange_rate_d": (RATES, ""),
+        "rd.deal_info": (DEALS, "deal_rk valid_from product_rk", (7, "2024-01-01", 3)),
+        "rd.product": (PRODUCTS, "product_rk valid_from", (3, "2023-01-01")),
+    }
+    for name, rows in loaded.items():
+        warehouse.table(name).append(typed_rows(spark, *rows))
+
+    marts = (mart_layer.ACCOUNT_TURNOVER, mart_layer.DEAL_PRODUCTS)
+    mart_layer.build_marts(warehouse, marts, since=date(2024, 2, 1))
+
+    turnover, deal_products = (warehouse.table(mart.table).read() for mart in marts)
+    assert_rows(turnover.select("oper_date", "debit_amount"), [(date(2024, 2, 5), 2)])
+    assert_rows(deal_products.select("deal_rk", "to_date"), [(7, date.max)])
+
+
 def test_history_is_cut_joined_and_keeps_its_gaps(spark):
     versions = typed_rows(
         spark,
