@@ -48,9 +48,9 @@ def scan_feed(
     of the feed's columns in that header (-1 if absent), and ``_fault``. A faulty file gives at
     least one row in which that is not null.
     """
-    files = list_files(spark, path)
+    files, listed = list_files(spark, path)
     filled, smallest, largest = files.agg(F.count("*"), F.min("length"), F.max("length")).first()
-    if filled < len(files.inputFiles()):
+    if filled < listed:
         raise FaultyFileError(empty_files(files).first()["path"], "no_header")
     parts = []
     if smallest <= whole_file_bytes:
@@ -69,12 +69,12 @@ def read_record_texts(spark: SparkSession, path: str, encoding: str = charsets.U
     return records.select(charsets.try_decode(F.col("record"), encoding).alias("record"))
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` with their ``length`` and, if it is selected, their ``content``."""
+def list_files(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The files at ``path`` with their ``length`` and ``content``, and how many there are."""
     files = configure(spark).read.format("binaryFile").load(matching(spark, path))
-    if not files.inputFiles():
+    if not (listed := len(files.inputFiles())):
         raise MissingFilesError(path)
-    return files
+    return files, listed
 
 
 def empty_files(files: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from random import Random
 
-from ledgerload.analytics import anomalies, deal_types, estimates, queries
+from ledgerload.analytics import anomalies, deal_types, estimates, links, queries
 from ledgerload.feeds import ACCOUNTS, DEALS, POSTINGS
 from ledgerload.sources.raw_tables import RawTables
 from tests.comparison import assert_rows
@@ -67,6 +67,16 @@ def test_quantiles_are_real_amounts_of_the_right_rank(spark, at_scale):
         assert amount in ordered[max(first - 1, 0) : last]
 
 
+def test_hubs_and_occasional_partners_do_not_link_accounts(spark):
+    regular = [(1, 2), (3, 4), (9, 1), (9, 3), (9, 5)]
+    rows = [("01-01-2024", a, b) for a, b in regular] + [("02-01-2024", b, a) for a, b in regular]
+    rows += [("01-01-2024", 2, 3), ("01-01-2024", 3, 2), ("never", 2, 3), ("02-01-2024", 2, None)]
+    postings = typed_rows(spark, POSTINGS, "oper_date debit_account_rk credit_account_rk", *rows)
+
+    found = links.account_groups(postings, min_days=2, max_links=2)
+    assert_rows(found, [(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)])
+
+
 def test_deal_types_beat_the_first_word_on_held_out_deals(spark):
     random = Random(5)
     kinds = {"card": ("Карта", 4), "loan": ("Кредит", 5.5), "mortgage": ("Ипотека", 7)}

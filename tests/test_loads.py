@@ -21,6 +21,7 @@ from ledgerload.feeds import (
     BALANCES,
     CURRENCIES,
     DETAIL_FEEDS,
+    POSTINGS,
     RATES,
     RETURNED_FORM,
     SEMICOLON_UTF8,
@@ -30,9 +31,10 @@ from ledgerload.plans import detail_layer, month_end, rd_layer, report_transfer
 from ledgerload.plans.attempts import StepsFailedError, attempt
 from ledgerload.plans.control_totals import control_totals
 from ledgerload.plans.load import LoadResult, append_files, refresh_table
+from ledgerload.quality.postings import quarantine_postings
 from ledgerload.runlog.store import RunLog
 from tests.comparison import assert_rows
-from tests.rows import frame, put, typed_rows
+from tests.rows import frame, put, raw_rows, typed_rows
 
 DETAIL_FILES = {
     "ft_balance_f": "account_rk;on_date;balance_out\n1;31.12.2023;100\n1;31.01.2024;#####\n",
@@ -127,6 +129,20 @@ def test_an_undeclared_feed_is_typed_by_its_target_or_its_values(tmp_path, wareh
     assert_rows(defined.read(), [(7, datetime(2018, 1, 31), None), (8, None, None)])
 
 
+def test_every_posting_is_either_stored_typed_or_quarantined_unchanged(spark, warehouse):
+    good = (1, "31-01-2024", 1, 2, "-0", "5", "NA", " as sent ")
+    bad = (None, "31.01.2024", 1, 2, "NA", "5,5", None, "NA")
+    raw = raw_rows(spark, POSTINGS, " ".join(POSTINGS.columns), good, bad, bad)
+    usable, quarantine = warehouse.table("ds.usable"), warehouse.table("ds.quarantine")
+
+    quarantine_postings(raw, usable, quarantine)
+    assert_rows(usable.read(), [(1, date(2024, 1, 31), 1, 2, 0, 5, None, " as sent ")])
+    assert_rows(quarantine.read(), [(*bad, "no_id,bad_date,no_amount,bad_amount")] * 2)
+
+    with pytest.raises(LoadError, match="3 postings came in, but 4"):
+        quarantine_postings(raw, quarantine, quarantine)
+
+
 def test_a_step_is_retried_until_it_succeeds():
     step = mock.Mock(side_effect=[OSError(), OSError(), "done"])
     outcome = attempt("step", step)
