@@ -17,6 +17,7 @@ def export_by_period(form: DataFrame, folder: str) -> DataFrame:
 
     Records are sorted, so the same rows always give the same bytes and checksum. The manifest is
     written last, into ``_manifest``: once it is there, every file that it lists is complete.
+    An older file of a period that the form no longer has stays in the folder, unlisted.
     """
     days = [F.coalesce(F.col(name).cast("string"), F.lit("none")) for name in PERIOD]
     file_name = F.format_string("f101_%s_%s.csv", *days)

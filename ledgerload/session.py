@@ -37,10 +37,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Change session settings for the length of a ``with`` block.
+
+    One that already has its value is left alone, so blocks that overlap in time leave no trace.
+    """
+    current = {key: spark.conf.get(key, None) for key in settings}
+    previous = {key: value for key, value in current.items() if value != settings[key]}
+    for key in previous:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerload.cli import raw_layer_queries
@@ -11,7 +13,20 @@ from tests.comparison import assert_matches_sql
 STATED = {name: query for name, query in raw_layer_queries().items() if expected_sql(query)}
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one raw layer. Each is mostly waiting, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), expected_sql(query), data_dir)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, STATED[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, data_dir), expected_sql(query), data_dir)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
