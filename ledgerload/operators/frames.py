@@ -56,6 +56,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
+def lookup_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by ``key`` for a join on that key in which one value may be hot.
+
+    A join would reuse the aggregate's partitions, and adaptive execution cannot split those. The
+    key is therefore returned as an aggregate of itself, which gives the join a shuffle of its own.
+    """
+    groups = rows.groupBy(F.col(key).alias("_group"))
+    return groups.agg(F.min(key).alias(key), *aggregates).drop("_group")
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Measure one side of a join, then mark it for a broadcast or else for a shuffled join.
 
@@ -68,9 +78,20 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
 
 
 def _field_bytes(field: T.StructField) -> str:
-    value = identifier(field.name)
-    if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+    value, kind = identifier(field.name), field.dataType
+    if isinstance(kind, T.ArrayType) and (each := _fixed_bytes(kind.elementType)):
+        return f"{_FIELD_BYTES} + {each}L * coalesce(array_size({value}), 0)"
+    if isinstance(kind, T.ArrayType | T.MapType | T.StructType):
         return f"{_FIELD_BYTES} + 4 * coalesce(octet_length(to_json({value})), 0)"
-    if isinstance(field.dataType, T.StringType | T.BinaryType):
+    if isinstance(kind, T.StringType | T.BinaryType):
         return f"{_FIELD_BYTES} + coalesce(octet_length({value}), 0)"
     return str(_FIELD_BYTES)
+
+
+def _fixed_bytes(kind: T.DataType) -> int | None:
+    """The size of an array element that is a number or a struct of numbers."""
+    if isinstance(kind, T.NumericType):
+        return 8
+    if isinstance(kind, T.StructType) and all(isinstance(f.dataType, T.NumericType) for f in kind):
+        return _FIELD_BYTES + 8 * len(kind)
+    return None

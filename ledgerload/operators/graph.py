@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerload.operators.frames import union_all
+from ledgerload.operators.frames import lookup_by, union_all
 from ledgerload.scratch import materialize
 
 
@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_lower_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    return lookup_by(links, "high", F.min("low")).toDF("node", "least")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
