@@ -7,8 +7,11 @@ for whole texts, at a fraction of the cost. Other kinds of tokenizer get whole t
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
+from array import array
 from dataclasses import dataclass
 from itertools import islice
 from pathlib import Path
@@ -24,7 +27,13 @@ from ledgerload.llm.arrays import Batches, as_binary, bytes_of, offsets_of, rang
 
 _SEPARATORS = " \n,."
 _SLICES_AT_ONCE = 128
-_FRAGMENTS_AT_ONCE = 256
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſЁА-яё]+")
+
+# How a byte-level BPE spells bytes: visible Latin-1 ones as they are, and the others from U+0100.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(0x100)
+)
 
 
 @dataclass(frozen=True)
@@ -63,8 +72,8 @@ class TextEncoder:
     def _encode_group(self, tokenizer: Tokenizer, group: list[pa.RecordBatch]) -> Batches:
         fragments, firsts = zip(*(self._fragments(batch["text"]) for batch in group), strict=True)
         coded = pa.concat_arrays(fragments).dictionary_encode()
-        known_ids, known_sizes = _encoded(tokenizer, coded.dictionary, self.id_type)
-        known_starts = offsets_of(known_sizes)
+        known_ids, known_starts = _encoded(tokenizer, coded.dictionary, self.splits_at_words)
+        known_ids, known_sizes = known_ids.astype(self.id_type), np.diff(known_starts)
         places = np.split(coded.indices.to_numpy(), np.cumsum([*map(len, fragments)])[:-1])
         for batch, first, place in zip(group, firsts, places, strict=True):
             sizes = known_sizes[place]
@@ -119,14 +128,19 @@ def _whole_text_tokenizer(definition: str) -> Tokenizer:
 
 
 def _encoded(
-    tokenizer: Tokenizer, fragments: pa.Array, id_type: np.dtype
+    tokenizer: Tokenizer, fragments: pa.Array, splits_at_words: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all fragments, each encoded on its own, and how many each has."""
-    ids, sizes = [np.empty(0, id_type)], [np.empty(0, np.int64)]
-    for start in range(0, len(fragments), _FRAGMENTS_AT_ONCE):
-        some = fragments.slice(start, _FRAGMENTS_AT_ONCE).to_numpy(zero_copy_only=False)
-        texts = [fragment.decode(errors="replace") for fragment in some]
-        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, id_type))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts)))
-    return np.concatenate(ids), np.concatenate(sizes)
+    """The ids of all fragments, each encoded on its own, and their offsets.
+
+    A byte-level tokenizer wouldn't split a plain word, so that goes straight to its BPE model.
+    """
+    ids, offsets, merge = array("I"), array("q", [0]), tokenizer.model.tokenize
+    for fragment in fragments.to_numpy(zero_copy_only=False):
+        text = fragment.decode("utf-8", "replace")
+        if splits_at_words and _PLAIN_WORD.fullmatch(text):
+            spelled = codecs.charmap_decode(fragment, "strict", _BYTE_ALPHABET)[0]
+            ids.fromlist([token.id for token in merge(spelled)])
+        else:
+            ids.fromlist(tokenizer.encode(text, add_special_tokens=False).ids)
+        offsets.append(len(ids))
+    return np.asarray(ids), np.asarray(offsets)
