@@ -27,10 +27,10 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _AFFIXES = ("top_domain", "domain", "subdomain", "folder", "extension")
 _PRIOR_URLS = 5
 
-# Words in the host names of gambling, adult, pharmacy, lending and piracy sites.
+# Words in the host names of gambling, adult, pharmacy, lending, piracy and advertising sites.
 SPAM_WORDS = """
-    betting casino jackpot poker slots adult escort porn xxx pharmacy pills viagra loans payday
-    torrent warez
+    bets betting casino jackpot poker slots adult escort porn xxx pharmacy pills viagra loans payday
+    torrent warez ads adserver spam tracker
 """.split()
 
 
