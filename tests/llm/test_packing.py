@@ -56,7 +56,7 @@ def test_fragments_give_the_ids_of_whole_texts(encoders, random):
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts]
 
 
-def test_tasks_place_tokens_as_one_sequential_packer_does(spark, large_plan, tokenizer_path, encode):
+def test_tasks_place_tokens_like_a_sequential_packer(spark, large_plan, tokenizer_path, encode):
     rows = [(n, prose(n, 5 + n % 40), "aaabbc"[n % 6]) for n in range(90)]
     quanta = {"a": 10.25, "b": 21.375, "c": 0.375}
     targets = {source: quantum / 32 for source, quantum in quanta.items()}

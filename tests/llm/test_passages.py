@@ -42,7 +42,8 @@ def test_the_sparse_suffix_array_misses_nothing_among_many_partial_matches(spark
 
 
 def test_the_sample_loses_its_repeated_passages(spark, sample_dir):
-    texts = [row.text for row in sorted(queries.read_table(spark, sample_dir, "documents").collect())]
+    table = queries.read_table(spark, sample_dir, "documents")
+    texts = [row.text for row in sorted(table.collect())]
     exact = by_hand.repeated_words(texts, 50)
     assert [*map(removed, sorted(queries.repeated_passages(spark, sample_dir).collect()))] == exact
 

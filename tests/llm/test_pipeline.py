@@ -45,7 +45,9 @@ def test_only_clean_text_is_packed(spark, folder, tokenizer_path):
     assert_rows(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length"), expected)
 
 
-@pytest.mark.parametrize("rows", [[*ODD, (31, CLEAN[31]), *QUOTING.items()], []], ids=["odd", "none"])
+@pytest.mark.parametrize(
+    "rows", [[*ODD, (31, CLEAN[31]), *QUOTING.items()], []], ids=["odd", "none"]
+)
 def test_every_stage_takes_any_rows_and_keeps_their_columns(spark, folder, rows):
     docs, counts = documents(spark, rows), []
     *filters, (_, pack) = corpus_pipeline.STAGES
