@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerload.feeds import POSTINGS
 from ledgerload.marts.valuation import account_lookup, sides
-from ledgerload.operators.frames import all_present, broadcast_if_small, computed_once
+from ledgerload.operators.frames import all_present, broadcast_if_small, computed_once, lookup_by
 from ledgerload.operators.running import with_preceding
 from ledgerload.scratch import materialize
 
@@ -32,13 +32,14 @@ _SHOWN = list(POSTINGS.without("purpose").columns)
 
 
 def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each distinct posting that has a day and a debit account, with its surprises and ``score``.
+    """Each distinct posting with its surprises and ``score``.
 
     - ``amount``: zero, or far from the account's ``usual_amount``, as with a slipped point.
     - ``partner``: credited to an account that this one seldom pays, compared with its others.
     - ``timing``: entered with an unusual delay or at an unusual time of day.
     - ``sides``: two different amounts although both accounts have the same currency.
-    - ``account``: booked on an account that is unknown or not open on that day.
+    - ``day``: booked on no valid day.
+    - ``account``: booked on an account that is missing, unknown or not open on that day.
     """
     observed = materialize(_observations(postings))
     lookup = account_lookup(accounts, sides(observed).select("account_rk", "oper_date"))
@@ -51,12 +52,14 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     same_currency = F.col("debit_currency_rk") == F.col("credit_currency_rk")
     unequal_sides = same_currency & (F.col("debit_amount") != F.col("credit_amount"))
     both_open = all_present("debit_is_rouble", "credit_is_rouble")
+    not_open = all_present("oper_date") & ~both_open
     surprises = {
         "amount": F.when(F.col("debit_amount") == 0, BROKEN_RULE).otherwise(F.col("odd_amount")),
         "partner": F.col("odd_partner"),
         "timing": F.col("odd_timing"),
         "sides": F.when(unequal_sides, BROKEN_RULE),
-        "account": F.when(~both_open, BROKEN_RULE),
+        "day": F.when(F.isnull("oper_date"), BROKEN_RULE),
+        "account": F.when(~all_present(_ACCOUNT, "credit_account_rk") | not_open, BROKEN_RULE),
     }
     columns = {f"{name}_surprise": _settled(F.zeroifnull(v)) for name, v in surprises.items()}
     strongest = F.greatest(*columns)
@@ -90,7 +93,6 @@ def _observations(postings: DataFrame) -> DataFrame:
     hours = F.when(F.hour("entered_at").between(7, 20), "day").otherwise("night")
     return (
         postings.select(*_SHOWN)
-        .where(all_present("oper_date", _ACCOUNT))
         .distinct()
         .withColumns(
             {
@@ -118,19 +120,18 @@ def _with_amount_profile(observed: DataFrame) -> DataFrame:
     variance = (scatter + PRIOR_POSTINGS * PRIOR_VARIANCE) / (others + PRIOR_POSTINGS)
     # The mean of few postings is itself uncertain, which widens what may be expected.
     expected_spread = variance * (1 + F.try_divide(F.lit(1), others))
-    return observed.join(broadcast_if_small(profiles), _ACCOUNT).withColumns(
+    return observed.join(broadcast_if_small(profiles), _ACCOUNT, "left").withColumns(
         {"usual_amount": F.exp(mean), "odd_amount": (size - mean) ** 2 / (2 * expected_spread)}
     )
 
 
 def _with_habit(rows: DataFrame, observed: DataFrame, habit: str) -> DataFrame:
     """Add how much rarer a row's value of ``habit`` is than its account's values usually are."""
-    counts = observed.where(all_present(habit)).groupBy(_ACCOUNT, habit).count()
+    counts = observed.where(all_present(_ACCOUNT, habit)).groupBy(_ACCOUNT, habit).count()
     # Without the posting itself, and with half a count for a value that is then never seen.
     log_count = F.log(F.col("count") - 0.5)
-    typical = counts.groupBy(_ACCOUNT).agg(
-        (F.sum(F.col("count") * log_count) / F.sum("count")).alias("typical")
-    )
+    mean_log_count = F.sum(F.col("count") * log_count) / F.sum("count")
+    typical = lookup_by(counts, _ACCOUNT, mean_log_count.alias("typical"))
     surprise = (F.col("typical") - log_count).alias(f"odd_{habit}")
     rare = materialize(
         counts.join(typical, _ACCOUNT)

@@ -64,7 +64,8 @@ def _most_likely_types(questions: DataFrame, counts: DataFrame) -> DataFrame:
     """For each word and band, the type with the greatest P(word, type) * P(band | type)."""
 
     def tally(name: str, *key: str) -> DataFrame:
-        return counts.groupBy(*key).agg(F.sum("count").alias(name))
+        # Stored, so that the joins below can split a common type or band.
+        return materialize(counts.groupBy(*key).agg(F.sum("count").alias(name)))
 
     types = tally("of_type", "deal_type")
     words = tally("of_word", "word", "deal_type").where(F.col("word") != _ANY_WORD)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerload.operators.frames import all_present
+from ledgerload.operators.frames import all_present, lookup_by
 from ledgerload.operators.graph import connected_components, walk_to_roots
 from ledgerload.scratch import materialize
 
@@ -57,7 +57,7 @@ def account_groups(
         .agg(F.count_distinct("oper_date").alias("days"))
         .where(F.col("days") >= min_days)
     )
-    hubs = (
+    hubs = materialize(
         links.select(F.explode(F.array("a", "b")).alias("hub"))
         .groupBy("hub")
         .count()
@@ -66,5 +66,5 @@ def account_groups(
     for end in ("a", "b"):
         links = links.join(hubs, F.col(end) == F.col("hub"), "left_anti")
     members = connected_components(links).toDF("account_rk", "group_rk")
-    sizes = members.groupBy("group_rk").agg(F.count("*").alias("group_size"))
+    sizes = lookup_by(members, "group_rk", F.count("*").alias("group_size"))
     return members.join(sizes, "group_rk").select("account_rk", "group_rk", "group_size")

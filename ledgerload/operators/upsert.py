@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerload.operators.conform import conform
+from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.operators.greatest import greatest_rows
+from ledgerload.scratch import materialize
 from ledgerload.tables.catalog import CatalogTable
 
 
@@ -35,7 +37,9 @@ def replace_keys(table: CatalogTable, incoming: DataFrame, key: Sequence[str]) -
     """Let the incoming rows of each key take the place of all its stored rows."""
 
     def combine(stored: DataFrame) -> DataFrame:
-        others = stored.join(incoming.select(*key).distinct(), list(key), "left_anti")
+        # Stored first, because adaptive execution cannot split a join that an aggregate feeds.
+        keys = materialize(incoming.select(*key).distinct())
+        others = stored.join(broadcast_if_small(keys), list(key), "left_anti")
         return others.unionByName(conform(incoming, stored.schema))
 
     merge(table, incoming, key, combine)

@@ -27,7 +27,7 @@ def daily_summary(runs: DataFrame) -> DataFrame:
     )
     timed = F.when(micros >= 0, count)
     ranked = with_preceding(histogram, day, ["micros"], sums={"shorter": timed})
-    sizes = histogram.groupBy(*day).agg(F.sum(timed).alias("timed_runs"))
+    sizes = materialize(histogram.groupBy(*day).agg(F.sum(timed).alias("timed_runs")))
 
     def runs_with(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))

@@ -131,17 +131,19 @@ def test_planted_errors_rank_first_with_their_reasons(spark):
         "timing": posting(-3, entered="2024-03-01 03:00:00"),
         "sides": posting(-4, credit="100"),
         "account": posting(-5, payer=404),
+        "day": (-8, "31-02-2024", *posting(-8)[2:]),
     }
-    unremarkable = [posting(-6, amount=None, entered=None), posting(-7, payer=2), (None,) * 7]
+    unremarkable = [posting(-6, amount=None, entered=None), posting(-7, payer=2)]
+    rows = [*usual, *planted.values(), posting(-9, payer=None), *unremarkable]
     columns = " ".join(POSTINGS.without("purpose").columns)
-    postings = typed_rows(spark, POSTINGS, columns, *usual, *planted.values(), *unremarkable)
+    postings = typed_rows(spark, POSTINGS, columns, *rows)
 
     scored = anomalies.score_postings(postings, open_accounts(spark, {1: 1, 2: 1, 3: 1}))
     ranked = anomalies.rank_unusual(scored).orderBy("rank").collect()
 
     reasons = {row.posting_rk: row.main_reason for row in ranked}
-    assert reasons == {row[0]: reason for reason, row in planted.items()}
-    assert [row.rank for row in ranked] == [1, 2, 3, 4, 5]
+    assert reasons == {row[0]: reason for reason, row in planted.items()} | {-9: "account"}
+    assert [row.rank for row in ranked] == [1, 2, 3, 4, 5, 6, 7]
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     assert 900 < ranked[0].usual_amount < 1100
 
