@@ -40,6 +40,22 @@ class FaultyFileError(LoadError):
         self.fault = fault
 
 
+class RecordTooLongError(LoadError):
+    """A file has a record that no task should try to hold, most likely between two stray quotes."""
+
+    def __init__(self, path: str, size: int):
+        super().__init__(f"a record of {size} bytes in {path}")
+        self.path = path
+
+
+class RejectedRowsError(LoadError):
+    """A load that has to take every row could not."""
+
+    def __init__(self, name: str, count: int):
+        super().__init__(f"{count} rows for {name} were rejected")
+        self.count = count
+
+
 class UnknownColumnsError(LoadError):
     """Rows have columns that their target lacks, so storing them would lose data."""
 

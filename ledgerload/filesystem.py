@@ -43,6 +43,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
+def move_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Move a folder's data files into another folder of the same file system, without copying."""
+    make_folder(spark, target)
+    filesystem, pattern = _resolve(spark, f"{folder}/[!_.]*")
+    for status in filesystem.globStatus(pattern) or ():
+        path = status.getPath()
+        if not filesystem.rename(path, _resolve(spark, f"{target}/{path.getName()}")[1]):
+            raise OSError(f"{path.toString()} could not be moved to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file."""
     filesystem, hadoop_path = _resolve(spark, path)

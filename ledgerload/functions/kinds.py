@@ -38,6 +38,9 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
+ISO_DAY_FORM = "yyyy-MM-dd"
+ISO_FORM = "yyyy-MM-dd HH:mm:ss"
+
 _DATE_PARTS = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 
 
@@ -121,21 +124,25 @@ def date_kind(form: str) -> Kind:
             return "(?!0000)[0-9]{4}"
         return "[0-9]{2}" if _DATE_PARTS.fullmatch(piece) else re.escape(piece)
 
+    name, data_type, iso_form = (
+        ("time", T.TimestampNTZType(), ISO_FORM)
+        if "HH" in pieces
+        else ("date", T.DateType(), ISO_DAY_FORM)
+    )
+    return Kind(name, data_type, "".join(map(pattern_of, pieces)), respelled(form, iso_form), form)
+
+
+def respelled(form: str, new_form: str) -> str:
+    """A SQL template that rewrites a date ``{0}`` from one form to another; absent parts are 00."""
+    if form == new_form:
+        return "{0}"
+
     def source_of(piece: str) -> str:
         if not _DATE_PARTS.fullmatch(piece):
             return literal(piece)
         return f"substr({{0}}, {form.index(piece) + 1}, {len(piece)})" if piece in form else "'00'"
 
-    name, data_type, iso_form = (
-        ("time", T.TimestampNTZType(), "yyyy-MM-dd HH:mm:ss")
-        if "HH" in pieces
-        else ("date", T.DateType(), "yyyy-MM-dd")
-    )
-    kind = Kind(name, data_type, "".join(map(pattern_of, pieces)), date_form=form)
-    if form == iso_form:
-        return kind
-    iso_pieces = filter(None, _DATE_PARTS.split(iso_form))
-    return replace(kind, castable=f"concat({', '.join(map(source_of, iso_pieces))})")
+    return f"concat({', '.join(map(source_of, filter(None, _DATE_PARTS.split(new_form))))})"
 
 
 def decimal_kind(name: str, precision: int, scale: int) -> Kind:
@@ -150,8 +157,8 @@ TEXT = Kind("text", T.StringType())
 ID = Kind("id", T.LongType(), r"-?[0-9]+(?:\.0)?", "substring_index({0}, '.', 1)")
 AMOUNT = decimal_kind("amount", 23, 8)
 RATE = decimal_kind("rate", 14, 8)
-DATE = date_kind("yyyy-MM-dd")
-TIME = date_kind("yyyy-MM-dd HH:mm:ss")
+DATE = date_kind(ISO_DAY_FORM)
+TIME = date_kind(ISO_FORM)
 # For a timestamp column of no declared form: an ISO day, with or without a time and its fraction.
 ISO_TIME = replace(
     TIME, pattern=DATE.pattern + r"(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?"

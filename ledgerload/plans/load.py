@@ -1,7 +1,8 @@
 """Load one table: read, type, set rejects aside, then replace or append.
 
-The input is parsed once, into a staged copy. The target is not touched until all of that has been
-read and found free of faults, so a missing or broken file never costs a table its rows.
+The input is parsed once, into a copy. The target is not touched until all of that has been read and
+found free of faults, so a missing or broken file never costs a table its rows. In a refresh of a
+plain Parquet table, the files of that copy then become the table's.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerload.errors import FaultyFileError
+from ledgerload.errors import FaultyFileError, RejectedRowsError
 from ledgerload.feeds import Feed
-from ledgerload.operators.screening import REASON, accepted, rejected, screen
-from ledgerload.scratch import staged
+from ledgerload.operators import date_guessing
+from ledgerload.operators.screening import REASON, RECORD, rejected, screen
 from ledgerload.sources.deliveries import with_defaults
-from ledgerload.sources.files import SOURCE_COLUMNS, scan_feed
+from ledgerload.sources.files import SOURCE_COLUMNS, first_fault, scan_feed
 from ledgerload.sources.undeclared import infer_columns
-from ledgerload.tables.base import Table, new_batch
+from ledgerload.tables.base import ASIDE, Table, new_batch
 
 
 @dataclass(frozen=True)
@@ -37,22 +38,38 @@ def create_declared(feed: Feed, table: Table) -> None:
 
 
 def refresh_table(
-    path: str, feed: Feed, table: Table, *, coerce_dates: bool = False, batch: str | None = None
+    path: str,
+    feed: Feed,
+    table: Table,
+    *,
+    coerce_dates: bool = False,
+    guess_dates: bool = False,
+    batch: str | None = None,
+    allow_rejects: bool = True,
 ) -> LoadResult:
     """Replace the rows of an existing table with those of the files at ``path``.
 
-    Values are read with the table's own types. With ``coerce_dates`` a bad date or time is stored
-    as null; any other bad value sends its row to ``table.rejects``, under the label ``batch``.
+    Values are read with the table's own types. With ``guess_dates`` a date in another common form
+    is read too, and with ``coerce_dates`` a bad date or time is stored as null. Any other bad value
+    sends its row to ``table.rejects``, under the label ``batch``. Without ``allow_rejects`` that
+    also fails the load, and the table keeps its old rows.
     """
-    screened = _screen_files(path, feed, table, table.schema, coerce_dates)
-    return _store(screened, table, batch, replace=True)
+    screened = _screen_files(path, feed, table, table.schema, coerce_dates, guess_dates)
+    return _store(screened, table, batch, replace=True, allow_rejects=allow_rejects)
 
 
 def append_files(
-    path: str, feed: Feed, table: Table, *, coerce_dates: bool = False, batch: str | None = None
+    path: str,
+    feed: Feed,
+    table: Table,
+    *,
+    coerce_dates: bool = False,
+    guess_dates: bool = False,
+    batch: str | None = None,
 ) -> LoadResult:
     """As :func:`refresh_table`, but keep the stored rows and create a missing table."""
-    screened = _screen_files(path, feed, table, _schema_or_default(table, feed), coerce_dates)
+    schema = _schema_or_default(table, feed)
+    screened = _screen_files(path, feed, table, schema, coerce_dates, guess_dates)
     return _store(screened, table, batch, replace=False)
 
 
@@ -77,32 +94,44 @@ def _schema_or_default(table: Table, feed: Feed) -> T.StructType:
 
 
 def _screen_files(
-    path: str, feed: Feed, table: Table, schema: T.StructType, coerce_dates: bool
+    path: str, feed: Feed, table: Table, schema: T.StructType, coerce_dates: bool, guess_dates: bool
 ) -> DataFrame:
     if not feed.columns:
-        feed = infer_columns(table.spark, path, feed, schema, detect_dates=coerce_dates)
+        detect_dates = coerce_dates or guess_dates
+        feed = infer_columns(table.spark, path, feed, schema, detect_dates=detect_dates)
     feed = feed.stored_as(schema)
     raw = scan_feed(table.spark, path, feed)
+    if guess_dates:
+        raw = date_guessing.guess_dates(raw, feed, "_path")
     screened = screen(raw, feed, coerce_dates=coerce_dates, untraced=["_places"])
-    problem = F.when(F.col("_fault").isNotNull(), F.struct("_path", "_fault"))
-    return (
-        with_defaults(screened, feed, schema, F.col("_places"))
-        .withColumn("_problem", problem)
-        .drop(*SOURCE_COLUMNS)
-    )
-
-
-def _store(screened: DataFrame, table: Table, batch: str | None, *, replace: bool) -> LoadResult:
-    problem = F.col("_problem") if "_problem" in screened.columns else F.lit(None)
-    with staged(screened) as rows:
-        total, rejects, problems = rows.agg(F.count("*"), F.count(REASON), F.count(problem)).first()
-        if problems:
-            raise FaultyFileError(*rows.where(problem.isNotNull()).agg(F.min(problem)).first()[0])
+    return with_defaults(screened, feed, schema, F.col("_places"))
+
+
+def _store(
+    screened: DataFrame,
+    table: Table,
+    batch: str | None,
+    *,
+    replace: bool,
+    allow_rejects: bool = True,
+) -> LoadResult:
+    if "_fault" not in screened.columns:
+        nothing = F.lit(None).cast("string")
+        screened = screened.withColumns({"_path": nothing, "_fault": nothing})
+    unusable = F.isnotnull(REASON) | F.isnotnull("_fault")
+    aside = F.when(unusable, F.struct(REASON, RECORD, "_path", "_fault"))
+    rows = screened.withColumn(ASIDE, aside).drop(REASON, RECORD, *SOURCE_COLUMNS)
+    with table.receiving(rows, replace=replace) as marks:
+        marks = marks.select(f"{ASIDE}.*")
+        total, rejects, faults = marks.agg(F.count("*"), F.count(REASON), F.count("_fault")).first()
+        if faults:
+            files = marks.where(F.isnotnull("_fault")).groupBy("_path").agg(first_fault("_fault"))
+            raise FaultyFileError(*files.orderBy("_path").first())
         # The rejects go first: a retry replaces them, and a failure there has added no rows.
         if rejects:
-            table.rejects.append_batch(rejected(rows).hint("rebalance"), batch or new_batch())
+            table.rejects.append_batch(rejected(marks).hint("rebalance"), batch or new_batch())
         else:
-            table.rejects.create_for_batches(rejected(rows).schema)
-        write = table.overwrite if replace else table.append
-        write(accepted(rows).drop("_problem"))
+            table.rejects.create_for_batches(rejected(marks).schema)
+        if rejects and not allow_rejects:
+            raise RejectedRowsError(table.name, rejects)
     return LoadResult(total - rejects, rejects)

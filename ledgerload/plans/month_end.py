@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerload.errors import LoadError
-from ledgerload.feeds import (
-    ACCOUNTS,
-    BALANCES,
-    FORM_GROUPS,
-    LEDGER_ACCOUNTS,
-    POSTINGS,
-    RATES,
-    RETURNED_FORM,
-)
+from ledgerload.feeds import ACCOUNTS, BALANCES, FORM_GROUPS, LEDGER_ACCOUNTS, POSTINGS, RATES
 from ledgerload.functions.money import total
 from ledgerload.plans.detail_layer import detail_table, load_detail_layer
 from ledgerload.plans.report_transfer import (
@@ -23,7 +15,7 @@ from ledgerload.plans.report_transfer import (
     export_report,
     import_report,
 )
-from ledgerload.report.form_101 import form_101, store_form
+from ledgerload.report.form_101 import COMPUTED_SCHEMA, form_101, store_form
 from ledgerload.runlog.store import RunLog
 from ledgerload.tables.catalog import CatalogWarehouse
 
@@ -51,10 +43,13 @@ def close_month(
     Each job reads what the one before it stored, and a failure stops the rest. The result is the
     close's id. Its load, export and import are logged under the three ids that follow, so a restart
     continues those runs too instead of opening new ones.
+
+    The copy is created with the form's own types. If one that exists cannot take some row, the
+    import fails: a close never succeeds with part of the form.
     """
     log = RunLog(warehouse)
     form, copy = warehouse.table(FORM_TABLE), warehouse.table(FORM_COPY_TABLE)
-    copy.create_if_missing(RETURNED_FORM.schema)
+    copy.create_if_missing(COMPUTED_SCHEMA)
 
     def build() -> None:
         feeds = (BALANCES, POSTINGS, ACCOUNTS, RATES, LEDGER_ACCOUNTS)
@@ -66,7 +61,9 @@ def close_month(
             "load": lambda: load_detail_layer(input_folder, warehouse, log_id=run_id + 1),
             "build": build,
             "export": lambda: export_report(form, export_folder, log, log_id=run_id + 2),
-            "import": lambda: import_report(export_folder, copy, log, log_id=run_id + 3),
+            "import": lambda: import_report(
+                export_folder, copy, log, log_id=run_id + 3, allow_rejects=False
+            ),
         }
         for name in (name for name in steps if name not in finished):
             try:

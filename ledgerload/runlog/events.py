@@ -7,7 +7,6 @@ event, and the log is an aggregate of them. Repeated events and the order of arr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EVENT_SCHEMA = T.StructType(
@@ -21,6 +20,29 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# These are SQL so that the catalog can keep them as views.
+_RUNS = """
+    SELECT log_id, opened.job, opened.office_rk,
+           opened.logged_at AS start_time, opened.message AS start_message,
+           closed.logged_at AS end_time, closed.message AS end_message
+    FROM (
+        SELECT log_id,
+               min(IF(phase = 'start', struct(logged_at, job, office_rk, message), NULL)) AS opened,
+               max(IF(phase = 'end', struct(logged_at, message), NULL)) AS closed
+        FROM {events}
+        GROUP BY log_id
+    )
+    WHERE opened IS NOT NULL
+"""
+ETL_LOG = f"""
+    SELECT log_id, start_time, end_time, start_message AS message FROM ({_RUNS}) WHERE job = 'load'
+"""
+EXPORT_IMPORT_LOG = f"""
+    SELECT log_id, start_time, start_message, end_time, end_message
+    FROM ({_RUNS})
+    WHERE job IN ('export', 'import')
+"""
+
 
 def runs(events: DataFrame) -> DataFrame:
     """One row for each ``log_id`` with a start event.
@@ -28,40 +50,14 @@ def runs(events: DataFrame) -> DataFrame:
     The earliest start gives ``start_time``, ``job``, ``office_rk`` and ``start_message``. The
     latest end, of whatever job, gives ``end_time`` and ``end_message``; without one they are null.
     """
-    start = F.struct("logged_at", "job", "office_rk", "message")
-    end = F.struct("logged_at", "message")
-    return (
-        events.groupBy("log_id")
-        .agg(
-            F.min(F.when(F.col("phase") == "start", start)).alias("start"),
-            F.max(F.when(F.col("phase") == "end", end)).alias("end"),
-        )
-        .where(F.col("start").isNotNull())
-        .select(
-            "log_id",
-            "start.job",
-            "start.office_rk",
-            F.col("start.logged_at").alias("start_time"),
-            F.col("start.message").alias("start_message"),
-            F.col("end.logged_at").alias("end_time"),
-            F.col("end.message").alias("end_message"),
-        )
-    )
+    return events.sparkSession.sql(_RUNS, events=events)
 
 
 def etl_log(events: DataFrame) -> DataFrame:
     """The log of detail-layer loads, which has one message for each run."""
-    return (
-        runs(events)
-        .where(F.col("job") == "load")
-        .select("log_id", "start_time", "end_time", F.col("start_message").alias("message"))
-    )
+    return events.sparkSession.sql(ETL_LOG, events=events)
 
 
 def export_import_log(events: DataFrame) -> DataFrame:
     """The log that report exports and imports share, with a message at each end of a run."""
-    return (
-        runs(events)
-        .where(F.col("job").isin("export", "import"))
-        .select("log_id", "start_time", "start_message", "end_time", "end_message")
-    )
+    return events.sparkSession.sql(EXPORT_IMPORT_LOG, events=events)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerload.errors import FaultyFileError, MissingFilesError
 from ledgerload.feeds import Dialect, Feed
@@ -12,17 +13,17 @@ from ledgerload.filesystem import matching
 from ledgerload.functions import charsets, delimited
 from ledgerload.functions.kinds import blank_to_null
 from ledgerload.functions.sql_text import literals
-from ledgerload.operators.frames import computed_once, local_rows, union_all
+from ledgerload.operators.frames import computed_once, union_all
+from ledgerload.operators.running import with_preceding
 from ledgerload.session import configure
 from ledgerload.sources import deliveries, large_files
 
 # Files up to this size are parsed whole, in one pass. Larger ones are split across tasks.
+# Both ways give the same records and the same fault.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 SOURCE_COLUMNS = ("_path", "_places", "_fault")
 
-_PATHS = T.StructType([T.StructField("path", T.StringType())])
-
 
 def files_named(folder: str, name: str) -> str:
     """A glob for a table's delivery: the file ``name.csv``, or the files in the folder ``name``."""
@@ -46,49 +47,76 @@ def scan_feed(
 
     Every file is bound by its own header. Each row also has its file's ``_path``, the ``_places``
     of the feed's columns in that header (-1 if absent), and ``_fault``. A faulty file gives at
-    least one row in which that is not null.
+    least one row in which that is not null, and :func:`first_fault` of them is its own.
     """
     files, listed = list_files(spark, path)
     filled, smallest, largest = files.agg(F.count("*"), F.min("length"), F.max("length")).first()
     if filled < listed:
         raise FaultyFileError(empty_files(files).first()["path"], "no_header")
-    parts = []
+    # A file of nothing but a byte-order mark has no line for the split reader to find.
+    parts, whole_file_bytes = [], max(whole_file_bytes, len(charsets.BYTE_ORDER_MARK))
     if smallest <= whole_file_bytes:
         parts.append(_scan_whole(files.where(F.col("length") <= whole_file_bytes), feed))
     if largest > whole_file_bytes:
-        parts.append(_scan_split(large_files.read_lines(spark, path, whole_file_bytes), feed))
+        lines = large_files.read_lines(spark, matching(spark, path), whole_file_bytes)
+        parts.append(_scan_split(lines, feed))
     return union_all(part.select("path", "places", "fault", "fields") for part in parts).select(
         *[F.col(name[1:]).alias(name) for name in SOURCE_COLUMNS], *deliveries.bound_columns(feed)
     )
 
 
+def scan_numbered(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
+    """Large files as the feed's raw columns, with ``path``, ``fault`` and ``record_no`` from 1.
+
+    Numbering sorts the records by range, so one file still spreads over many tasks.
+    """
+    records = _scan_split(large_files.read_lines(spark, paths), feed).select(
+        "path", "fault", "places", "fields", *large_files.RECORD_ORDER
+    )
+    counted = with_preceding(records, ["path"], large_files.RECORD_ORDER, sums={"before": F.lit(1)})
+    return counted.select(
+        _plain_path(F.col("path")).alias("path"),
+        "fault",
+        (F.col("before") + 1).alias("record_no"),
+        *deliveries.bound_columns(feed),
+    )
+
+
+def first_fault(fault: str) -> Column:
+    """Aggregate the faults found in parts of a file to the one that counts for the file."""
+    rank = F.array_position(F.lit(list(deliveries.FAULTS)), F.col(fault))
+    return F.min_by(fault, rank)
+
+
 def read_record_texts(spark: SparkSession, path: str, encoding: str = charsets.UTF8) -> DataFrame:
     """Each ``record`` after the headers as it is written, for checking an export."""
-    lines = large_files.read_lines(spark, path, 0)
-    records = large_files.read_records(lines, large_files.index_splits(lines), carry=[])
+    lines = large_files.read_lines(spark, matching(spark, path))
+    records = large_files.read_records(lines, large_files.index_splits(lines, encoding))
     return records.select(charsets.try_decode(F.col("record"), encoding).alias("record"))
 
 
 def list_files(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """The files at ``path`` with their ``length`` and ``content``, and how many there are."""
     files = configure(spark).read.format("binaryFile").load(matching(spark, path))
-    if not (listed := len(files.inputFiles())):
+    if not (listed := len(files._jdf.inputFiles())):
         raise MissingFilesError(path)
     return files, listed
 
 
 def empty_files(files: DataFrame) -> DataFrame:
     """The ``path`` of each file of :func:`list_files` without a byte, which gives no row there."""
-    listed = local_rows(files.sparkSession, [(path,) for path in files.inputFiles()], _PATHS)
-    # The listing spells a path as a URL, and the scan as plain text.
-    url = F.replace(F.replace("path", F.lit(":///"), F.lit(":/")), F.lit("+"), F.lit("%2B"))
-    return listed.select(F.url_decode(url).alias("path")).join(files, "path", "left_anti")
+    # Spark holds the listing anyway. It is not copied to Python, path by path.
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    urls = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(urls, jvm.org.apache.spark.sql.Encoders.STRING())
+    paths = DataFrame(listed.toDF(), spark).select(_plain_path(F.col("value")).alias("path"))
+    return paths.join(files, "path", "left_anti")
 
 
 def header_names(spark: SparkSession, path: str, dialect: Dialect) -> list[str]:
     """Every name in the headers of the files at ``path``, ordered by its earliest place."""
     list_files(spark, path)
-    splits = _with_header(large_files.index_splits(large_files.read_lines(spark, path, 0)), dialect)
+    splits = _headed_splits(large_files.read_lines(spark, matching(spark, path)), dialect)
     names = splits.select(F.posexplode("header").alias("place", "name")).groupBy("name")
     return [row["name"] for row in sorted(names.min("place").collect(), key=lambda row: row[::-1])]
 
@@ -102,13 +130,15 @@ def _scan_whole(files: DataFrame, feed: Feed) -> DataFrame:
 def _scan_split(lines: DataFrame, feed: Feed) -> DataFrame:
     separator, text = F.lit(feed.dialect.separator), F.col("text")
     known = F.expr(f"array({literals(feed.columns)})")
+    closed_header = F.when(F.col("header_open"), F.concat(text, F.lit('"'))).otherwise(text)
     header_fault = (
-        F.when(F.col("header_line").isNull(), "no_header")
-        .when(text.isNull(), "bad_encoding")
-        .when(~delimited.is_well_quoted(text, separator), "bad_quoting")
-        .when(deliveries.is_bad_header(F.col("header"), known), "bad_header")
+        F.when(F.isnotnull("header_line") & text.isNull(), "bad_encoding")
+        .when(F.col("unclosed") | F.col("ends_in_cr"), "bad_quoting")
+        .when(text.isNull(), "no_header")
+        .when(~delimited.is_well_quoted(closed_header, separator), "bad_quoting")
+        .when(F.col("header_open") | deliveries.is_bad_header(F.col("header"), known), "bad_header")
     )
-    splits = _with_header(large_files.index_splits(lines), feed.dialect).withColumns(
+    splits = _headed_splits(lines, feed.dialect).withColumns(
         {"places": deliveries.places(feed), "width": F.size("header"), "fault": header_fault}
     )
 
@@ -120,8 +150,7 @@ def _scan_split(lines: DataFrame, feed: Feed) -> DataFrame:
     records = computed_once(records, fields=delimited.split_fields(text, separator))
     needs_check = text.contains('"') | text.contains("\r")
     record_fault = (
-        F.when(F.col("record").isNull(), "bad_quoting")
-        .when(text.isNull(), "bad_encoding")
+        F.when(text.isNull(), "bad_encoding")
         .when(needs_check & ~delimited.is_well_quoted(text, separator), "bad_quoting")
         .when(F.size("fields") > F.col("width"), "long_record")
     )
@@ -130,7 +159,14 @@ def _scan_split(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _with_header(splits: DataFrame, dialect: Dialect) -> DataFrame:
+def _plain_path(url: Column) -> Column:
+    """A path as the ``binaryFile`` source spells it. Listings and other sources give URLs."""
+    short = F.replace(url, F.lit(":///"), F.lit(":/"))
+    return F.url_decode(F.replace(short, F.lit("+"), F.lit("%2B")))
+
+
+def _headed_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    splits = large_files.index_splits(lines, dialect.encoding)
     decoded = splits.withColumn("text", charsets.try_decode(splits.header_line, dialect.encoding))
     return decoded.withColumn(
         "header", delimited.field_values(F.col("text"), F.lit(dialect.separator))

@@ -8,29 +8,34 @@ A first scan counts the odd lines of every split, which tells each split how it
 lines that are whole records go straight on without a shuffle. Only the lines of records that span
 several lines are shuffled, to be joined up.
 
-Lines don't show how they ended, so a CR as the file's very last byte passes for a line end.
+Spark's lines hide a byte-order mark and whether the last one had a line end. The first scan gets
+both back by comparing the bytes of the lines with the size of the file.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerload.filesystem import matching
+from ledgerload.errors import RecordTooLongError
+from ledgerload.functions.charsets import BYTE_ORDER_MARK, UTF8
 from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.scratch import materialize
 from ledgerload.session import configure
 
-# A quote that stays open for longer than this is taken to be unclosed, and its file is refused.
+# One task has to hold a record, so a longer one fails the job instead of exhausting an executor.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
-# The index has some 400 bytes for each split of 128 MB, so it is broadcast for up to about 150 TB.
-INDEX_BROADCAST_BYTES = 512 * 1024 * 1024
+
+RECORD_ORDER = ("split_start", "line_id")
 
 _SPLIT = ["path", "split_start"]
 
 
-def read_lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
-    """The lines of the files at ``path`` that have more than ``larger_than`` bytes.
+def read_lines(spark: SparkSession, paths: Sequence[str], larger_than: int = 0) -> DataFrame:
+    """The lines of the files or folders ``paths``, of files with over ``larger_than`` bytes.
 
     ``line`` holds the bytes as they are, in any encoding that leaves ASCII alone. ``line_id``
     rises within a task, and ``odd_before`` counts the odd lines that the task has read so far.
@@ -39,10 +44,11 @@ def read_lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     lines = (
         configure(spark)
-        .read.text(matching(spark, path), lineSep="\n")
+        .read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], lineSep="\n")
         .where(F.col("_metadata.file_size") > larger_than)
         .select(
             F.col("_metadata.file_path").alias("path"),
+            "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("line_id"),
             (quotes % 2).alias("odd"),
@@ -58,20 +64,39 @@ def read_lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
     )
 
 
-def index_splits(lines: DataFrame) -> DataFrame:
-    """One stored row for each split: how it starts, and the bytes of its file's ``header_line``."""
-    first_filled = F.when(~_is_empty(F.col("line")), F.struct("split_start", "line_id", "line"))
-    splits = lines.groupBy(*_SPLIT).agg(
+def index_splits(lines: DataFrame, encoding: str) -> DataFrame:
+    """One stored row for each split: how it starts, and what holds for its whole file.
+
+    That is the bytes of the ``header_line``, whether the header goes on after it (``header_open``),
+    whether a quote stays ``unclosed``, and whether the last byte is a CR (``ends_in_cr``).
+    """
+    line = F.col("line")
+    first_filled = F.when(~_is_empty(line), F.struct(*RECORD_ORDER, "odd", "line"))
+    splits = lines.groupBy(*_SPLIT, "file_size").agg(
         F.min("line_id").alias("first_id"),
         F.max("line_id").alias("last_id"),
         F.min("odd_before").alias("odd_in_task"),
         F.sum("odd").alias("odd_lines"),
+        F.sum(F.octet_length(line) + 1).alias("bytes"),
         F.min(first_filled).alias("first_filled"),
+        F.max_by(line.endswith("\r"), "line_id").alias("last_has_cr"),
     )
     whole_file = Window.partitionBy("path")
     earlier = whole_file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    header = F.min("first_filled").over(whole_file)
     odd_in_file = F.zeroifnull(F.sum("odd_lines").over(earlier))
+    hidden = F.col("file_size") - F.sum("bytes").over(whole_file)
+    no_line_end = hidden.isin(-1, len(BYTE_ORDER_MARK) - 1)
+    last_has_cr = F.max_by("last_has_cr", "split_start").over(whole_file)
+
+    header = F.min("first_filled").over(whole_file)
+    header_id, header_line = header["line_id"], _without_carriage_return(header["line"])
+    if encoding != UTF8:
+        # In a code page the mark is three characters, which make the first line the header.
+        marked = hidden.isin(len(BYTE_ORDER_MARK), len(BYTE_ORDER_MARK) - 1)
+        first_id = F.min_by("first_id", "split_start").over(whole_file)
+        rest = F.when(header_id == first_id, header_line).otherwise(b"")
+        header_line = F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), rest)).otherwise(header_line)
+        header_id = F.when(marked, first_id).otherwise(header_id)
     return materialize(
         splits.select(
             *_SPLIT,
@@ -79,64 +104,61 @@ def index_splits(lines: DataFrame) -> DataFrame:
             "last_id",
             "odd_lines",
             (odd_in_file - F.col("odd_in_task")).alias("odd_offset"),
-            header["line_id"].alias("header_id"),
-            _without_carriage_return(header["line"]).alias("header_line"),
+            header_id.alias("header_id"),
+            header_line.alias("header_line"),
+            (header["odd"] == 1).alias("header_open"),
+            (F.sum("odd_lines").over(whole_file) % 2 == 1).alias("unclosed"),
+            (no_line_end & last_has_cr).alias("ends_in_cr"),
         )
     )
 
 
-def read_records(lines: DataFrame, splits: DataFrame, carry: list[str]) -> DataFrame:
-    """The bytes of every ``record`` after the header, with ``path`` and the ``carry`` columns.
+def read_records(lines: DataFrame, splits: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The bytes of every ``record`` after the header line, with ``path`` and ``RECORD_ORDER``.
 
-    ``splits`` is the result of :func:`index_splits`, to which the caller may have added columns
-    that describe the file. A record is null if it is longer than ``MAX_RECORD_BYTES``.
+    ``splits`` is the result of :func:`index_splits`, to which the caller may have added the columns
+    ``carry``. Nothing is joined up in a file with an unclosed quote: each line is a record.
     """
     same_split = F.col("line_id").between(F.col("first_id"), F.col("last_id"))
     odd_in_file = F.when(same_split, F.col("odd_before") + F.col("odd_offset")).otherwise(
         F.raise_error(F.concat(F.col("path"), F.lit(" changed while it was being read")))
     )
-    index = broadcast_if_small(splits.drop("header_line"), INDEX_BROADCAST_BYTES)
+    on_its_own = (F.col("odd_in_file") % 2 == 0) & (F.col("odd") == 0)
     placed = (
-        lines.join(index, _SPLIT, "left")
+        lines.join(broadcast_if_small(splits.drop("header_line")), _SPLIT, "left")
         .withColumn("odd_in_file", odd_in_file)
-        .withColumn("is_whole", (F.col("odd") == 0) & (F.col("odd_in_file") % 2 == 0))
+        .withColumn("is_whole", on_its_own | F.col("unclosed"))
     )
     is_header = F.col("line_id").eqNullSafe(F.col("header_id"))
     whole = placed.where(F.col("is_whole") & ~is_header & ~_is_empty(F.col("line"))).select(
-        "path", *carry, _without_carriage_return(F.col("line")).alias("record")
+        "path", *carry, *RECORD_ORDER, _without_carriage_return(F.col("line")).alias("record")
     )
-    if splits.where(F.col("odd_lines") > 0).isEmpty():
+    if splits.where("odd_lines > 0 AND NOT unclosed").isEmpty():
         return whole
     return whole.unionByName(_joined_up(placed.where(~F.col("is_whole")), carry))
 
 
-def _joined_up(pieces: DataFrame, carry: list[str]) -> DataFrame:
+def _joined_up(pieces: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Records from their lines. The n-th record of several lines starts at odd line 2n."""
-    record = ["path", "record_key"]
     pieces = materialize(
         pieces.select(
             "path",
             *carry,
             F.shiftright("odd_in_file", 1).alias("record_key"),
-            "split_start",
-            "line_id",
+            *RECORD_ORDER,
             F.col("line").cast("binary").alias("line"),
         )
     )
-    runaway = (
-        pieces.groupBy(*record, *carry)
-        .agg(F.sum(F.length("line") + 1).alias("bytes"))
-        .where(F.col("bytes") > MAX_RECORD_BYTES)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_id", "line")))
+    records = pieces.groupBy("path", "record_key", *carry)
+    sizes = records.agg(F.sum(F.length("line") + 1).alias("bytes"))
+    if too_long := sizes.where(F.col("bytes") > MAX_RECORD_BYTES).first():
+        raise RecordTooLongError(too_long["path"], too_long["bytes"])
+    in_order = F.sort_array(F.collect_list(F.struct(*RECORD_ORDER, "line")))
     text = F.concat_ws("\n", in_order["line"].cast("array<string>"))
-    return (
-        pieces.join(runaway, record, "left_anti")
-        .groupBy(*record, *carry)
-        .agg(_without_carriage_return(text).alias("record"))
-        .unionByName(runaway, allowMissingColumns=True)
-        .select("path", *carry, "record")
-    )
+    return records.agg(
+        *[in_order[0][name].alias(name) for name in RECORD_ORDER],
+        _without_carriage_return(text).alias("record"),
+    ).drop("record_key")
 
 
 def _is_empty(line: Column) -> Column:

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerload.errors import MissingTableError
-from ledgerload.scratch import unique_name
+from ledgerload.scratch import staged, unique_name
 
 BATCH = "batch"
+ASIDE = "_aside"
 
 
 class Table(ABC):
@@ -45,9 +49,13 @@ class Table(ABC):
         This makes an append safe to repeat. The table is created on first use.
         """
 
+    @abstractmethod
+    def extend_batch(self, rows: DataFrame, batch: str) -> None:
+        """As :meth:`append_batch`, but keep the batch's rows. Several writers may do so at once."""
+
     @abstractmethod
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows with rows that are already checked and stored. The definition stays."""
+        """Replace all rows, unless computing the new ones fails. The definition stays."""
 
     @abstractmethod
     def truncate(self) -> None:
@@ -57,6 +65,17 @@ class Table(ABC):
     def companion(self, suffix: str) -> Table:
         """The table beside this one that is named with ``_suffix``."""
 
+    @contextmanager
+    def receiving(self, rows: DataFrame, *, replace: bool) -> Iterator[DataFrame]:
+        """Compute rows once, and lend their column ``ASIDE`` to a ``with`` block.
+
+        Unless that raises, the rows in which it is null are then added, or replace the stored ones.
+        """
+        with staged(rows) as copy:
+            yield copy.select(ASIDE)
+            write = self.overwrite if replace else self.append
+            write(copy.where(F.isnull(ASIDE)).drop(ASIDE))
+
     def create_for_batches(self, schema: T.StructType) -> None:
         """Define an empty table for :meth:`append_batch`, unless there is one already."""
         self.create_if_missing(with_batch(schema))
@@ -98,6 +117,13 @@ def checked_batch(batch: str) -> str:
     return batch
 
 
+def batch_of(delivery: DataFrame) -> str:
+    """A label that depends only on a delivery's rows, so that a rerun replaces what it stored."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    count, checksum = delivery.agg(F.count("*"), F.zeroifnull(F.sum(hashes))).first()
+    return f"rows-{count}-{int(checksum) % 2**64:016x}"
+
+
 def new_batch() -> str:
     """A label that no other batch has and that sorts by time."""
     return unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S}-")

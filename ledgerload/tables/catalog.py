@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import secrets
 import threading
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,17 +22,22 @@ from ledgerload.operators.conform import conform
 from ledgerload.operators.frames import local_rows
 from ledgerload.scratch import at_scope_end, new_folder, unique_name
 from ledgerload.session import configure, temporary_settings
-from ledgerload.tables.base import BATCH, Table, checked_batch, with_batch
+from ledgerload.tables.base import ASIDE, BATCH, Table, checked_batch, with_batch
 
 # Steps of a job run side by side, and none may see a table that another is still defining.
 _DEFINING = threading.Lock()
 
 _FOLDER_KEY = "table"
+_KEPT = "_kept"
+_ROWS = f"rows/{_KEPT}=true"
 _EMPTIED = "emptied.json"
 _READY = "_READY"
+_CLEARED = "_CLEARED"
 _PUBLISHED = "_PUBLISHED"
 # Opening a file costs more than its bytes suggest, so tiny partitions are still shared out.
 _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# A task that may keep both its files open doesn't sort its rows by their folder.
+_TWO_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @dataclass(frozen=True)
@@ -51,7 +57,9 @@ class CatalogTable(Table):
                 return True
             # A session without a metastore forgets its tables, but their folders stay.
             if found := self._folder_has_data():
-                self._define()
+                stored = self.spark.read.parquet(self.location)
+                own_columns = f"({stored.drop(ASIDE).schema.toDDL()})"
+                self._define(own_columns if ASIDE in stored.columns else "")
             return found
 
     def read(self) -> DataFrame:
@@ -103,34 +111,42 @@ class CatalogTable(Table):
         self.recover()
         self._insert(self._laid_out(rows), "INTO")
 
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Add rows to an unpartitioned table, unless rows were added under that label before."""
+        self.recover()
+        if not self._takes_files():
+            raise ValueError(f"{self.name} is not a plain, unpartitioned Parquet table")
+        # The markers of the copy stay behind as its receipt.
+        copy = f"{self._pending_folder()}/{checked_batch(label)}"
+        if not filesystem.exists(self.spark, f"{copy}/{_READY}"):
+            self._laid_out(rows).write.mode("overwrite").parquet(f"{copy}/{_ROWS}")
+            for marker in (_CLEARED, _READY):
+                filesystem.touch(self.spark, f"{copy}/{marker}")
+            self._publish(copy)
+
     def append_batch(self, rows: DataFrame, batch: str) -> None:
-        self.create_for_batches(rows.schema)
-        if self.partition_column != BATCH:
-            raise ValueError(f"{self.name} is not partitioned by {BATCH}")
         # Each batch is written to a folder of its own, so writers never disturb each other.
-        stored = conform(rows, self.schema).drop(BATCH)
-        stored.write.mode("overwrite").parquet(f"{self.folder}/{BATCH}={checked_batch(batch)}")
-        self.spark.sql(
-            f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({BATCH} = {literal(batch)})"
-        )
+        with self._batch(rows, batch) as (stored, folder):
+            stored.write.mode("overwrite").parquet(folder)
+
+    def extend_batch(self, rows: DataFrame, batch: str) -> None:
+        # Spark's writers cannot share a folder, so each writes to its own and moves the files.
+        with (
+            self._batch(rows, batch) as (stored, folder),
+            OwnFolder(self.spark, self._pending_folder()) as own,
+        ):
+            stored.write.parquet(f"{own.path}/rows")
+            filesystem.move_files(self.spark, f"{own.path}/rows", folder)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. In a folder named ``table=...``, a failure leaves the old ones.
-
-        Spark empties a table before it overwrites it, but swaps a partition only when the new files
-        are complete. So such a folder is overwritten as a partition of the folder above it.
-        """
         self.recover()
-        rows = self._laid_out(rows)
-        parent, _, leaf = self.folder.rpartition("/")
-        key, _, value = leaf.partition("=")
-        swappable = key == _FOLDER_KEY and key not in map(str.lower, rows.columns)
-        if swappable and value and not self.partition_column and not rows.isEmpty():
-            writer = rows.withColumn(key, F.lit(value)).write.partitionBy(key)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(parent, mode="overwrite")
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self._insert(rows, "OVERWRITE")
+        with self._replacement() as copy:
+            self._laid_out(rows).write.parquet(f"{copy}/{_ROWS}")
+
+    def receiving(self, rows: DataFrame, *, replace: bool) -> AbstractContextManager[DataFrame]:
+        if replace and self._takes_files():
+            return self._receiving_files(rows)
+        return super().receiving(rows, replace=replace)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the others alone."""
@@ -141,7 +157,8 @@ class CatalogTable(Table):
 
     def truncate(self) -> None:
         # TRUNCATE TABLE refuses external tables; an empty overwrite serves both kinds.
-        self.overwrite(local_rows(self.spark, [], self.schema))
+        self.recover()
+        self._insert(local_rows(self.spark, [], self.schema), "OVERWRITE")
 
     def truncate_partitions(self, values: Iterable[str]) -> None:
         """Remove the rows of some partitions."""
@@ -165,9 +182,11 @@ class CatalogTable(Table):
         elif partitions is not None and self.read_partitions(partitions).isEmpty():
             self.overwrite_partitions(rows)
         else:
-            copy = self._complete_copy(rows, partitions)
-            self._publish(copy.path)
-            copy.remove()
+            with self._replacement() as copy:
+                self._laid_out(rows).write.parquet(f"{copy}/{_ROWS}")
+                if partitions is not None:
+                    emptied = set(partitions) - set(self.partitions_of(self._rows_of(copy)))
+                    filesystem.write_text(self.spark, f"{copy}/{_EMPTIED}", json.dumps([*emptied]))
 
     def recover(self) -> None:
         """Finish a rewrite that stopped while it was being published, if there is one."""
@@ -184,29 +203,62 @@ class CatalogTable(Table):
         copies = [marker.removesuffix(f"/{_READY}") for marker in markers]
         return [c for c in copies if not filesystem.exists(self.spark, f"{c}/{_PUBLISHED}")]
 
-    def _complete_copy(self, rows: DataFrame, partitions: Sequence[str] | None) -> OwnFolder:
-        """Store the rows, a list of the partitions that lose all theirs, and then a marker."""
+    @contextmanager
+    def _batch(self, rows: DataFrame, batch: str) -> Iterator[tuple[DataFrame, str]]:
+        """Lend the conformed rows and their batch's folder, and then add it to the catalog."""
+        self.create_for_batches(rows.schema)
+        if self.partition_column != BATCH:
+            raise ValueError(f"{self.name} is not partitioned by {BATCH}")
+        folder = f"{self.folder}/{BATCH}={checked_batch(batch)}"
+        yield conform(rows, self.schema).drop(BATCH), folder
+        self.spark.sql(
+            f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({BATCH} = {literal(batch)})"
+        )
+
+    @contextmanager
+    def _receiving_files(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write the rows once, the kept ones to files of their own that become the table's."""
+        self.recover()
+        conformed = conform(rows, T.StructType([*self.schema, rows.schema[ASIDE]]))
+        with self._replacement() as copy:
+            with temporary_settings(rows.sparkSession, _TWO_FILES):
+                writer = conformed.withColumn(_KEPT, F.isnull(ASIDE)).write
+                writer.parquet(f"{copy}/rows", partitionBy=_KEPT)
+            yield self.spark.read.schema(conformed.schema).parquet(f"{copy}/rows").select(ASIDE)
+
+    @contextmanager
+    def _replacement(self) -> Iterator[str]:
+        """Lend a folder beside the table, and publish what the block has completed in it."""
         copy = OwnFolder(self.spark, self._pending_folder())
         try:
-            self._laid_out(rows).write.parquet(f"{copy.path}/rows")
-            if partitions is not None:
-                emptied = set(partitions) - set(self.partitions_of(self._rows_of(copy.path)))
-                filesystem.write_text(self.spark, f"{copy.path}/{_EMPTIED}", json.dumps([*emptied]))
+            yield copy.path
         except BaseException:
             copy.remove()
             raise
         filesystem.touch(self.spark, f"{copy.path}/{_READY}")
-        return copy
+        self._publish(copy.path)
+        copy.remove()
 
     def _publish(self, copy: str) -> None:
-        rows = self._rows_of(copy)
         if filesystem.exists(self.spark, f"{copy}/{_EMPTIED}"):
-            self._insert(rows, "OVERWRITE", mode="dynamic")
+            self._insert(self._rows_of(copy), "OVERWRITE", mode="dynamic")
             self._clear(json.loads(filesystem.read_text(self.spark, f"{copy}/{_EMPTIED}")))
+        elif self._takes_files():
+            if not filesystem.exists(self.spark, f"{copy}/{_CLEARED}"):
+                self._insert(local_rows(self.spark, [], self.schema), "OVERWRITE")
+                filesystem.touch(self.spark, f"{copy}/{_CLEARED}")
+            filesystem.move_files(self.spark, f"{copy}/{_ROWS}", self.folder)
+            self.spark.catalog.refreshTable(self.name)
         else:
-            self._insert(rows, "OVERWRITE")
+            self._insert(self._rows_of(copy), "OVERWRITE")
         filesystem.touch(self.spark, f"{copy}/{_PUBLISHED}")
 
+    def _takes_files(self) -> bool:
+        """Whether any Parquet file with the table's columns may simply be moved into its folder."""
+        self.require()
+        is_parquet = self._description.get("provider", "").lower() == "parquet"
+        return is_parquet and not self.partition_column and "num_buckets" not in self._description
+
     def _clear(self, partitions: Iterable[str]) -> None:
         for value in partitions:
             nothing = local_rows(self.spark, [], self.schema).drop(self.partition_column)
@@ -214,7 +266,7 @@ class CatalogTable(Table):
             self._insert(nothing, "OVERWRITE", target=target)
 
     def _rows_of(self, copy: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{copy}/rows")
+        return self.spark.read.schema(self.schema).parquet(f"{copy}/{_ROWS}")
 
     def _insert(self, rows: DataFrame, verb: str, mode: str = "static", target: str = "") -> None:
         # Without an attempt id of its own, a write also commits the files that a dead one left.

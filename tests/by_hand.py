@@ -128,18 +128,54 @@ class Delivery:
     def _read(self) -> str:
         if self.feed not in FEEDS:
             return "unknown_feed"
-        dialect = self.declared.dialect
-        try:
-            self.text = self.content.decode(dialect.encoding.replace("utf-8", "utf-8-sig"))
-        except UnicodeDecodeError:
-            return "bad_encoding"
-        records = split_records(self.text, dialect.separator)
-        if not records:
-            return "bad_quoting" if records is None else "no_header"
-        self.header, *self.records = records
-        if len(set(self.header) & set(self.declared.columns)) < len(self.header):
-            return "bad_header"
-        return "long_record" if max(map(len, records)) > len(self.header) else "sound"
+        separator, encoding = self.declared.dialect.separator, self.declared.dialect.encoding
+        self.text = decode(self.content, encoding)
+        status, records = read_file(self.content, separator, encoding, self.declared.columns)
+        if records:
+            self.header, *self.records = records
+        return status
+
+
+def decode(content: bytes, encoding: str) -> str | None:
+    try:
+        return content.decode(encoding.replace("utf-8", "utf-8-sig"))
+    except UnicodeDecodeError:
+        return None
+
+
+def read_file(content: bytes, separator: str, encoding: str, columns) -> tuple[str, list]:
+    """A file's status, and its header and records if they can be told."""
+    if (text := decode(content, encoding)) is None:
+        return "bad_encoding", []
+    records = split_records(text, separator)
+    if not records:
+        return "bad_quoting" if records is None else "no_header", []
+    if len(set(records[0]) & set(columns)) < len(records[0]):
+        return "bad_header", records
+    return "long_record" if max(map(len, records)) > len(records[0]) else "sound", records
+
+
+def guess_date(text: str, month_first: bool) -> datetime | None:
+    """The time that a date in an undeclared form means, if its day or else its month is first."""
+    months = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+    months += "янв фев мар апр май июн июл авг сен окт ноя дек".split()
+    day_part, clock = re.fullmatch(r"(.*?)(?:[ T](\d\d:\d\d:\d\d))?", text, re.S | re.A).groups()
+    if found := re.fullmatch(r"(\d{4})([-./])(\d\d?)\2(\d\d?)", day_part, re.A):
+        year, _, month, day = found.groups()
+    elif found := re.fullmatch(r"(\d\d?)([-./])(\d\d?)\2(\d\d|\d{4})", day_part, re.A):
+        day, _, month, year = found.groups()
+        day, month = (month, day) if month_first else (day, month)
+    elif found := re.fullmatch(r"(\d\d?) (...) (\d\d|\d{4})", day_part, re.A):
+        day, name, year = found.groups()
+        name = name.lower().replace("мая", "май")
+        month = months.index(name) % 12 + 1 if name in months else 0
+    else:
+        return None
+    try:
+        time = map(int, clock.split(":") if clock else ())
+        return datetime(int(f"20{year}"[-4:]), int(month), int(day), *time)
+    except ValueError:
+        return None
 
 
 def read_inbox(data_dir: str) -> list[Delivery]:

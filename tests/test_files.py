@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from ledgerload.errors import FaultyFileError, LoadError, MissingFilesError
+from ledgerload.errors import FaultyFileError, LoadError, MissingFilesError, RecordTooLongError
 from ledgerload.feeds import (
     COMMA_CP1251,
     COMMA_UTF8,
@@ -24,11 +24,12 @@ from ledgerload.feeds import (
     Feed,
 )
 from ledgerload.functions.kinds import TEXT
+from ledgerload.scratch import materialize
 from ledgerload.session import configure, temporary_settings
 from ledgerload.sinks.delimited import record_text, write_delimited
 from ledgerload.sinks.named_files import write_sorted_files
 from ledgerload.sources import deliveries, large_files
-from ledgerload.sources.files import WHOLE_FILE_BYTES, read_feed, scan_feed
+from ledgerload.sources.files import WHOLE_FILE_BYTES, first_fault, read_feed, scan_feed
 from tests import awkward, by_hand
 from tests.comparison import assert_rows
 from tests.rows import frame, put
@@ -120,6 +121,38 @@ def test_every_short_text_is_read_as_by_hand(spark):
     assert_rows(deliveries.raw_rows(files, pair_feed(), ["id", "record_no"]), records)
 
 
+@both_readers
+@pytest.mark.parametrize("encoding", ["utf-8", "cp1251", "cp1252"])
+def test_every_short_file_has_the_verdict_and_rows_found_by_hand(spark, tmp_path, limit, encoding):
+    """Short texts as the body and as the header of a file, with and without a byte-order mark."""
+    longest = 4 if encoding == "utf-8" else 2
+    sizes = range(longest + 1)
+    texts = [bytes(marks) for size in sizes for marks in product(b'a;"\r\n', repeat=size)]
+    contents = [b"a;b\n" + text for text in texts]
+    short = [text for text in texts if 0 < len(text) < longest]
+    short += [b"a;b\n1;2" + text for text in short] + [b"\na\n1", b'"a\nb"\n1\n', b'x\n"1']
+    short += [b'x\n"1\n\x81\x98', b"\x81\x98\n1\r", b'a\n1;2\n"']
+    contents += [b"\xef\xbb\xbf", *short, *(b"\xef\xbb\xbf" + text for text in short)]
+
+    faults, records = [], []
+    for number, content in enumerate(contents):
+        put(tmp_path / str(number), content)
+        fault, rows = by_hand.read_file(content, ";", encoding, ["a", "b"])
+        if fault == "sound":
+            header, *rows = rows
+            records += [(number, *map(dict(zip(header, row)).get, "ab")) for row in rows]
+        else:
+            faults.append((number, fault))
+
+    feed = pair_feed(Dialect(";", encoding))
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1000"}):
+        rows = scan_feed(spark, str(tmp_path), feed, whole_file_bytes=limit)
+        rows = materialize(rows.withColumn("file", F.substring_index("_path", "/", -1).cast("int")))
+    found = rows.groupBy("file").agg(first_fault("_fault")).dropna()
+    assert_rows(found, faults)
+    assert_rows(rows.join(found, "file", "left_anti").select("file", "a", "b"), records)
+
+
 def test_missing_empty_and_faulty_files_raise(spark, tmp_path):
     for path in (tmp_path, tmp_path / "absent.csv"):
         with pytest.raises(MissingFilesError):
@@ -155,9 +188,15 @@ def test_large_files_split_at_any_byte(spark, tmp_path, split_bytes, open_cost):
 def test_a_quote_that_never_closes_is_not_gathered_into_one_record(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 100)
     path = put(tmp_path / "f.csv", b'a;b\n1;"open\n' + b"2;3\n" * 50)
-    lines = large_files.read_lines(spark, path, 0)
-    records = large_files.read_records(lines, large_files.index_splits(lines), carry=[])
-    assert_rows(records.select("record"), [(None,)])
+    rows = scan_feed(spark, path, pair_feed(), whole_file_bytes=0)
+    assert_rows(rows.agg(first_fault("_fault")), [("bad_quoting",)])
+
+
+def test_a_record_that_cannot_be_held_fails_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 100)
+    path = put(tmp_path / "f.csv", b'a;b\n1;"' + b"line\n" * 50 + b'"\n')
+    with pytest.raises(RecordTooLongError, match="255 bytes in .*f.csv"):
+        read_feed(spark, path, pair_feed(), whole_file_bytes=0)
 
 
 def test_written_bytes(spark, tmp_path):

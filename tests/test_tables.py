@@ -10,11 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerload import filesystem
 from ledgerload.errors import MissingTableError, UnfinishedRewriteError, UnknownColumnsError
 from ledgerload.tables.catalog import CatalogTable, CatalogWarehouse
+from ledgerload.tables.compaction import compact, file_counts
 from ledgerload.tables.jdbc import Database
 from tests.comparison import assert_rows
-from tests.failures import Stop, stopping_while_publishing
+from tests.failures import Stop, stopping_after, stopping_while_publishing
 from tests.rows import frame
 
 
@@ -80,12 +82,46 @@ def test_files_of_a_dead_append_are_not_committed_by_the_next(spark, tmp_path, w
     assert_rows(table.read(), [(1,), (2,)])
 
 
-def test_an_overwrite_that_fails_midway_leaves_the_old_rows(spark, warehouse):
-    table = warehouse.table("rd.things")
-    table.append(spark.range(1))
+@pytest.fixture(params=["warehouse", "managed", "located", "partitioned", "orc"])
+def any_layout(request, spark, warehouse, tmp_path):
+    name, layout = f"{warehouse.prefix}things", request.param
+    if layout == "orc":
+        spark.sql(f"CREATE TABLE {name} (id BIGINT, part INT) USING orc")
+    if layout in ("warehouse", "partitioned"):
+        table = warehouse.table("rd.things")
+    else:
+        table = CatalogTable(spark, name, str(tmp_path / "own") if layout == "located" else None)
+    table.create_if_missing("id BIGINT, part INT", "part" if layout == "partitioned" else None)
+    table.append(frame(spark, "id bigint, part int", (0, 0)))
+    return table
+
+
+def test_an_overwrite_leaves_the_old_rows_or_can_be_finished(spark, any_layout):
+    failing = spark.range(0, 9, 1, 3).selectExpr("9 div (id - 8) AS id", "1 AS part")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.overwrite(spark.range(0, 9, 1, 3).select(F.expr("9 div (id - 8) AS id")))
-    assert_rows(table.read(), [(0,)])
+        any_layout.overwrite(failing)
+    assert_rows(any_layout.read(), [(0, 0)])
+
+    with stopping_while_publishing(), pytest.raises(Stop):
+        any_layout.overwrite(frame(spark, "id bigint, part int", (1, 1), (2, 2)))
+    any_layout.recover()
+    assert_rows(any_layout.read(), [(1, 1), (2, 2)])
+
+
+@pytest.mark.parametrize(("partition_by", "files"), [(None, 1), ("part", 2)])
+def test_compaction_survives_a_stop_and_keeps_every_row(spark, warehouse, partition_by, files):
+    table = warehouse.table("rd.things")
+    rows = spark.range(0, 8, 1, 4).selectExpr("id", "id % 2 AS part")
+    table.create_if_missing(rows.schema, partition_by)
+    for _ in range(2):
+        table.append(rows)
+    stop = stopping_while_publishing() if partition_by else stopping_after(filesystem, "move_files")
+    with stop, pytest.raises(Stop):
+        compact(table)
+    compact(table)
+
+    assert file_counts(table.read()).first().data_files == files
+    assert_rows(table.read(), rows.union(rows))
 
 
 @pytest.fixture
@@ -165,3 +201,11 @@ def test_parallel_readers_see_every_row_once(spark, database):
         assert (found.rdd.getNumPartitions() > 1) == (column != "nothing")
     some = database.query('SELECT "id" FROM dm.things WHERE "id" > 17', split_by="id")
     assert_rows(some, [(18,), (19,)])
+    assert database.table("dm.things").read().rdd.getNumPartitions() > 1
+
+
+def test_a_missing_schema_is_created_once(database):
+    for schema in ("logs", '"logs"', '"LOGS"', "logs"):
+        database.create_schema_if_missing(schema)
+    found = database.query("SELECT SCHEMANAME FROM SYS.SYSSCHEMAS WHERE LOWER(SCHEMANAME) = 'logs'")
+    assert_rows(found, [("LOGS",), ("logs",)])
