@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerload.feeds import DEALS, PRODUCTS, Feed
+from ledgerload.operators import date_guessing
 from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.operators.greatest import greatest_rows
 from ledgerload.operators.screening import accepted, as_rejects, rejected, screen
 from ledgerload.operators.upsert import keep_greatest
 from ledgerload.scratch import materialize, staged
 from ledgerload.sources import deliveries
-from ledgerload.tables.base import Table, new_batch
+from ledgerload.tables.base import Table, batch_of, new_batch
 from ledgerload.tables.catalog import CatalogTable
 
 RECORD_ID = ("file_id", "record_no")
 
+# Offices grow in number, so they share this many partitions. It must not change for a stored table.
+OFFICE_BUCKETS = 64
+
 
 def refused_files(inspected: DataFrame) -> DataFrame:
     """As rejects, the ids of the inspected files that have a fault."""
@@ -32,18 +36,23 @@ def append_deliveries(
     table: Table,
     *,
     coerce_dates: bool = False,
+    guess_dates: bool = False,
     keep: Sequence[str] = RECORD_ID,
 ) -> None:
     """Append the records of a feed's sound files, with the table's types and defaults.
 
     Fields bind by header name, and the columns in ``keep`` say where each record came from.
-    Rejected records and refused files are listed in the table's rejects.
+    Rejected records and refused files are listed in the table's rejects. The options for dates are
+    those of :func:`~ledgerload.plans.load.refresh_table`.
     """
     schema = table.schema
     feed = feed.stored_as(schema)
     inspected = deliveries.inspect_feed(files, feed)
-    raw = deliveries.raw_rows(inspected, feed, [*keep, "places"])
-    screened = screen(raw, feed, coerce_dates=coerce_dates, untraced=["places"])
+    named = inspected.withColumn("_file", F.col("file_id"))
+    raw = deliveries.raw_rows(named, feed, [*keep, "places", "_file"])
+    if guess_dates:
+        raw = date_guessing.guess_dates(raw, feed, "_file")
+    screened = screen(raw.drop("_file"), feed, coerce_dates=coerce_dates, untraced=["places"])
     completed = deliveries.with_defaults(screened, feed, schema, F.col("places"))
     with staged(completed.drop("places")) as rows:
         table.rejects.append_batch(rejected(rows).union(refused_files(inspected)), new_batch())
@@ -53,8 +62,8 @@ def append_deliveries(
 def refresh_offices(files: DataFrame, table: CatalogTable, feed: Feed = PRODUCTS) -> None:
     """Replace each office's rows with its newest sound file, of which each is a full extract.
 
-    The table is stored by office, and the table ``_sources`` beside it remembers the file that each
-    office's rows came from. So a faulty or outdated delivery changes nothing, whenever it is seen.
+    Only the buckets of offices with a new file are rewritten. The table ``_sources`` remembers the
+    file that each office's rows came from, so a faulty or outdated delivery never changes anything.
     """
     sound = deliveries.sound(deliveries.inspect_feed(files, feed))
     arrivals = sound.select("office_rk", "received_at", "file_id")
@@ -68,13 +77,16 @@ def refresh_offices(files: DataFrame, table: CatalogTable, feed: Feed = PRODUCTS
         inspected = deliveries.inspect_feed(files.join(ids, "file_id", "left_semi"), feed)
         raw = deliveries.raw_rows(inspected, feed, ["office_rk", *RECORD_ID])
         with staged(screen(raw, feed)) as rows:
-            table.create_if_missing(accepted(rows).schema, partition_by="office_rk")
-            table.rejects.append_batch(rejected(rows), new_batch())
-            table.overwrite_partitions(accepted(rows))
-            # An office whose new file gives no rows is not among those just overwritten.
-            emptied = chosen.select("office_rk").subtract(accepted(rows).select("office_rk"))
-            outdated = table.read().join(emptied, "office_rk", "left_semi")
-            table.truncate_partitions(table.partitions_of(outdated))
+            bucket = F.pmod("office_rk", F.lit(OFFICE_BUCKETS)).alias("bucket")
+            fresh, offices = accepted(rows).select("*", bucket), chosen.select("office_rk", bucket)
+            table.create_if_missing(fresh.schema, partition_by="bucket")
+            table.recover()
+            table.rejects.append_batch(rejected(rows), batch_of(chosen))
+            buckets = table.partitions_of(offices)
+            others = table.read_partitions(buckets).join(
+                broadcast_if_small(offices), "office_rk", "left_anti"
+            )
+            table.rewrite(others.unionByName(fresh), buckets)
         # Noted last, so that a stop before this point makes the next run load the same files again.
         keep_greatest(sources, chosen.select(*arrivals.columns), ["office_rk"])
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerload.feeds import ACCOUNTS, PRODUCTS
+from ledgerload.feeds import ACCOUNTS, DETAIL_FEEDS, PRODUCTS, Feed
 from ledgerload.inbox import archive, contents, loading, salvage, validation
+from ledgerload.operators.frames import union_all
+from ledgerload.plans.attempts import attempt_all
 from ledgerload.sources.raw_tables import RawTables
 from ledgerload.tables.base import BATCH
 from ledgerload.tables.catalog import CatalogWarehouse
@@ -79,6 +84,22 @@ def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def load_with_date_guessing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date and time that the detail files leave in their tables, with bad ones guessed."""
+    files, warehouse = _inbox(spark, data_dir), CatalogWarehouse.scratch(spark)
+
+    def stored_dates(feed: Feed) -> DataFrame:
+        table = warehouse.table(f"ds.{feed.name}")
+        table.create_if_missing(f"file_id BIGINT, record_no BIGINT, {feed.schema.toDDL()}")
+        loading.append_deliveries(files, feed, table, coerce_dates=True, guess_dates=True)
+        names = [name for name, kind in feed.columns.items() if kind.is_temporal]
+        times = table.read().withColumns({n: F.col(n).cast("timestamp_ntz") for n in names})
+        return times.unpivot(list(loading.RECORD_ID), names, "column_name", "stored_value")
+
+    loads = {feed.name: partial(stored_dates, feed) for feed in DETAIL_FEEDS}
+    return union_all(outcome.result for outcome in attempt_all(spark, loads, retries=0).values())
+
+
 def refresh_from_latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each office's products according to its newest sound file."""
     table = CatalogWarehouse.scratch(spark).table("rd.office_products")

@@ -11,7 +11,8 @@ from ledgerload.feeds import ALL_FEEDS, Feed
 from ledgerload.functions import charsets, delimited
 from ledgerload.functions.kinds import TEXT
 from ledgerload.functions.sql_text import literal
-from ledgerload.operators.frames import computed_once
+from ledgerload.operators.frames import broadcast_if_small, computed_once
+from ledgerload.scratch import staged
 from ledgerload.sources import deliveries
 from ledgerload.tables.base import Table, new_batch
 
@@ -61,8 +62,11 @@ def validate(
 ) -> None:
     """Store every file's verdict, and each faulty file with its bytes unchanged."""
     batch = new_batch()
-    quarantine.append_batch(deliveries.faulty(deliveries.inspect(files, feeds)), batch)
-    verdict_table.append_batch(verdicts(files, feeds), batch)
+    with staged(verdicts(files, feeds)) as judged:
+        faults = judged.where(F.col("status") != deliveries.SOUND)
+        faults = broadcast_if_small(faults.select("file_id", F.col("status").alias("fault")))
+        quarantine.append_batch(files.join(faults, "file_id"), batch)
+        verdict_table.append_batch(judged, batch)
 
 
 def header_drift(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:

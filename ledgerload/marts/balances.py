@@ -6,6 +6,9 @@ one row for each day of the calendar, however many postings an account has.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,21 +21,27 @@ from ledgerload.marts.valuation import (
     reported_balances,
     sides,
 )
-from ledgerload.operators.frames import all_present
+from ledgerload.operators.frames import all_present, broadcast_if_small
 from ledgerload.operators.running import with_preceding
 from ledgerload.operators.versions import VersionLookup
 from ledgerload.scratch import materialize
 
 
 def account_daily_balance(
-    balances: DataFrame, postings: DataFrame, accounts: DataFrame, rates: DataFrame
+    balances: DataFrame,
+    postings: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    since: date | None = None,
 ) -> DataFrame:
     """Each account's closing balance on every day on which the bank booked anything.
 
     It is the last reported balance plus the net turnover since, by the sign in force that day. An
-    account has no row before its first report, nor on days when it has no sign.
+    account has no row before its first report, nor on days when it has no sign. With ``since``,
+    earlier days are left out, and each account starts at its last report up to that day.
     """
-    carried = _carried_to_booking_days(materialize(_account_days(balances, postings)))
+    days = _recent_days(balances, postings, since) if since else _account_days(balances, postings)
+    carried = _carried_to_booking_days(materialize(days))
     valuation = Valuation(accounts, rates, carried.select("account_rk", "on_date"))
     balance = (F.col("reported") + signed(F.col("net_since"), F.col("sign"))).cast(SUBTOTAL)
     return (
@@ -119,15 +128,34 @@ def currency_position(
     )
 
 
-def _account_days(balances: DataFrame, postings: DataFrame) -> DataFrame:
+def _recent_days(balances: DataFrame, postings: DataFrame, since: date) -> DataFrame:
+    """The :func:`_account_days` that the balances from ``since`` on depend on."""
+    day = F.col("on_date")
+    reports = balances.where(all_present("account_rk", "balance_out") & (day <= since))
+    starts = materialize(reports.groupBy("account_rk").agg(F.max(day).alias("start")))
+    earliest, own_start = starts.agg(F.min("start")).first()[0] or since, broadcast_if_small(starts)
+
+    def needed(rows: DataFrame) -> DataFrame:
+        dated = rows.where(day >= earliest).join(own_start, "account_rk", "left")
+        return dated.where(day >= F.coalesce("start", F.lit(since))).drop("start")
+
+    days = _account_days(balances, postings, needed)
+    return days.withColumn("booked", F.col("booked") & (day >= since))
+
+
+def _account_days(
+    balances: DataFrame,
+    postings: DataFrame,
+    needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """For each account and day: ``debit``, ``credit``, the ``reported`` balance and ``booked``."""
     is_debit, amount = F.col("is_debit"), F.col("amount")
     booked = sides(postings).select(
         "account_rk", F.col("oper_date").alias("on_date"), "is_debit", "amount"
     )
     return (
-        booked.where(all_present("on_date"))
-        .unionByName(reported_balances(balances), allowMissingColumns=True)
+        needed(booked.where(all_present("on_date")))
+        .unionByName(reported_balances(needed(balances)), allowMissingColumns=True)
         .groupBy("account_rk", "on_date")
         .agg(
             total_or_zero(F.when(is_debit, amount)).cast(SUBTOTAL).alias("debit"),

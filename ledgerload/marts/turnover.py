@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,11 +77,15 @@ def ledger_correspondence(priced_postings: DataFrame) -> DataFrame:
     )
 
 
-def account_daily_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+def account_daily_turnover(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, since: date | None = None
+) -> DataFrame:
     """Each account's debit and credit turnover for each day, in its currency and in roubles.
 
     An account that the dimension lacks still gets its rows; its sides count as ``unpriced``.
     """
+    if since:
+        postings = postings.where(F.col("oper_date") >= since)
     priced = _booked(in_roubles(sides(postings), accounts, rates, "oper_date", "amount"))
     return priced.groupBy("account_rk", "oper_date").agg(
         *_by_side("amount"),

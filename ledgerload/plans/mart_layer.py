@@ -8,7 +8,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerload.feeds import ACCOUNTS, BALANCES, DEALS, POSTINGS, PRODUCTS, RATES, Feed
 from ledgerload.marts import balances, deals, history, turnover
@@ -16,7 +15,8 @@ from ledgerload.marts.storage import store_by_day, store_whole
 from ledgerload.plans.attempts import attempt_all
 from ledgerload.plans.detail_layer import detail_table
 from ledgerload.plans.rd_layer import DEAL_TABLE, PRODUCT_TABLE
-from ledgerload.tables.base import new_batch
+from ledgerload.scratch import staged
+from ledgerload.tables.base import batch_of
 from ledgerload.tables.catalog import CatalogWarehouse
 
 _RD_TABLES = {DEALS.name: DEAL_TABLE, PRODUCTS.name: PRODUCT_TABLE}
@@ -26,7 +26,8 @@ _RD_TABLES = {DEALS.name: DEAL_TABLE, PRODUCTS.name: PRODUCT_TABLE}
 class Mart:
     """A table that ``compute`` derives from the typed rows of ``feeds``.
 
-    It is stored by the column ``day`` if there is one. ``unusable`` gives the rows to keep aside.
+    If it is stored by a column ``day``, ``compute`` also takes the first day wanted as ``since``.
+    ``unusable`` gives the rows to keep aside.
     """
 
     table: str
@@ -44,12 +45,11 @@ class Mart:
         """Store the mart and return its table. Stored days before ``since`` are left alone."""
         table, inputs = warehouse.table(self.table), [read(feed) for feed in self.feeds]
         if self.unusable:
-            table.rejects.append_batch(self.unusable(*inputs), new_batch())
-        rows = self.compute(*inputs)
+            with staged(self.unusable(*inputs)) as rejects:
+                table.rejects.append_batch(rejects, batch_of(rejects))
         if self.day is None:
-            return store_whole(rows, table)
-        recent = rows.where(F.col(self.day) >= since) if since else rows
-        return store_by_day(recent, table, self.day)
+            return store_whole(self.compute(*inputs), table)
+        return store_by_day(self.compute(*inputs, since=since), table, self.day)
 
 
 ACCOUNT_TURNOVER = Mart(

@@ -15,7 +15,7 @@ from ledgerload.operators.greatest import greatest_rows, ranking
 from ledgerload.operators.screening import accepted, as_rejects, rejected, screen
 from ledgerload.operators.upsert import keep_greatest
 from ledgerload.scratch import materialize, staged
-from ledgerload.tables.base import new_batch
+from ledgerload.tables.base import batch_of, new_batch
 from ledgerload.tables.catalog import CatalogTable
 
 
@@ -27,7 +27,7 @@ def upsert_balances(delivery: DataFrame, table: CatalogTable) -> None:
     table.create_if_missing(BALANCES.schema, partition_by="on_date")
     required = (*BALANCES.key, "balance_out")
     with staged(screen(delivery, BALANCES, coerce_dates=True, required=required)) as screened:
-        table.rejects.append_batch(rejected(screened), new_batch())
+        table.rejects.append_batch(rejected(screened), batch_of(screened))
         keep_greatest(table, accepted(screened), BALANCES.key, first_by=["entered_at"])
 
 
@@ -41,12 +41,11 @@ def merge_postings(increment: DataFrame, table: CatalogTable) -> DataFrame:
     table.recover()
     usable = all_present("posting_rk", "oper_date")
     missing = F.when(F.col("posting_rk").isNull(), "missing:posting_rk")
-    table.rejects.append_batch(
-        as_rejects(increment.where(~usable), missing.otherwise("missing:oper_date")), new_batch()
-    )
+    rejects = as_rejects(increment.where(~usable), missing.otherwise("missing:oper_date"))
+    table.rejects.append_batch(rejects, batch_of(increment))
     with (
         staged(greatest_rows(increment.where(usable), POSTINGS.key, ["entered_at"])) as incoming,
-        staged(_contests(incoming, table.read())) as contests,
+        staged(_contests(incoming, table)) as contests,
     ):
 
         def without(rows: DataFrame, contested: DataFrame) -> DataFrame:
@@ -107,12 +106,13 @@ def dedupe_deals(table: CatalogTable) -> None:
         table.rewrite(kept.withColumn("copies", F.col("_copies")).select(*stored.columns))
 
 
-def _contests(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def _contests(incoming: DataFrame, table: CatalogTable) -> DataFrame:
     """Each stored posting that is also incoming: its day, and whether the incoming row ``won``."""
     rank = ranking(list(POSTINGS.columns), ["entered_at"])
-    # A small increment picks its rivals out during the scan, and the table is never shuffled.
+    # Of the whole table only the ids are read. Full rows come from the days that have a rival.
     ids = broadcast_if_small(incoming.select("posting_rk"))
-    rivals = stored.join(ids, "posting_rk", "left_semi")
+    days = table.partitions_of(table.read().join(ids, "posting_rk", "left_semi"))
+    rivals = table.read_partitions(days).join(ids, "posting_rk", "left_semi")
     challengers = incoming.select("posting_rk", rank.alias("challenger"))
     return rivals.join(challengers, "posting_rk").select(
         "posting_rk", "oper_date", (F.col("challenger") > rank).alias("won")

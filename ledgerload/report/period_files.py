@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerload import filesystem
+from ledgerload.operators.frames import local_rows
 from ledgerload.report.form_101 import PERIOD, in_form_order
 from ledgerload.sinks.delimited import write_delimited
-from ledgerload.sinks.named_files import write_named_files
+from ledgerload.sinks.named_files import MANIFEST_COLUMNS, write_named_files
 
 MANIFEST_FOLDER = "_manifest"
 
@@ -15,12 +18,16 @@ MANIFEST_FOLDER = "_manifest"
 def export_by_period(form: DataFrame, folder: str) -> DataFrame:
     """Write ``f101_FROM_TO.csv`` for each period, then the manifest, which is also returned.
 
-    Records are sorted, so the same rows always give the same bytes and checksum. The manifest is
-    written last, into ``_manifest``: once it is there, every file that it lists is complete.
+    Records are sorted, so the same rows always give the same bytes and checksum. The manifest, in
+    ``_manifest``, is emptied first and written last, so whatever it lists is complete and current.
     An older file of a period that the form no longer has stays in the folder, unlisted.
     """
+    spark, manifest_folder = form.sparkSession, f"{folder}/{MANIFEST_FOLDER}"
+    if filesystem.exists(spark, manifest_folder):
+        no_files = local_rows(spark, [], T.StructType.fromDDL(MANIFEST_COLUMNS))
+        write_delimited(no_files, manifest_folder)
     days = [F.coalesce(F.col(name).cast("string"), F.lit("none")) for name in PERIOD]
     file_name = F.format_string("f101_%s_%s.csv", *days)
     manifest = write_named_files(in_form_order(form), file_name, folder)
-    write_delimited(manifest.hint("rebalance"), f"{folder}/{MANIFEST_FOLDER}")
+    write_delimited(manifest.hint("rebalance"), manifest_folder)
     return manifest

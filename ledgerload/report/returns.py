@@ -14,7 +14,7 @@ from ledgerload.operators.greatest import greatest_rows
 from ledgerload.operators.screening import accepted, rejected, screen, typed
 from ledgerload.operators.upsert import replace_keys
 from ledgerload.scratch import materialize, staged
-from ledgerload.tables.base import new_batch
+from ledgerload.tables.base import batch_of
 from ledgerload.tables.catalog import CatalogTable
 
 _KEY = list(RETURNED_FORM.key)
@@ -60,7 +60,7 @@ def apply_corrections(returned: DataFrame, table: CatalogTable) -> DataFrame:
     """
     table.recover()
     with staged(screen(returned, RETURNED_FORM, required=_KEY)) as screened:
-        table.rejects.append_batch(rejected(screened), new_batch())
+        table.rejects.append_batch(rejected(screened), batch_of(screened))
         corrections = greatest_rows(accepted(screened).select(*RETURNED_FORM.columns), _KEY)
         known = table.read().select(*_KEY, F.lit("replaced").alias("outcome")).distinct()
         applied = materialize(corrections.join(known, _KEY, "left").fillna("inserted", "outcome"))

@@ -6,7 +6,7 @@ does not start with a number, a hash of the name is its id, so ``rd_product.csv`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerload.session import configure
@@ -22,9 +22,17 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     return _as_inbox(configure(spark).read.format("binaryFile").load(folder))
 
 
-def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`read_inbox`, but each file once, when it appears. It has to appear complete."""
-    return _as_inbox(file_stream(spark, folder, _FILE_SCHEMA, "binaryFile"))
+def stream_inbox(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """As :func:`read_inbox`, but each file once, when it appears. It has to appear complete.
+
+    A file with over ``max_bytes`` isn't opened. It has a ``large_path`` in place of its content.
+    """
+    files = file_stream(spark, folder, _FILE_SCHEMA, "binaryFile")
+    if max_bytes is None:
+        return _as_inbox(files)
+    large = files.where(F.col("length") > max_bytes).selectExpr("path", "path AS large_path")
+    small = files.where(F.col("length") <= max_bytes)
+    return _as_inbox(small.unionByName(large, allowMissingColumns=True), "large_path")
 
 
 def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +41,18 @@ def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_inbox(paths.withColumn("content", F.lit(b"")))
 
 
-def _as_inbox(files: DataFrame) -> DataFrame:
+def file_id(path: str) -> Column:
+    """The id of the file whose path is in the named column."""
+    name = F.substring_index(path, "/", -1)
+    return F.coalesce(F.regexp_extract(name, _FILE_NAME, 1).try_cast("bigint"), F.xxhash64(name))
+
+
+def _as_inbox(files: DataFrame, *others: str) -> DataFrame:
     name = F.substring_index("path", "/", -1)
-    number = F.regexp_extract(name, _FILE_NAME, 1).try_cast("bigint")
     return files.select(
-        F.coalesce(number, F.xxhash64(name)).alias("file_id"),
+        file_id("path").alias("file_id"),
         F.regexp_extract(name, _FILE_NAME, 2).alias("feed"),
         name.alias("file_name"),
         "content",
+        *others,
     )

@@ -15,13 +15,14 @@ from ledgerload.marts.turnover import ledger_daily_turnover
 from ledgerload.operators.frames import all_present
 from ledgerload.operators.greatest import greatest_rows
 from ledgerload.operators.screening import accepted, rejected, screen, typed
-from ledgerload.operators.upsert import merge, replace_keys
+from ledgerload.operators.upsert import keep_greatest, merge
 from ledgerload.scratch import staged
 from ledgerload.streaming.runner import StreamOptions, first_seen, start
-from ledgerload.tables.base import Table
+from ledgerload.tables.base import BATCH, Table
 from ledgerload.tables.catalog import CatalogTable
 
-BALANCE_BUCKETS = 16
+# Changed balances are folded into their table once they amount to this share of its rows.
+FOLD_SHARE = 0.1
 
 _TURNOVER_KEY = ("month", "oper_date", "ledger_account")
 _TURNOVER_COLUMNS = """
@@ -49,25 +50,38 @@ def append_new_deals(raw: DataFrame, table: Table, options: StreamOptions) -> St
 
 
 def track_latest_balances(
-    raw: DataFrame, table: CatalogTable, options: StreamOptions, buckets: int = BALANCE_BUCKETS
+    raw: DataFrame, table: CatalogTable, options: StreamOptions, fold_share: float = FOLD_SHARE
 ) -> StreamingQuery:
     """Keep one row for each account: its latest balance, and how many ``reports`` it has had.
 
-    The table is stored in ``buckets`` hash buckets, a number that must not change afterwards, and a
-    batch rewrites only the buckets of its accounts.
+    A batch only appends its accounts to the table's ``_changes``, so read :func:`current_balances`.
+    The table is rewritten once the changes reach ``fold_share`` of it, and with 0 in every batch.
     """
     balances = typed(raw, BALANCES).where(all_present(*BALANCES.key, "balance_out"))
     latest = greatest_rows(
         balances, ["account_rk"], ["on_date", "entered_at"], reports=F.count("*")
-    ).withColumn("bucket", F.pmod(F.hash("account_rk"), F.lit(buckets)))
-    table.create_if_missing(latest.schema, partition_by="bucket")
+    )
+    changes = table.companion("changes")
+    table.create_if_missing(latest.schema)
+    changes.create_for_batches(latest.schema)
 
-    def write_batch(changed: DataFrame, _: str) -> None:
-        replace_keys(table, changed, ["bucket", "account_rk"])
+    def write_batch(changed: DataFrame, batch: str) -> None:
+        table.recover()
+        changes.append_batch(changed, batch)
+        if changes.read().count() > fold_share * table.read().count():
+            keep_greatest(table, changes.read().drop(BATCH), ["account_rk"], ["reports"])
+            changes.truncate()
 
     return start(latest, write_batch, options, output_mode="update")
 
 
+def current_balances(table: CatalogTable) -> DataFrame:
+    """The table of :func:`track_latest_balances` with the changes that aren't folded in yet."""
+    # Every change of an account raises its number of reports, so that orders its rows.
+    changes = table.companion("changes").read().drop(BATCH)
+    return greatest_rows(table.read().unionByName(changes), ["account_rk"], ["reports"])
+
+
 def track_ledger_turnover(
     raw: DataFrame,
     accounts: DataFrame,

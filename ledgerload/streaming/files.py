@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerload.feeds import ALL_FEEDS, DEALS, Feed
 from ledgerload.inbox.loading import RECORD_ID
-from ledgerload.operators.frames import union_all
+from ledgerload.operators.frames import broadcast_if_small, union_all
 from ledgerload.operators.screening import accepted, rejected, screen
 from ledgerload.plans.attempts import attempt_all
-from ledgerload.scratch import staged
+from ledgerload.scratch import materialize, staged
 from ledgerload.sources import deliveries
-from ledgerload.sources.inbox_folder import read_empty_files, stream_inbox
+from ledgerload.sources.files import WHOLE_FILE_BYTES, first_fault, scan_numbered
+from ledgerload.sources.inbox_folder import file_id, read_empty_files, stream_inbox
 from ledgerload.streaming.runner import StreamOptions, start
 from ledgerload.tables.base import Table, Warehouse
 
 QUARANTINE_TABLE = "landing.quarantine"
 FILES_TABLE = "landing.files"
 
-# Spark's file stream never shows a file without bytes. Each start stores those as this batch.
+# Spark's file stream never shows a file without bytes. They are stored as this batch at each start,
+# and again with each batch of a stream that keeps running.
 _EMPTY_FILES = "empty"
 
 
 def append_new_files(
-    folder: str, table: Table, options: StreamOptions, feed: Feed = DEALS
+    folder: str,
+    table: Table,
+    options: StreamOptions,
+    feed: Feed = DEALS,
+    *,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamingQuery:
     """Append the records of the files that appear in a folder, all of which belong to one feed.
 
-    Rejected records go to the table's rejects, and faulty files whole to its ``_quarantine``.
+    Rejected records go to the table's rejects, and faulty files to its ``_quarantine``. A file with
+    over ``whole_file_bytes`` is read by many tasks, and is quarantined by name without its content.
     """
     spark, quarantine = table.spark, table.companion("quarantine")
     origin = [T.StructField(name, T.LongType()) for name in RECORD_ID]
@@ -42,13 +50,26 @@ def append_new_files(
     def inspected(files: DataFrame) -> DataFrame:
         return deliveries.inspect(files.withColumn("feed", F.lit(feed.name)), [feed])
 
-    def write_batch(files: DataFrame, batch: str) -> None:
-        quarantine.append_batch(deliveries.faulty(files), batch)
-        _land(files, feed, table, batch)
+    def note_empty_files() -> None:
+        empty = inspected(read_empty_files(spark, folder))
+        quarantine.append_batch(deliveries.faulty(empty), _EMPTY_FILES)
 
-    empty = inspected(read_empty_files(spark, folder))
-    quarantine.append_batch(deliveries.faulty(empty), _EMPTY_FILES)
-    return start(_lightened(inspected(stream_inbox(spark, folder))), write_batch, options)
+    def write_batch(files: DataFrame, batch: str) -> None:
+        files = _each_once(files)
+        judged, large = (files.where(f"large_path IS {test}") for test in ("NULL", "NOT NULL"))
+        raw = deliveries.raw_rows(judged, feed, RECORD_ID)
+        if paths := [row["large_path"] for row in large.select("large_path").collect()]:
+            faults, records = _split_files(spark, paths, feed)
+            judged = judged.unionByName(large.drop("fault").join(faults, "large_path"))
+            raw = raw.unionByName(records)
+        quarantine.append_batch(deliveries.faulty(judged).drop("large_path"), batch)
+        _land(raw, feed, table, batch)
+        if options.interval:
+            note_empty_files()
+
+    note_empty_files()
+    arrivals = stream_inbox(spark, folder, whole_file_bytes)
+    return start(_lightened(inspected(arrivals)), write_batch, options)
 
 
 def route_deliveries(
@@ -56,6 +77,8 @@ def route_deliveries(
     warehouse: Warehouse,
     options: StreamOptions,
     feeds: Sequence[Feed] = ALL_FEEDS,
+    *,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Route a stream of inbox rows: sound files to ``landing.<feed>``, faulty ones to quarantine.
 
@@ -63,12 +86,15 @@ def route_deliveries(
     """
 
     def write_batch(inspected: DataFrame, batch: str) -> None:
+        inspected = _each_once(inspected)
         steps = {FILES_TABLE: partial(_list_files, inspected.drop("route"), warehouse, batch)}
         routes = {row["route"] for row in inspected.select("route").distinct().collect()}
         for feed in (feed for feed in feeds if feed.name in routes):
-            own_files = inspected.where(F.col("route") == feed.name)
-            steps[feed.name] = partial(_land, own_files, feed, landing(warehouse, feed), batch)
+            raw = deliveries.raw_rows(inspected.where(F.col("route") == feed.name), feed, RECORD_ID)
+            steps[feed.name] = partial(_land, raw, feed, landing(warehouse, feed), batch)
         attempt_all(warehouse.spark, steps, retries=0)
+        if after_batch:
+            after_batch()
 
     # A batch is staged by route, so that each feed's step reads only its own files.
     route = F.when(F.isnull("fault"), F.col("feed"))
@@ -80,9 +106,15 @@ def route_folder(
     folder: str, warehouse: Warehouse, options: StreamOptions, feeds: Sequence[Feed] = ALL_FEEDS
 ) -> StreamingQuery:
     """:func:`route_deliveries` for the files that appear in a folder, empty ones included."""
-    empty = deliveries.inspect(read_empty_files(warehouse.spark, folder), feeds)
-    _list_files(empty, warehouse, _EMPTY_FILES)
-    return route_deliveries(stream_inbox(warehouse.spark, folder), warehouse, options, feeds)
+
+    def note_empty_files() -> None:
+        empty = deliveries.inspect(read_empty_files(warehouse.spark, folder), feeds)
+        _list_files(empty, warehouse, _EMPTY_FILES)
+
+    note_empty_files()
+    files = stream_inbox(warehouse.spark, folder)
+    after_batch = note_empty_files if options.interval else None
+    return route_deliveries(files, warehouse, options, feeds, after_batch=after_batch)
 
 
 def landing(warehouse: Warehouse, feed: Feed) -> Table:
@@ -115,6 +147,13 @@ def routing_summary(warehouse: Warehouse, feeds: Sequence[Feed] = ALL_FEEDS) ->
     )
 
 
+def _each_once(files: DataFrame) -> DataFrame:
+    """Spark's file stream repeats a batch's files if one of their names looks like a glob."""
+    if files.where(F.col("file_name").rlike(r"[\\*?\[\]{}]")).isEmpty():
+        return files
+    return files.dropDuplicates(["file_id", "file_name"])
+
+
 def _lightened(inspected: DataFrame) -> DataFrame:
     """Keep each file once: as text if it is sound, and as bytes if it is not."""
     is_sound = F.isnull("fault")
@@ -129,7 +168,19 @@ def _list_files(inspected: DataFrame, warehouse: Warehouse, batch: str) -> None:
     warehouse.table(FILES_TABLE).append_batch(statuses, batch)
 
 
-def _land(inspected: DataFrame, feed: Feed, table: Table, batch: str) -> None:
-    with staged(screen(deliveries.raw_rows(inspected, feed, RECORD_ID), feed)) as rows:
+def _split_files(
+    spark: SparkSession, paths: Sequence[str], feed: Feed
+) -> tuple[DataFrame, DataFrame]:
+    """The ``fault`` of each faulty ``large_path``, and the raw rows of the sound files."""
+    records = scan_numbered(spark, paths, feed).withColumnRenamed("path", "large_path")
+    by_file = records.where(F.isnotnull("fault")).groupBy("large_path")
+    faults = materialize(by_file.agg(first_fault("fault").alias("fault")))
+    sound = records.join(broadcast_if_small(faults), "large_path", "left_anti")
+    identified = sound.withColumn("file_id", file_id("large_path"))
+    return faults, identified.drop("large_path", "fault")
+
+
+def _land(raw: DataFrame, feed: Feed, table: Table, batch: str) -> None:
+    with staged(screen(raw, feed)) as rows:
         table.rejects.append_batch(rejected(rows), batch)
         table.append_batch(accepted(rows), batch)

@@ -10,7 +10,7 @@ from datetime import datetime
 
 import pytest
 
-from ledgerload.feeds import ACCOUNTS, DEALS, PRODUCTS
+from ledgerload.feeds import ACCOUNTS, DEALS, DETAIL_FEEDS, PRODUCTS
 from ledgerload.functions.dates import DATE_FORMS
 from ledgerload.inbox import archive, loading, queries, validation
 from ledgerload.inbox.contents import field_values
@@ -201,6 +201,26 @@ def test_a_later_call_changes_only_its_own_office(spark, warehouse, day, content
     assert_rows(table.read_partitions(["2"]).select("_metadata.file_path"), other_files)
 
 
+def test_dates_are_guessed_by_file_and_column(spark, data_dir):
+    expected = []
+    for file in by_hand.sound_files(data_dir, *DETAIL_FEEDS):
+        kept = [number for number, _, bad in file.rows() if all(kind.is_temporal for kind in bad)]
+        for name, kind in file.declared.columns.items():
+            if not kind.is_temporal:
+                continue
+            texts = [text or "" for text in file.column(name)]
+            bad = [text for text in texts if not by_hand.read_date(text, kind.date_form)]
+            read = [sum(bool(by_hand.guess_date(t, order)) for t in bad) for order in (False, True)]
+            for number in kept:
+                text, month_first = texts[number - 1], read[True] > read[False]
+                guesses = (by_hand.guess_date(text, o) for o in (month_first, not month_first))
+                value = by_hand.read_date(text, kind.date_form) or next(filter(None, guesses), None)
+                if value and kind.name == "date":
+                    value = value.replace(hour=0, minute=0, second=0)
+                expected.append((file.file_id, number, name, value))
+    assert_rows(queries.load_with_date_guessing(spark, data_dir), expected)
+
+
 def test_backfill_adds_the_latest_record_of_each_missing_key_once(spark, warehouse):
     table = warehouse.table("rd.deal_info")
     table.append(typed_rows(spark, DEALS, "deal_rk valid_from deal_num", (1, "2024-01-01", "kept")))

@@ -12,11 +12,12 @@ from ledgerload.feeds import ACCOUNTS, BALANCES, DEALS, POSTINGS, PRODUCTS, RATE
 from ledgerload.marts.history import clean_history, unusable_versions
 from ledgerload.marts.storage import store_by_day, store_whole
 from ledgerload.plans import mart_layer, merges
+from ledgerload.report import period_files
 from ledgerload.report.form_101 import store_form
 from ledgerload.report.returns import apply_corrections, with_outcomes
 from ledgerload.sources.raw_tables import RawTables
 from tests.comparison import assert_rows
-from tests.failures import Stop, stopping_while_publishing
+from tests.failures import Stop, stopping_after, stopping_while_publishing
 from tests.rows import frame, raw_rows, typed_rows
 
 EARLY, LATE = "2024-02-01 00:00:00", "2024-06-01 00:00:00"
@@ -34,6 +35,7 @@ def test_an_older_balance_never_replaces_a_newer_one(spark, warehouse):
     with stopping_while_publishing(), pytest.raises(Stop):
         merges.upsert_balances(older, table)
     merges.upsert_balances(older, table)
+    merges.upsert_balances(newer, table)
 
     assert_rows(table.read().select("account_rk", "balance_out"), [(1, 5), (2, 7)])
     assert_rows(table.rejects.read().select("reject_reason"), [("missing:on_date",)])
@@ -64,6 +66,7 @@ def test_late_postings_rewrite_only_the_days_that_they_touch(spark, warehouse):
 
     assert merges.merge_postings(increment, table).isEmpty()
     assert files() == after
+    assert_rows(table.rejects.read().select("reject_reason"), [("missing:posting_rk",)])
 
 
 def test_cleaning_the_deals_survives_a_stop_and_keeps_what_it_removes(spark, warehouse):
@@ -108,6 +111,19 @@ def test_corrections_replace_all_rows_of_their_key(spark, warehouse):
     once = table.read().collect()
     apply_corrections(returned, table)
     assert_rows(table.read(), once)
+    assert table.rejects.read().count() == 2
+
+
+def test_a_stopped_period_export_leaves_no_outdated_manifest(spark, tmp_path):
+    def listed():
+        return spark.read.csv(list(map(str, tmp_path.glob("_manifest/*.csv"))), header=True).count()
+
+    old, new = (typed_rows(spark, RETURNED_FORM, "chapter", (text,)) for text in ("old", "new"))
+    period_files.export_by_period(old, str(tmp_path))
+    assert listed() == 1
+    with stopping_after(period_files, "write_named_files"), pytest.raises(Stop):
+        period_files.export_by_period(new, str(tmp_path))
+    assert listed() == 0
 
 
 def test_a_rerun_replaces_only_what_it_computed(spark, warehouse):

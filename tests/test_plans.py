@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import date
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerload.analytics import anomalies, links
 from ledgerload.errors import LoadError
-from ledgerload.feeds import POSTINGS
+from ledgerload.feeds import ACCOUNTS, BALANCES, POSTINGS, RATES
 from ledgerload.filesystem import exists
 from ledgerload.inbox.contents import field_values
 from ledgerload.marts import queries as marts
+from ledgerload.marts.balances import account_daily_balance
+from ledgerload.operators.conform import conform
 from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.operators.screening import accepted, screen
 from ledgerload.operators.versions import VersionLookup
+from ledgerload.plans import merges
 from ledgerload.quality import queries as quality
 from ledgerload.scratch import materialize, scratch_scope, shared_folder, staged
 from ledgerload.session import configure, temporary_settings
 from ledgerload.sources.files import read_feed
 from ledgerload.sources.inbox_folder import read_inbox
-from tests.rows import put
+from ledgerload.sources.raw_tables import RawTables
+from tests.comparison import assert_rows
+from tests.metrics import counting_rows
+from tests.rows import put, typed_rows
 
 
 @pytest.fixture
@@ -71,6 +79,63 @@ def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark,
     assert max(task[1] for task in tasks) < 60_000 / 8
 
 
+@pytest.fixture
+def small_tasks(spark, at_scale):
+    """Let adaptive execution split partitions that are large for a test."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with temporary_settings(configure(spark), settings):
+        yield
+
+
+def postings(spark, count, *columns):
+    return conform(spark.range(0, count, 1, 12).selectExpr(*columns), POSTINGS.schema)
+
+
+def test_one_giant_group_of_accounts_never_meets_in_one_task(spark, small_tasks):
+    ends = "id + 1 AS debit_account_rk", "id div 15 AS credit_account_rk"
+    tree = postings(spark, 30_000, "DATE '2024-01-15' AS oper_date", *ends)
+    with counting_rows(spark) as counted:
+        groups = links.account_groups(tree, min_days=1).collect()
+    assert {(row.group_rk, row.group_size) for row in groups} == {(0, 30_001)}
+    assert counted.largest_task < 30_000 / 2
+
+
+def test_the_partners_of_a_hot_account_never_meet_in_one_task(spark, small_tasks):
+    ends = "IF(id % 3 = 0, id, 1) AS debit_account_rk", "xxhash64(id) AS credit_account_rk"
+    payments = postings(spark, 30_000, "DATE '2024-01-15' AS oper_date", *ends)
+    with counting_rows(spark) as counted:
+        assert anomalies.score_postings(payments, typed_rows(spark, ACCOUNTS, "")).count() == 30_000
+    assert counted.largest_task < 30_000 / 4
+
+
+def test_a_late_merge_shuffles_only_the_ids_of_other_days(spark, warehouse, at_scale, monkeypatch):
+    columns = "id AS posting_rk", "date_add(DATE '2024-01-01', int(id % 20)) AS oper_date"
+    wide = "concat_ws('', transform(sequence(1, 20), n -> md5(string(id * 20 + n)))) AS purpose"
+    table = warehouse.table("ds.postings")
+    merges.merge_postings(postings(spark, 2000, *columns, wide), table)
+
+    monkeypatch.setattr(merges, "broadcast_if_small", lambda rows: rows.hint("merge"))
+    late = postings(spark, 1, *columns, "TIMESTAMP_NTZ '2024-06-01 00:00:00' AS entered_at")
+    with counting_rows(spark) as counted:
+        assert merges.merge_postings(late, table).count() == 1
+    assert counted.shuffled_bytes < 2000 * 640 / 4
+    assert counted.written < 2000 / 4
+
+
+def test_recent_balances_start_at_each_accounts_last_report(spark, data_dir):
+    tables, since = RawTables(spark, data_dir), date(2024, 6, 20)
+    inputs = [tables.typed(feed) for feed in (BALANCES, POSTINGS, ACCOUNTS, RATES)]
+    with counting_rows(spark) as full:
+        expected = [row for row in account_daily_balance(*inputs).collect() if row.on_date >= since]
+    with counting_rows(spark) as recent:
+        assert_rows(account_daily_balance(*inputs, since=since), expected)
+    assert recent.written < full.written / 2
+
+
 def test_a_check_reads_only_its_own_columns(spark, sample_dir, plan_of):
     plan = plan_of(quality.late_postings(spark, sample_dir))
     assert "ReadSchema: struct<oper_date:string,entered_at:string>" in plan

@@ -16,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerload.feeds import ACCOUNTS, BALANCES, CURRENCIES, DEALS, POSTINGS, PRODUCTS, RATES
 from ledgerload.operators.frames import local_rows, union_all
 from ledgerload.runlog.events import EVENT_SCHEMA
+from ledgerload.session import configure, temporary_settings
 from ledgerload.sources.streams import file_stream
 from ledgerload.streaming import alerts, facts, files, runner
 from ledgerload.streaming.runner import StreamOptions
@@ -78,6 +79,23 @@ def test_each_file_is_loaded_once(tmp_path, warehouse, options):
     assert_rows(aside, [(2, "bad_quoting", contents[2]), (3, "no_header", b"")])
 
 
+def test_a_large_file_streams_through_many_tasks(spark, tmp_path, warehouse, options, at_scale):
+    folder, table = tmp_path / "in", warehouse.table("rd.deal_info")
+    names = {n: "two\nlines" if n % 7 == 0 else "one" for n in range(1, 1001)}
+    records = "".join(f'{n},"{name}"\n\n' for n, name in names.items()).encode()
+    put(folder / "1.a [b]+c%.csv", b"deal_rk,deal_name\n" + records)
+    put(folder / "2.csv", b"deal_rk\n" + records)
+    put(folder / "3.csv", b"deal_rk\n1\n")
+    with temporary_settings(configure(spark), {"spark.sql.files.maxPartitionBytes": "3000"}):
+        run_twice(lambda: files.append_new_files(str(folder), table, options, whole_file_bytes=99))
+
+    found = table.read().select("file_id", "record_no", "deal_rk", "deal_name")
+    assert_rows(found, [(3, 1, 1, None), *((1, n, n, name) for n, name in names.items())])
+    aside = table.companion("quarantine").read().select("file_name", "fault", "content")
+    assert_rows(aside, [("2.csv", "long_record", None)])
+    assert table.read().where("file_id = 1").select("_metadata.file_name").distinct().count() > 2
+
+
 def test_files_are_routed_once(spark, warehouse, options, play):
     feeds = (PRODUCTS, CURRENCIES)
     first = inbox_rows(spark, PRODUCTS, [{"file_id": 1, "content": b"product_rk\n1\nx\n"}])
@@ -121,14 +139,27 @@ def test_a_late_report_never_replaces_a_newer_balance(spark, warehouse, options,
     table, columns = warehouse.table("dm.balances"), "account_rk on_date balance_out"
     later = [(1, "31.01.2024", "9"), (2, "31.03.2024", "2"), (3, "", "9")]
     play(
-        lambda stream: facts.track_latest_balances(stream, table, options, buckets=2),
+        lambda stream: facts.track_latest_balances(stream, table, options),
         raw_rows(spark, BALANCES, columns, *[(n, "29.02.2024", "1") for n in (1, 2, 3)]),
         raw_rows(spark, BALANCES, columns, *later),
     )
-    found = table.read().select("account_rk", "balance_out", "reports")
+    found = facts.current_balances(table).select("account_rk", "balance_out", "reports")
     assert_rows(found, [(1, 1, 2), (2, 2, 2), (3, 1, 1)])
 
 
+def test_a_small_batch_of_balances_leaves_the_tables_files_alone(spark, warehouse, options, play):
+    table, columns, before = warehouse.table("dm.balances"), "account_rk on_date balance_out", []
+    play(
+        lambda stream: facts.track_latest_balances(stream, table, options),
+        raw_rows(spark, BALANCES, columns, *[(n, "29.02.2024", "1") for n in range(100)]),
+        raw_rows(spark, BALANCES, columns, (7, "31.03.2024", "2")),
+        between=lambda: before.extend(sorted(table.read().inputFiles())),
+    )
+    assert sorted(table.read().inputFiles()) == before
+    found = facts.current_balances(table).select("account_rk", "balance_out")
+    assert_rows(found, [(n, 2 if n == 7 else 1) for n in range(100)])
+
+
 def test_turnover_counts_resent_postings_once(spark, warehouse, options, play):
     table = warehouse.table("dm.turnover")
     columns = "account_rk valid_from account_number currency_rk"
