@@ -13,6 +13,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerload.errors import LoadError
 from ledgerload.feeds import DEALS, DETAIL_FEEDS, PRODUCTS, Dialect, Feed
 from ledgerload.plans import detail_layer, load, mart_layer, month_end, rd_layer, report_transfer
+from ledgerload.plans.daily import in_standard_layout, run_daily_jobs
+from ledgerload.plans.replay import replay_rejects
 from ledgerload.report.period_files import export_by_period
 from ledgerload.runlog.store import RunLog
 from ledgerload.scratch import scratch_scope
@@ -27,6 +30,7 @@ from ledgerload.streaming.files import append_new_files, route_folder
 from ledgerload.streaming.runner import StreamOptions
 from ledgerload.tables.base import Warehouse
 from ledgerload.tables.catalog import CatalogWarehouse
+from ledgerload.tables.compaction import TARGET_FILE_BYTES, compact
 from ledgerload.tables.jdbc import Database
 
 logger = logging.getLogger(__name__)
@@ -78,10 +82,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load_detail(spark: SparkSession, args: argparse.Namespace) -> object:
     """Refresh the six detail tables from a folder, in one logged run."""
+    load_layer = detail_layer.load_detail_layer
+    if args.resume is not None:
+        load_layer = partial(detail_layer.resume_detail_layer, args.resume)
     warehouse, feeds = _warehouse(spark, args), _feeds(args, *DETAIL_FEEDS)
-    if args.resume is None:
-        return detail_layer.load_detail_layer(args.folder, warehouse, feeds)
-    return detail_layer.resume_detail_layer(args.resume, args.folder, warehouse, feeds)
+    return load_layer(args.folder, warehouse, feeds, guess_dates=args.guess_dates)
 
 
 def _load_rd(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -95,7 +100,23 @@ def _load_table(spark: SparkSession, args: argparse.Namespace) -> object:
     table = _warehouse(spark, args).table(args.table)
     feed = Feed(args.table, Dialect(args.separator, args.encoding))
     run = load.append_files if args.append else load.refresh_table
-    return run(args.path, feed, table, coerce_dates=args.coerce_dates)
+    return run(args.path, feed, table, coerce_dates=args.coerce_dates, guess_dates=args.guess_dates)
+
+
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run both loads, the export and the import on a database in the standard layout."""
+    rd_database = args.rd_database and _database(spark, args.rd_database)
+    run_daily_jobs(args.folder, args.export_folder, _database(spark, args.database), rd_database)
+
+
+def _replay_rejected_deals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the rejected deals whose dates and amounts can be mended."""
+    replay_rejects(_catalog_warehouse(spark, args).table(rd_layer.DEAL_TABLE))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a table's small files."""
+    compact(_catalog_warehouse(spark, args).table(args.table), args.file_bytes)
 
 
 def _append_new_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,12 +176,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if args.warehouse:
         return _catalog_warehouse(spark, args)
-    return Database(spark, **json.loads(args.database.read_text(encoding="utf-8")))
+    database = _database(spark, args.database)
+    return in_standard_layout(database) if args.standard_layout else database
+
+
+def _database(spark: SparkSession, settings: Path) -> Database:
+    return Database(spark, **json.loads(settings.read_text(encoding="utf-8")))
 
 
 def _catalog_warehouse(spark: SparkSession, args: argparse.Namespace) -> CatalogWarehouse:
     if not args.warehouse:
-        raise LoadError(f"{args.command} stores tables by partition, so it needs --warehouse")
+        raise LoadError(f"{args.command} works on the files of tables, so it needs --warehouse")
     return CatalogWarehouse(spark, args.warehouse, args.prefix)
 
 
@@ -186,6 +212,9 @@ def _parser() -> argparse.ArgumentParser:
         target.add_argument("--warehouse", help="the folder that holds the catalog tables")
         target.add_argument("--database", type=Path, help="a JSON file with a JDBC url and options")
         sub.add_argument("--prefix", default="", help="goes before every catalog namespace")
+        sub.add_argument(
+            "--standard-layout", action="store_true", help='use names like "DS"."FT_POSTING_F"'
+        )
         return sub
 
     detail, rd = job(_load_detail, "folder"), job(_load_rd, "folder")
@@ -202,6 +231,14 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--encoding", default="utf-8")
     table.add_argument("--append", action="store_true", help="keep stored rows; create the table")
     table.add_argument("--coerce-dates", action="store_true", help="detect forms; bad is null")
+    for sub in (detail, table):
+        sub.add_argument("--guess-dates", action="store_true", help="also read other date forms")
+
+    daily = command(_daily, "folder", "export_folder")
+    daily.add_argument("--database", type=Path, required=True, help="a JSON file with a JDBC url")
+    daily.add_argument("--rd-database", type=Path, help="another one, if rd lies elsewhere")
+    job(_replay_rejected_deals)
+    job(_compact, "table").add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
 
     for stream in (
         job(_append_new_files, "folder", "table", "checkpoint"),

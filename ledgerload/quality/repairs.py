@@ -30,7 +30,7 @@ def mixed_dates(raw_feeds: Sequence[FeedRows]) -> DataFrame:
 
     It is ``ambiguous`` if two forms fit and disagree, as with 03.04.2024.
     """
-    days = [parse_timestamp("raw_value", form).cast("date") for form in DATE_FORMS]
+    days = days_by_form("raw_value")
     return _bad_values(raw_feeds, "date").withColumns(
         {
             "repaired": F.coalesce(*days),
@@ -39,6 +39,11 @@ def mixed_dates(raw_feeds: Sequence[FeedRows]) -> DataFrame:
     )
 
 
+def days_by_form(column: str) -> list[Column]:
+    """The day that each known form makes of the named text column, or null."""
+    return [parse_timestamp(column, form).cast("date") for form in DATE_FORMS]
+
+
 def free_form_dates(raw_feeds: Sequence[FeedRows]) -> DataFrame:
     """Read each bad date in any common form: slashes, month names, short years, a time of day.
 
@@ -79,23 +84,27 @@ def free_form_dates(raw_feeds: Sequence[FeedRows]) -> DataFrame:
 
 
 def formatted_amounts(raw_feeds: Sequence[FeedRows]) -> DataFrame:
-    """Each bad amount with the number that it shows, if it is only dressed for reading.
+    """Each bad amount with the number that it shows, if it is only dressed for reading."""
+    return (
+        _bad_values(raw_feeds, "amount")
+        .withColumn("repaired", plain_amount(F.col("raw_value")))
+        .withColumn("repaired", AMOUNT.parse("repaired"))
+    )
+
+
+def plain_amount(text: Column) -> Column:
+    """The plain spelling of an amount that is dressed for reading; null for any other text.
 
     That covers a decimal comma, spaces between groups of three digits, a trailing rouble sign and
     an accountant's brackets for a negative number. ``1,234`` could mean two things and stays null.
     """
-    text = F.regexp_replace("raw_value", r"(?iU)\A\s+|\s*(?:руб\.?|р\.|₽|rub)?\s*\z", "")
+    text = F.regexp_replace(text, r"(?iU)\A\s+|\s*(?:руб\.?|р\.|₽|rub)?\s*\z", "")
     text = F.regexp_replace(text, r"\A\((.*)\)\z", "-$1")
     clear = text.rlike(
         r"(?U)\A(?!-?[1-9][0-9]{0,2},[0-9]{3}\z)"
         r"-?(?:[0-9]+|[0-9]{1,3}(?:\s[0-9]{3})++)(?:[.,][0-9]+)?\z"
     )
-    plain = F.when(clear, F.translate(F.regexp_replace(text, r"(?U)\s", ""), ",", "."))
-    return (
-        _bad_values(raw_feeds, "amount")
-        .withColumn("repaired", plain)
-        .withColumn("repaired", AMOUNT.parse("repaired"))
-    )
+    return F.when(clear, F.translate(F.regexp_replace(text, r"(?U)\s", ""), ",", "."))
 
 
 def garbled_names(names: Mapping[str, DataFrame]) -> DataFrame:

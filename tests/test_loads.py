@@ -15,6 +15,7 @@ from ledgerload.errors import (
     LoadError,
     MissingFilesError,
     MissingTableError,
+    RejectedRowsError,
     UnknownColumnsError,
 )
 from ledgerload.feeds import (
@@ -22,18 +23,24 @@ from ledgerload.feeds import (
     CURRENCIES,
     DETAIL_FEEDS,
     POSTINGS,
+    PRODUCTS,
     RATES,
     RETURNED_FORM,
     SEMICOLON_UTF8,
     Feed,
 )
-from ledgerload.plans import detail_layer, month_end, rd_layer, report_transfer
+from ledgerload.plans import daily, detail_layer, month_end, rd_layer, report_transfer
 from ledgerload.plans.attempts import StepsFailedError, attempt
 from ledgerload.plans.control_totals import control_totals
 from ledgerload.plans.load import LoadResult, append_files, refresh_table
+from ledgerload.plans.replay import replay_rejects
 from ledgerload.quality.postings import quarantine_postings
 from ledgerload.runlog.store import RunLog
+from ledgerload.sources.files import WHOLE_FILE_BYTES
+from ledgerload.tables.catalog import CatalogTable, CatalogWarehouse
 from tests.comparison import assert_rows
+from tests.failures import Stop, stopping_after
+from tests.metrics import counting_rows
 from tests.rows import frame, put, raw_rows, typed_rows
 
 DETAIL_FILES = {
@@ -94,6 +101,72 @@ def test_only_sound_files_may_cost_a_table_its_rows(spark, tmp_path, warehouse):
     assert table.read().isEmpty()
 
 
+@pytest.mark.parametrize("size", [10_000, WHOLE_FILE_BYTES], ids=["small", "large"])
+def test_a_files_fault_does_not_depend_on_its_size(spark, tmp_path, warehouse, size):
+    table = warehouse.table("rd.product")
+    table.append(typed_rows(spark, PRODUCTS, "product_rk", (-1,)))
+    body = f"{'Вклад' * 100}\n".encode() * (size // 1000 + 1)
+    for content, fault in (
+        (b"\xef\xbb\xbfproduct_name\n" + body, "bad_header"),
+        (b"product_name\n" + body + b"last\r", "bad_quoting"),
+        (b"unknown\n" + body + b'"x"y\n', "bad_quoting"),
+    ):
+        with pytest.raises(FaultyFileError, match=fault):
+            refresh_table(put(tmp_path / "f.csv", content), PRODUCTS, table)
+    assert_rows(table.read().select("product_rk"), [(-1,)])
+
+
+def test_a_refresh_writes_each_accepted_row_once(spark, tmp_path, warehouse):
+    table = warehouse.table("ds.ft_posting_f")
+    table.create_if_missing(POSTINGS.schema)
+    path = put(tmp_path / "f.csv", b"debit_amount\n" + b"1\n" * 1000 + b"1,5\n")
+    with counting_rows(spark) as counted:
+        assert refresh_table(path, POSTINGS, table) == LoadResult(1000, 1)
+    assert counted.written == 1000 + 2
+
+    found_again = CatalogWarehouse(spark, warehouse.root, f"{warehouse.prefix}again_")
+    assert found_again.table("ds.ft_posting_f").read().schema == POSTINGS.schema
+
+
+def test_dates_in_other_forms_are_guessed_only_on_request(tmp_path, warehouse):
+    day_first = {
+        "2018/01/31": date(2018, 1, 31),
+        "1.2.2018": date(2018, 2, 1),
+        "12/31/18T23:59:59": date(2018, 12, 31),
+        "31-1-18": date(2018, 1, 31),
+        "5 НОЯ 2023": date(2023, 11, 5),
+        "9 мая 24": date(2024, 5, 9),
+        **dict.fromkeys(["1.2-2018", " 1.2.2018", "30.02.2018", "1.2.2018 24:00:00", "1/2/0000"]),
+    }
+    month_first = {"1/2/2018": date(2018, 1, 2), "1/13/2018": date(2018, 1, 13)}
+    for name, days in (("a", day_first), ("b", month_first)):
+        records = "".join(f"{text};{text};10.3.2024 02:30:00\n" for text in days)
+        put(tmp_path / name, f"purpose;oper_date;entered_at\n{records}".encode())
+    strict, guessing = warehouse.table("ds.strict"), warehouse.table("ds.guessing")
+
+    assert append_files(str(tmp_path), POSTINGS, strict).loaded_rows == 0
+    append_files(str(tmp_path), POSTINGS, guessing, coerce_dates=True, guess_dates=True)
+    expected = [(*pair, datetime(2024, 3, 10, 2, 30)) for pair in (day_first | month_first).items()]
+    assert_rows(guessing.read().select("purpose", "oper_date", "entered_at"), expected)
+
+
+def test_a_replay_that_stops_anywhere_appends_each_mendable_reject_once(tmp_path, warehouse):
+    table = warehouse.table("rd.deal_info")
+    records = ["1,2024-01-31,5", *['2,31.01.2024,"1 234,5"'] * 2, '3,03.04.2024,"1,5"', "4,,#####"]
+    path = put(tmp_path / "f.csv", "\n".join(["deal_rk,valid_from,deal_sum", *records]).encode())
+    rd_layer.append_deals(path, table)
+    for step in ("rewrite", "append_once"):
+        with stopping_after(CatalogTable, step), pytest.raises(Stop):
+            replay_rejects(table)
+    replay_rejects(table)
+
+    day, amount = date(2024, 1, 31), Decimal("1234.5")
+    stored = table.read().select("deal_rk", "valid_from", "deal_sum")
+    assert_rows(stored, [(1, day, 5), (2, day, amount), (2, day, amount)])
+    left = [json.loads(row.rejected_record)["deal_sum"] for row in table.rejects.read().collect()]
+    assert sorted(left) == ["#####", "1,5"]
+
+
 def test_the_targets_own_types_and_defaults_apply(tmp_path, warehouse):
     table = warehouse.table("ds.rates")
     table.create_if_missing(
@@ -234,6 +307,40 @@ def test_a_stopped_close_goes_on_at_the_job_that_failed(tmp_path, warehouse):
     assert [bool(run.end_time) for run in log.export_import_log().collect()] == [True, True]
 
 
+def test_a_close_keeps_every_digit_or_fails(spark, tmp_path, warehouse):
+    folder, export = deliver(tmp_path / "in", *DETAIL_FEEDS), str(tmp_path / "export")
+    postings = b"oper_date;debit_account_rk;debit_amount\n" + b"15-01-2024;1;600000000000000\n" * 2
+    put(tmp_path / "in" / "ft_posting_f.csv", postings)
+    month_end.close_month(folder, export, warehouse)
+    copy = warehouse.table(report_transfer.FORM_COPY_TABLE)
+    assert_rows(copy.read().select("turn_deb_total"), [(12 * 10**14,)])
+
+    narrow = CatalogWarehouse.scratch(spark)
+    narrow.table(report_transfer.FORM_COPY_TABLE).create_if_missing(RETURNED_FORM.schema)
+    with pytest.raises(month_end.CloseStoppedError) as stopped:
+        month_end.close_month(folder, export, narrow)
+    assert isinstance(stopped.value.__cause__, RejectedRowsError)
+    assert RunLog(narrow).export_import_log().where("end_time IS NULL").count() == 1
+
+
+def test_the_daily_jobs_use_the_standard_layout_and_fail_alone(tmp_path, database):
+    database.execute('CREATE TABLE "DM".dm_f101_round_f (figure INT)')
+    database.execute('INSERT INTO "DM".dm_f101_round_f VALUES 1, 50, 100')
+    put(tmp_path / "in" / "deal_info.csv", b"deal_rk\n1\n")
+    put(tmp_path / "in" / "product.csv", b"product_rk\n5\n")
+    folder = deliver(tmp_path / "in", *DETAIL_FEEDS)
+    with pytest.raises(StepsFailedError, match="^import: table"):
+        daily.run_daily_jobs(folder, str(tmp_path / "out"), database)
+
+    for name in ('"DS"."FT_POSTING_F"', 'rd."product"', "rd.deal_info"):
+        assert database.table(name).read().count() == 1
+    assert len(list((tmp_path / "out").glob("*.csv"))) > 1
+    loads = database.query('SELECT log_id, message FROM "LOGS".etl_log WHERE end_time > start_time')
+    assert_rows(loads, [(1, "ETL process started")])
+    transfers = database.query('SELECT end_message FROM "LOGS".export_import_log')
+    assert_rows(transfers, [("Экспорт данных завершен успешно",), (None,)])
+
+
 def test_control_totals_add_up_every_type_and_cover_empty_tables(spark):
     schema = "id bigint, day date, at timestamp_ntz, text string"
     filled = (2**63 - 1, date(1970, 1, 3), datetime(1970, 1, 1, 1), "я🧾")
