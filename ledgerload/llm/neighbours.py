@@ -64,7 +64,8 @@ def nearest_neighbours(
         sample = store(bounded_sample(vectors, tuning_queries, "vec_id"))
         tuned = tune(
             *_with_neighbours(sample, search(sample, exhaustive), vectors),
-            total / bucket_rows,
+            buckets=total / bucket_rows,
+            cells=total / tile_rows,
             tables=tables,
             recall=recall,
             max_probes=max_probes,
@@ -182,7 +183,9 @@ def _nearest_in_tile(k: int, entries: pa.Table, visits: pa.Table) -> pa.Table:
             # Summed row by row: a matrix product may round equal vectors differently.
             products = (vectors[rows] * query).sum(axis=1)
             scores = products / (norms[rows] * np.sqrt((query * query).sum()))
-            best = np.lexsort((ids[rows], -scores))[:k]
+            kth = np.partition(scores, -k)[-k] if len(rows) > k else -np.inf
+            best = np.flatnonzero(scores >= kth)
+            best = best[np.lexsort((ids[rows[best]], -scores[best]))[:k]]
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     columns = [np.concatenate(column) for column in zip(*found, strict=True)]
     return pa.table(columns, names=["query_id", "vec_id", "score"])

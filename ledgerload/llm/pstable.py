@@ -13,10 +13,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-# The first hashes of a table only affect the low half of a bucket's number. The high half, its
-# cell, is thus shared by the buckets around it, and a query's probes reach few cells.
+# Only the first hashes of a table affect the high half of a bucket's number. That half, its cell,
+# is thus shared by the buckets around it, and a query's probes reach few cells.
 CELL_SHIFT = 32
-_FINE_HASHES = 7
 
 _MIN_HASHES, _MAX_HASHES = 4, 40
 _MIN_WIDTH = 0.05
@@ -37,11 +36,13 @@ class HashTables:
     probes: int
 
     @classmethod
-    def draw(cls, dimensions: int, tables: int, hashes: int, width: float, seed: int) -> HashTables:
+    def draw(
+        cls, dimensions: int, tables: int, hashes: int, cell_hashes: int, width: float, seed: int
+    ) -> HashTables:
         """Random tables in which a query visits only its own buckets."""
         random = np.random.default_rng(seed)
         multipliers = random.integers(1 << 31, size=(tables, hashes)) << CELL_SHIFT
-        multipliers[:, :_FINE_HASHES] >>= CELL_SHIFT + 8
+        multipliers[:, cell_hashes:] >>= CELL_SHIFT + 8
         directions = random.normal(size=(tables, hashes, dimensions)) / width
         shifts = random.random((tables, hashes))
         return cls(directions, shifts, multipliers, np.zeros((1, hashes), np.int64), tables)
@@ -49,7 +50,7 @@ class HashTables:
     @classmethod
     def single_bucket(cls, dimensions: int) -> HashTables:
         """A table without hashes, in which a search is exhaustive."""
-        return cls.draw(dimensions, tables=1, hashes=0, width=1, seed=0)
+        return cls.draw(dimensions, tables=1, hashes=0, cell_hashes=0, width=1, seed=0)
 
     def probing(self, probes: int) -> HashTables:
         """The same tables, of whose buckets a query visits up to ``probes`` in all."""
@@ -101,14 +102,15 @@ class HashTables:
 def tune(
     queries: np.ndarray,
     neighbours: list[np.ndarray],
-    buckets: float,
     *,
+    buckets: float,
+    cells: float,
     tables: int,
     recall: float,
     max_probes: int,
     seed: int,
 ) -> HashTables:
-    """Tables of about ``buckets`` buckets that find that share of some queries' true neighbours.
+    """Tables of about so many buckets and cells that find ``recall`` of some true neighbours.
 
     The width follows the distance to the neighbours. The probes are raised until the recall is met,
     and where ``max_probes`` isn't enough, the buckets are made larger.
@@ -117,11 +119,12 @@ def tune(
     near = np.concatenate([np.linalg.norm(found - query, axis=1) for query, found in pairs])
     width = max(3 * np.quantile(near, 0.9), _MIN_WIDTH)
     apart = np.median(np.linalg.norm(queries - np.roll(queries, 1, axis=0), axis=1))
-    wanted = math.log(buckets) / -math.log(_collision_chance(max(apart, _MIN_WIDTH) / width))
-    hashes = min(max(math.ceil(wanted), _MIN_HASHES), _MAX_HASHES)
+    selectivity = -math.log(_collision_chance(max(apart, _MIN_WIDTH) / width))
+    hashes = min(max(math.ceil(math.log(buckets) / selectivity), _MIN_HASHES), _MAX_HASHES)
+    cell_hashes = max(round(math.log(cells) / selectivity), 0)
     steps = np.geomspace(tables, max(max_probes, tables), 24).round().astype(int)
     while True:
-        drawn = HashTables.draw(queries.shape[1], tables, hashes, width, seed)
+        drawn = HashTables.draw(queries.shape[1], tables, hashes, cell_hashes, width, seed)
         if drawn.probing(steps[-1]).recall(queries, neighbours) >= recall:
             options = map(drawn.probing, steps)
             return next(some for some in options if some.recall(queries, neighbours) >= recall)

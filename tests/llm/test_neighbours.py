@@ -45,7 +45,9 @@ def test_probes_start_at_home_and_find_neighbours_in_a_small_part_of_the_index()
     units = random.normal(size=(500, 1, 32)) + 0.2 * random.normal(size=(500, 6, 32))
     units /= np.linalg.norm(units, axis=2, keepdims=True)
     asked, near = units[:, 0], list(units[:, 1:])
-    tables = tune(asked[:200], near[:200], 500, tables=4, recall=0.97, max_probes=999, seed=0)
+    tables = tune(
+        asked[:200], near[:200], buckets=500, cells=9, tables=4, recall=0.97, max_probes=999, seed=0
+    )
     assert tables.probing(4).recall(asked[200:], near[200:]) < 0.9
     assert tables.recall(asked[200:], near[200:]) > 0.9
 
