@@ -33,7 +33,7 @@ def find_repeated_chunks(
     """Mark every run of ``min_run_words`` or more whose chunks all occur in earlier documents.
 
     Earlier means a smaller ``doc_id``, with null last. At most ``2 * window + 6`` words at the ends
-    of a repeated passage lie outside its whole chunks, unless it only cycles through a few words.
+    of a repeated passage lie outside its whole chunks, unless it starts within a cycle of words.
     So the defaults find passages of over 50 words, and some shorter ones. Spacing doesn't matter.
 
     Null, empty and short texts are left alone, as are repeats within one document. Long texts are
@@ -74,13 +74,16 @@ def _chunks(window: int, batches: Batches) -> Batches:
         hashes = gear_hashes(words)
         least = window_minima(hashes, window)[words.windows(window)]
         least = least[changes(least)]
-        # Text that cycles through a few words stays one chunk instead of many tiny ones.
+        # Text that cycles through a few words would be cut at each turn, into meaningless chunks.
         least = least[changes(hashes[least], words.text_of(least))]
 
         is_cut = np.zeros(len(hashes) + 1, bool)
         is_cut[least + 1] = is_cut[words.first] = True
         cuts = np.flatnonzero(is_cut)
-        starts, ends = cuts[:-1], cuts[1:]
+        # It is cut at the greatest size of a chunk instead.
+        parts = (np.diff(cuts) - 1) // window + 1
+        starts = np.repeat(cuts[:-1], parts) + ranges(np.zeros_like(parts), parts) * window
+        ends = np.minimum(starts + window, np.repeat(cuts[1:], parts))
         text = words.text_of(starts)
         yield pa.record_batch(
             {

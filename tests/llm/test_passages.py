@@ -35,6 +35,7 @@ def test_the_sparse_suffix_array_misses_nothing_among_many_partial_matches(spark
     random = Random(1)
     texts = [" ".join(random.choices("ab", k=random.randrange(90))) for _ in range(70)]
     texts += [texts[5]] * 40
+    texts += [f"{random.choice(texts)[:9]} {prose(1, 12)} {text[:9]}" for text in texts]
     found = find_repeated_passages(documents(spark, enumerate(texts)), min_words=14, head_words=4)
     rows = sorted(found.report().collect())
     assert [*map(removed, rows)] == by_hand.repeated_words(texts, 14)
@@ -74,6 +75,14 @@ def test_odd_rows_stay_and_a_repeated_row_goes(spark, find):
     assert_rows(found.report().where("removed_words > 0").select("doc_id", "text"), [(9007, "")])
 
 
+@both_methods
+def test_a_word_repeated_over_and_over_is_a_passage_too(spark, find):
+    table = documents(spark, enumerate(["so so", "so " * 60, "so " * 80]))
+    short, first, second = (row.removed_words for row in sorted(find(table).report().collect()))
+    assert short == first == 0
+    assert second > 70
+
+
 @both_methods
 def test_no_documents(spark, find):
     assert find(documents(spark, [])).report().collect() == []
