@@ -339,6 +339,9 @@ def test_the_daily_jobs_use_the_standard_layout_and_fail_alone(tmp_path, databas
     assert_rows(loads, [(1, "ETL process started")])
     transfers = database.query('SELECT end_message FROM "LOGS".export_import_log')
     assert_rows(transfers, [("Экспорт данных завершен успешно",), (None,)])
+    log = RunLog(daily.in_standard_layout(database))
+    assert_rows(log.etl_log().select("log_id", "message"), loads)
+    assert_rows(log.export_import_log().select("end_message"), transfers)
 
 
 def test_control_totals_add_up_every_type_and_cover_empty_tables(spark):
