@@ -1,4 +1,5 @@
 -- The part of language_model_scores that doesn't depend on contexts. The end token is ''.
+-- DuckDB has no CRC-32, so the caller supplies the relation held_out_ids (doc_id).
 WITH texts AS (
     SELECT doc_id, doc_id IN (SELECT doc_id FROM held_out_ids) AS held_out,
            translate(coalesce(text, ''),

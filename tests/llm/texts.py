@@ -27,7 +27,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of (id, text) or (id, text, source), in several partitions."""
     extra = ", ".join(f"{name} string" for name in _CLASHING)
     filled = [
-        (doc_id, text, *(source or ["web"]), text and len(text) or 0, *["mine"] * len(_CLASHING))
+        (doc_id, text, *(source or ["web"]), len(text or ""), *["mine"] * len(_CLASHING))
         for doc_id, text, *source in rows
     ]
     schema = f"doc_id bigint, text string, source string, n_chars bigint, {extra}"
