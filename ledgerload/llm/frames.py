@@ -56,7 +56,8 @@ def shared_between_documents(items: DataFrame, store: Store) -> DataFrame:
         F.min("key").alias("first_key"), F.max("key").alias("last_key")
     )
     shared = store(owners.where("first_key < last_key").drop("last_key"))
-    return items.join(measured(shared), "digest")
+    # The shared digests are a fixed part of any corpus, so they are never worth a broadcast.
+    return items.join(shared.hint("merge"), "digest")
 
 
 def bounded_sample(rows: DataFrame, limit: int, *columns: str) -> DataFrame:

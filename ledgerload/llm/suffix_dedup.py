@@ -35,7 +35,7 @@ from ledgerload.llm.arrays import (
     window_minima,
 )
 from ledgerload.llm.corpus import Corpus
-from ledgerload.llm.frames import measured, shared_between_documents, workspace
+from ledgerload.llm.frames import shared_between_documents, workspace
 from ledgerload.llm.passages import RepeatedPassages
 from ledgerload.llm.words import Words
 
@@ -67,7 +67,7 @@ def find_repeated_passages(
         heads = store(texts.mapInArrow(partial(_heads, shape), "digest bigint, key bigint"))
         shared = shared_between_documents(heads, store)
         wanted = store(shared.groupBy("key").agg(F.collect_list("digest").alias("heads")))
-        seeded = texts.join(measured(wanted), "key")
+        seeded = texts.join(wanted.hint("merge"), "key")
         suffixes = store(seeded.mapInArrow(partial(_suffixes, shape), _SUFFIX))
         suffix_array = suffixes.orderBy("head", "after", "key", "position")
         found = store(suffix_array.mapInArrow(partial(_matches, shape), _MATCH))
