@@ -32,8 +32,10 @@ def counting_rows(spark: SparkSession) -> Iterator[RowCounts]:
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = core.statusTracker().getJobIdsForTag(tag)
-    for stage in {s for job in jobs for s in context.statusTracker().getJobInfo(job).stageIds}:
+    tracker, jobs = context.statusTracker(), core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session soon forgets the stages that it skipped, which have no rows anyway.
+    for stage in filter(tracker.getStageInfo, stages):
         totals = core.statusStore().lastStageAttempt(stage)
         counts.written += totals.outputRecords()
         counts.shuffled += totals.shuffleWriteRecords()
