@@ -9,7 +9,9 @@ nothing is lost although only about one suffix in sixteen is kept.
 2. The suffixes with such heads are sorted across the cluster, each with the words around it.
 3. Neighbours are compared, and their matches are extended to the right and to the left.
 
-The sort is by range, so the copies of a very common passage span as many tasks as they need.
+The sort is by range, so the copies of a very common passage span as many tasks as they need. A task
+cannot settle a run of neighbours that may go on in the next task. The few suffixes of such runs are
+sorted again, by the words to their left. What is open even then is compared by digest.
 """
 
 from __future__ import annotations
@@ -38,11 +40,11 @@ from ledgerload.llm.corpus import Corpus
 from ledgerload.llm.frames import shared_between_documents, workspace
 from ledgerload.llm.passages import RepeatedPassages
 from ledgerload.llm.words import Words
+from ledgerload.operators.frames import union_all
 
-_SUFFIX = (
-    "head bigint, after binary, before binary, key bigint, position int, min_left int, max_left int"
-)
-_MATCH = "key bigint, start bigint, end bigint, digest bigint"
+# ``open`` says for each number of words to the left whether that passage is still to be decided.
+_SUFFIX = "head bigint, after binary, before binary, open binary, key bigint, position int"
+_MATCH = "key bigint, start bigint, end bigint"
 _SUFFIXES_AT_ONCE = 20_000
 
 
@@ -69,14 +71,23 @@ def find_repeated_passages(
         wanted = store(shared.groupBy("key").agg(F.collect_list("digest").alias("heads")))
         seeded = texts.join(wanted.hint("merge"), "key")
         suffixes = store(seeded.mapInArrow(partial(_suffixes, shape), _SUFFIX))
-        suffix_array = suffixes.orderBy("head", "after", "key", "position")
-        found = store(suffix_array.mapInArrow(partial(_matches, shape), _MATCH))
-
-        unsettled = shared_between_documents(found.where("digest IS NOT NULL"), store)
-        matches = found.where("digest IS NULL").unionByName(
-            unsettled.where("key > first_key").drop("first_key")
+        by_right = suffixes.orderBy("head", "after", "key", "position")
+        schema = f"{_MATCH}, unsettled struct<{_SUFFIX}>"
+        first = store(by_right.mapInArrow(partial(_rightward_matches, shape), schema))
+
+        unsettled = first.where("unsettled IS NOT NULL").select("unsettled.*")
+        by_left = unsettled.orderBy("head", "before", "key", "position")
+        schema = f"{_MATCH}, digest bigint"
+        second = store(by_left.mapInArrow(partial(_leftward_matches, shape), schema))
+
+        last = shared_between_documents(second.where("digest IS NOT NULL"), store)
+        matches = (
+            first.where("unsettled IS NULL"),
+            second.where("digest IS NULL"),
+            last.where("key > first_key"),
         )
-        return RepeatedPassages.of(corpus, matches, min_words)
+        spans = union_all(rows.select("key", "start", "end") for rows in matches)
+        return RepeatedPassages.of(corpus, spans, min_words)
 
 
 @dataclass(frozen=True)
@@ -108,7 +119,7 @@ def _heads(shape: _Shape, batches: Batches) -> Batches:
 
 def _suffixes(shape: _Shape, batches: Batches) -> Batches:
     """The suffixes with shared heads. Their words run outwards, and are 0 beyond their passages."""
-    steps = np.arange(shape.reach)
+    steps, lefts = np.arange(shape.reach), np.arange(shape.reach + 1)
     for batch in slices(batches, "text"):
         words = Words.of(batch["text"])
         hashes = words.hashes()
@@ -121,58 +132,73 @@ def _suffixes(shape: _Shape, batches: Batches) -> Batches:
             after[steps >= shape.reach - min_left[:, None]] = 0
             before = codes.take(at[:, None] - 1 - steps, mode="clip")
             before[steps >= max_left[:, None]] = 0
-            text, offsets = words.text_of(at), np.arange(len(at) + 1) * shape.reach
+            text = words.text_of(at)
             yield pa.record_batch(
                 {
                     "head": heads,
-                    "after": as_binary(after.ravel(), offsets),
-                    "before": as_binary(before.ravel(), offsets),
+                    "after": _column(after),
+                    "before": _column(before),
+                    "open": _column((min_left[:, None] <= lefts) & (lefts <= max_left[:, None])),
                     "key": batch["key"].take(text),
                     "position": (at - words.first[text]).astype(np.int32),
-                    "min_left": min_left.astype(np.int32),
-                    "max_left": max_left.astype(np.int32),
                 }
             )
 
 
-def _matches(shape: _Shape, batches: Batches) -> Batches:
-    """The repeats within each stretch of the suffix array, and its unsettled passages.
+def _rightward_matches(shape: _Shape, batches: Batches) -> Batches:
+    """The repeats in each stretch of the suffix array, and the suffixes that it cannot settle."""
+    for batch in filter(len, batches):
+        head, after, before, is_open, key = _unpacked(batch)
+        repeated, is_open = _extended_matches(head, after, before, is_open, key)
+        unsettled = batch.set_column(batch.column_names.index("open"), "open", _column(is_open))
+        unsettled = unsettled.filter(is_open.any(axis=1)).to_struct_array()
 
-    The first and last head of a stretch may go on in another one. Their passages that have no
-    earlier copy here are returned with a digest, to be compared with those of other stretches.
-    """
-    length, lefts = shape.head + shape.reach, np.arange(shape.reach + 1)
+        spans = _spans(shape, batch, repeated)
+        yield spans.append_column("unsettled", pa.nulls(len(spans), unsettled.type))
+        no_spans = dict.fromkeys(spans.column_names, pa.nulls(len(unsettled), pa.int64()))
+        yield pa.record_batch(no_spans | {"unsettled": unsettled})
+
+
+def _leftward_matches(shape: _Shape, batches: Batches) -> Batches:
+    """The same for suffixes that are sorted leftwards. Open passages come with a digest."""
     for batch in filter(len, batches):
-        head, key, position = columns_of(batch, "head", "key", "position")
-        min_left, max_left = columns_of(batch, "min_left", "max_left")
-        after, before = (
-            bytes_of(batch[side])[0].view(np.uint32).reshape(-1, shape.reach)
-            for side in ("after", "before")
-        )
-        owned = (min_left[:, None] <= lefts) & (lefts <= max_left[:, None])
-        leftwards = _prefix_digests(head, before)
-        repeated = _extended_matches(_common_words(head, after), leftwards, owned, key)
-
-        rows = np.flatnonzero(repeated.any(axis=1))
-        start = position[rows] - shape.reach + repeated[rows, ::-1].argmax(axis=1)
-        end = position[rows] - repeated[rows].argmax(axis=1) + length
-        no_digest = pa.nulls(len(rows), pa.int64())
-        yield pa.record_batch({"key": key[rows], "start": start, "end": end, "digest": no_digest})
-
-        outer = (head == head[0]) | (head == head[-1])
-        rows, left = np.nonzero(owned & ~repeated & outer[:, None])
-        rightwards = _prefix_digests(head, after)[rows, shape.reach - left]
-        digest = (mix(leftwards[rows, left]) ^ rightwards).view(np.int64)
-        start = position[rows] - left
+        head, after, before, is_open, key = _unpacked(batch)
+        mirrored = _extended_matches(head, before, after, np.fliplr(is_open), key)
+        repeated, is_open = map(np.fliplr, mirrored)
+        spans = _spans(shape, batch, repeated)
+        yield spans.append_column("digest", pa.nulls(len(spans), pa.int64()))
+
+        rows, left = np.nonzero(is_open)
+        leftwards = _prefix_digests(head, before)[rows, left]
+        digest = mix(leftwards) ^ _prefix_digests(head, after)[rows, shape.reach - left]
+        start = batch["position"].to_numpy()[rows] - left
+        end = start + shape.head + shape.reach
         yield pa.record_batch(
-            {"key": key[rows], "start": start, "end": start + length, "digest": digest}
+            {"key": key[rows], "start": start, "end": end, "digest": digest.view(np.int64)}
         )
 
 
-def _common_words(head: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """For how many words after its head each suffix equals the one before; -1 if heads differ."""
-    common = np.logical_and.accumulate(after == np.roll(after, 1, axis=0), axis=1).sum(axis=1)
-    return np.where(changes(head), -1, common)
+def _extended_matches(
+    head: np.ndarray, ahead: np.ndarray, behind: np.ndarray, is_open: np.ndarray, key: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which open passages an earlier document has, and which stay open, by their words ``behind``.
+
+    The suffixes are sorted by the words ``ahead``, so those that agree far enough on that side are
+    a run of neighbours. Those of a run that also agree behind are copies, even where others stand
+    between them. The first and the last run may have more suffixes in another stretch.
+    """
+    reach, digests, by_key = ahead.shape[1], _prefix_digests(head, behind), np.argsort(key)
+    agreeing = np.logical_and.accumulate(ahead == np.roll(ahead, 1, axis=0), axis=1).sum(axis=1)
+    agreeing[changes(head)] = -1
+    repeated, outer = np.zeros_like(is_open), np.zeros_like(is_open)
+    for back in range(reach + 1):
+        run = np.cumsum(agreeing < reach - back)
+        rows = by_key[is_open[by_key, back]]
+        rows = rows[np.lexsort((digests[rows, back], run[rows]))]
+        copies = run_offsets(run[rows], digests[rows, back])
+        repeated[rows, back] = key[rows] > np.repeat(key[rows[copies[:-1]]], np.diff(copies))
+        outer[:, back] = (run == run[0]) | (run == run[-1])
+    return repeated, is_open & outer & ~repeated
 
 
 def _prefix_digests(head: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -183,20 +209,22 @@ def _prefix_digests(head: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.stack(digests, axis=1)
 
 
-def _extended_matches(
-    common: np.ndarray, leftwards: np.ndarray, owned: np.ndarray, key: np.ndarray
-) -> np.ndarray:
-    """Whether an earlier document has the passage that starts so many words left of a suffix.
+def _spans(shape: _Shape, suffixes: pa.RecordBatch, repeated: np.ndarray) -> pa.RecordBatch:
+    """One span for the repeated passages of each suffix, which all overlap in its head."""
+    rows = np.flatnonzero(repeated.any(axis=1))
+    key, position = (column[rows] for column in columns_of(suffixes, "key", "position"))
+    start = position - shape.reach + repeated[rows, ::-1].argmax(axis=1)
+    end = position - repeated[rows].argmax(axis=1) + shape.head + shape.reach
+    return pa.record_batch({"key": key, "start": start, "end": end})
 
-    Suffixes that agree far enough to the right are a run of neighbours. Those of them that also
-    agree on the left are copies, even where other suffixes of the run stand between them.
-    """
-    reach, repeated = owned.shape[1] - 1, np.zeros_like(owned)
-    by_key = np.argsort(key)
-    for left in range(reach + 1):
-        run = np.cumsum(common < reach - left)
-        rows = by_key[owned[by_key, left]]
-        rows = rows[np.lexsort((leftwards[rows, left], run[rows]))]
-        copies = run_offsets(run[rows], leftwards[rows, left])
-        repeated[rows, left] = key[rows] > np.repeat(key[rows[copies[:-1]]], np.diff(copies))
-    return repeated
+
+def _column(matrix: np.ndarray) -> pa.Array:
+    return as_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _unpacked(suffixes: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    after, before, is_open = (
+        bytes_of(suffixes[name])[0].view(kind).reshape(len(suffixes), -1)
+        for name, kind in (("after", np.uint32), ("before", np.uint32), ("open", bool))
+    )
+    return suffixes["head"].to_numpy(), after, before, is_open, suffixes["key"].to_numpy()
