@@ -13,7 +13,7 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -68,14 +68,18 @@ class TextEncoder:
         while group := list(islice(parts, _SLICES_AT_ONCE)):
             tokenizer = tokenizer or _whole_text_tokenizer(self.definition.value)
             yield from self._encode_group(tokenizer, group)
+            pa.default_memory_pool().release_unused()
 
     def _encode_group(self, tokenizer: Tokenizer, group: list[pa.RecordBatch]) -> Batches:
         fragments, firsts = zip(*(self._fragments(batch["text"]) for batch in group), strict=True)
-        coded = pa.concat_arrays(fragments).dictionary_encode()
-        known_ids, known_starts = _encoded(tokenizer, coded.dictionary, self.splits_at_words)
+        coded = pa.chunked_array(fragments).dictionary_encode()
+        distinct = coded.chunks[-1].dictionary if len(coded) else fragments[0]
+        known_ids, known_starts = _encoded(tokenizer, distinct, self.splits_at_words)
         known_ids, known_sizes = known_ids.astype(self.id_type), np.diff(known_starts)
-        places = np.split(coded.indices.to_numpy(), np.cumsum([*map(len, fragments)])[:-1])
-        for batch, first, place in zip(group, firsts, places, strict=True):
+        indices = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
+        bounds = pairwise(offsets_of(np.array([*map(len, fragments)])))
+        for batch, first, (start, end) in zip(group, firsts, bounds, strict=True):
+            place = indices[start:end].to_numpy()
             sizes = known_sizes[place]
             offsets = offsets_of(sizes)[first]
             ids = np.insert(known_ids[ranges(known_starts[place], sizes)], offsets[1:], self.end_id)
@@ -135,7 +139,8 @@ def _encoded(
     A byte-level tokenizer wouldn't split a plain word, so that goes straight to its BPE model.
     """
     ids, offsets, merge = array("I"), array("q", [0]), tokenizer.model.tokenize
-    for fragment in fragments.to_numpy(zero_copy_only=False):
+    parts = slices([pa.record_batch({"fragment": fragments})], "fragment")
+    for fragment in chain.from_iterable(part[0].to_numpy(zero_copy_only=False) for part in parts):
         text = fragment.decode("utf-8", "replace")
         if splits_at_words and _PLAIN_WORD.fullmatch(text):
             spelled = codecs.charmap_decode(fragment, "strict", _BYTE_ALPHABET)[0]
