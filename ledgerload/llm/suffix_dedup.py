@@ -6,10 +6,13 @@ Of every ``min_words`` consecutive words only one suffix is kept: the one whose
 nothing is lost although only about one suffix in sixteen is kept.
 
 1. A first scan finds the heads that several documents share. No other suffix can match.
-2. The suffixes with such heads are sorted across the cluster, each with the words around it.
+2. The suffixes with such heads are sorted, each with the words around it.
 3. Neighbours are compared, and their matches are extended to the right and to the left.
 
-The sort is by range, so the copies of a very common passage span as many tasks as they need. A task
+Each task first does steps 2 and 3 on its own documents, so that few copies of a common passage are
+shuffled. They are then done across the cluster for the suffixes that are left.
+
+That sort is by range, so the suffixes with one head span as many tasks as they need. A task
 cannot settle a run of neighbours that may go on in the next task. The few suffixes of such runs are
 sorted again, by the words to their left. What is open even then is compared by digest.
 """
@@ -21,6 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +49,7 @@ from ledgerload.operators.frames import union_all
 # ``open`` says for each number of words to the left whether that passage is still to be decided.
 _SUFFIX = "head bigint, after binary, before binary, open binary, key bigint, position int"
 _MATCH = "key bigint, start bigint, end bigint"
+_OUTCOME = f"{_MATCH}, unsettled struct<{_SUFFIX}>"
 _SUFFIXES_AT_ONCE = 20_000
 
 
@@ -70,18 +75,16 @@ def find_repeated_passages(
         shared = shared_between_documents(heads, store)
         wanted = store(shared.groupBy("key").agg(F.collect_list("digest").alias("heads")))
         seeded = texts.join(wanted.hint("merge"), "key")
-        suffixes = store(seeded.mapInArrow(partial(_suffixes, shape), _SUFFIX))
-        by_right = suffixes.orderBy("head", "after", "key", "position")
-        schema = f"{_MATCH}, unsettled struct<{_SUFFIX}>"
-        first = store(by_right.mapInArrow(partial(_rightward_matches, shape), schema))
-
-        unsettled = first.where("unsettled IS NOT NULL").select("unsettled.*")
-        by_left = unsettled.orderBy("head", "before", "key", "position")
+        local = store(seeded.mapInArrow(partial(_local_matches, shape), _OUTCOME))
+        by_right = _unsettled(local).orderBy("head", "after", "key", "position")
+        first = store(by_right.mapInArrow(partial(_rightward_matches, shape), _OUTCOME))
+        by_left = _unsettled(first).orderBy("head", "before", "key", "position")
         schema = f"{_MATCH}, digest bigint"
         second = store(by_left.mapInArrow(partial(_leftward_matches, shape), schema))
 
         last = shared_between_documents(second.where("digest IS NOT NULL"), store)
         matches = (
+            local.where("unsettled IS NULL"),
             first.where("unsettled IS NULL"),
             second.where("digest IS NULL"),
             last.where("key > first_key"),
@@ -90,6 +93,10 @@ def find_repeated_passages(
         return RepeatedPassages.of(corpus, spans, min_words)
 
 
+def _unsettled(outcome: DataFrame) -> DataFrame:
+    return outcome.where("unsettled IS NOT NULL").select("unsettled.*")
+
+
 @dataclass(frozen=True)
 class _Shape:
     """A passage is a ``head`` and ``reach`` more words, some to its left and the rest after it."""
@@ -120,7 +127,7 @@ def _heads(shape: _Shape, batches: Batches) -> Batches:
 def _suffixes(shape: _Shape, batches: Batches) -> Batches:
     """The suffixes with shared heads. Their words run outwards, and are 0 beyond their passages."""
     steps, lefts = np.arange(shape.reach), np.arange(shape.reach + 1)
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 1 << 21):
         words = Words.of(batch["text"])
         hashes = words.hashes()
         kept = _minimisers(shape, words, hashes)
@@ -145,18 +152,32 @@ def _suffixes(shape: _Shape, batches: Batches) -> Batches:
             )
 
 
+def _local_matches(shape: _Shape, batches: Batches) -> Batches:
+    """The repeats among a task's own documents, and the suffixes that have other passages too."""
+    for batch in filter(len, _suffixes(shape, batches)):
+        order = pc.sort_indices(batch, [("head", "ascending"), ("after", "ascending")]).to_numpy()
+        head, after, before, is_open, key = _unpacked(batch.take(order))
+        repeated, _ = _extended_matches(head, after, before, is_open, key)
+        in_text = np.argsort(order)
+        yield from _outcome(shape, batch, repeated[in_text], (is_open & ~repeated)[in_text])
+
+
 def _rightward_matches(shape: _Shape, batches: Batches) -> Batches:
     """The repeats in each stretch of the suffix array, and the suffixes that it cannot settle."""
     for batch in filter(len, batches):
-        head, after, before, is_open, key = _unpacked(batch)
-        repeated, is_open = _extended_matches(head, after, before, is_open, key)
-        unsettled = batch.set_column(batch.column_names.index("open"), "open", _column(is_open))
-        unsettled = unsettled.filter(is_open.any(axis=1)).to_struct_array()
+        yield from _outcome(shape, batch, *_extended_matches(*_unpacked(batch)))
 
-        spans = _spans(shape, batch, repeated)
-        yield spans.append_column("unsettled", pa.nulls(len(spans), unsettled.type))
-        no_spans = dict.fromkeys(spans.column_names, pa.nulls(len(unsettled), pa.int64()))
-        yield pa.record_batch(no_spans | {"unsettled": unsettled})
+
+def _outcome(
+    shape: _Shape, suffixes: pa.RecordBatch, repeated: np.ndarray, is_open: np.ndarray
+) -> Batches:
+    """Rows that are either a span or an ``unsettled`` suffix."""
+    unsettled = suffixes.set_column(suffixes.column_names.index("open"), "open", _column(is_open))
+    unsettled = unsettled.filter(is_open.any(axis=1)).to_struct_array()
+    spans = _spans(shape, suffixes, repeated)
+    yield spans.append_column("unsettled", pa.nulls(len(spans), unsettled.type))
+    no_spans = dict.fromkeys(spans.column_names, pa.nulls(len(unsettled), pa.int64()))
+    yield pa.record_batch(no_spans | {"unsettled": unsettled})
 
 
 def _leftward_matches(shape: _Shape, batches: Batches) -> Batches:
@@ -210,12 +231,15 @@ def _prefix_digests(head: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def _spans(shape: _Shape, suffixes: pa.RecordBatch, repeated: np.ndarray) -> pa.RecordBatch:
-    """One span for the repeated passages of each suffix, which all overlap in its head."""
+    """The repeated passages as spans. A suffix's overlap in its head, and often the next row's."""
     rows = np.flatnonzero(repeated.any(axis=1))
     key, position = (column[rows] for column in columns_of(suffixes, "key", "position"))
     start = position - shape.reach + repeated[rows, ::-1].argmax(axis=1)
     end = position - repeated[rows].argmax(axis=1) + shape.head + shape.reach
-    return pa.record_batch({"key": key, "start": start, "end": end})
+    new = changes(key)
+    new[1:] |= (start[1:] < start[:-1]) | (start[1:] > end[:-1])
+    end = np.maximum.reduceat(end, np.flatnonzero(new))
+    return pa.record_batch({"key": key[new], "start": start[new], "end": end})
 
 
 def _column(matrix: np.ndarray) -> pa.Array:
