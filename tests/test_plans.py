@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from unittest import mock
 
@@ -15,6 +16,7 @@ from ledgerload.filesystem import exists
 from ledgerload.inbox.contents import field_values
 from ledgerload.marts import queries as marts
 from ledgerload.marts.balances import account_daily_balance
+from ledgerload.marts.turnover import postings_in_roubles
 from ledgerload.operators.conform import conform
 from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.operators.screening import accepted, screen
@@ -112,6 +114,23 @@ def test_the_partners_of_a_hot_account_never_meet_in_one_task(spark, small_tasks
     assert counted.largest_task < 30_000 / 4
 
 
+def test_postings_without_accounts_never_meet_in_one_task(spark, small_tasks, monkeypatch):
+    measuring = "ledgerload.operators.versions.broadcast_if_small"
+    monkeypatch.setattr(measuring, lambda rows, limit: rows.hint("merge"))
+    day = "DATE '2024-01-15'"
+    keys = "id AS account_rk", "id AS currency_rk"
+    versions = spark.range(99).selectExpr(*keys, f"{day} AS valid_from", "2 AS rate")
+    ends = [f"IF(id % 3 = 0, id % 99, NULL) AS {side}_account_rk" for side in ("debit", "credit")]
+    others = "xxhash64(id) AS posting_rk", f"{day} AS oper_date", "1 AS debit_amount"
+    payments = postings(spark, 30_000, *ends, *others)
+    accounts = conform(versions.drop("rate"), ACCOUNTS.schema)
+    rates = conform(versions.drop("account_rk"), RATES.schema)
+    with counting_rows(spark) as counted:
+        priced = postings_in_roubles(payments, accounts, rates).collect()
+    assert Counter(row.debit_roubles for row in priced) == {2: 10_000, None: 20_000}
+    assert 0 < counted.largest_task < 30_000 / 4
+
+
 def test_a_late_merge_shuffles_only_the_ids_of_other_days(spark, warehouse, at_scale, monkeypatch):
     columns = "id AS posting_rk", "date_add(DATE '2024-01-01', int(id % 20)) AS oper_date"
     wide = "concat_ws('', transform(sequence(1, 20), n -> md5(string(id * 20 + n)))) AS purpose"
