@@ -25,13 +25,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial hash of every ``width`` consecutive values, which should be hashes already."""
-    count = max(len(values) - width + 1, 0)
+def range_hashes(
+    values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
+) -> np.ndarray:
+    """A polynomial hash of each non-empty range of values, which should be hashes already."""
     powers = np.full(len(values), _GOLDEN, np.uint64).cumprod()
-    inverses = np.full(count, pow(_GOLDEN, -1, 1 << 64), np.uint64).cumprod()
+    inverses = np.full(len(values), pow(_GOLDEN, -1, 1 << 64), np.uint64).cumprod()
     sums = np.cumulative_sum(values * powers, include_initial=True)
-    return (sums[width:] - sums[:count]) * inverses
+    return (sums[ends] - sums[starts]) * inverses[starts]
+
+
+def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """The :func:`range_hashes` of every ``width`` consecutive values."""
+    return range_hashes(values, slice(max(len(values) - width + 1, 0)), slice(width, None))
 
 
 def window_minima(scores: np.ndarray, width: int) -> np.ndarray:

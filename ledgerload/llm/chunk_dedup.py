@@ -5,7 +5,11 @@ hash is the least among ``window`` consecutive words. Such cuts depend on the ne
 an insertion moves only the cuts next to it. Unlike a test of the hash against a mask, taking the
 least also bounds how much of a passage can lie outside its whole chunks.
 
-Only digests are shuffled, and a chunk's first document is an aggregate, however common it is.
+A chunk of a few words soon repeats by chance, and in a large corpus nearly all of them do. So a
+chunk is a duplicate only together with its neighbours: their digests are chained into that of a
+*run*, and one earlier document must have the whole run.
+
+Only digests are shuffled, and a run's first document is an aggregate, however common it is.
 """
 
 from __future__ import annotations
@@ -16,7 +20,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerload.llm.arrays import Batches, changes, mix, ranges, slices, window_minima
+from ledgerload.llm.arrays import (
+    Batches,
+    changes,
+    columns_of,
+    mix,
+    offsets_of,
+    range_hashes,
+    ranges,
+    slices,
+    window_minima,
+)
 from ledgerload.llm.corpus import Corpus
 from ledgerload.llm.frames import shared_between_documents, workspace
 from ledgerload.llm.passages import RepeatedPassages
@@ -25,12 +39,13 @@ from ledgerload.llm.words import Words
 # The hash has 16 bits and is shifted by one for each byte, so it forgets a byte after 16 more.
 GEAR = mix(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 _MEMORY = 16
+_DIGESTED = "key bigint, start int, end int, digest bigint"
 
 
 def find_repeated_chunks(
     documents: DataFrame, *, window: int = 10, min_run_words: int = 25
 ) -> RepeatedPassages:
-    """Mark every run of ``min_run_words`` or more whose chunks all occur in earlier documents.
+    """Mark every run of chunks, of ``min_run_words`` or more, that an earlier document has.
 
     Earlier means a smaller ``doc_id``, with null last. At most ``2 * window + 6`` words at the ends
     of a repeated passage lie outside its whole chunks, unless it starts within a cycle of words.
@@ -40,16 +55,19 @@ def find_repeated_chunks(
     searched in full. Of repeated rows the first keeps its text. Other columns are not read, and an
     empty table gives an empty result.
     """
+    if window < 1 or min_run_words < 1:
+        raise ValueError("window and min_run_words must be positive")
     corpus = Corpus.of(documents)
+    texts = corpus.texts().select("key", "text")
     with workspace() as store:
-        shared = shared_between_documents(store(chunks(corpus, window)), store)
+        runs = store(texts.mapInArrow(partial(_runs, window, min_run_words), _DIGESTED))
+        shared = shared_between_documents(runs, store)
         return RepeatedPassages.of(corpus, shared.where("key > first_key"), min_run_words)
 
 
 def chunks(corpus: Corpus, window: int = 10) -> DataFrame:
     """Each chunk's ``key``, its words from ``start`` to before ``end``, and their ``digest``."""
-    schema = "key bigint, start int, end int, digest bigint"
-    return corpus.texts().select("key", "text").mapInArrow(partial(_chunks, window), schema)
+    return corpus.texts().select("key", "text").mapInArrow(partial(_chunks, window), _DIGESTED)
 
 
 def gear_hashes(words: Words) -> np.ndarray:
@@ -93,3 +111,31 @@ def _chunks(window: int, batches: Batches) -> Batches:
                 "digest": words.xxh64(starts, ends).view(np.int64),
             }
         )
+
+
+def _runs(window: int, min_words: int, batches: Batches) -> Batches:
+    """The shortest runs of ``min_words`` that start or end with each chunk.
+
+    Together they cover any longer run, so no other needs a digest.
+    """
+    for batch in _chunks(window, batches):
+        key, start, end, digest = columns_of(batch, "key", "start", "end", "digest")
+        cuts = offsets_of(end - start)
+        ahead = np.searchsorted(cuts, cuts + min_words)
+        unreached = np.setdiff1d(np.arange(len(cuts)), ahead)
+        behind = np.searchsorted(cuts, cuts[unreached] - min_words, side="right") - 1
+        # No run lies strictly inside another, so starts and stops are in the same order.
+        first = np.sort(np.append(np.arange(len(cuts)), behind))
+        stop = np.sort(np.append(ahead, unreached))
+
+        whole = np.flatnonzero((first >= 0) & (stop < len(cuts)))
+        whole = whole[key[first[whole]] == key[stop[whole] - 1]]
+        first, stop = first[whole], stop[whole]
+        yield pa.record_batch(
+            {
+                "key": key[first],
+                "start": start[first],
+                "end": end[stop - 1],
+                "digest": range_hashes(digest.view(np.uint64), first, stop).view(np.int64),
+            }
+        )

@@ -7,6 +7,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import combinations, pairwise
 
 import numpy as np
 import xxhash
@@ -52,6 +53,19 @@ def repeated_words(texts: Sequence[str | None], length: int) -> list[set[int]]:
     return marked
 
 
+def repeated_runs(texts: Sequence[str], ends: Sequence[list[int]], length: int) -> list[set[int]]:
+    """The same for whole chunks, given the words at which each text's chunks end."""
+    seen, marked = set(), []
+    for found, chunk_ends in zip(map(words, texts), ends, strict=True):
+        cuts = [0, *chunk_ends]
+        chunks = tuple(" ".join(found[start:end]) for start, end in pairwise(cuts))
+        spans = {(i, j): range(cuts[i], cuts[j]) for i, j in combinations(range(len(cuts)), 2)}
+        runs = [(chunks[i:j], span) for (i, j), span in spans.items() if len(span) >= length]
+        marked.append({word for run, span in runs if run in seen for word in span})
+        seen.update(run for run, _ in runs)
+    return marked
+
+
 def nearest(vectors: dict[int, Sequence[float]], query: int, k: int) -> list[tuple[int, float]]:
     """The ids and cosines of the ``k`` other vectors that are nearest to one."""
     others = [other for other in vectors if other != query]

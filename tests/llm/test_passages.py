@@ -51,6 +51,26 @@ def test_the_sample_loses_its_repeated_passages(spark, sample_dir):
     by_chunks = [*map(removed, sorted(queries.repeated_chunks(spark, sample_dir).collect()))]
     common = sum(len(a & b) for a, b in zip(exact, by_chunks, strict=True))
     assert common > 0.85 * sum(map(len, exact)) > 0
+    assert all(map(set.issubset, by_chunks, by_hand.repeated_words(texts, 25)))
+
+
+def test_a_text_stays_if_its_chunks_are_scattered_over_earlier_ones(spark):
+    words = prose("patchwork", 200).split()
+    texts = [" ".join(words[start : start + 24]) for start in range(len(words))]
+    table = documents(spark, enumerate([*texts, " ".join(words)]))
+    assert find_repeated_chunks(table).report().where("removed_words > 0").collect() == []
+
+
+def test_chained_digests_agree_with_a_search_of_all_runs_of_chunks(spark, large_plan):
+    random = Random(2)
+    phrases = [prose(n, 3 + 4 * n) for n in range(8)]
+    texts = [" ".join(random.choices(phrases, k=random.randrange(9))) for _ in range(120)]
+    table = documents(spark, enumerate(texts))
+    found = chunks(Corpus.of(table)).collect()
+    cuts = [sorted(row.end for row in found if row.key == key) for key in range(len(texts))]
+    expected = by_hand.repeated_runs(texts, cuts, 25)
+    assert 40 < sum(map(bool, expected)) < len(texts)
+    assert [*map(removed, sorted(find_repeated_chunks(table).report().collect()))] == expected
 
 
 @both_methods
