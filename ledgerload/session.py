@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_CHANGING = threading.Lock()
+# For each session and setting: its value from before, and then that of each open block.
+_held: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a running session. Every source and sink calls this."""
@@ -39,17 +44,32 @@ def configure(spark: SparkSession) -> SparkSession:
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block.
 
-    One that already has its value is left alone, so blocks that overlap in time leave no trace.
+    Steps of a job run side by side in one session, and Spark reads some settings both when it plans
+    a write and when it runs it. So a setting is restored only when the last block on it has ended.
     """
-    current = {key: spark.conf.get(key, None) for key in settings}
-    previous = {key: value for key, value in current.items() if value != settings[key]}
-    for key in previous:
-        spark.conf.set(key, settings[key])
+    with ExitStack() as held:
+        for key, value in settings.items():
+            held.enter_context(_holding(spark, key, value))
+        yield
+
+
+@contextmanager
+def _holding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _CHANGING:
+        values = _held.get((spark, key)) or {None: spark.conf.get(key, None)}
+        spark.conf.set(key, value)
+        values[block] = value
+        _held[spark, key] = values
     try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
+        with _CHANGING:
+            del values[block]
+            *earlier, latest = values.values()
+            if not earlier:
+                del _held[spark, key]
+            if latest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)

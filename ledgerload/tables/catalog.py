@@ -266,7 +266,9 @@ class CatalogTable(Table):
             self._insert(nothing, "OVERWRITE", target=target)
 
     def _rows_of(self, copy: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{copy}/{_ROWS}")
+        rows = self.spark.read.schema(self.schema).parquet(f"{copy}/{_ROWS}")
+        # Spark would leave out its own sort while another step has ``_TWO_FILES`` set.
+        return rows.sortWithinPartitions(self.partition_column) if self.partition_column else rows
 
     def _insert(self, rows: DataFrame, verb: str, mode: str = "static", target: str = "") -> None:
         # Without an attempt id of its own, a write also commits the files that a dead one left.
