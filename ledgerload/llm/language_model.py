@@ -1,19 +1,20 @@
 """Train a variable-length Markov model on a corpus, and score documents with it.
 
 A text's tokens are its words, with A to Z in lower case, and one end token. Every count is exact
-and covers all training documents. The model has two parts:
+and covers all training documents. The model has two parts, and both are tables of any size:
 
-- The root, an add-one distribution over the whole vocabulary. It grows without bound, so it stays
-  a table, and the rare words of the scored documents are joined with it.
-- The suffix tree of the frequent contexts. It is counted one level at a time, and a gram is only
-  counted if its prefix and suffix are frequent. A level cannot have more than ``1 / min_share``
-  grams that each make up ``min_share`` of the tokens, which is why the tree may be broadcast.
+- The root, an add-one distribution over the whole vocabulary.
+- The suffix tree of all grams that come ``min_count`` times. It is counted one level at a time, and
+  a gram is only counted if the two shorter grams in it may be frequent.
+
+A level cannot have more than ``1 / min_share`` grams that each make up ``min_share`` of the tokens.
+That head is broadcast for scoring, and all rarer words and grams are looked up by a join.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,29 +25,43 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerload.llm.arrays import Batches, as_binary, as_lists, bytes_of, columns_of, slices
+from ledgerload.llm.arrays import (
+    Batches,
+    as_binary,
+    as_lists,
+    bytes_of,
+    columns_of,
+    offsets_of,
+    run_offsets,
+    slices,
+)
+from ledgerload.llm.bloom import BloomFilter
 from ledgerload.llm.corpus import Corpus, plain_texts
 from ledgerload.llm.frames import measured, stored, workspace
-from ledgerload.llm.suffix_tree import ABSENT, candidates, estimate, grams_by_level, lifts
+from ledgerload.llm.suffix_tree import estimate, gram_codes, grams_by_level, overlapping
 from ledgerload.llm.words import Words
 
 _END = 0
 _TALLY = "code bigint, count bigint"
 _TALLY_VALUES, _TALLY_ROWS = 1 << 22, 1 << 16
+_GRAMS = "code bigint, context bigint, parent bigint, count bigint"
+_MIN_BUCKETS, _BUCKET_TOKENS = 1 << 10, 1 << 19
 _PARTIAL = (
-    "key bigint, doc_id bigint, n_tokens bigint, log_counts double, lift double, rare array<bigint>"
+    "key bigint, doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, lift double, "
+    "rare array<bigint>"
 )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Tokens that came ``min_count`` times are in ``levels`` as well."""
+    """A trained model. The tree's grams that came ``head_count`` times are in ``levels`` too."""
 
     vocabulary: DataFrame
+    tree: DataFrame
     levels: list[pd.DataFrame]
     train_tokens: int
     distinct_tokens: int
-    min_count: int
+    head_count: int
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row for each row of ``documents``, with the log10 probability of its whole text.
@@ -57,35 +72,40 @@ class LanguageModel:
         A null or empty text is the end token alone. Null ids and repeated rows are scored like any
         others. Other columns are not read.
         """
-        tree = documents.sparkSession.sparkContext.broadcast(self.levels)
-        texts = Corpus.of(documents).texts()
-        rare_words = self.vocabulary.where(F.col("count") < self.min_count)
-        with workspace() as store:
-            partial_scores = store(texts.mapInArrow(partial(_partial_scores, tree), _PARTIAL))
-            rare_scores = (
-                partial_scores.select("key", F.explode("rare").alias("code"))
-                .join(measured(rare_words), "code")
-                .groupBy("key")
-                .agg(
-                    F.count("*").alias("rare_known"),
-                    F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
-                )
+        context, texts = documents.sparkSession.sparkContext, Corpus.of(documents).texts()
+        is_rare = F.col("count") < self.head_count
+        rare_words = self.vocabulary.where(is_rare)
+        rare_grams = self.tree.where(is_rare & (F.col("lift") != 0)).select("code", "lift")
+        rare = rare_words.unionByName(rare_grams, allowMissingColumns=True)
+        head, tail = context.broadcast(self.levels), context.broadcast(BloomFilter.of(rare_grams))
+        partial_scores = texts.mapInArrow(partial(_partial_scores, head, tail), _PARTIAL)
+        # The lookups outweigh the texts. To save storing them, the first carries the head's part.
+        fields = "doc_id", "n_tokens", "n_known", "log_counts", "lift"
+        lookups = partial_scores.select("*", F.posexplode_outer("rare").alias("place", "code"))
+        carried = F.when(F.zeroifnull("place") == 0, F.struct(*fields)).alias("carried")
+        sums = (
+            lookups.select("key", "code", carried)
+            .join(measured(rare), "code", "left")
+            .groupBy("key")
+            .agg(
+                *(F.max(F.col("carried")[name]).alias(name) for name in fields),
+                F.count("count").alias("rare_known"),
+                F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+                F.sum("lift").alias("rare_lift"),
             )
-            known = F.col("n_tokens") - F.col("rare") + F.zeroifnull("rare_known")
-            log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-            log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
-            base = log_counts - F.col("n_tokens") * log_total
-            return stored(
-                partial_scores.withColumn("rare", F.size("rare"))
-                .join(rare_scores, "key", "left")
-                .select(
-                    "doc_id",
-                    "n_tokens",
-                    known.alias("n_known"),
-                    base.alias("base_score"),
-                    (base + F.col("lift")).alias("score"),
-                )
+        )
+        log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
+        log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
+        base = log_counts - F.col("n_tokens") * log_total
+        return stored(
+            sums.select(
+                "doc_id",
+                "n_tokens",
+                (F.col("n_known") + F.col("rare_known")).alias("n_known"),
+                base.alias("base_score"),
+                (base + F.col("lift") + F.zeroifnull("rare_lift")).alias("score"),
             )
+        )
 
 
 def train_language_model(
@@ -100,38 +120,45 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn contexts of up to ``max_depth`` tokens from all rows of ``documents``.
 
-    A gram is frequent if it comes ``min_count`` times and makes up ``min_share`` of all tokens.
+    A gram is frequent if it comes ``min_count`` times, however large the corpus. Those that make up
+    ``min_share`` of all tokens are broadcast, which saves time and changes no score.
     The last three arguments are those of :func:`~ledgerload.llm.suffix_tree.estimate`.
 
     A null text counts as empty, and a repeated row counts each time. Without any documents the
     model knows only the unseen token, so every text scores 0.
     """
-    context, texts = documents.sparkSession.sparkContext, plain_texts(documents).select("text")
-    vocabulary = stored(_summed(texts.mapInArrow(_token_tallies, _TALLY)))
+    texts = plain_texts(documents).select("text")
+    tallies = texts.mapInArrow(_token_tallies, _TALLY)
+    vocabulary = stored(tallies.groupBy("code").agg(F.sum("count").alias("count")))
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    min_count = max(min_count, math.ceil(min_share * total))
+    buckets = max(_MIN_BUCKETS, total // _BUCKET_TOKENS)
 
-    counts = [_by_code(vocabulary.where(F.col("count") >= min_count))]
+    counts = [vocabulary.where(F.col("count") >= min_count)]
     with workspace() as store:
-        to_symbols = partial(_symbols, context.broadcast(counts[0].index))
-        symbols = store(texts.mapInArrow(to_symbols, "symbols binary"))
-        while len(counts) <= max_depth and len(counts[-1]):
-            tallies = symbols.mapInArrow(partial(_gram_tallies, context.broadcast(counts)), _TALLY)
-            counts.append(_by_code(store(_summed(tallies).where(F.col("count") >= min_count))))
+        for depth in range(1, max_depth + 1):
+            counts.append(store(_next_level(texts, counts[-1], depth, min_count, buckets)))
+        tree = estimate(
+            counts, total + distinct + 1, prior=prior, discount=discount, min_gain=min_gain
+        )
 
-    levels = estimate(
-        counts, total + distinct + 1, prior=prior, discount=discount, min_gain=min_gain
-    )
-    levels[0]["log_count"] = np.log10(counts[0].to_numpy() + 1)
-    return LanguageModel(vocabulary, levels, total, distinct, min_count)
+    head_count = max(min_count, math.ceil(min_share * total))
+    head = tree.where(F.col("count") >= head_count)
+    levels = [_by_code(head.where(F.col("depth") == depth)) for depth in range(len(counts))]
+    return LanguageModel(vocabulary, tree, levels, total, distinct, head_count)
 
 
-def _summed(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("code").agg(F.sum("count").alias("count"))
+def _next_level(
+    texts: DataFrame, shorter: DataFrame, depth: int, min_count: int, buckets: int
+) -> DataFrame:
+    """A level's frequent grams. Most tallies are ones, so they are shuffled in packed buckets."""
+    frequent = texts.sparkSession.sparkContext.broadcast(BloomFilter.of(shorter))
+    to_tallies = partial(_gram_tallies, frequent, depth, buckets)
+    tallies = texts.mapInArrow(to_tallies, "bucket bigint, tallies binary")
+    return tallies.groupBy("bucket").applyInArrow(lambda rows: _frequent(rows, min_count), _GRAMS)
 
 
-def _by_code(frequent: DataFrame) -> pd.Series:
-    return pd.Series(*columns_of(frequent.toArrow(), "count", "code")).sort_index()
+def _by_code(level: DataFrame) -> pd.DataFrame:
+    return level.drop("depth").toArrow().to_pandas().set_index("code")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,59 +168,81 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, words.first + np.arange(len(words.first))
 
 
-def _tallies(arrays: Iterable[np.ndarray]) -> Batches:
-    """Count codes a few million at a time, so that a common one leaves the task in few rows."""
+def _pooled(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Gather a few million values to count, so that a common one leaves the task in few rows."""
     held, size = [], 0
     for array in arrays:
         held.append(array)
-        if (size := size + len(array)) >= _TALLY_VALUES:
-            yield from _tally(held)
-            held, size = [], 0
-    if held:
-        yield from _tally(held)
-
-
-def _tally(arrays: list[np.ndarray]) -> list[pa.RecordBatch]:
-    codes, counts = np.unique(np.concatenate(arrays), return_counts=True)
-    return pa.table({"code": codes, "count": counts}).to_batches(_TALLY_ROWS)
+        if (size := size + array.size) >= _TALLY_VALUES:
+            pool, held, size = np.concatenate(held), [], 0
+            yield pool
+    if size:
+        yield np.concatenate(held)
 
 
 def _token_tallies(batches: Batches) -> Batches:
-    return _tallies(_tokens(batch["text"])[0] for batch in slices(batches, "text"))
-
-
-def _symbols(frequent: Broadcast, batches: Batches) -> Batches:
-    for batch in slices(batches, "text"):
-        codes, offsets = _tokens(batch["text"])
-        symbols = frequent.value.get_indexer(codes).astype(np.int32)
-        yield pa.record_batch({"symbols": as_binary(symbols, offsets)})
-
-
-def _gram_tallies(levels: Broadcast, batches: Batches) -> Batches:
-    def next_level(batch: pa.RecordBatch) -> np.ndarray:
-        data, offsets = bytes_of(batch["symbols"])
-        symbols, first = data.view(np.int32), offsets[:-1] // 4
-        *_, grams = grams_by_level(levels.value, symbols, first)
-        return candidates(grams, symbols, first)[1]
-
-    return _tallies(map(next_level, slices(batches, "symbols")))
-
-
-def _partial_scores(tree: Broadcast, batches: Batches) -> Batches:
-    """All of each score but the root's counts of the rare words, which are listed instead."""
-    levels = tree.value
-    log_counts = np.append(levels[0]["log_count"].to_numpy(), 0.0)
+    for tokens in _pooled(_tokens(batch["text"])[0] for batch in slices(batches, "text")):
+        codes, counts = np.unique(tokens, return_counts=True)
+        yield from pa.table({"code": codes, "count": counts}).to_batches(_TALLY_ROWS)
+
+
+def _summed(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct codes of rows of context, parent and count, and one such row for each."""
+    codes = gram_codes(tallies[:, 0], tallies[:, 1])
+    order = np.argsort(codes)
+    starts = run_offsets(codes[order])[:-1]
+    sums = tallies.take(order[starts], axis=0)
+    sums[:, 2] = np.add.reduceat(tallies[order, 2], starts)
+    return codes[order[starts]], sums
+
+
+def _gram_tallies(frequent: Broadcast, depth: int, buckets: int, batches: Batches) -> Batches:
+    def candidates(batch: pa.RecordBatch) -> np.ndarray:
+        tokens, offsets = _tokens(batch["text"])
+        *_, (codes, whole) = grams_by_level(tokens, offsets[:-1], depth)
+        at = np.flatnonzero(overlapping(whole & frequent.value.may_hold(codes), offsets[:-1]))
+        return np.column_stack([codes[at - 1], codes[at], np.ones(len(at), np.int64)])
+
+    for codes, tallies in map(_summed, _pooled(map(candidates, slices(batches, "text")))):
+        bucket = (codes >> 32) * buckets >> 32
+        offsets = run_offsets(bucket)
+        packed = as_binary(tallies.ravel(), offsets * tallies.shape[1])
+        rows = pa.record_batch({"bucket": bucket[offsets[:-1]], "tallies": packed})
+        yield from slices([rows], "tallies")
+
+
+def _frequent(bucket: pa.Table, min_count: int) -> pa.Table:
+    data, _ = bytes_of(bucket["tallies"].combine_chunks())
+    codes, tallies = _summed(data.view(np.int64).reshape(-1, 3))
+    kept = tallies[:, 2] >= min_count
+    contexts, parents, counts = tallies[kept].T
+    return pa.table({"code": codes[kept], "context": contexts, "parent": parents, "count": counts})
+
+
+def _partial_scores(head: Broadcast, tail: Broadcast, batches: Batches) -> Batches:
+    """The head's part of each score, and a list of the other words and grams that may add to it."""
+    levels = head.value
+    # A code that a level lacks has the place -1, and so reads the appended zero.
+    log_counts = np.append(np.log10(levels[0]["count"].to_numpy() + 1), 0.0)
+    lifts = [np.append(level["lift"].to_numpy(), 0.0) for level in levels]
     for batch in slices(batches, "text"):
-        codes, offsets = _tokens(batch["text"])
-        symbols, first = levels[0].index.get_indexer(codes), offsets[:-1]
-        rare = np.flatnonzero(symbols == ABSENT)
+        tokens, offsets = _tokens(batch["text"])
+        words, first = levels[0].index.get_indexer(tokens), offsets[:-1]
+        grams, whole = map(np.stack, zip(*grams_by_level(tokens, first, len(levels)), strict=True))
+        lift, rare = lifts[0][words], np.zeros(grams.shape, bool)
+        rare[0] = words < 0
+        for depth in range(1, len(levels)):
+            places = np.where(whole[depth], levels[depth].index.get_indexer(grams[depth]), -1)
+            lift += lifts[depth][places]
+            rare[depth] = whole[depth] & (places < 0) & tail.value.may_hold(grams[depth])
         yield pa.record_batch(
             {
                 "key": batch["key"],
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "log_counts": np.add.reduceat(log_counts[symbols], first),
-                "lift": np.add.reduceat(lifts(levels, symbols, first), first),
-                "rare": as_lists(codes[rare], np.searchsorted(rare, offsets)),
+                "n_known": np.add.reduceat(words >= 0, first, dtype=np.int64),
+                "log_counts": np.add.reduceat(log_counts[words], first),
+                "lift": np.add.reduceat(lift, first),
+                "rare": as_lists(grams.T[rare.T], offsets_of(rare.sum(axis=0))[offsets]),
             }
         )

@@ -1,11 +1,12 @@
-"""A probabilistic suffix tree over words, as flat arrays (Ron, Singer and Tishby, 1996).
+"""A probabilistic suffix tree over words, as tables (Ron, Singer and Tishby, 1996).
 
 Level ``n`` holds the frequent runs of ``n + 1`` tokens, called grams. A gram is two things at once:
-a context, whose parent in the tree is the gram without its first token, and one entry in the
-next-token distribution of the gram without its last token.
+a context, whose ``parent`` in the tree is the gram without its first token, and one entry in the
+next-token distribution of its ``context``, the gram without its last token.
 
-Probabilities are kept as *lifts*: the log10 of their ratio to the root's probability of the same
-token. So the tree needs no entry for a rare word, and the root can stay a distributed table.
+Probabilities are kept as *lifts*: what one occurrence of a gram adds to the log10 probability that
+the shorter grams give a text. A text's score is the root's plus the lifts of all its grams, which
+can therefore be looked up apart from each other and in any order.
 """
 
 from __future__ import annotations
@@ -13,95 +14,105 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-ABSENT = -1
+from ledgerload.llm.arrays import mix
+from ledgerload.llm.frames import stored, workspace
+from ledgerload.operators.frames import union_all
 
 
-def gram_codes(prefixes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """What identifies a gram: the number of its prefix on the level below, and its last symbol."""
-    return prefixes.astype(np.int64) << 32 | symbols
+def gram_codes(contexts: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """What identifies a gram: a 64-bit hash of the two shorter grams that overlap in it."""
+    return mix(mix(contexts.view(np.uint64)) + parents.view(np.uint64)).view(np.int64)
 
 
-def candidates(
-    grams: np.ndarray, symbols: np.ndarray, first: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent grams of one text overlap, and the code of the gram that they form."""
-    joined = np.zeros(len(grams), bool)
-    joined[1:] = (grams[:-1] != ABSENT) & (grams[1:] != ABSENT)
-    joined[first] = False
-    at = np.flatnonzero(joined)
-    return at, gram_codes(grams[at - 1], symbols[at])
+def overlapping(marked: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether a token and the one before it in the same text are both marked."""
+    both = marked & np.roll(marked, 1)
+    both[first] = False
+    return both
 
 
 def grams_by_level(
-    levels: Sequence[pd.DataFrame | pd.Series], symbols: np.ndarray, first: np.ndarray
-) -> Iterator[np.ndarray]:
-    """For each level, the number of the gram that ends at each token, or ``ABSENT``.
+    tokens: np.ndarray, first: np.ndarray, levels: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each level, the code of the gram that ends at each token, and whether it is in one text.
 
-    ``symbols`` has the tokens' numbers on level 0, and ``first`` the first token of each text.
+    ``tokens`` has the codes on level 0, and ``first`` the first token of each text.
     """
-    grams = symbols
-    yield grams
-    for level in levels[1:]:
-        at, codes = candidates(grams, symbols, first)
-        grams = np.full(len(symbols), ABSENT)
-        grams[at] = level.index.get_indexer(codes)
-        yield grams
+    codes, whole = tokens, np.ones(len(tokens), bool)
+    yield codes, whole
+    for _ in range(1, levels):
+        codes, whole = gram_codes(np.roll(codes, 1), codes), overlapping(whole, first)
+        yield codes, whole
 
 
 def estimate(
-    counts: Sequence[pd.Series], root_total: int, *, prior: float, discount: float, min_gain: float
-) -> list[pd.DataFrame]:
-    """Smooth and prune the tree, given each level's counts by gram code.
+    counts: Sequence[DataFrame], root_total: int, *, prior: float, discount: float, min_gain: float
+) -> DataFrame:
+    """Smooth and prune the tree, given each level's ``count`` by ``code``.
 
     A context gives each of its entries ``(count - discount + prior * p) / (total + prior)``, where
     ``p`` is the parent's probability. All other tokens share the rest as they do in the parent.
     A context is retained if its count times its Kullback-Leibler divergence from the parent is over
     ``min_gain`` nats for each entry, or if it leads to a longer context that is.
+
+    The stored result has each gram's ``depth``, ``code``, ``count``, ``retained`` and ``lift``.
     """
-    levels = [pd.DataFrame({"lift": 0.0, "retained": False}, level.index) for level in counts]
-    root = (counts[0].to_numpy() + 1) / root_total
-    probability, parents = root, [None]
-    for depth in range(1, len(counts)):
-        codes, count = counts[depth].index.to_numpy(), counts[depth].to_numpy()
-        context, symbol, totals = codes >> 32, codes & 0xFFFFFFFF, counts[depth - 1].to_numpy()
-        if depth == 1:
-            parents.append(symbol)
-        else:
-            shorter = gram_codes(parents[-1][context], symbol)
-            parents.append(counts[depth - 1].index.get_indexer(shorter))
-        inherited = probability[parents[-1]]
-        probability = (count - discount + prior * inherited) / (totals[context] + prior)
-
-        gains = count * np.log(probability / inherited)
-        own_mass, parent_mass, listed, gain, entries = (
-            np.bincount(context, weights, len(totals))
-            for weights in (probability, inherited, count, gains, None)
+    root = counts[0].withColumns(
+        {"parent": F.lit(None).cast("bigint"), "probability": (F.col("count") + 1) / root_total}
+    )
+    with workspace() as store:
+        levels, states = [root], {}
+        for grams in counts[1:]:
+            levels.append(store(_smoothed(grams, levels[-1], prior, discount)))
+        for depth in reversed(range(1, len(levels))):
+            states[depth - 1] = store(_retained(levels[depth], states.get(depth), min_gain))
+        return stored(
+            union_all(
+                _lifts(grams, depth, states.get(depth), states.get(depth - 1))
+                for depth, grams in enumerate(levels)
+            )
         )
-        backoff = (1 - own_mass) / (1 - parent_mass)
-        gain = gain + (totals - listed) * np.log(backoff)
-        levels[depth - 1]["backoff"] = np.log10(backoff)
-        levels[depth - 1]["retained"] = gain > min_gain * entries
-        levels[depth]["lift"] = np.log10(probability / root[symbol])
-
-    for depth in reversed(range(1, len(counts))):
-        needed = np.zeros(len(levels[depth - 1]), bool)
-        needed[parents[depth][levels[depth]["retained"].to_numpy()]] = True
-        levels[depth - 1]["retained"] |= needed
-    return levels
-
-
-def lifts(levels: Sequence[pd.DataFrame], symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Each token's lift in the state of the longest retained suffix of the tokens before it."""
-    result = np.zeros(len(symbols))
-    grams = list(grams_by_level(levels, symbols, first))
-    for depth in range(1, len(levels)):
-        states = np.roll(grams[depth - 1], 1)
-        states[first] = ABSENT
-        at = np.flatnonzero(states != ABSENT)
-        at = at[levels[depth - 1]["retained"].to_numpy()[states[at]]]
-        result[at] += levels[depth - 1]["backoff"].to_numpy()[states[at]]
-        listed = at[grams[depth][at] != ABSENT]
-        result[listed] = levels[depth]["lift"].to_numpy()[grams[depth][listed]]
-    return result
+
+
+def _smoothed(grams: DataFrame, shorter: DataFrame, prior: float, discount: float) -> DataFrame:
+    parents = shorter.selectExpr("code AS parent", "probability AS inherited")
+    contexts = shorter.selectExpr("code AS context", "count AS total", "parent AS context_parent")
+    weight = F.col("count") - discount + prior * F.col("inherited")
+    entries = grams.join(parents, "parent").join(contexts, "context")
+    return entries.withColumn("probability", weight / (F.col("total") + prior))
+
+
+def _retained(entries: DataFrame, longer: DataFrame | None, min_gain: float) -> DataFrame:
+    """The contexts of one level's entries that stay, given the ``longer`` ones that do."""
+    backoff = (1 - F.sum("probability")) / (1 - F.sum("inherited"))
+    gain = F.sum(F.col("count") * F.ln(F.col("probability") / F.col("inherited")))
+    gain += (F.max("total") - F.sum("count")) * F.ln(backoff)
+    contexts = entries.groupBy("context").agg(
+        F.max("context_parent").alias("parent"),
+        F.log10(backoff).alias("backoff"),
+        (gain > min_gain * F.count("*")).alias("diverges"),
+    )
+    stays = F.col("diverges")
+    if longer is not None:
+        needed = longer.selectExpr("parent AS context", "true AS needed").distinct()
+        contexts, stays = contexts.join(needed, "context", "left"), stays | F.isnotnull("needed")
+    return contexts.where(stays).select("context", "parent", "backoff")
+
+
+def _lifts(
+    grams: DataFrame, depth: int, states: DataFrame | None, contexts: DataFrame | None
+) -> DataFrame:
+    """A retained context charges its backoff to any next token, and its entries refund that."""
+    lift, retained = F.lit(0.0), F.lit(False)
+    if contexts is not None:
+        grams = grams.join(contexts.select("context", "backoff"), "context", "left")
+        lift += F.zeroifnull(F.log10(F.col("probability") / F.col("inherited")) - F.col("backoff"))
+    if states is not None:
+        grams = grams.join(states.selectExpr("context AS code", "backoff AS own"), "code", "left")
+        lift, retained = lift + F.zeroifnull("own"), F.isnotnull("own")
+    return grams.select(
+        F.lit(depth).alias("depth"), "code", "count", retained.alias("retained"), lift.alias("lift")
+    )

@@ -36,7 +36,22 @@ def test_scores_equal_those_of_a_plain_tree(spark, large_plan):
     assert sum(level["retained"].sum() for level in model.levels) == len(tree.states) - 1
 
 
-def test_the_tree_is_bounded_by_its_least_share_and_the_vocabulary_is_not(spark):
+@pytest.mark.parametrize("min_share", [0.01, 1.0])
+def test_a_small_source_keeps_its_contexts_beside_many_copies(spark, large_plan, min_share):
+    texts = [*map(patterned, range(30)), *["p q r s"] * 4, *["t u v"] * 3, *["one copy"] * 500]
+    tree = by_hand.SuffixTree(texts)
+    assert ("p",) in tree.states
+    assert ("t",) not in tree.states
+
+    model = train_language_model(documents(spark, enumerate(texts)), min_share=min_share)
+    scored = list(enumerate([*texts[25:40], "p q unseen s", patterned(99), None]))
+    scores = model.score(documents(spark, scored)).select("doc_id", "score")
+    assert_rows(scores, [(n, tree.score(text)) for n, text in scored])
+    assert model.tree.count() == sum(count >= 4 for count in tree.counts.values())
+    assert model.tree.where("retained").count() == len(tree.states) - 1
+
+
+def test_the_head_is_bounded_by_its_least_share_and_the_vocabulary_is_not(spark):
     table = documents(spark, [(n, patterned(n)) for n in range(60)])
     model = train_language_model(table, min_share=0.05)
     assert max(map(len, model.levels)) <= 20 < model.vocabulary.count()
