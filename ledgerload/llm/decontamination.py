@@ -2,8 +2,10 @@
 
 Both sides are reduced to templates, in which those three kinds of token are typed placeholders.
 Documents are cut into windows that don't overlap, and items into windows at every position, so any
-common run of ``2 * width - 1`` tokens has a window that joins. Each hit is then aligned with its
-whole item and verified token by token, including whether its slots were refilled consistently.
+common run of ``2 * width - 1`` tokens has a window that joins, by its template or by its words. A
+template of slots alone would join with every table of numbers, so the windows around it that have a
+plain word stand in for it. Each hit is then aligned with its whole item and verified token by
+token, including whether its slots were refilled consistently.
 
 All of it is SQL expressions. The scan for hits shuffles nothing if the benchmark is small enough to
 be broadcast, and only the documents with hits are tokenised again.
@@ -111,11 +113,8 @@ def _items(benchmark: DataFrame, min_tokens: int, min_item_tokens: int) -> DataF
     )
 
 
-def _window_hash(position: Column, width: Column) -> Column:
-    """The hash of a template window. One of mostly slots says too little, and keeps its values."""
-    template, words = (F.slice(name, position + 1, width) for name in ("template", "words"))
-    mostly_slots = 3 * F.size(F.filter(template, is_slot)) > 2 * width
-    return F.xxhash64(F.when(mostly_slots, words).otherwise(template))
+def _window(tokens: str, position: Column) -> Column:
+    return F.slice(tokens, position + 1, F.col("width"))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
@@ -124,7 +123,9 @@ def _item_windows(items: DataFrame) -> DataFrame:
         "template", "words", lambda token, word: F.when(token == NAME, word).otherwise(token)
     )
     positions = F.sequence(F.lit(0), F.col("item_tokens") - F.col("width"))
-    window = _window_hash(F.col("item_position"), F.col("width")).alias("window")
+    template, words = (_window(name, F.col("item_position")) for name in ("template", "words"))
+    worded = F.when(~F.forall(template, is_slot), F.xxhash64(template))
+    window = F.explode(F.array_compact(F.array(worded, F.xxhash64(words)))).alias("window")
     return (
         items.withColumn("template", F.explode(F.array("template", caseless)))
         .withColumn("item_position", F.explode(positions))
@@ -136,10 +137,25 @@ def _item_windows(items: DataFrame) -> DataFrame:
 def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     width = F.col("width")
     last = F.size("words") - width
-    windows = F.transform(
-        F.when(last >= 0, F.sequence(F.lit(0), last, width)),
-        lambda at: F.struct(at.alias("position"), _window_hash(at, width).alias("window")),
-    )
+
+    def around(at: Column) -> Column:
+        return F.sequence(F.greatest(at - width, F.lit(0)), F.least(at + width, last))
+
+    def hashed(tokens: str, at: Column) -> Column:
+        return F.struct(at.alias("position"), F.xxhash64(_window(tokens, at)).alias("window"))
+
+    def probes(at: Column) -> Column:
+        template = _window("template", at)
+        by_template, by_words = (F.array(hashed(name, at)) for name in ("template", "words"))
+        # A refilled copy has plain words, so it takes in one end of any stretch of slots in it.
+        nearby = F.transform(around(at), lambda near: hashed("template", near))
+        return (
+            F.when(~F.exists(template, is_slot), by_template)
+            .when(F.forall(template, is_slot), F.concat(by_words, nearby))
+            .otherwise(F.concat(by_words, by_template))
+        )
+
+    windows = F.flatten(F.transform(F.when(last >= 0, F.sequence(F.lit(0), last, width)), probes))
     each_width = F.explode(constant(widths, "array<int>"))
     return with_template(texts).withColumn("width", each_width).select("key", F.inline(windows))
 

@@ -55,6 +55,30 @@ def test_variants_of_a_question(spark):
     assert_rows(found.documents().select("doc_id"), clean)
 
 
+def test_questions_dense_with_slots_are_found_at_every_offset(spark):
+    speed = "If {} drives {} miles in {} hours {} minutes, what is his average speed?"
+    height = "What is {} feet {} inches in metric?"
+    pairs = [
+        (speed.format("Tom", 120, 2, 30), speed.format("Raj", 90, 3, 15)),
+        (height.format(5, 3), height.format(6, 2)),
+    ]
+    wordings = {100: "what is the mean of these values {}", 200: "{} is a list that you must sort"}
+    for first, wording in wordings.items():
+        lists = (" ".join(map(str, range(start, start + 20))) for start in (first, first + 50))
+        pairs.append(tuple(map(wording.format, lists)))
+    cases = [(item, copy, "reparameterised") for item, (_, copy) in enumerate(pairs)]
+    cases += [(item, text.title(), "verbatim") for item, (text, _) in enumerate(pairs)]
+    places = [(*case, lead, trail) for case in cases for lead in range(8) for trail in (0, 9)]
+    rows = [
+        (n, "filler " * lead + text + " filler" * trail)
+        for n, (_, text, _, lead, trail) in enumerate(places)
+    ]
+    items = benchmark(spark, *enumerate(text for text, _ in pairs))
+    found = find_contamination(documents(spark, rows), items)
+    expected = [(n, item, kind, lead) for n, (item, _, kind, lead, _) in enumerate(places)]
+    assert_rows(found.matches().drop("tokens"), expected)
+
+
 def test_thirteen_tokens_match_at_any_place_and_twelve_never(spark, large_plan):
     words = prose("item", 40).split()
     places = [(size, lead, cut) for size in (12, 13) for lead in range(8) for cut in (0, 5, 27)]
