@@ -114,8 +114,9 @@ def train_url_model(
 ) -> UrlModel:
     """Learn each ``url``'s ``verdict`` from labelled rows.
 
-    Half of the distinct URLs give the suffix statistics. The trees are fitted on a sample of at
-    most ``max_urls`` of the others, and so learn how far the statistics hold for new URLs.
+    All distinct URLs give the suffix statistics. The trees are fitted on at most ``max_urls``,
+    drawn from one half of them. During the fit that sample is taken out of the statistics, so the
+    trees never read their own labels, and learn how far the statistics hold for new URLs.
 
     Rows with a null URL or another verdict teach nothing. A URL with both verdicts is blocked. If
     the trees would see only one verdict, every URL gets the labels' smoothed block rate instead.
@@ -127,12 +128,12 @@ def train_url_model(
     with workspace() as store:
         urls = _with_parts(store(urls))
         block_rate = urls.agg((F.zeroifnull(F.sum("label")) + 1) / (F.count("*") + 2)).first()[0]
-        affixes = urls.where(~for_trees).select("label", F.explode(_affixes()).alias("affix"))
-        counts = affixes.groupBy("affix").agg(F.count("*"), F.sum("label"))
-        statistics = measured(stored(counts.toDF("affix", "urls", "blocks")))
+        counts = stored(_affix_counts(urls))
+        statistics = measured(counts)
 
-        sample = bounded_sample(urls.where(for_trees), max_urls, "url")
-        examples = _with_features(sample, statistics, block_rate).select("url", "label", "features")
+        sample = store(bounded_sample(urls.where(for_trees), max_urls, "url"))
+        others = measured(store(_counts_without(counts, sample)))
+        examples = _with_features(sample, others, block_rate).select("url", "label", "features")
         # The examples are few, and in one sorted partition the fit is the same on any cluster.
         examples = store(examples.repartition(1).sortWithinPartitions("url").drop("url"))
         if not examples.agg(F.min("label") < F.max("label")).first()[0]:
@@ -196,6 +197,19 @@ def _affixes() -> Column:
     return F.array(*(F.xxhash64(F.lit(name), value) for name, value in named))
 
 
+def _affix_counts(urls: DataFrame) -> DataFrame:
+    affixes = urls.select("label", F.explode(_affixes()).alias("affix"))
+    return affixes.groupBy("affix").agg(F.count("*").alias("urls"), F.sum("label").alias("blocks"))
+
+
+def _counts_without(counts: DataFrame, sample: DataFrame) -> DataFrame:
+    """For each affix of the sample, its counts among all the other URLs."""
+    own = _affix_counts(sample).toDF("affix", "own_urls", "own_blocks")
+    return counts.join(F.broadcast(own), "affix").selectExpr(
+        "affix", "urls - own_urls AS urls", "blocks - own_blocks AS blocks"
+    )
+
+
 def _with_features(rows: DataFrame, statistics: DataFrame, block_rate: float) -> DataFrame:
     features = list(lexical_features().values())
     rows = computed_once(rows, affixes=_affixes())

@@ -75,6 +75,19 @@ def test_the_longest_rule_wins_and_every_odd_url_gets_a_verdict(spark, model):
         assert row.verdict == ruled.get(row.rule, learned)
 
 
+def test_every_labelled_url_is_in_the_statistics_but_none_teaches_its_own_label(spark):
+    verdicts = Random(0).choices(["allow", "block"], k=600)
+    rows = [(f"https://site{1000 + n}.example/", verdict) for n, verdict in enumerate(verdicts)]
+    trained = train_url_model(labelled(spark, rows))
+    totals = trained.statistics.agg(F.sum("urls"), F.sum("blocks")).first()
+    assert tuple(totals) == (5 * len(rows), 5 * verdicts.count("block"))
+    assert trained.statistics.where("urls = 1").count() == 2 * len(rows)
+
+    # The labels are random, so only trees that had read them in the statistics could tell them.
+    judged = trained.judge(pages(spark, dict(rows))).select("url", "verdict").collect()
+    assert len(set(map(tuple, judged)) & set(rows)) < 0.7 * len(rows)
+
+
 def test_features(spark):
     url = "http://a-1.b.example/x/y2/?p=1&q=2#top"
     features = lexical_features()
