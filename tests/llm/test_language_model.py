@@ -12,6 +12,7 @@ from ledgerload.llm.language_model import train_language_model
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm import by_hand
 from tests.llm.texts import ODD, documents, statement
+from tests.metrics import counting_rows
 
 
 def patterned(seed: int) -> str:
@@ -51,6 +52,16 @@ def test_a_small_source_keeps_its_contexts_beside_many_copies(spark, large_plan,
     assert model.tree.where("retained").count() == len(tree.states) - 1
 
 
+def test_no_shuffle_holds_more_than_a_share_of_the_lookups(spark, large_plan):
+    texts = list(map(patterned, range(200)))
+    tree, table = by_hand.SuffixTree(texts), documents(spark, enumerate(texts))
+    model = train_language_model(table, min_share=0.02)
+    with counting_rows(spark) as counted:
+        scores = model.score(table).select("doc_id", "score").collect()
+    assert_rows(scores, [(n, tree.score(text)) for n, text in enumerate(texts)])
+    assert 0 < counted.largest_shuffle < model.train_tokens / 3
+
+
 def test_the_head_is_bounded_by_its_least_share_and_the_vocabulary_is_not(spark):
     table = documents(spark, [(n, patterned(n)) for n in range(60)])
     model = train_language_model(table, min_share=0.05)

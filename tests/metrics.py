@@ -13,12 +13,16 @@ from ledgerload.scratch import unique_name
 
 @dataclass
 class RowCounts:
-    """``largest_task`` is the most shuffled rows that one task has read."""
+    """``largest_task`` is the most shuffled rows that one task has read.
+
+    ``largest_shuffle`` is the most rows that one stage has shuffled.
+    """
 
     written: int = 0
     shuffled: int = 0
     shuffled_bytes: int = 0
     largest_task: int = 0
+    largest_shuffle: int = 0
 
 
 @contextmanager
@@ -40,6 +44,7 @@ def counting_rows(spark: SparkSession) -> Iterator[RowCounts]:
         counts.written += totals.outputRecords()
         counts.shuffled += totals.shuffleWriteRecords()
         counts.shuffled_bytes += totals.shuffleWriteBytes()
+        counts.largest_shuffle = max(counts.largest_shuffle, totals.shuffleWriteRecords())
         if totals.shuffleReadRecords() > counts.largest_task:
             tasks = core.statusStore().taskList(stage, totals.attemptId(), totals.numTasks())
             for number in range(tasks.size()):
