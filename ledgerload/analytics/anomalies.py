@@ -6,6 +6,8 @@ is a *surprise*: roughly the negative logarithm of how likely such a value is. T
 score.
 
 Profiles are sums and counts, built with partial aggregation. A hot account is one row in them.
+Postings are shuffled three times at any size: to drop repeats, to count their pair of accounts, and
+to meet all that is known about their debit account.
 """
 
 from __future__ import annotations
@@ -14,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerload.feeds import POSTINGS
+from ledgerload.functions.dates import month_start
 from ledgerload.marts.valuation import account_lookup, sides
-from ledgerload.operators.frames import all_present, broadcast_if_small, computed_once, lookup_by
+from ledgerload.operators.frames import all_present, computed_once
 from ledgerload.operators.running import with_preceding
+from ledgerload.operators.versions import VersionLookup, version_on
 from ledgerload.scratch import materialize
 
 MIN_SCORE = 8.0
@@ -27,7 +31,8 @@ BROKEN_RULE = 10.0
 PRIOR_VARIANCE = 1.0
 PRIOR_POSTINGS = 4
 
-_ACCOUNT = "debit_account_rk"
+_ACCOUNT, _PARTNER = "debit_account_rk", "credit_account_rk"
+_TIMINGS = 6
 _SHOWN = list(POSTINGS.without("purpose").columns)
 
 
@@ -41,17 +46,13 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     - ``day``: booked on no valid day.
     - ``account``: booked on an account that is missing, unknown or not open on that day.
     """
-    observed = materialize(_observations(postings))
-    lookup = account_lookup(accounts, sides(observed).select("account_rk", "oper_date"))
-    rows = _with_amount_profile(observed)
-    for habit in ("partner", "timing"):
-        rows = _with_habit(rows, observed, habit)
-    for side in ("debit", "credit"):
-        rows = lookup.attach(rows, f"{side}_account_rk", "oper_date", f"{side}_")
-
-    same_currency = F.col("debit_currency_rk") == F.col("credit_currency_rk")
+    lookup = account_lookup(accounts, sides(postings).select("account_rk", "oper_date"))
+    observed = materialize(_observations(postings, lookup))
+    rows = _with_profile(observed, lookup).withColumns(_against_amounts() | _against_habits())
+
+    same_currency = F.col("debit_version.currency_rk") == F.col("credit_currency_rk")
     unequal_sides = same_currency & (F.col("debit_amount") != F.col("credit_amount"))
-    both_open = all_present("debit_is_rouble", "credit_is_rouble")
+    both_open = all_present("debit_version", "credit_is_rouble")
     not_open = all_present("oper_date") & ~both_open
     surprises = {
         "amount": F.when(F.col("debit_amount") == 0, BROKEN_RULE).otherwise(F.col("odd_amount")),
@@ -59,7 +60,7 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         "timing": F.col("odd_timing"),
         "sides": F.when(unequal_sides, BROKEN_RULE),
         "day": F.when(F.isnull("oper_date"), BROKEN_RULE),
-        "account": F.when(~all_present(_ACCOUNT, "credit_account_rk") | not_open, BROKEN_RULE),
+        "account": F.when(~all_present(_ACCOUNT, _PARTNER) | not_open, BROKEN_RULE),
     }
     columns = {f"{name}_surprise": _settled(F.zeroifnull(v)) for name, v in surprises.items()}
     strongest = F.greatest(*columns)
@@ -86,56 +87,89 @@ def _settled(value: Column) -> Column:
     return F.rint(value * 1000) / 1000
 
 
-def _observations(postings: DataFrame) -> DataFrame:
-    """Distinct postings with the features that profiles are made of."""
+def _size() -> Column:
+    return F.log(F.abs("debit_amount"))
+
+
+def _timing() -> Column:
+    """A number below ``_TIMINGS``: entered early, promptly or late, and by day or by night."""
     lag = F.datediff(F.col("entered_at").cast("date"), "oper_date")
-    delay = F.when(lag < 0, "early").when(lag <= 3, "prompt").when(lag > 3, "late")
-    hours = F.when(F.hour("entered_at").between(7, 20), "day").otherwise("night")
-    return (
-        postings.select(*_SHOWN)
-        .distinct()
-        .withColumns(
-            {
-                "size": F.log(F.abs("debit_amount")),
-                "partner": F.col("credit_account_rk"),
-                "timing": F.concat(delay, F.lit(" by "), hours),
-            }
-        )
+    delay = F.when(lag < 0, 0).when(lag <= 3, 1).when(lag > 3, 2)
+    return 2 * delay + F.when(F.hour("entered_at").between(7, 20), 0).otherwise(1)
+
+
+def _log_count(count: Column) -> Column:
+    """Without the posting itself, and with half a count for a value that is then never seen."""
+    return F.log(count - 0.5)
+
+
+def _observations(postings: DataFrame, lookup: VersionLookup) -> DataFrame:
+    """Distinct postings with their ``month`` and the version of their credit account."""
+    credited = lookup.attach(postings.select(*_SHOWN), _PARTNER, "oper_date", "credit_")
+    # With the month among the columns, a shuffled lookup has brought the repeats together already.
+    month = month_start("oper_date").alias("month")
+    return credited.select(*_SHOWN, month, "credit_currency_rk", "credit_is_rouble").distinct()
+
+
+def _profiles(observed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each account's sums of sizes, counts of timings, and typical log count of either habit."""
+    size, count = _size(), F.col("pair_count")
+    timings = [F.count_if(_timing() == timing) for timing in range(_TIMINGS)]
+    log_timings = sum(F.zeroifnull(times * _log_count(times)) for times in timings)
+    own = observed.groupBy(_ACCOUNT).agg(
+        F.count(size).alias("sizes"),
+        F.sum(size).alias("size_sum"),
+        F.sum(size * size).alias("size_squares"),
+        F.array(*timings).alias("timings"),
+        F.try_divide(log_timings, sum(timings)).alias("typical_timing"),
+    )
+    partners = pairs.groupBy(_ACCOUNT).agg(
+        (F.sum(count * _log_count(count)) / F.sum(count)).alias("typical_partner")
     )
+    return own.join(partners.hint("merge"), _ACCOUNT, "left")
 
 
-def _with_amount_profile(observed: DataFrame) -> DataFrame:
-    """Add the ``usual_amount`` of the account's other postings, and how odd this one's is."""
-    size = F.col("size")
-    profiles = materialize(
-        observed.groupBy(_ACCOUNT).agg(
-            F.count(size).alias("sizes"),
-            F.sum(size).alias("size_sum"),
-            F.sum(size * size).alias("size_squares"),
-        )
+def _with_profile(observed: DataFrame, lookup: VersionLookup) -> DataFrame:
+    """Add the debit account's profile and ``debit_version``, and a ``pair_count`` over one."""
+    pair = [_ACCOUNT, _PARTNER]
+    pairs = materialize(
+        observed.where(all_present(*pair)).groupBy(*pair).agg(F.count("*").alias("pair_count"))
+    )
+    # All these tables grow with the postings, so none of them is broadcast.
+    versions = lookup.listed(_ACCOUNT, "month", "currency_rk")
+    known = (
+        observed.select(_ACCOUNT, "month")
+        .distinct()
+        .join(versions.hint("merge"), [_ACCOUNT, "month"], "left")
+        .join(_profiles(observed, pairs).hint("merge"), _ACCOUNT)
+        .withColumnsRenamed({_ACCOUNT: "known_account", "month": "known_month"})
     )
-    others = F.col("sizes") - 1
+    same_month = F.col("month").eqNullSafe(F.col("known_month"))
+    return (
+        observed.join(pairs.where("pair_count > 1").hint("merge"), pair, "left")
+        .join(known.hint("merge"), (F.col(_ACCOUNT) == F.col("known_account")) & same_month, "left")
+        .withColumn("debit_version", version_on("oper_date"))
+    )
+
+
+def _against_amounts() -> dict[str, Column]:
+    """The ``usual_amount`` of the account's other postings, and how odd this one's is."""
+    size, others = _size(), F.col("sizes") - 1
     mean = F.try_divide(F.col("size_sum") - size, others)
     scatter = F.col("size_squares") - size * size - others * mean * mean
     variance = (scatter + PRIOR_POSTINGS * PRIOR_VARIANCE) / (others + PRIOR_POSTINGS)
     # The mean of few postings is itself uncertain, which widens what may be expected.
     expected_spread = variance * (1 + F.try_divide(F.lit(1), others))
-    return observed.join(broadcast_if_small(profiles), _ACCOUNT, "left").withColumns(
-        {"usual_amount": F.exp(mean), "odd_amount": (size - mean) ** 2 / (2 * expected_spread)}
-    )
+    return {"usual_amount": F.exp(mean), "odd_amount": (size - mean) ** 2 / (2 * expected_spread)}
 
 
-def _with_habit(rows: DataFrame, observed: DataFrame, habit: str) -> DataFrame:
-    """Add how much rarer a row's value of ``habit`` is than its account's values usually are."""
-    counts = observed.where(all_present(_ACCOUNT, habit)).groupBy(_ACCOUNT, habit).count()
-    # Without the posting itself, and with half a count for a value that is then never seen.
-    log_count = F.log(F.col("count") - 0.5)
-    mean_log_count = F.sum(F.col("count") * log_count) / F.sum("count")
-    typical = lookup_by(counts, _ACCOUNT, mean_log_count.alias("typical"))
-    surprise = (F.col("typical") - log_count).alias(f"odd_{habit}")
-    rare = materialize(
-        counts.join(typical, _ACCOUNT)
-        .select(_ACCOUNT, habit, surprise)
-        .where(F.col(f"odd_{habit}") > 0)
-    )
-    return rows.join(broadcast_if_small(rare), [_ACCOUNT, habit], "left")
+def _against_habits() -> dict[str, Column]:
+    """How much rarer a row's partner and timing are than those of its account usually are."""
+    counts = {
+        "partner": F.when(all_present(_PARTNER), F.coalesce("pair_count", F.lit(1))),
+        "timing": F.get("timings", _timing()),
+    }
+    return {
+        f"odd_{habit}": F.greatest(F.col(f"typical_{habit}") - _log_count(count), F.lit(0.0))
+        for habit, count in counts.items()
+    }

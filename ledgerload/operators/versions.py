@@ -55,6 +55,19 @@ class VersionLookup:
         )
         return facts.join(side, in_force, "left").drop("_key", "_month", "_days")
 
+    def listed(self, key: str, month: str, *values: str) -> DataFrame:
+        """One row for each key and month, with its ``versions`` for :func:`version_on`.
+
+        This lets facts get their versions along with other columns, in a single join.
+        """
+        versions = F.collect_list(F.struct("_days", *values))
+        return self.by_month.groupBy("_key", "_month").agg(versions).toDF(key, month, "versions")
+
+
+def version_on(day: str) -> Column:
+    """Of the :meth:`~VersionLookup.listed` versions of a day's month, the one in force, or null."""
+    return F.get(F.filter("versions", lambda v: F.bit_get(v["_days"], F.dayofmonth(day)) == 1), 0)
+
 
 def _winners_by_month(versions: DataFrame, wanted: DataFrame) -> DataFrame:
     key, *columns = versions.columns

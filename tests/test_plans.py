@@ -114,6 +114,21 @@ def test_the_partners_of_a_hot_account_never_meet_in_one_task(spark, small_tasks
     assert counted.largest_task < 30_000 / 4
 
 
+def test_scoring_shuffles_the_postings_three_times_without_broadcasts(spark, at_scale, monkeypatch):
+    measuring = "ledgerload.operators.versions.broadcast_if_small"
+    monkeypatch.setattr(measuring, lambda rows, limit: rows.hint("merge"))
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (-1,))
+    day = "DATE '2024-01-15'"
+    versions = spark.range(20).selectExpr("id AS account_rk", f"{day} AS valid_from")
+    ends = "id % 20 AS debit_account_rk", "int(sqrt(id % 97)) AS credit_account_rk"
+    entered = "make_timestamp_ntz(2024, 1, 15, int(id % 23), 0, 0) AS entered_at"
+    payments = postings(spark, 20_000, "id AS posting_rk", f"{day} AS oper_date", *ends, entered)
+    with counting_rows(spark) as counted:
+        scored = anomalies.score_postings(payments, conform(versions, ACCOUNTS.schema)).collect()
+    assert len(scored) == 20_000
+    assert counted.shuffled < 3.5 * 20_000
+
+
 def test_postings_without_accounts_never_meet_in_one_task(spark, small_tasks, monkeypatch):
     measuring = "ledgerload.operators.versions.broadcast_if_small"
     monkeypatch.setattr(measuring, lambda rows, limit: rows.hint("merge"))
