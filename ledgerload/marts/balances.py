@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerload.feeds import CURRENCIES
+from ledgerload.functions.dates import month_start
 from ledgerload.functions.money import SUBTOTAL, TOTAL, convert_total, signed, total_or_zero
 from ledgerload.marts.valuation import (
     Valuation,
@@ -21,11 +22,15 @@ from ledgerload.marts.valuation import (
     reported_balances,
     sides,
 )
-from ledgerload.operators.frames import all_present, broadcast_if_small
+from ledgerload.operators.frames import all_present, broadcast_if_small, tasks_for
 from ledgerload.operators.running import with_preceding
 from ledgerload.operators.versions import VersionLookup
 from ledgerload.scratch import materialize
 
+_BALANCES_PER_TASK = 2_000_000
+# A set of a month's days is a number with the bits 1 to 31.
+_MONTH_BITS = 32
+
 
 def account_daily_balance(
     balances: DataFrame,
@@ -39,21 +44,33 @@ def account_daily_balance(
     It is the last reported balance plus the net turnover since, by the sign in force that day. An
     account has no row before its first report, nor on days when it has no sign. With ``since``,
     earlier days are left out, and each account starts at its last report up to that day.
+
+    A balance is repeated for its days only after the last shuffle. Each task then holds a range of
+    months and accounts, so the rows can be stored by day as they lie.
     """
     days = _recent_days(balances, postings, since) if since else _account_days(balances, postings)
-    carried = _carried_to_booking_days(materialize(days))
-    valuation = Valuation(accounts, rates, carried.select("account_rk", "on_date"))
+    stretches = materialize(_stretches(days, _calendar(balances, postings, since)))
+    valuation = Valuation(accounts, rates, stretches.select("account_rk", "month"))
+    rows = stretches.agg(F.zeroifnull(F.sum(F.bit_count("days")))).first()[0]
+    tasks = tasks_for(postings.sparkSession, rows, _BALANCES_PER_TASK)
+
     balance = (F.col("reported") + signed(F.col("net_since"), F.col("sign"))).cast(SUBTOTAL)
-    return (
-        valuation.attach(carried, "account_rk", "on_date")
+    daily = (
+        valuation.accounts.cut(stretches, "account_rk", "month", "days")
         .where(all_present("sign"))
-        .select(
-            "account_rk",
-            "on_date",
-            "reported_on",
-            balance.cast(TOTAL).alias("balance_out"),
-            convert_total(balance, F.col("rate")).alias("balance_roubles"),
-        )
+        .withColumn("balance", balance)
+        .drop("reported", "net_since", "sign", "ledger_account")
+        .repartitionByRange(tasks, "month", "account_rk")
+        .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(_MONTH_BITS - 1))))
+        .where(F.bit_get("days", "day") == 1)
+        .withColumn("on_date", F.date_add("month", F.col("day") - 1))
+    )
+    return valuation.attach_rate(daily, "on_date").select(
+        "account_rk",
+        "on_date",
+        "reported_on",
+        F.col("balance").cast(TOTAL).alias("balance_out"),
+        convert_total(F.col("balance"), F.col("rate")).alias("balance_roubles"),
     )
 
 
@@ -139,8 +156,7 @@ def _recent_days(balances: DataFrame, postings: DataFrame, since: date) -> DataF
         dated = rows.where(day >= earliest).join(own_start, "account_rk", "left")
         return dated.where(day >= F.coalesce("start", F.lit(since))).drop("start")
 
-    days = _account_days(balances, postings, needed)
-    return days.withColumn("booked", F.col("booked") & (day >= since))
+    return _account_days(balances, postings, needed)
 
 
 def _account_days(
@@ -148,7 +164,7 @@ def _account_days(
     postings: DataFrame,
     needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """For each account and day: ``debit``, ``credit``, the ``reported`` balance and ``booked``."""
+    """For each account and day: ``debit``, ``credit`` and the ``reported`` balance."""
     is_debit, amount = F.col("is_debit"), F.col("amount")
     booked = sides(postings).select(
         "account_rk", F.col("oper_date").alias("on_date"), "is_debit", "amount"
@@ -161,41 +177,62 @@ def _account_days(
             total_or_zero(F.when(is_debit, amount)).cast(SUBTOTAL).alias("debit"),
             total_or_zero(F.when(~is_debit, amount)).cast(SUBTOTAL).alias("credit"),
             F.max("balance_out").alias("reported"),
-            F.bool_or(is_debit.isNotNull()).alias("booked"),
         )
     )
 
 
-def _carried_to_booking_days(account_days: DataFrame) -> DataFrame:
-    """An account's state after each of its own days, repeated on the booking days until the next.
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
 
-    Days are numbered by the booking days before them, so a stretch between two of an account's days
-    is a range of numbers, and a stray date centuries away adds one row instead of thousands.
-    """
-    days = account_days.groupBy("on_date").agg(F.bool_or("booked").alias("booked"))
-    # At most one row for each day of the calendar, so this can be broadcast.
-    calendar = materialize(
-        with_preceding(days, [], ["on_date"], sums={"day_no": F.col("booked").cast("int")})
+
+def _calendar(balances: DataFrame, postings: DataFrame, since: date | None) -> DataFrame:
+    """Each ``month`` of the inputs, its ``booked`` days, and how many before it have such days."""
+    day = F.col("oper_date")
+    booked = F.when(day >= since if since else F.lit(True), _bit(F.dayofmonth(day)))
+    reported = balances.select(month_start("on_date").alias("month"))
+    months = materialize(
+        postings.select(month_start("oper_date").alias("month"), booked.alias("booked"))
+        .unionByName(reported, allowMissingColumns=True)
+        .groupBy("month")
+        .agg(F.zeroifnull(F.bit_or("booked")).alias("booked"))
     )
-    booking_days = calendar.where("booked").drop("booked")
+    counted = {"month_no": (F.col("booked") != 0).cast("int")}
+    return materialize(with_preceding(months.dropna(), [], ["month"], sums=counted))
+
+
+def _stretches(account_days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """An account's state after each of its own days, with the booking ``days`` until the next.
+
+    There is a row for each ``month`` of such a stretch. Days are numbered through the months that
+    have bookings, so a stray date centuries away adds one row instead of thousands.
+    """
+    # At most one row for each month of the calendar, so these can be broadcast.
+    booking_months = calendar.where("booked != 0")
+    end_no, months_before = booking_months.count() * _MONTH_BITS, F.col("month_no") * _MONTH_BITS
+    day_no = months_before + F.when(F.col("booked") != 0, F.dayofmonth("on_date")).otherwise(0)
 
     in_order = Window.partitionBy("account_rk").orderBy("on_date")
     report = F.when(all_present("reported"), F.struct("on_date", "reported", "net"))
-    stretches = materialize(
+    each_month = F.expr(f"sequence(day_no DIV {_MONTH_BITS}, (next_no - 1) DIV {_MONTH_BITS})")
+    first = F.greatest(F.col("day_no") - months_before, F.lit(0))
+    end = F.least(F.col("next_no") - months_before, F.lit(_MONTH_BITS))
+    return (
         account_days.where(all_present("account_rk"))
-        .join(F.broadcast(calendar.drop("booked")), "on_date")
+        .join(F.broadcast(calendar), month_start("on_date") == F.col("month"))
+        .select("account_rk", "on_date", "debit", "credit", "reported", day_no.alias("day_no"))
         .withColumn("net", F.sum(F.col("debit") - F.col("credit")).over(in_order).cast(SUBTOTAL))
         .withColumn("report", F.last(report, ignorenulls=True).over(in_order))
-        .withColumn("next_no", F.lead("day_no", default=booking_days.count()).over(in_order))
+        .withColumn("next_no", F.lead("day_no", default=end_no).over(in_order))
         .where(all_present("report") & (F.col("day_no") < F.col("next_no")))
+        .withColumn("month_no", F.explode(each_month))
+        .join(F.broadcast(booking_months), "month_no")
         .select(
             "account_rk",
-            "day_no",
-            "next_no",
+            "month",
+            F.col("booked").bitwiseAND(_bit(end) - _bit(first)).alias("days"),
             F.col("report.on_date").alias("reported_on"),
             "report.reported",
             (F.col("net") - F.col("report.net")).alias("net_since"),
         )
+        .where("days != 0")
     )
-    each_day = F.explode(F.sequence("day_no", F.col("next_no") - 1))
-    return stretches.withColumn("day_no", each_day).join(F.broadcast(booking_days), "day_no")

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame
 from ledgerload.tables.catalog import CatalogTable
 
 
-def store_by_day(mart: DataFrame, table: CatalogTable, day: str) -> DataFrame:
-    """Replace the days that ``mart`` has rows for, and return the whole stored table."""
+def store_by_day(
+    mart: DataFrame, table: CatalogTable, day: str, *, grouped: bool = False
+) -> DataFrame:
+    """Replace the days that ``mart`` has rows for, and return the whole stored table.
+
+    A mart that is ``grouped`` has few days in each task, and is stored without a shuffle.
+    """
     table.create_if_missing(mart.schema, partition_by=day)
-    table.overwrite_partitions(mart)
+    table.overwrite_partitions(mart, grouped=grouped)
     return table.read().select(*mart.columns)
 
 

@@ -70,9 +70,9 @@ class Valuation:
     """Accounts and exchange rates, prepared for the accounts and days in ``wanted``."""
 
     def __init__(self, accounts: DataFrame, rates: DataFrame, wanted: DataFrame):
-        self._accounts = account_lookup(accounts, wanted)
+        self.accounts = account_lookup(accounts, wanted)
         self._rates = VersionLookup(
-            rates.select(*RATES.columns), self._accounts.months_of("currency_rk"), ["rate"]
+            rates.select(*RATES.columns), self.accounts.months_of("currency_rk"), ["rate"]
         )
 
     def attach(self, facts: DataFrame, account: str, day: str, prefix: str = "") -> DataFrame:
@@ -80,7 +80,10 @@ class Valuation:
 
         There is no fallback to an expired version or rate: what is not in force is null.
         """
-        described = self._accounts.attach(facts, account, day, prefix)
+        return self.attach_rate(self.accounts.attach(facts, account, day, prefix), day, prefix)
+
+    def attach_rate(self, described: DataFrame, day: str, prefix: str = "") -> DataFrame:
+        """Add the ``rate`` to facts that have their account's values already."""
         priced = self._rates.attach(described, f"{prefix}currency_rk", day, prefix)
         at_par = F.when(F.col(f"{prefix}is_rouble"), F.lit(1).cast(RATE.data_type))
         return priced.withColumn(f"{prefix}rate", at_par.otherwise(F.col(f"{prefix}rate")))

@@ -55,6 +55,16 @@ class VersionLookup:
         )
         return facts.join(side, in_force, "left").drop("_key", "_month", "_days")
 
+    def cut(self, facts: DataFrame, key: str, month: str, days: str) -> DataFrame:
+        """Cut facts that hold on some ``days`` of a month, a bit for each, by their versions.
+
+        Each piece has its own days and its version's values. Days without a version are left out.
+        """
+        shared = F.col(days).bitwiseAND(F.col("_days"))
+        meets = (F.col(key) == F.col("_key")) & (F.col(month) == F.col("_month")) & (shared != 0)
+        pieces = facts.join(self._join_side, meets).withColumn(days, shared)
+        return pieces.drop("_key", "_month", "_days")
+
     def listed(self, key: str, month: str, *values: str) -> DataFrame:
         """One row for each key and month, with its ``versions`` for :func:`version_on`.
 

@@ -27,7 +27,7 @@ class Mart:
     """A table that ``compute`` derives from the typed rows of ``feeds``.
 
     If it is stored by a column ``day``, ``compute`` also takes the first day wanted as ``since``.
-    ``unusable`` gives the rows to keep aside.
+    ``unusable`` gives the rows to keep aside. ``grouped`` is that of :func:`store_by_day`.
     """
 
     table: str
@@ -35,6 +35,7 @@ class Mart:
     compute: Callable[..., DataFrame]
     day: str | None = None
     unusable: Callable[..., DataFrame] | None = None
+    grouped: bool = False
 
     def build(
         self,
@@ -49,7 +50,8 @@ class Mart:
                 table.rejects.append_batch(rejects, batch_of(rejects))
         if self.day is None:
             return store_whole(self.compute(*inputs), table)
-        return store_by_day(self.compute(*inputs, since=since), table, self.day)
+        rows = self.compute(*inputs, since=since)
+        return store_by_day(rows, table, self.day, grouped=self.grouped)
 
 
 ACCOUNT_TURNOVER = Mart(
@@ -63,6 +65,7 @@ ACCOUNT_BALANCE = Mart(
     (BALANCES, POSTINGS, ACCOUNTS, RATES),
     balances.account_daily_balance,
     day="on_date",
+    grouped=True,
 )
 ACCOUNT_HISTORY = Mart(
     "dm.account_history",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from unittest import mock
 
 import pytest
@@ -17,11 +17,12 @@ from ledgerload.inbox.contents import field_values
 from ledgerload.marts import queries as marts
 from ledgerload.marts.balances import account_daily_balance
 from ledgerload.marts.turnover import postings_in_roubles
+from ledgerload.marts.valuation import ASSET
 from ledgerload.operators.conform import conform
 from ledgerload.operators.frames import broadcast_if_small
 from ledgerload.operators.screening import accepted, screen
 from ledgerload.operators.versions import VersionLookup
-from ledgerload.plans import merges
+from ledgerload.plans import mart_layer, merges
 from ledgerload.quality import queries as quality
 from ledgerload.scratch import materialize, scratch_scope, shared_folder, staged
 from ledgerload.session import configure, temporary_settings
@@ -170,6 +171,28 @@ def test_recent_balances_start_at_each_accounts_last_report(spark, data_dir):
     assert recent.written < full.written / 2
 
 
+def test_daily_balances_are_stored_without_being_shuffled(spark, warehouse, at_scale):
+    start = date(2024, 1, 1)
+    accounts = spark.range(100).select(F.col("id").alias("account_rk"))
+    opened = {"valid_from": F.lit(start), "characteristic": F.lit(ASSET)}
+    reports = accounts.withColumns({"on_date": F.lit(start), "balance_out": F.lit(5)})
+    day = f"date_add(DATE '{start}', int(id)) AS oper_date"
+    inputs = {
+        BALANCES.name: conform(reports, BALANCES.schema),
+        POSTINGS.name: postings(spark, 180, day, "7 AS debit_account_rk", "1 AS debit_amount"),
+        ACCOUNTS.name: conform(accounts.withColumns(opened), ACCOUNTS.schema),
+        RATES.name: typed_rows(spark, RATES, ""),
+    }
+    with counting_rows(spark) as counted:
+        mart = mart_layer.ACCOUNT_BALANCE.build(lambda feed: inputs[feed.name], warehouse)
+    assert_rows(
+        mart.select("account_rk", "on_date", "balance_out"),
+        [(n, start + timedelta(d), 5 + d * (n == 7)) for n in range(100) for d in range(180)],
+    )
+    assert counted.shuffled < 100 * 180 / 2
+    assert len(mart.inputFiles()) == 180
+
+
 def test_a_check_reads_only_its_own_columns(spark, sample_dir, plan_of):
     plan = plan_of(quality.late_postings(spark, sample_dir))
     assert "ReadSchema: struct<oper_date:string,entered_at:string>" in plan
