@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from ledgerload.functions.dates import month_start
 from ledgerload.functions.money import SUBTOTAL, TOTAL, convert, total_or_zero
 from ledgerload.marts.valuation import Valuation, in_roubles, sides
-from ledgerload.operators.frames import all_present
+from ledgerload.operators.frames import all_present, tasks_for
 from ledgerload.operators.running import with_preceding
 from ledgerload.scratch import materialize
 
 UNKNOWN_LEDGER = "?"
 BALANCE_TOLERANCE = 1
 
+_SIDES_PER_TASK = 500_000
+
 
 def postings_in_roubles(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every posting with the ledger account and rouble value of each side on its booking day."""
@@ -87,7 +89,12 @@ def account_daily_turnover(
     if since:
         postings = postings.where(F.col("oper_date") >= since)
     priced = _booked(in_roubles(sides(postings), accounts, rates, "oper_date", "amount"))
-    return priced.groupBy("account_rk", "oper_date").agg(
+    # A day's sums take ten times the memory of a shuffled side, so tasks are sized by rows and not
+    # by bytes. The amount spreads a hot account's day over them.
+    tasks = tasks_for(postings.sparkSession, 2 * postings.count(), _SIDES_PER_TASK)
+    key = "account_rk", "oper_date"
+    shares = priced.select(*key, "is_debit", "amount", "roubles").repartition(tasks, *key, "amount")
+    return shares.groupBy(*key).agg(
         *_by_side("amount"),
         *_by_side("roubles"),
         F.count("*").alias("sides"),

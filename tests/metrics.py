@@ -16,6 +16,7 @@ class RowCounts:
     """``largest_task`` is the most shuffled rows that one task has read.
 
     ``largest_shuffle`` is the most rows that one stage has shuffled.
+    ``task_memory`` is the most bytes that one task has held for sorts and aggregates.
     """
 
     written: int = 0
@@ -23,6 +24,7 @@ class RowCounts:
     shuffled_bytes: int = 0
     largest_task: int = 0
     largest_shuffle: int = 0
+    task_memory: int = 0
 
 
 @contextmanager
@@ -45,8 +47,11 @@ def counting_rows(spark: SparkSession) -> Iterator[RowCounts]:
         counts.shuffled += totals.shuffleWriteRecords()
         counts.shuffled_bytes += totals.shuffleWriteBytes()
         counts.largest_shuffle = max(counts.largest_shuffle, totals.shuffleWriteRecords())
-        if totals.shuffleReadRecords() > counts.largest_task:
+        read, memory = totals.shuffleReadRecords(), totals.peakExecutionMemory()
+        if read > counts.largest_task or memory > counts.task_memory:
             tasks = core.statusStore().taskList(stage, totals.attemptId(), totals.numTasks())
             for number in range(tasks.size()):
-                read = tasks.apply(number).taskMetrics().get().shuffleReadMetrics().recordsRead()
+                task = tasks.apply(number).taskMetrics().get()
+                read = task.shuffleReadMetrics().recordsRead()
                 counts.largest_task = max(counts.largest_task, read)
+                counts.task_memory = max(counts.task_memory, task.peakExecutionMemory())

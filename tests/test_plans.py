@@ -16,7 +16,7 @@ from ledgerload.filesystem import exists
 from ledgerload.inbox.contents import field_values
 from ledgerload.marts import queries as marts
 from ledgerload.marts.balances import account_daily_balance
-from ledgerload.marts.turnover import postings_in_roubles
+from ledgerload.marts.turnover import account_daily_turnover, postings_in_roubles
 from ledgerload.marts.valuation import ASSET
 from ledgerload.operators.conform import conform
 from ledgerload.operators.frames import broadcast_if_small
@@ -193,6 +193,19 @@ def test_daily_balances_are_stored_without_being_shuffled(spark, warehouse, at_s
     assert len(mart.inputFiles()) == 180
 
 
+def test_the_turnover_of_one_large_split_is_not_held_by_one_task(spark, at_scale):
+    day = "date_add(DATE '2024-01-01', int(id % 200)) AS oper_date"
+    ends = "id div 200 AS debit_account_rk", "-1 - id div 200 AS credit_account_rk"
+    amounts = "1 AS debit_amount", "2 AS credit_amount"
+    payments = postings(spark, 400_000, day, *ends, *amounts).coalesce(1)
+    dimensions = [typed_rows(spark, feed, "") for feed in (ACCOUNTS, RATES)]
+    with counting_rows(spark) as counted:
+        turnover = account_daily_turnover(payments, *dimensions)
+        kinds = turnover.groupBy(turnover.columns[2:]).count().collect()
+    assert_rows(kinds, [(1, 0, 0, 0, 1, 1, 400_000), (0, 2, 0, 0, 1, 1, 400_000)])
+    assert 0 < counted.task_memory < 800_000 * 128
+
+
 def test_a_check_reads_only_its_own_columns(spark, sample_dir, plan_of):
     plan = plan_of(quality.late_postings(spark, sample_dir))
     assert "ReadSchema: struct<oper_date:string,entered_at:string>" in plan
