@@ -73,7 +73,9 @@ def scan_numbered(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Data
     records = _scan_split(large_files.read_lines(spark, paths), feed).select(
         "path", "fault", "places", "fields", *large_files.RECORD_ORDER
     )
-    counted = with_preceding(records, ["path"], large_files.RECORD_ORDER, sums={"before": F.lit(1)})
+    counted = with_preceding(
+        records, ["path"], large_files.RECORD_ORDER, sums={"before": F.lit(1)}, few_keys=True
+    )
     return counted.select(
         _plain_path(F.col("path")).alias("path"),
         "fault",

@@ -17,6 +17,7 @@ from ledgerload.feeds import ACCOUNTS, BALANCES, CURRENCIES, DEALS, POSTINGS, PR
 from ledgerload.operators.frames import local_rows, union_all
 from ledgerload.runlog.events import EVENT_SCHEMA
 from ledgerload.session import configure, temporary_settings
+from ledgerload.sources.files import scan_numbered
 from ledgerload.sources.streams import file_stream
 from ledgerload.streaming import alerts, facts, files, runner
 from ledgerload.streaming.runner import StreamOptions
@@ -96,6 +97,15 @@ def test_a_large_file_streams_through_many_tasks(spark, tmp_path, warehouse, opt
     assert table.read().where("file_id = 1").select("_metadata.file_name").distinct().count() > 2
 
 
+def test_numbering_a_large_file_gives_every_task_a_share(spark, tmp_path, at_scale):
+    path, numbers = tmp_path / "1.csv", range(1, 1001)
+    put(path, b"deal_rk\n" + "".join(f"{n}\n" for n in numbers).encode())
+    records = scan_numbered(spark, [str(path)], DEALS)
+    found = records.selectExpr("record_no", "deal_rk", "spark_partition_id() AS task").collect()
+    assert_rows([row[:2] for row in found], [(n, str(n)) for n in numbers])
+    assert len({row.task for row in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_files_are_routed_once(spark, warehouse, options, play):
     feeds = (PRODUCTS, CURRENCIES)
     first = inbox_rows(spark, PRODUCTS, [{"file_id": 1, "content": b"product_rk\n1\nx\n"}])
